@@ -1,0 +1,61 @@
+"""Decoders for base64 and hexadecimal values. Malformed input gives null, never an error."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_EXACT_BASE64 = r"\A(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
+_LIMB_DIGITS = 9
+_LIMB = 10**_LIMB_DIGITS
+
+
+def semi_octets(base64_text: Column | str) -> Column:
+    """The bytes of a base64 value as lower-case hex digits, the low half of each byte first.
+
+    Characters outside the base64 alphabet are ignored. The result is '' unless the rest is
+    correctly padded.
+    """
+    alphabet_only = F.regexp_replace(base64_text, "[^A-Za-z0-9+/=]", "")
+    digits = F.hex(F.unbase64(F.regexp_extract(alphabet_only, _EXACT_BASE64, 0)))
+    return F.regexp_replace(F.translate(digits, "ABCDEF", "abcdef"), "(.)(.)", "$2$1")
+
+
+def dialled_number(octets: Column) -> Column:
+    """The phone number in :func:`semi_octets`, whose first byte is the type of number."""
+    return F.nullif(F.substr(octets, F.lit(3)), F.lit(""))
+
+
+def little_endian_decimal(octets: Column) -> Column:
+    """The unsigned little-endian integer in :func:`semi_octets`, as decimal text of any length."""
+    digits, size = F.reverse(octets), F.length(octets)
+    return F.when(size > 16, _long_decimal(digits)).when(size > 0, F.conv(digits, 16, 10))
+
+
+def hex_value(digits: Column) -> Column:
+    """Hex digits as a bigint; null if there are none or the value does not fit."""
+    return F.when(digits.rlike(r"\A0*.{1,16}\z"), F.conv(digits, 16, 10).try_cast("bigint"))
+
+
+def _long_decimal(digits: Column) -> Column:
+    """Hex to decimal beyond 64 bits: Horner's rule on base 10^9 limbs, least significant first."""
+    no_limbs = F.expr("CAST(array() AS array<bigint>)")
+
+    def shift_in(limbs: Column, chunk: Column) -> Column:
+        factor = F.pow(16.0, F.length(chunk)).cast("bigint")
+
+        def carry_over(state: Column, limb: Column) -> Column:
+            total = limb * factor + state["carry"]
+            return F.struct(
+                F.array_append(state["limbs"], total % _LIMB).alias("limbs"),
+                F.call_function("div", total, F.lit(_LIMB)).alias("carry"),
+            )
+
+        start = F.struct(
+            no_limbs.alias("limbs"), F.conv(chunk, 16, 10).cast("bigint").alias("carry")
+        )
+        return F.aggregate(
+            limbs, start, carry_over, lambda state: F.array_append(state["limbs"], state["carry"])
+        )
+
+    limbs = F.aggregate(F.regexp_extract_all(digits, F.lit(".{1,7}"), 0), no_limbs, shift_in)
+    padded = F.transform(F.reverse(limbs), lambda limb: F.lpad(limb.cast("string"), _LIMB_DIGITS, "0"))
+    return F.regexp_replace(F.array_join(padded, ""), r"\A0+(?=.)", "")

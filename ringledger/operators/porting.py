@@ -1,0 +1,236 @@
+"""Number portability: daily balances between the operators, and the fate of single numbers.
+
+Each date of the register lists every ported number. The balances work on the counts table, which
+has one row per date, prefix and routing code; the rest works on the detail rows.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ringledger.functions.carriers import (
+    HOME,
+    OPERATOR_BY_PREFIX,
+    PORTING_STATUSES,
+    PORTING_TYPES,
+    RIVAL_BY_CODE,
+    RIVAL_BY_PREFIX,
+    RIVALS,
+)
+from ringledger.functions.rules import first_label, label_of, one_of, tallies
+from ringledger.operators.partitioning import top_per_group
+from ringledger.operators.profiles import listed_numbers, only_listed
+from ringledger.operators.routing import NODES
+from ringledger.operators.sampling import sample_per_group
+from ringledger.operators.timeline import calendar, latest, transitions
+
+TO_RIVAL = one_of("nprefix", RIVAL_BY_CODE)
+_LOST = f"prefix = '{HOME.prefix}' AND {TO_RIVAL}"
+_GAINED = f"prefix <> '{HOME.prefix}' AND nprefix = '{HOME.code}'"
+_GAINED_FROM = {rival.name: f"{_GAINED} AND prefix = '{rival.prefix}'" for rival in RIVALS}
+_LOST_TO = {rival.name: f"{_LOST} AND nprefix = '{rival.code}'" for rival in RIVALS}
+
+
+def porting_counts(details: DataFrame) -> DataFrame:
+    """The counts table: detail rows per date, prefix and routing code, over all files."""
+    return details.groupBy("mnp_date", "prefix", "nprefix").agg(F.count("*").alias("ported_count"))
+
+
+def operator_summary(counts: DataFrame) -> DataFrame:
+    """The counts with the original operator and the kind of move spelled out."""
+    return counts.select(
+        *("mnp_date", "prefix", "nprefix"),
+        label_of("prefix", OPERATOR_BY_PREFIX, "'Other'").alias("operator_name"),
+        label_of("nprefix", PORTING_TYPES, "nprefix").alias("porting_type"),
+        "ported_count",
+    )
+
+
+def store_totals(counts: DataFrame, *by: str) -> DataFrame:
+    """Records, stored dates and records per routing code, over all counts or per group."""
+    codes = {carrier.code.lower(): f"nprefix = '{carrier.code}'" for carrier in (HOME, *RIVALS)}
+    return counts.groupBy(*by).agg(
+        *tallies({"records": "true"}, "ported_count"),
+        F.count_distinct("mnp_date").alias("dates"),
+        *tallies(codes, "ported_count"),
+    )
+
+
+def load_statistics(counts: DataFrame) -> DataFrame:
+    """:func:`store_totals` for each calendar date in the stored range, gaps too, and over 'all'."""
+    labels = counts.agg(F.expr("sequence(min(mnp_date), max(mnp_date)) AS days")).selectExpr(
+        "explode(array_append(coalesce(CAST(days AS array<string>), array()), 'all')) AS data_date"
+    )
+    scoped = counts.selectExpr("explode(array(string(mnp_date), 'all')) AS data_date", "*")
+    return store_totals(scoped.unionByName(labels, allowMissingColumns=True), "data_date")
+
+
+def daily_overview(counts: DataFrame) -> DataFrame:
+    """Per date, the numbers gained from and lost to each rival, and the home operator's total."""
+    sides = {name: (f"in_{name}", f"out_{name}") for name in _GAINED_FROM}
+    sides[HOME.name] = (_over_rivals("in"), _over_rivals("out"))
+    cells = ", ".join(f"'{name}', {gained}, {lost}" for name, (gained, lost) in sides.items())
+    stacked = f"stack({len(sides)}, {cells}) AS (operator_name, ported_in, ported_out)"
+    balances = _daily_flows(counts).selectExpr("mnp_date", stacked)
+    return balances.withColumn("net_change", F.expr("ported_in - ported_out"))
+
+
+def daily_delta(counts: DataFrame, days_back: int = 7) -> DataFrame:
+    """Per rival, direction and recent date: the total and its change since the date before."""
+    flows = [(name, direction) for name in _GAINED_FROM for direction in ("in", "out")]
+    cells = ", ".join(f"'{name}', '{way}', mnp_date, {way}_{name}" for name, way in flows)
+    series = Window.partitionBy("operator_name", "direction").orderBy("mnp_date")
+    change = F.col("ported_count") - F.lag("ported_count").over(series)
+    return (
+        _daily_flows(latest(counts, "mnp_date", days_back))
+        .selectExpr(f"stack({len(flows)}, {cells}) AS (operator_name, direction, mnp_date, ported_count)")
+        .where("ported_count > 0")
+        .withColumn("daily_change", F.coalesce(change, F.lit(0)))
+    )
+
+
+def period_summary(counts: DataFrame, days_back: int = 7) -> DataFrame:
+    """Totals, net change and daily averages per operator over the latest days.
+
+    A rival's averages are over the dates on which it has such rows. The home row mirrors the
+    rivals' rows, their 'out' being its 'in', and averages over all calendar days.
+    """
+    sides = {
+        name: (f"in_{name}", f"out_{name}", f"count_if(in_{name} > 0)", f"count_if(out_{name} > 0)")
+        for name in _GAINED_FROM
+    }
+    sides[HOME.name] = (_over_rivals("out"), _over_rivals("in"), *[f"{days_back + 1}L"] * 2)
+    operators = ", ".join(
+        f"struct('{name}' AS operator_name, coalesce(sum({gained}), 0) AS total_in, "
+        f"coalesce(sum({lost}), 0) AS total_out, {days_in} AS days_in, {days_out} AS days_out)"
+        for name, (gained, lost, days_in, days_out) in sides.items()
+    )
+    return (
+        _daily_flows(latest(counts, "mnp_date", days_back))
+        .selectExpr(f"array({operators}) AS operators")
+        .selectExpr("inline(operators)")
+        .selectExpr(
+            *("operator_name", "total_in", "total_out", "total_in - total_out AS net_change"),
+            "bigint(bround(total_in / greatest(days_in, 1))) AS avg_daily_in",
+            "bigint(bround(total_out / greatest(days_out, 1))) AS avg_daily_out",
+        )
+    )
+
+
+def lookup_status(lines: DataFrame, details: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """For each listed number: original operator, current porting status and newest profile."""
+    numbers = listed_numbers(lines)
+    portings = (
+        only_listed(details.select("msisdn", "mnp_date", "nprefix"), numbers)
+        .groupBy("msisdn")
+        .agg(F.expr("max(struct(mnp_date, nprefix)) AS porting"))
+    )
+    profiles = (
+        only_listed(snapshots.select("msisdn", "cdrtime", "mscid", "imsi", "tick", "pdpcp"), numbers)
+        .fillna("")
+        .groupBy("msisdn")
+        .agg(F.expr("min(struct(-unix_date(cdrtime), mscid, imsi, tick, pdpcp, cdrtime)) AS newest"))
+    )
+    original = label_of("left(msisdn, 4)", OPERATOR_BY_PREFIX, "'Unknown'")
+    status = label_of("porting.nprefix", PORTING_STATUSES, "porting.nprefix")
+    return (
+        numbers.join(portings, "msisdn", "left")
+        .join(profiles, "msisdn", "left")
+        .select(
+            "msisdn",
+            original.alias("original_operator"),
+            F.expr("porting IS NOT NULL AS ported"),
+            F.expr("porting.mnp_date AS last_mnp_date"),
+            F.coalesce(status, F.concat(F.lit("With "), original)).alias("current_status"),
+            *("newest.cdrtime", "newest.imsi", "newest.tick", "newest.pdpcp"),
+        )
+    )
+
+
+def lookup_history(lines: DataFrame, details: DataFrame, size: int = 10) -> DataFrame:
+    """The newest porting records of each listed number."""
+    records = only_listed(details, listed_numbers(lines)).selectExpr(
+        "msisdn", "struct(mnp_date, nprefix) AS record"
+    )
+    return top_per_group(records, ["msisdn"], "record", "msisdn", size).select(
+        *("msisdn", "place", "record.mnp_date", "record.nprefix"),
+        label_of("record.nprefix", PORTING_STATUSES, "record.nprefix").alias("porting_status"),
+    )
+
+
+def sample_moves(details: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
+    """A repeatable random sample of the records that left and that joined each operator."""
+    home = F.lit(HOME.name)
+    moves = details.where(f"({_LOST}) OR ({_GAINED})").select(
+        "msisdn",
+        "mnp_date",
+        F.when(F.expr(_LOST), home)
+        .otherwise(label_of("prefix", RIVAL_BY_PREFIX, "'Unknown'"))
+        .alias("origin"),
+        F.coalesce(label_of("nprefix", RIVAL_BY_CODE), home).alias("target"),
+    )
+    ends = moves.selectExpr(
+        "stack(2, origin, 'out', target, target, 'in', origin) "
+        "AS (operator_name, direction, other_operator)",
+        "msisdn",
+        "mnp_date",
+    ).where(one_of("operator_name", OPERATOR_BY_PREFIX.values()))
+    return sample_per_group(ends, ["operator_name", "direction"], size, seed).select(
+        "operator_name", "direction", "sample_no", "population", "msisdn", "mnp_date", "other_operator"
+    )
+
+
+def porting_events(details: DataFrame) -> DataFrame:
+    """The numbers that were added, removed or given another code from one register to the next."""
+    codes = details.groupBy("msisdn", "mnp_date").agg(F.max("nprefix").alias("state"))
+    events = {"added": "old IS NULL", "removed": "new IS NULL"}
+    return (
+        transitions(codes, "msisdn", "mnp_date", calendar(details, "mnp_date"))
+        .where("NOT old <=> new")
+        .select(
+            "mnp_date",
+            "msisdn",
+            F.col("prev_day").alias("prev_date"),
+            first_label(events, "'changed'").alias("event_type"),
+            F.col("old").alias("old_code"),
+            F.col("new").alias("new_code"),
+        )
+    )
+
+
+def provisioning_audit(details: DataFrame, snapshots: DataFrame, routing: DataFrame) -> DataFrame:
+    """Ported-out numbers that are still provisioned or routed, and ported-in ones without profile.
+
+    The three latest days are stacked and grouped by number once, instead of being joined.
+    """
+    sightings = (
+        latest(details, "mnp_date")
+        .selectExpr("msisdn", "nprefix", "false AS in_udc", "false AS in_ipw")
+        .union(latest(snapshots, "cdrtime").selectExpr("msisdn", "NULL", "true", "false"))
+        .union(
+            latest(routing, "process_date")
+            .where(one_of("source_file", NODES))
+            .selectExpr("msisdn", "NULL", "false", "true")
+        )
+    )
+    home_number = f"startswith(msisdn, '{HOME.prefix}')"
+    findings = {
+        "ported_out_still_active": f"{home_number} AND {TO_RIVAL} AND (in_udc OR in_ipw)",
+        "ported_in_not_provisioned": f"NOT {home_number} AND nprefix = '{HOME.code}' AND NOT in_udc",
+    }
+    return (
+        sightings.groupBy("msisdn")
+        .agg(*(F.max(name).alias(name) for name in ("nprefix", "in_udc", "in_ipw")))
+        .withColumn("finding", first_label(findings))
+        .where("finding IS NOT NULL")
+    )
+
+
+def _daily_flows(counts: DataFrame) -> DataFrame:
+    """One row per date with ``in_<rival>`` and ``out_<rival>`` for every rival."""
+    flows = {f"in_{name}": test for name, test in _GAINED_FROM.items()}
+    flows |= {f"out_{name}": test for name, test in _LOST_TO.items()}
+    return counts.groupBy("mnp_date").agg(*tallies(flows, "ported_count"))
+
+
+def _over_rivals(direction: str) -> str:
+    return " + ".join(f"{direction}_{rival.name}" for rival in RIVALS)
