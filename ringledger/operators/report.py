@@ -58,6 +58,13 @@ def kpi_summary(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def reported_kpis(lines: DataFrame) -> DataFrame:
+    """The rows of :func:`kpi_summary`, taken from finished reports instead of the snapshots."""
+    return lines.where(F.col("sheet") == _SUMMARY_SHEET).selectExpr(
+        "report_date", "category", "item AS metric", "subscribers", "pct"
+    )
+
+
 def _counted_lines(snapshots: DataFrame) -> DataFrame:
     conditions = _KPI_CONDITIONS | kpis.CALL_FEATURES
     lines = _kpi_lines() + [_line(_FEATURE_SHEET, name, "total_subs") for name in kpis.CALL_FEATURES]
@@ -74,6 +81,8 @@ def _count(snapshots: DataFrame, conditions: Conditions, lines: list[str]) -> Da
         .withColumn("data_4g", F.expr(kpis.DATA_4G))
         .selectExpr("cdrtime", f"posexplode(array({', '.join(lines)})) AS (place, line)")
         .select("cdrtime", "place", "line.*")
+        .withColumn("pct", F.expr("try_divide(100D * subscribers, base)"))
+        .drop("base")
     )
 
 
@@ -88,6 +97,5 @@ def _kpi_lines() -> list[str]:
 def _line(sheet: str, item: str, base: str, category: str | None = None) -> str:
     return (
         f"struct({quoted(sheet)} AS sheet, {quoted(category) if category else 'NULL'} AS category, "
-        f"{quoted(item)} AS item, `{item}` AS subscribers, "
-        f"try_divide(100D * `{item}`, {base}) AS pct)"
+        f"{quoted(item)} AS item, `{item}` AS subscribers, {base} AS base)"
     )

@@ -39,7 +39,7 @@ def refresh_counts(warehouse: Warehouse) -> None:
     """Bring the counts table in step with the details, recounting only the dates that changed."""
     details, counts = warehouse.porting_details, warehouse.porting_counts
     counts.drop(set(counts.partitions()) - set(details.partitions()))
-    counts.refresh_from(details, lambda rows: porting_counts(rows).repartition("mnp_date"))
+    counts.refresh_from(details, porting_counts)
 
 
 def _load(warehouse: Warehouse, drop: FileSet, stored: Collection[date], since: date) -> list[date]:

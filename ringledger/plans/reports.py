@@ -60,8 +60,7 @@ def _write_days(
     """Write all due days in one job; if that fails, each on its own. Returns the failed days."""
     try:
         lines = report_lines(snapshots.where(F.col("cdrtime").isin(*due)), rules)
-        one_file_a_day = lines.repartition("report_date").sortWithinPartitions("report_date", "line_no")
-        reports.replace(one_file_a_day, origins=due)
+        reports.replace(lines, origins=due)
         return []
     except Exception:
         if len(due) == 1:

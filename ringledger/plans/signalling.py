@@ -75,7 +75,10 @@ def audit_titles(
 def export_prefix_routes(lines: DataFrame, path: str) -> DataFrame:
     """Write each export's prefixes and routes to a folder of its own, and return all of them."""
     routes = checkpointed(prefix_routes(lines))
-    export_csv(routes.orderBy("file_name", "line_no"), path, folder_per="file_name")
+    # Creating a folder costs more than filling it, so even few rows are written by all cores.
+    tasks = max(routes.rdd.getNumPartitions(), lines.sparkSession.sparkContext.defaultParallelism)
+    order = ("file_name", "line_no")
+    export_csv(routes.repartitionByRange(tasks, *order).sortWithinPartitions(*order), path, "file_name")
     every_file, with_routes = (rows.select("file_name").distinct() for rows in (lines, routes))
     _warn_about(every_file.join(with_routes, "file_name", "left_anti"), "exports without prefix routes")
     return routes

@@ -9,17 +9,18 @@ from ringledger.plans import nightly, porting, retention, subscribers
 from ringledger.plans.steps import side_by_side
 from ringledger.queries.common import DEFAULT_RUN_DATE, new_warehouse, snapshots
 from ringledger.sources.folders import LandedFiles
-from ringledger.sources.tables import read_table
-from ringledger.storage.warehouse import Warehouse
+from ringledger.sources.tables import read_table, table_path
 from ringledger.storage.workspace import checkpointed
 
 DEFAULT_BACKFILL_DATE = DEFAULT_RUN_DATE + timedelta(days=1)
 
 
 def daily_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Run the nightly job on a copy of the stores, and show what they then hold per date."""
-    warehouse = _copy_of_stores(spark, data_dir, "daily-run")
-    subscribers.sync_served(warehouse)
+    """Run the nightly job on stores that start from the tables, and show what they then hold per date."""
+    warehouse = new_warehouse(spark, "daily-run")
+    warehouse.lake.adopt(table_path(data_dir, "udc_snapshots"))
+    warehouse.served.adopt(table_path(data_dir, "udc_snapshots"))
+    warehouse.porting_details.adopt(table_path(data_dir, "mnp_details"))
     rules = read_table(spark, data_dir, "vlr_prefixes")
     return nightly.daily_run(warehouse, _drop_folder(spark, data_dir), rules, run_date)
 
@@ -37,25 +38,25 @@ def udc_ingest_day(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_
 
 
 def udc_backfill(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_BACKFILL_DATE) -> DataFrame:
-    """Reload every subscriber export into a copy of the lake, and show the lake file by file."""
+    """Reload every subscriber export on top of the snapshots, and show the lake file by file."""
     warehouse = new_warehouse(spark, "backfill")
-    subscribers.import_snapshots(warehouse, snapshots(spark, data_dir))
+    warehouse.lake.adopt(table_path(data_dir, "udc_snapshots"))
     subscribers.backfill(warehouse, _drop_folder(spark, data_dir), run_date)
     return store_checks.file_contents(warehouse.lake.read())
 
 
 def mnp_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the porting dates that a copy of the store lacks, and return the added records."""
+    """Load the porting dates that the store lacks, and return the added records."""
     warehouse = new_warehouse(spark, "gap-fill")
-    porting.import_details(warehouse, read_table(spark, data_dir, "mnp_details"))
+    warehouse.porting_details.adopt(table_path(data_dir, "mnp_details"))
     added = porting.fill_gaps(warehouse, _drop_folder(spark, data_dir))
     return warehouse.porting_details.read(added).drop("processing_time")
 
 
 def mnp_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload every porting export into a copy of the store, and return its counts table."""
+    """Reload every porting export on top of the stored records, and return the counts table."""
     warehouse = new_warehouse(spark, "porting-reload")
-    porting.import_details(warehouse, read_table(spark, data_dir, "mnp_details"))
+    warehouse.porting_details.adopt(table_path(data_dir, "mnp_details"))
     porting.reload(warehouse, _drop_folder(spark, data_dir))
     return warehouse.porting_counts.read()
 
@@ -77,7 +78,12 @@ def retention_prune(
     porting_days: int = retention.PORTING_DAYS,
 ) -> DataFrame:
     """Enforce retention on a copy of the stores, and show each date's rows before and after."""
-    warehouse = _copy_of_stores(spark, data_dir, "retention")
+    warehouse = new_warehouse(spark, "retention")
+    side_by_side(
+        spark,
+        lambda: subscribers.import_snapshots(warehouse, snapshots(spark, data_dir)),
+        lambda: porting.import_details(warehouse, read_table(spark, data_dir, "mnp_details")),
+    )
 
     def stored_rows(column: str) -> DataFrame:
         lake = store_checks.dated_rows("udc", warehouse.lake.read(), "cdrtime")
@@ -118,13 +124,3 @@ def udc_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _drop_folder(spark: SparkSession, data_dir: str) -> LandedFiles:
     return LandedFiles(read_table(spark, data_dir, "ldif_blocks"))
-
-
-def _copy_of_stores(spark: SparkSession, data_dir: str, purpose: str) -> Warehouse:
-    warehouse = new_warehouse(spark, purpose)
-    side_by_side(
-        spark,
-        lambda: subscribers.import_snapshots(warehouse, snapshots(spark, data_dir)),
-        lambda: porting.import_details(warehouse, read_table(spark, data_dir, "mnp_details")),
-    )
-    return warehouse

@@ -77,7 +77,8 @@ def kpi_report(
     """Write the daily reports of the latest snapshot days, and return those days' twelve KPIs."""
     rows, reports = snapshots(spark, data_dir), new_warehouse(spark, "reports").reports
     run = write_reports(reports, rows, _rules(spark, data_dir), run_date, keep_days)
-    return report.kpi_summary(rows.where(F.col("cdrtime").isin(run.days)))
+    unreported = rows.where(F.col("cdrtime").isin(set(run.days) - set(run.written)))
+    return report.reported_kpis(reports.read(run.written)).union(report.kpi_summary(unreported))
 
 
 def historical_trends(spark: SparkSession, data_dir: str) -> DataFrame:

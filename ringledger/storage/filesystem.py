@@ -21,6 +21,10 @@ class Folder:
         self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._at("").getFileSystem(self._conf)
 
+    def absolute(self) -> str:
+        """The folder's path with its file system, valid from any working directory."""
+        return self._fs.makeQualified(self._at("")).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether there is a file or folder of that name."""
         return self._fs.exists(self._at(name))

@@ -15,14 +15,15 @@ import json
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ringledger.storage.filesystem import OutputFolder, literal_path
+from ringledger.storage.filesystem import Folder, OutputFolder, literal_path
 
 COMMITS = "_commits"
+_LOAD = "load="
 _WHOLE_TABLE = ""
 
 
@@ -52,12 +53,16 @@ class _Commit:
 
 @dataclass
 class Table:
-    """A table with a fixed schema, optionally partitioned by one date column."""
+    """A table with a fixed schema, optionally partitioned by one date column.
+
+    ``file_per_day`` is for summaries, whose rows per day are few at any scale.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: str | None = None
+    file_per_day: bool = False
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -84,20 +89,28 @@ class Table:
         return self._current().notes
 
     def locations(self, only: Iterable[date] | None = None) -> list[str]:
-        """The folders that hold the current rows, of all partitions or of the given ones."""
-        loads = self._current().loads
-        keys = loads.keys() if only is None else loads.keys() & set(map(str, only))
-        names = [self._name(load, key) for key in sorted(keys) for load in loads[key]]
-        return [f"{self._folder.path}/{name}" for name in names]
+        """The paths that hold the current rows, of all days or of the given ones."""
+        own, adopted = self._resolve(only)
+        return [*own, *adopted]
 
     def read(self, only: Iterable[date] | None = None) -> DataFrame:
-        """The current rows. Columns that older files lack are null."""
-        locations = self.locations(only)
-        if not locations:
-            return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.format(self.file_format).schema(self.schema)
-        reader = reader.options(basePath=self._folder.path, **self.options)
-        return reader.load(list(map(literal_path, locations))).to(self._columns)
+        """The current rows, of all days or of the given ones. Columns that a file lacks are null."""
+        own, adopted = self._resolve(only)
+        parts = [self._scan(own, basePath=self._folder.path)] if own else []
+        for path, days in adopted.items():
+            literals = ", ".join(f"DATE '{day}'" for day in days)
+            parts.append(self._scan([path]).where(f"{self.partition_by} IN ({literals})"))
+        return reduce(DataFrame.union, parts) if parts else empty_frame(self.spark, self.schema)
+
+    def adopt(self, path: str) -> None:
+        """Replace the days that an existing data set holds with its rows, without copying them.
+
+        Its files are only ever read, and must not change while the table uses them.
+        """
+        commit, path = self._current(), Folder(self.spark, path).absolute()
+        for (day,) in self._scan([path]).select(self.partition_by).distinct().collect():
+            commit.loads[str(day)] = [path]
+        self._publish(commit)
 
     def overwrite(
         self, rows: DataFrame, origins: Mapping[date, str] | None = None, **notes: str | int
@@ -182,6 +195,23 @@ class Table:
             return _Commit()
         return _Commit(**json.loads(self._folder.read(f"{COMMITS}/{published[-1]}")))
 
+    def _resolve(self, only: Iterable[date] | None) -> tuple[list[str], dict[str, list[str]]]:
+        """The table's own current folders, and the days that it takes from each adopted path."""
+        loads = self._current().loads
+        own, adopted = [], {}
+        for key in sorted(loads if only is None else loads.keys() & set(map(str, only))):
+            for load in loads[key]:
+                if load.startswith(_LOAD):
+                    own.append(f"{self._folder.path}/{self._name(load, key)}")
+                else:
+                    adopted.setdefault(load, []).append(key)
+        return own, adopted
+
+    def _scan(self, paths: list[str], **options: str) -> DataFrame:
+        reader = self.spark.read.format(self.file_format).schema(self.schema)
+        rows = reader.options(**self.options, **options).load(list(map(literal_path, paths)))
+        return rows.to(self._columns)
+
     def _write(
         self,
         commit: _Commit,
@@ -190,8 +220,12 @@ class Table:
         notes: Mapping[str, str | int],
         keep_stored: bool = False,
     ) -> str:
-        load = self._folder.new_name(f"load={commit.number + 1}-")
-        writer = rows.to(self._columns).write.format(self.file_format).options(**self.options)
+        load = self._folder.new_name(f"{_LOAD}{commit.number + 1}-")
+        rows = rows.to(self._columns)
+        if self.file_per_day:
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition_by)
+            rows = rows.sortWithinPartitions(self.partition_by, *rows.drop(self.partition_by).columns)
+        writer = rows.write.format(self.file_format).options(**self.options)
         writer.save(f"{self._folder.path}/{load}", partitionBy=self.partition_by)
         for key in self._keys_in(load):
             commit.loads[key] = [*commit.loads.get(key, []), load] if keep_stored else [load]
@@ -209,7 +243,7 @@ class Table:
         commits = (f"{COMMITS}/{name}" for name in self._folder.names(COMMITS))
         names = [name for name in commits if name != commit.file_name]
         for load in self._folder.names():
-            if load.startswith("load="):
+            if load.startswith(_LOAD):
                 keys = self._keys_in(load)
                 unused = [key for key in keys if load not in commit.loads.get(key, [])]
                 names += [load] if unused == keys else [self._name(load, key) for key in unused]

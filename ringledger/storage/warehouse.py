@@ -11,6 +11,8 @@ _IMSI_BLOOM_FILTER = {
     "parquet.bloom.filter.enabled#imsi": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
 }
+_SUMMARY = {"file_per_day": True}
+_CSV_SUMMARY = _SUMMARY | {"file_format": "csv", "options": CSV_OPTIONS}
 
 
 class Warehouse:
@@ -30,13 +32,13 @@ class Warehouse:
             "udc_served", schemas.SNAPSHOTS, "cdrtime", options=_IMSI_BLOOM_FILTER
         )
         self.profile_history = self._add("udc_history", schemas.PROFILE_HISTORY, "closed_on")
-        self.daily_sketches = self._add("udc_sketches", schemas.DAILY_SKETCHES, "cdrtime")
+        self.daily_sketches = self._add("udc_sketches", schemas.DAILY_SKETCHES, "cdrtime", **_SUMMARY)
         self.reports = self._add(
-            "reports", schemas.REPORT_ROWS, "report_date", file_format="csv", options=CSV_OPTIONS
+            "reports", schemas.REPORT_ROWS, "report_date", **_CSV_SUMMARY
         )
 
         self.porting_details = self._add("mnp_details", schemas.PORTING_DETAILS, "mnp_date")
-        self.porting_counts = self._add("mnp_counts", schemas.PORTING_COUNTS, "mnp_date")
+        self.porting_counts = self._add("mnp_counts", schemas.PORTING_COUNTS, "mnp_date", **_SUMMARY)
 
         self.routing_lake = self._add("ipw_records", schemas.ROUTING_RECORDS, "process_date")
         self.routing_served = self._add("ipw_served", schemas.ROUTING_RECORDS, "process_date")
@@ -50,7 +52,7 @@ class Warehouse:
         self.uploads = self._add("uploads", schemas.UPLOADS)
 
         # What the streams publish, and the state that they keep between batches.
-        self.headlines = self._add("udc_headlines", schemas.HEADLINES, "cdrtime")
+        self.headlines = self._add("udc_headlines", schemas.HEADLINES, "cdrtime", **_SUMMARY)
         self.current_profiles = self._add("udc_current", schemas.CURRENT_PROFILES)
         self.routing_issues = self._add("ipw_issues", schemas.ROUTING_ISSUES, "process_date")
         self.record_fragments = self._add("udc_fragments", schemas.SUBSCRIBER_RECORDS, "cdrtime")

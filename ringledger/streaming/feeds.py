@@ -1,7 +1,7 @@
 """What the streaming jobs read: growing Parquet tables and drop folders."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,18 +10,27 @@ from ringledger.storage.filesystem import literal_path
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Feed:
-    """A stream, how to get rows from one of its batches, and how often to look for more.
+    """A stream, and how often to look for more of it.
 
-    Without an ``interval`` such as '1 minute', a job handles what is there and then ends.
+    Without an ``interval`` such as '1 minute', a job handles what is there and then ends. If the
+    stream only points at the data, ``rows_of`` reads the rows that one of its batches stands for.
     """
 
     stream: DataFrame
-    rows_of: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    rows_of: Transform | None = None
     interval: str | None = None
 
+    def transform(self, step: Transform) -> "Feed":
+        """The feed after a row-by-row step, placed where Spark can push it into the scan."""
+        if self.rows_of is None:
+            return replace(self, stream=step(self.stream))
+        return replace(self, rows_of=lambda batch: step(self.rows_of(batch)))
+
 
 def table_feed(
     spark: SparkSession,

@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ringledger.storage.table import Table
-from ringledger.streaming.feeds import Feed
-
-Transform = Callable[[DataFrame], DataFrame]
+from ringledger.streaming.feeds import Feed, Transform
 
 
 def holds_batch(table: Table, batch_id: int) -> bool:
@@ -33,7 +31,7 @@ def start(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         for table in (state, *outputs):
             table.tidy()
-        apply_batch(feed.rows_of(batch), batch_id)
+        apply_batch(feed.rows_of(batch) if feed.rows_of else batch, batch_id)
 
     writer = feed.stream.writeStream.foreachBatch(on_batch)
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}

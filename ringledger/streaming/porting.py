@@ -26,8 +26,7 @@ def ingest_exports(warehouse: Warehouse, blocks: Feed) -> StreamingQuery:
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if holds_batch(state, batch_id):
             return
-        dated = batch.where(IS_PORTING_FILE).where(file_date().isNotNull())
-        arrived = state.read().unionByName(dated.selectExpr("file_name", f"{BLOCK_BYTES} AS size_bytes", "body"))
+        arrived = state.read().unionByName(batch)
         sizes = arrived.groupBy("file_name").agg(F.sum("size_bytes").alias("size_bytes"))
         too_small = sizes.where(F.col("size_bytes") < MIN_PORTING_FILE_BYTES).collect()
         waits = F.col("file_name").isin([row.file_name for row in too_small])
@@ -39,4 +38,10 @@ def ingest_exports(warehouse: Warehouse, blocks: Feed) -> StreamingQuery:
         remembered = arrived.where(waits).unionByName(sizes.where(~waits), allowMissingColumns=True)
         state.overwrite(remembered.hint("rebalance"), batch=batch_id)
 
-    return start(blocks, apply_batch, state, details, warehouse.porting_counts)
+    exports = blocks.transform(_dated_porting_blocks)
+    return start(exports, apply_batch, state, details, warehouse.porting_counts)
+
+
+def _dated_porting_blocks(blocks: DataFrame) -> DataFrame:
+    dated = blocks.where(IS_PORTING_FILE).where(file_date().isNotNull())
+    return dated.selectExpr("file_name", f"{BLOCK_BYTES} AS size_bytes", "body")

@@ -14,9 +14,9 @@ def track_inconsistencies(warehouse: Warehouse, records: Feed) -> StreamingQuery
     """Reconcile the nodes' records as they arrive; a number leaves the list once all three agree."""
     state, issues = warehouse.routing_patterns, warehouse.routing_issues
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        patterns = routing.node_patterns(batch.where(is_set("msisdn")))
+    def apply_batch(patterns: DataFrame, batch_id: int) -> None:
         fold_batch(state, patterns, routing.merge_patterns, batch_id)
         issues.refresh_from(state, routing.inconsistent_numbers)
 
-    return start(records, apply_batch, state, issues)
+    by_node = records.transform(lambda rows: routing.node_patterns(rows.where(is_set("msisdn"))))
+    return start(by_node, apply_batch, state, issues)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ringledger import schemas
 from ringledger.functions.clock import utc_now
-from ringledger.functions.file_names import file_date
+from ringledger.functions.file_names import IS_SUBSCRIBER_FILE, file_date
 from ringledger.operators import history, subscriber_ldif
 from ringledger.operators.distinct_counts import flag_counts, flag_rows, merge_flags
 from ringledger.operators.kpis import VOICE_METRICS
@@ -35,7 +35,8 @@ def ingest_exports(warehouse: Warehouse, blocks: Feed, undated_day: date) -> Str
         fold_batch(state, fragments, subscriber_ldif.merge_fragments, batch_id)
         warehouse.lake.refresh_from(state, records)
 
-    return start(blocks, apply_batch, state, warehouse.lake)
+    exports = blocks.transform(lambda rows: rows.where(IS_SUBSCRIBER_FILE))
+    return start(exports, apply_batch, state, warehouse.lake)
 
 
 def track_headlines(warehouse: Warehouse, snapshots: Feed) -> StreamingQuery:
@@ -46,12 +47,12 @@ def track_headlines(warehouse: Warehouse, snapshots: Feed) -> StreamingQuery:
         records = F.sum("records").alias("records")
         return numbers.groupBy("cdrtime").agg(records, *flag_counts(_HEADLINES))
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        flagged = flag_rows(batch, _HEADLINES)
+    def apply_batch(flagged: DataFrame, batch_id: int) -> None:
         fold_batch(state, flagged, lambda rows: merge_flags(rows, "cdrtime"), batch_id)
         warehouse.headlines.refresh_from(state, headlines)
 
-    return start(snapshots, apply_batch, state, warehouse.headlines)
+    flags = snapshots.transform(lambda rows: flag_rows(rows, _HEADLINES))
+    return start(flags, apply_batch, state, warehouse.headlines)
 
 
 def track_profiles(warehouse: Warehouse, snapshots: Feed) -> StreamingQuery:
@@ -61,7 +62,7 @@ def track_profiles(warehouse: Warehouse, snapshots: Feed) -> StreamingQuery:
     """
     state = warehouse.current_profiles
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        fold_batch(state, history.sightings(batch), history.newest_profiles, batch_id)
+    def apply_batch(seen: DataFrame, batch_id: int) -> None:
+        fold_batch(state, seen, history.newest_profiles, batch_id)
 
-    return start(snapshots, apply_batch, state)
+    return start(snapshots.transform(history.sightings), apply_batch, state)
