@@ -5,9 +5,11 @@ only the pass in progress. Neighbours are only ever aggregated, never listed, so
 any number of them.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,12 +49,13 @@ def follow_links(links: DataFrame) -> DataFrame:
             return reduce(DataFrame.union, finished).union(endless)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Give every node of the undirected edges ``a``-``b`` a ``component`` shared by its component.
+def connected_components(edges: DataFrame, task_edges: int = 200_000) -> DataFrame:
+    """Give every ``node`` of the undirected edges ``a``-``b`` the label of its ``component``.
 
     Every pass merges each node into its lowest-ranking neighbour, or keeps it if it ranks lowest.
     Ranks are hashes that change with the pass, so the graph shrinks by a constant factor whatever
-    its shape and ids (randomised contraction: Bögeholz, Brand and Todor, ICDE 2020).
+    its shape and ids (randomised contraction: Bögeholz, Brand and Todor, ICDE 2020). Once at most
+    ``task_edges`` edges are left, one task joins them up, sparing a long tail of tiny passes.
     """
     folder = work_folder(edges.sparkSession, "components")
     edges = written(edges.select("a", "b"), f"{folder}/edges-0")
@@ -64,14 +67,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = edges.drop(end).withColumnRenamed("merged", end)
         remaining = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         edges = written(remaining.distinct(), f"{folder}/edges-{step}")
-        if edges.isEmpty():
+        if edges.count() <= task_edges:
             break
-    return reduce(_apply_later_merges, reversed(merges))
+    labels = reduce(_apply_later_merges, reversed(merges), _union_find(edges))
+    return written(labels, f"{folder}/labels")
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def ranked(name: str) -> str:
-        return f"struct(xxhash64({seed}, {name}) AS rank, {name} AS id)"
+        return f"struct(xxhash64('{seed}', {name}) AS rank, {name} AS id)"
 
     return (
         edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
@@ -80,6 +84,25 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _union_find(few_edges: DataFrame) -> DataFrame:
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent: dict[str, str] = {}
+
+        def root(node: str) -> str:
+            while parent.setdefault(node, node) != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
+            return node
+
+        for batch in batches:
+            for edge in batch.to_pylist():
+                parent[root(edge["a"])] = root(edge["b"])
+        if parent:
+            yield pa.record_batch({"node": list(parent), "component": list(map(root, parent))})
+
+    return few_edges.coalesce(1).mapInArrow(label, "node string, component string")
+
+
 def _apply_later_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:
     joined = join_lookup(earlier, later.toDF("component", "merged"), ["component"])
     return joined.selectExpr("node", "coalesce(merged, component) AS component")

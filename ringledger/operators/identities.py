@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ringledger.functions.rules import is_set
 from ringledger.operators.graph import connected_components, follow_links
 from ringledger.operators.partitioning import join_lookup
+from ringledger.storage.workspace import checkpointed
 
 _EXCLUSIVE_IDS = {"MSISDN": "msisdn", "IMSI": "imsi", "IP": "epsuseripv4address"}
 # The last two digits of an IMEISV are the software version, not part of the handset's identity.
@@ -16,15 +17,16 @@ _LINKING_IDS = {"MSISDN": "msisdn", "IMSI": "imsi", "IMEI": "left(epsimeisv, 14)
 
 def identifier_conflicts(snapshots: DataFrame) -> DataFrame:
     """Numbers, SIMs and static addresses that several subscriptions hold on the same day."""
-    identifier = ("cdrtime", "id_type", "id_value")
+    identifier = ["cdrtime", "id_type", "id_value"]
+    uses = _identifiers(snapshots, _EXCLUSIVE_IDS, "cdrtime", "mscid")
+    # Nearly all identifiers occur once, and a plain count rules those out far more cheaply.
+    repeated = uses.groupBy(*identifier).count().where("count > 1")
     return (
-        _identifiers(snapshots, _EXCLUSIVE_IDS)
-        .groupBy(*identifier, "mscid")
-        .count()
+        join_lookup(uses, repeated, identifier, "left_semi")
         .groupBy(*identifier)
         .agg(
-            F.count("*").alias("subscriptions"),
-            F.sum("count").alias("records"),
+            F.count_distinct("mscid").alias("subscriptions"),
+            F.count("*").alias("records"),
             F.min("mscid").alias("first_mscid"),
             F.max("mscid").alias("last_mscid"),
         )
@@ -39,11 +41,12 @@ def identity_clusters(snapshots: DataFrame) -> DataFrame:
     identifier with n holders costs n edges.
     """
     identifier = ["id_type", "id_value"]
-    holders = _identifiers(snapshots, _LINKING_IDS).drop("cdrtime").distinct()
+    variants = checkpointed(snapshots.select("mscid", "msisdn", "imsi", "epsimeisv").distinct())
+    holders = _identifiers(variants, _LINKING_IDS, "mscid")
     shared = (
         holders.groupBy(*identifier)
-        .agg(F.min("mscid").alias("first"), F.count("*").alias("holders"))
-        .where("holders > 1")
+        .agg(F.min("mscid").alias("first"), F.max("mscid").alias("last"))
+        .where("first <> last")
     )
     edges = join_lookup(holders, shared, identifier, "inner").where("mscid <> first")
     members = connected_components(edges.selectExpr("mscid AS a", "first AS b"))
@@ -52,7 +55,7 @@ def identity_clusters(snapshots: DataFrame) -> DataFrame:
     )
     linked = join_lookup(members, clusters, ["component"]).withColumnRenamed("node", "mscid")
     return (
-        snapshots.select("mscid")
+        variants.select("mscid")
         .distinct()
         .join(linked, "mscid", "left")
         .selectExpr(
@@ -79,7 +82,7 @@ def forwarding_chains(day: DataFrame) -> DataFrame:
     )
 
 
-def _identifiers(snapshots: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+def _identifiers(snapshots: DataFrame, kinds: Mapping[str, str], *keep: str) -> DataFrame:
     pairs = ", ".join(f"'{kind}', {value}" for kind, value in kinds.items())
     stacked = f"stack({len(kinds)}, {pairs}) AS (id_type, id_value)"
-    return snapshots.selectExpr("cdrtime", "mscid", stacked).where(is_set("id_value"))
+    return snapshots.selectExpr(*keep, stacked).where(is_set("id_value"))

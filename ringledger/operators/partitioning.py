@@ -22,10 +22,10 @@ def join_lookup(
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-def across_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows by the keys before costly parsing, if they come in fewer splits than cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores / 2 else rows
+def ready_to_write(stored: DataFrame, day: str) -> DataFrame:
+    """Stored rows for copying into a table by day: unshuffled, unless they have too few splits."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.hint("rebalance", day) if stored.rdd.getNumPartitions() < cores / 2 else stored
 
 
 def top_per_group(

@@ -2,8 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -22,30 +21,32 @@ _CODES = tuple(
     name for name in ATTRIBUTES if name not in ("msisdn", "vlradd", *_IDENTIFIERS, *_ACTIVITY_TIMES)
 )
 _IDLE_DAYS = (3, 7, 14, 30, 60)
-_HASHED_FEATURES = 1 << 13
+_HASHED_FEATURES = 1 << 14
 
 
-def profile_traits(day: DataFrame) -> DataFrame:
-    """Per home number, the ``traits`` of its first subscription on the day, as a list of words.
+def profile_features(day: DataFrame) -> DataFrame:
+    """Per home number, a vector of ``features`` hashed from the traits of its first subscription.
 
     Codes count by value, identifiers only by being present, and activity times by their age.
     """
-    traits = [f"'{name}=' || coalesce({name}, '')" for name in _CODES]
-    flags = {f"has {name}": is_set(name) for name in ("vlradd", *_IDENTIFIERS)}
-    flags |= {"roaming": profile.ROAMING, "volte broken": f"{profile.VOLTE} AND NOT {profile.VOLTE_READY}"}
-    flags |= {f"{name} over {days}": f"{name} > {days}" for name in _ACTIVITY_TIMES for days in _IDLE_DAYS}
-    traits += [f"if({test}, '{trait}', NULL)" for trait, test in flags.items()]
+    flags = [is_set(name) for name in ("vlradd", *_IDENTIFIERS)]
+    flags += [profile.ROAMING, f"{profile.VOLTE} AND NOT {profile.VOLTE_READY}"]
+    flags += [f"{name} > {days}" for name in _ACTIVITY_TIMES for days in _IDLE_DAYS]
+    values = ", ".join([*_CODES, *(f"if({test}, 'yes', 'no')" for test in flags)])
+    traits = f"transform(array({values}), (value, place) -> hash(place, coalesce(value, '')))"
     ages = {
         name: F.expr(f"datediff(cdrtime, try_to_date(left({name}, 8), 'yyyyMMdd'))")
         for name in _ACTIVITY_TIMES
     }
-    return (
+    numbers = (
         day.where(F.col("msisdn").startswith(HOME.prefix))
         .withColumns(ages)
-        .selectExpr("msisdn", "mscid", f"array_compact(array({', '.join(traits)})) AS traits")
+        .selectExpr("msisdn", "mscid", f"{traits} AS traits")
         .groupBy("msisdn")
         .agg(F.expr("min(struct(mscid, traits)).traits AS traits"))
     )
+    hashing = HashingTF(numFeatures=_HASHED_FEATURES, binary=True)
+    return hashing.setInputCol("traits").setOutputCol("features").transform(numbers).drop("traits")
 
 
 def labelled_candidates(snapshots: DataFrame, details: DataFrame, base_day: date) -> DataFrame:
@@ -55,38 +56,33 @@ def labelled_candidates(snapshots: DataFrame, details: DataFrame, base_day: date
     """
     departures = details.where(TO_RIVAL).groupBy("msisdn").agg(F.min("mnp_date").alias("left_on"))
     return (
-        profile_traits(snapshots.where(F.col("cdrtime") == base_day))
+        profile_features(snapshots.where(F.col("cdrtime") == base_day))
         .join(departures, "msisdn", "left")
         .where(F.isnull("left_on") | (F.col("left_on") > base_day))
         .selectExpr(
             "msisdn",
-            "traits",
+            "features",
             "int(left_on IS NOT NULL) AS ported_out",
             "right(msisdn, 1) IN ('0', '1', '2') AS held_out",
         )
     )
 
 
-def train(examples: DataFrame) -> PipelineModel:
-    """Logistic regression on hashed traits. Most traits are noise, so an L1 penalty prunes them."""
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
+def train(examples: DataFrame) -> LogisticRegressionModel:
+    """Logistic regression. Most traits say nothing about porting, so an L1 penalty prunes them."""
     regression = LogisticRegression(
-        labelCol="ported_out",
-        family="binomial",
-        regParam=0.005,
-        elasticNetParam=1.0,
-        maxIter=30,
-        tol=1e-4,
+        labelCol="ported_out", family="binomial", regParam=0.005, elasticNetParam=1.0, maxIter=12
     )
-    return Pipeline(stages=[hashing, regression]).fit(examples)
+    return regression.fit(examples)
 
 
-def with_risk(model: PipelineModel, numbers: DataFrame) -> DataFrame:
-    """The numbers with ``risk``, their probability of porting out, in place of their traits."""
-    scored = model.transform(numbers)
-    return scored.select(*numbers.columns, vector_to_array(F.col("probability"))[1].alias("risk")).drop("traits")
+def with_risk(model: LogisticRegressionModel, numbers: DataFrame) -> DataFrame:
+    """The numbers with ``risk``, their probability of porting out, in place of their features."""
+    risk = vector_to_array(F.col("probability"))[1].alias("risk")
+    return model.transform(numbers).select(*numbers.columns, risk).drop("features")
 
 
 def area_under_roc(scored: DataFrame) -> float:
     """The chance that a number which ported out has a higher risk than one which stayed."""
-    return BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="ported_out").evaluate(scored)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="ported_out")
+    return evaluator.evaluate(scored)

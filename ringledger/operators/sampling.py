@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -11,23 +11,24 @@ def sample_per_group(rows: DataFrame, group: Sequence[str], size: int, seed: int
 
     Every row waits an exponentially distributed time derived from a hash of its values, and the
     first to arrive are the sample. Identical rows are counted first. Of n copies, the k-th arrives
-    a further exponential wait of rate n - k + 1 later, so only the first ``size`` copies need a
-    time, and yet each copy is as likely to be drawn as any other row.
+    a further exponential wait of rate n - k + 1 later, so only the earliest rows' first copies need
+    a time, and yet each copy is as likely to be drawn as any other row.
     """
     if size < 1:
         raise ValueError("the sample size must be at least 1")
     values = rows.columns
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values, "copy"), 11) + 1) / 2.0**53
-    wait = -F.log(uniform) / (F.col("count") - F.col("copy") + 1)
-    arrivals = (
-        rows.groupBy(*values)
-        .count()
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(size)))))
-        .withColumn("arrival", F.sum(wait).over(Window.partitionBy(*values).orderBy("copy")))
-    )
-    first_come = Window.partitionBy(*group).orderBy("arrival", *values)
-    return (
-        arrivals.select(*values, F.row_number().over(first_come).alias("sample_no"))
-        .where(F.col("sample_no") <= size)
-        .join(rows.groupBy(*group).agg(F.count("*").alias("population")), list(group))
-    )
+
+    def wait_of(copy: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values, copy), 11) + 1) / 2.0**53
+        return -F.log(uniform) / (F.col("count") - copy + 1)
+
+    def first_to_arrive(candidates: DataFrame, arrival: Column) -> DataFrame:
+        order = F.row_number().over(Window.partitionBy(*group).orderBy("arrival", *values))
+        ranked = candidates.withColumn("arrival", arrival).withColumn("sample_no", order)
+        return ranked.where(F.col("sample_no") <= size)
+
+    earliest = first_to_arrive(rows.groupBy(*values).count(), wait_of(F.lit(1).cast("bigint")))
+    copies = earliest.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(size)))))
+    waited = F.sum(wait_of(F.col("copy"))).over(Window.partitionBy(*values).orderBy("copy"))
+    sizes = rows.groupBy(*group).agg(F.count("*").alias("population"))
+    return first_to_arrive(copies, waited).select(*values, "sample_no").join(sizes, list(group))

@@ -4,63 +4,52 @@ A subscription's attributes are scattered over several entries that share an ``m
 is parsed where it lies, and one aggregation then picks every attribute's first value in file order.
 """
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.functions.binary import dialled_number, little_endian_decimal, semi_octets
+from ringledger.functions import ldif_arrow
 from ringledger.functions.file_names import IS_SUBSCRIBER_FILE
+from ringledger.functions.ldif_arrow import (
+    PLACE_BYTES,
+    Entries,
+    dialled_number,
+    earliest_values,
+    little_endian_number,
+    split_entries,
+)
 from ringledger.functions.profile import FORWARDING_LABELS, HEALTHY_APN_MAPPINGS
-from ringledger.functions.rules import one_of, tallies
-from ringledger.functions.text import captured, trimmed
-from ringledger.operators.partitioning import across_cores
-from ringledger.schemas import ATTRIBUTES, LDIF_ATTRIBUTES
+from ringledger.functions.rules import tallies
+from ringledger.functions.text import trimmed
+from ringledger.schemas import ATTRIBUTES, LDIF_ATTRIBUTES, typed
+
+cloudpickle.register_pickle_by_value(ldif_arrow)
 
 RECORD_KEY = ("mscid", "cdrtime", "source_file")
 
-_APN_MAPPING = "EpsIndMappingContextId"
-_DECODERS = {name.upper(): dialled_number for name in FORWARDING_LABELS} | {
-    "SCHAR": little_endian_decimal
-}
-
-_PAD = r"[ \t\r]*+"
-_LINE_START = rf"(?md)^{_PAD}"
-_BLANK_LINE = rf"\n{_PAD}\n"
-_DN_LINE = rf"{_LINE_START}dn{_PAD}:(.*)"
-
-# An entry's place in its file as text of fixed width that sorts like (block_no, entry_no).
-_PLACE = "concat(lpad(hex(block_no ^ shiftleft(1L, 63)), 16, '0'), lpad(hex(entry_no), 8, '0'))"
-_PLACE_WIDTH = 24
-
-
-def parse_entries(blocks: DataFrame) -> DataFrame:
-    """One row per entry with a ``dn`` in a subscriber file, with its names and values as arrays."""
-    blocks = across_cores(blocks.where(IS_SUBSCRIBER_FILE), "file_name", "block_no")
-    with_dn = F.filter(F.split("body", _BLANK_LINE), lambda entry: entry.rlike(_DN_LINE))
-    entries = blocks.select("file_name", "block_no", F.posexplode(with_dn).alias("index", "entry"))
-    lines = entries.withColumn("lines", F.split("entry", "\n"))
-    dn = trimmed(F.regexp_extract("entry", _DN_LINE, 1))
-    return lines.select(
-        "file_name",
-        "block_no",
-        F.expr("index + 1 AS entry_no"),
-        captured(dn, "(?i)mscid=([^,]+)").alias("mscid"),
-        F.transform("lines", _line_name).alias("names"),
-        F.transform("lines", _line_value).alias("values"),
-    )
+# An entry lists one mapping per APN, and VoLTE needs only one of them to be right.
+_PREFERRED_VALUES = {"EpsIndMappingContextId": HEALTHY_APN_MAPPINGS}
+_DECODERS = {name.upper(): dialled_number for name in FORWARDING_LABELS}
+_DECODERS["SCHAR"] = little_endian_number
+_KEY_VALUES = {"msisdn": "MSISDN", "tick": "TICK", "apn_mapping": "EpsIndMappingContextId"}
 
 
 def entry_overview(blocks: DataFrame) -> DataFrame:
     """Each entry's subscription, number of attributes and key values, to inspect an export."""
-    return parse_entries(blocks).selectExpr(
-        "file_name",
-        "block_no",
-        "entry_no",
-        "mscid",
-        "size(filter(array_distinct(names), name -> NOT startswith(name, '#'))) AS attr_count",
-        f"{_kept_value('MSISDN')} AS msisdn",
-        f"{_kept_value('TICK')} AS tick",
-        f"{_kept_value(_APN_MAPPING)} AS apn_mapping",
-    )
+
+    def describe(entries: Entries) -> pa.RecordBatch:
+        sizes = np.bincount(entries.entry, minlength=entries.heads.num_rows)
+        rows = entries.heads.append_column("attr_count", pa.array(sizes, pa.int32()))
+        for column, name in _KEY_VALUES.items():
+            rows = rows.append_column(column, entries.column(name))
+        return rows
+
+    columns = "file_name string, block_no bigint, entry_no int, mscid string, attr_count int"
+    return _map_entries(blocks, describe, f"{columns}, {typed(_KEY_VALUES, 'string')}")
 
 
 def subscriber_records(blocks: DataFrame, cdrtime: Column) -> DataFrame:
@@ -72,18 +61,18 @@ def subscriber_records(blocks: DataFrame, cdrtime: Column) -> DataFrame:
 
 
 def record_fragments(blocks: DataFrame, cdrtime: Column) -> DataFrame:
-    """What each entry contributes to its record: every usable value behind the entry's place.
+    """What each batch of blocks knows of each record: values behind their place in the file.
 
     With the place in front, the first value in the file is simply the smallest. Fragments can
     therefore be merged in any order and any number of times: per task, per stream batch or again.
     """
-    entries = parse_entries(blocks).where("mscid IS NOT NULL").withColumn("place", F.expr(_PLACE))
-    return entries.select(
-        "mscid",
-        cdrtime.alias("cdrtime"),
-        F.col("file_name").alias("source_file"),
-        *map(_placed_value, LDIF_ATTRIBUTES),
+    fragments = _map_entries(
+        blocks,
+        lambda entries: earliest_values(entries, LDIF_ATTRIBUTES, _DECODERS),
+        f"mscid string, file_name string, {typed(ATTRIBUTES, 'binary')}",
     )
+    dated = fragments.where("mscid IS NOT NULL").withColumn("cdrtime", cdrtime)
+    return dated.withColumnRenamed("file_name", "source_file")
 
 
 def merge_fragments(fragments: DataFrame) -> DataFrame:
@@ -94,17 +83,16 @@ def merge_fragments(fragments: DataFrame) -> DataFrame:
 
 def finish_records(merged: DataFrame) -> DataFrame:
     """Merged fragments as plain records, without those that never got a number."""
-    plain = (f"substr({name}, {_PLACE_WIDTH + 1}) AS {name}" for name in ATTRIBUTES)
+    plain = (f"string(substr({name}, {PLACE_BYTES + 1})) AS {name}" for name in ATTRIBUTES)
     return merged.where("msisdn IS NOT NULL").selectExpr(*RECORD_KEY, *plain)
 
 
 def file_statistics(blocks: DataFrame) -> DataFrame:
     """Per subscriber file: entries read, what was dropped and why, and records produced."""
     subscriptions = (
-        parse_entries(blocks)
-        .selectExpr("file_name", "mscid", f"{_kept_value('MSISDN')} <> '' AS has_number")
+        entry_overview(blocks)
         .groupBy("file_name", "mscid")
-        .agg(F.expr("count(*) AS entry_count"), F.expr("count_if(has_number) AS numbers"))
+        .agg(F.expr("count(*) AS entry_count"), F.expr("count_if(msisdn <> '') AS numbers"))
     )
     files = blocks.select("file_name").distinct().where(IS_SUBSCRIBER_FILE)
     outcomes = {
@@ -124,46 +112,33 @@ def file_statistics(blocks: DataFrame) -> DataFrame:
 
 def binary_values(blocks: DataFrame) -> DataFrame:
     """Every distinct base64 forwarding number and charging class, its frequency and decoding."""
-    pattern = f"{_LINE_START}((?:{'|'.join(_DECODERS)}){_PAD}:.*)"
+
+    @F.arrow_udf("string")
+    def decoded(names: pa.Array, texts: pa.Array) -> pa.Array:
+        pairs = zip(names.to_pylist(), texts.to_pylist())
+        return pa.array([_DECODERS[name](text) for name, text in pairs], pa.string())
+
+    pattern = rf"(?md)^[ \t\r]*+((?:{'|'.join(_DECODERS)})[ \t\r]*+:.*)"
     lines = blocks.where(IS_SUBSCRIBER_FILE).select(
         F.explode(F.regexp_extract_all("body", F.lit(pattern), 1)).alias("line")
     )
     distinct = lines.groupBy(
-        _line_name(F.col("line")).alias("attr"), _line_value(F.col("line")).alias("raw_value")
+        trimmed(F.substring_index("line", ":", 1)).alias("attr"),
+        trimmed(F.expr("substr(line, instr(line, ':') + 1)")).alias("raw_value"),
     ).agg(F.count("*").alias("occurrences"))
-    octets = semi_octets("raw_value")
-    decoded = F.when(F.col("attr") == "SCHAR", little_endian_decimal(octets)).otherwise(
-        dialled_number(octets)
+    return distinct.select(
+        "attr", "raw_value", decoded("attr", "raw_value").alias("decoded"), "occurrences"
     )
-    return distinct.select("attr", "raw_value", decoded.alias("decoded"), "occurrences")
-
 
-def _line_name(line: Column) -> Column:
-    """The text before the first ':', null without one. A comment's name starts with '#'."""
-    return F.when(line.contains(":"), trimmed(F.substring_index(line, ":", 1)))
 
+def _map_entries(
+    blocks: DataFrame, to_rows: Callable[[Entries], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Apply ``to_rows`` to the entries of each batch of the subscriber files' blocks."""
 
-def _line_value(line: Column) -> Column:
-    """The text after the first ':', so a base64 value keeps the second ':' of its line."""
-    return trimmed(F.substr(line, F.instr(line, ":") + 1))
+    def parse(batches):
+        for batch in batches:
+            yield to_rows(split_entries(batch.sort_by("block_no"), _PREFERRED_VALUES))
 
-
-def _kept_value(name: str) -> str:
-    """SQL for the value that an entry keeps for an attribute: its first, null if it has none.
-
-    An entry lists one mapping per APN, and VoLTE needs only one of them to be right, so there the
-    last healthy mapping goes before the first.
-    """
-    first = f"get(values, CAST(array_position(names, '{name}') AS int) - 1)"
-    if name != _APN_MAPPING:
-        return first
-    is_healthy = f"{one_of('value', HEALTHY_APN_MAPPINGS)} AND names[line] = '{name}'"
-    return f"coalesce(try_element_at(filter(values, (value, line) -> {is_healthy}), -1), {first})"
-
-
-def _placed_value(name: str) -> Column:
-    """The kept value, decoded if it is binary, behind ``place``; null if nothing usable is left."""
-    kept, column = _kept_value(name), name.lower()
-    if name in _DECODERS:
-        return F.concat("place", _DECODERS[name](semi_octets(F.expr(kept)))).alias(column)
-    return F.expr(f"if({kept} <> '', concat(place, {kept}), NULL) AS {column}")
+    exports = blocks.where(IS_SUBSCRIBER_FILE).select("file_name", "block_no", "body")
+    return exports.mapInArrow(parse, schema)

@@ -7,9 +7,8 @@ a long export is parsed by many tasks.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.functions.binary import hex_value
 from ringledger.functions.carriers import HOME_TITLE_PREFIX
-from ringledger.functions.text import trimmed
+from ringledger.functions.text import hex_value, trimmed
 from ringledger.operators.partitioning import join_lookup
 
 # The syntax of the commands and block headers in an export.
@@ -19,7 +18,8 @@ _PREFIX_COMMAND = "ADD CNACLD"
 _TITLE = rf"""(?s){_TITLE_COMMAND}"([^"]*)".*?ADDR=K'([^,]*),.*?GTGNM="([^"]*)\""""
 _GROUP = rf"""(?s){_GROUP_COMMAND}"([^"]*)".*?OPC="H'(\p{{XDigit}}+)\""""
 _POINT_CODE = r"""SPC="H'(\p{XDigit}+)\""""
-_DIALLED_PREFIX = "PFX=([^,]+)"
+_PADDING = r"[ \t\r\n]*+"
+_DIALLED_PREFIX = rf"PFX=(?!{_PADDING}\z)([^,]+)"
 _ROUTE_NAME = 'RSNAME="([^"]+)"'
 _ANY_HEADER = r"\*\s*MOC\s*="
 _PREFIX_HEADER = _ANY_HEADER + r"\s*CNACLD\s*\*"
@@ -62,10 +62,10 @@ def prefix_routes(lines: DataFrame) -> DataFrame:
 
     An export that was cut down beforehand has no header, so a first command opens the block too.
     """
-    text = trimmed("line_text")
-    mentions = F.col("line_text").contains
+    text = F.col("line_text")
+    mentions = text.contains
     is_header, is_prefix_header = text.rlike(_ANY_HEADER), text.rlike(_PREFIX_HEADER)
-    is_command = text.startswith(_PREFIX_COMMAND) & ~(mentions("MOC") & is_header)
+    is_command = text.rlike(rf"\A{_PADDING}{_PREFIX_COMMAND}") & ~(mentions("MOC") & is_header)
 
     openings = (
         lines.where(mentions("CNACLD") & (is_command | is_prefix_header))

@@ -3,7 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 
 from ringledger.operators import port_out, segments
@@ -36,7 +36,8 @@ def train_port_out_model(
 
 def score_port_out_risk(day: DataFrame, model_path: str) -> DataFrame:
     """The risk of every home number on one snapshot day, by a saved model."""
-    return port_out.with_risk(PipelineModel.load(model_path), port_out.profile_traits(day))
+    model = LogisticRegressionModel.load(model_path)
+    return port_out.with_risk(model, port_out.profile_features(day))
 
 
 def segment_subscriptions(day: DataFrame, summary_path: str, count: int = 5) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from ringledger.functions.clock import utc_now
 from ringledger.functions.file_names import IS_PORTING_FILE, file_date
+from ringledger.operators.partitioning import ready_to_write
 from ringledger.operators.porting import porting_counts
 from ringledger.operators.porting_ldif import MIN_PORTING_FILE_BYTES, porting_records
 from ringledger.sources.folders import FileSet
@@ -21,8 +22,8 @@ log = logging.getLogger(__name__)
 
 
 def import_details(warehouse: Warehouse, details: DataFrame) -> None:
-    """Take existing porting records into the details table; the next load counts them."""
-    warehouse.porting_details.replace(details.hint("rebalance", "mnp_date"))
+    """Copy existing porting records into the details table; the next load counts them."""
+    warehouse.porting_details.replace(ready_to_write(details, "mnp_date"))
 
 
 def fill_gaps(warehouse: Warehouse, drop: FileSet, since: date = date.min) -> list[date]:

@@ -1,5 +1,7 @@
 """Fixed schemas of the input tables and of the tables that the jobs maintain."""
 
+from collections.abc import Iterable
+
 # The subscriber attributes kept from a directory export, as LDIF spells them.
 LDIF_ATTRIBUTES = tuple(
     """
@@ -16,13 +18,13 @@ LDIF_ATTRIBUTES = tuple(
 ATTRIBUTES = tuple(name.lower() for name in LDIF_ATTRIBUTES)
 
 
-def typed(names: tuple[str, ...], data_type: str) -> str:
+def typed(names: Iterable[str], data_type: str) -> str:
     """DDL for columns that share one type."""
     return ", ".join(f"{name} {data_type}" for name in names)
 
 
-SUBSCRIBER_RECORDS = f"mscid string, cdrtime date, source_file string, {typed(ATTRIBUTES, 'string')}"
-SNAPSHOTS = f"{SUBSCRIBER_RECORDS}, processing_time timestamp_ntz"
+_RECORD_KEY = "mscid string, cdrtime date, source_file string"
+SNAPSHOTS = f"{_RECORD_KEY}, {typed(ATTRIBUTES, 'string')}, processing_time timestamp_ntz"
 PORTING_DETAILS = (
     "mnp_date date, msisdn string, prefix string, nprefix string, substype string, "
     "source_file string, processing_time timestamp_ntz"
@@ -90,6 +92,7 @@ UPLOADS = "source string, file_name string, row_count bigint, uploaded_at timest
 
 HEADLINE_COUNTS = ("total_subs", "volte_subs", "vowifi_subs", "roaming_subs")
 HEADLINES = f"cdrtime date, records bigint, {typed(HEADLINE_COUNTS, 'bigint')}"
+RECORD_FRAGMENTS = f"{_RECORD_KEY}, {typed(ATTRIBUTES, 'binary')}"
 NUMBER_FLAGS = "cdrtime date, msisdn string, records bigint, flags bigint"
 CURRENT_PROFILES = (
     "mscid string, first_seen date, last_seen date, source_file string, msisdn string, "

@@ -6,8 +6,8 @@ from ringledger import schemas
 from ringledger.storage.exports import CSV_OPTIONS
 from ringledger.storage.table import Table
 
-# The served table is sorted by number, so Parquet statistics find a number; a SIM needs a filter.
-_IMSI_BLOOM_FILTER = {
+_LOOKUP_FILTERS = {
+    "parquet.bloom.filter.enabled#msisdn": "true",
     "parquet.bloom.filter.enabled#imsi": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
 }
@@ -29,7 +29,7 @@ class Warehouse:
 
         self.lake = self._add("udc_snapshots", schemas.SNAPSHOTS, "cdrtime")
         self.served = self._add(
-            "udc_served", schemas.SNAPSHOTS, "cdrtime", options=_IMSI_BLOOM_FILTER
+            "udc_served", schemas.SNAPSHOTS, "cdrtime", options=_LOOKUP_FILTERS
         )
         self.profile_history = self._add("udc_history", schemas.PROFILE_HISTORY, "closed_on")
         self.daily_sketches = self._add("udc_sketches", schemas.DAILY_SKETCHES, "cdrtime", **_SUMMARY)
@@ -55,7 +55,7 @@ class Warehouse:
         self.headlines = self._add("udc_headlines", schemas.HEADLINES, "cdrtime", **_SUMMARY)
         self.current_profiles = self._add("udc_current", schemas.CURRENT_PROFILES)
         self.routing_issues = self._add("ipw_issues", schemas.ROUTING_ISSUES, "process_date")
-        self.record_fragments = self._add("udc_fragments", schemas.SUBSCRIBER_RECORDS, "cdrtime")
+        self.record_fragments = self._add("udc_fragments", schemas.RECORD_FRAGMENTS, "cdrtime")
         self.number_flags = self._add("udc_flags", schemas.NUMBER_FLAGS, "cdrtime")
         self.porting_arrivals = self._add("mnp_arrivals", schemas.PORTING_ARRIVALS)
         self.routing_patterns = self._add("ipw_patterns", schemas.ROUTING_PATTERNS, "process_date")
