@@ -31,6 +31,18 @@ def merge_into_history(warehouse: Warehouse, snapshots: DataFrame, day: date) ->
     table.replace(_with_end_day(versions), also=[day, _STILL_OPEN], through=str(day))
 
 
+def catch_up(warehouse: Warehouse) -> None:
+    """Bring the history and the sketches up to the lake's latest day, before its days expire."""
+    lake, through = warehouse.lake, warehouse.profile_history.notes().get("through")
+    days = [day for day in lake.partitions() if str(day) >= (through or "")]
+    if through is None and days:
+        build_history(warehouse, lake.read(), through=days[-1])
+    else:
+        for day in days:
+            merge_into_history(warehouse, lake.read([day]), day)
+    warehouse.daily_sketches.refresh_from(lake, sketches.daily_sketches)
+
+
 def read_history(warehouse: Warehouse) -> DataFrame:
     """Every version of every subscription's profile."""
     return warehouse.profile_history.read().drop("closed_on")

@@ -21,15 +21,15 @@ Query = Callable[[SparkSession, str], DataFrame]
 _MODULES = (loading, statistics, subscribers, portability, volte_routing, signalling, streams)
 
 
-def queries_in(module: ModuleType) -> dict[str, Query]:
-    """The public functions that a module defines."""
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The public functions that a module defines, in their order."""
     return {
         name: function
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
     }
 
 
 def all_queries() -> dict[str, Query]:
     """Every ready-made query."""
-    return {name: query for module in _MODULES for name, query in queries_in(module).items()}
+    return {name: query for module in _MODULES for name, query in public_functions(module).items()}

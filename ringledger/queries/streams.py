@@ -16,7 +16,7 @@ def udc_stream_ingest(spark: SparkSession, data_dir: str, run_date: date = DEFAU
     """Stream all subscriber exports into a lake, and return its records' key attributes."""
     warehouse = new_warehouse(spark, "subscriber-stream")
     blocks = _feed(spark, data_dir, "ldif_blocks")
-    subscribers.ingest_exports(warehouse, blocks, run_date).awaitTermination()
+    subscribers.ingest_subscriber_exports(warehouse, blocks, run_date).awaitTermination()
     return warehouse.lake.read().select(
         *("source_file", "mscid", "cdrtime", "msisdn", "imsi", "tick", "epsprofileid"),
         *("epsindmappingcontextid", "impi", "cfut10fnum", "schar"),
@@ -26,7 +26,8 @@ def udc_stream_ingest(spark: SparkSession, data_dir: str, run_date: date = DEFAU
 def mnp_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all porting exports into empty porting tables, and return the counts table."""
     warehouse = new_warehouse(spark, "porting-stream")
-    porting.ingest_exports(warehouse, _feed(spark, data_dir, "ldif_blocks")).awaitTermination()
+    blocks = _feed(spark, data_dir, "ldif_blocks")
+    porting.ingest_porting_exports(warehouse, blocks).awaitTermination()
     return warehouse.porting_counts.read()
 
 
@@ -59,7 +60,7 @@ def reservation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark, "reservation-stream")
     register = split_sheet(read_table(spark, data_dir, "audit_sheet"))
     requests = _feed(spark, data_dir, "reservation_log")
-    reservations.track_reservations(warehouse, register, requests).awaitTermination()
+    reservations.track_reservations(warehouse, requests, register).awaitTermination()
     return warehouse.reservations.read().select(
         "kind", "code", "request_id", "assigned_name", "remark", "requested_by"
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ringledger.schemas import INPUT_TABLES, SNAPSHOTS
+from ringledger.storage.exports import CSV_OPTIONS
 from ringledger.storage.filesystem import Folder, literal_path
 from ringledger.storage.table import COMMITS
 from ringledger.storage.warehouse import Warehouse
@@ -16,8 +17,16 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table from a folder of Parquet tables, or from the warehouse that maintains it."""
     if Folder(spark, str(data_dir)).exists(f"{name}/{COMMITS}"):
-        return Warehouse(spark, str(data_dir)).tables[name].read()
-    return spark.read.schema(INPUT_TABLES[name]).parquet(literal_path(table_path(data_dir, name)))
+        return Warehouse(spark, str(data_dir)).table(name).read()
+    return read_file(spark, table_path(data_dir, name), INPUT_TABLES[name])
+
+
+def read_file(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table from Parquet, or from CSV with the schema's header if the path ends in ``.csv``."""
+    reader = spark.read.schema(schema)
+    if not path.endswith(".csv"):
+        return reader.parquet(literal_path(path))
+    return reader.options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema="false").csv(literal_path(path))
 
 
 def read_plain_lake(spark: SparkSession, path: str) -> DataFrame:

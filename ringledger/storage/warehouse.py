@@ -61,8 +61,14 @@ class Warehouse:
         self.routing_patterns = self._add("ipw_patterns", schemas.ROUTING_PATTERNS, "process_date")
         self.live_requests = self._add("live_requests", schemas.RESERVATION_LOG)
 
-        if unknown := locations.keys() - self.tables.keys():
-            raise ValueError(f"unknown tables {sorted(unknown)}; choose from {list(self.tables)}")
+        for name in locations:
+            self.table(name)
+
+    def table(self, name: str) -> Table:
+        """The table with that folder name."""
+        if name not in self.tables:
+            raise ValueError(f"unknown table {name!r}; choose from {list(self.tables)}")
+        return self.tables[name]
 
     def _add(self, name: str, schema: str, partition_by: str | None = None, **layout) -> Table:
         path = self._locations.get(name, f"{self.root}/{name}")

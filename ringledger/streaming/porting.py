@@ -14,7 +14,7 @@ from ringledger.streaming.feeds import Feed
 from ringledger.streaming.folding import holds_batch, start
 
 
-def ingest_exports(warehouse: Warehouse, blocks: Feed) -> StreamingQuery:
+def ingest_porting_exports(warehouse: Warehouse, blocks: Feed) -> StreamingQuery:
     """Append each batch's porting records to the details, and keep the counts in step.
 
     A file counts only once enough of it has arrived to rule out a failed transfer. The state holds

@@ -9,16 +9,17 @@ from ringledger.streaming.feeds import Feed
 from ringledger.streaming.folding import fold_batch, start
 
 
-def track_reservations(warehouse: Warehouse, register: DataFrame, requests: Feed) -> StreamingQuery:
+def track_reservations(warehouse: Warehouse, requests: Feed, register: DataFrame | None = None) -> StreamingQuery:
     """Apply reserve and undo requests in the order they were made, even if they come late or twice.
 
     Refused reserves are remembered until an undo follows them, because a late undo can make one of
-    them the holder.
+    them the holder. Without a ``register``, each batch reads the one last uploaded.
     """
     state = warehouse.live_requests
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         fold_batch(state, batch, lambda rows: live_requests(rows).distinct(), batch_id)
-        warehouse.reservations.overwrite(standing_reservations(register, state.read()))
+        lists = warehouse.register.read() if register is None else register
+        warehouse.reservations.overwrite(standing_reservations(lists, state.read()))
 
     return start(requests, apply_batch, state, warehouse.reservations)

@@ -19,11 +19,11 @@ from ringledger.streaming.folding import fold_batch, start
 _HEADLINES = {name: VOICE_METRICS[name] for name in schemas.HEADLINE_COUNTS}
 
 
-def ingest_exports(warehouse: Warehouse, blocks: Feed, undated_day: date) -> StreamingQuery:
+def ingest_subscriber_exports(warehouse: Warehouse, blocks: Feed, undated_day: date | None = None) -> StreamingQuery:
     """Keep the lake equal to a load of all blocks seen so far, in whatever pieces they came.
 
     The state remembers where in its file each value stood, so an earlier block that arrives later
-    still wins. Files without a date in their name count for ``undated_day``.
+    still wins. Files without a date in their name count for ``undated_day``, else for today.
     """
     state = warehouse.record_fragments
 
@@ -31,7 +31,7 @@ def ingest_exports(warehouse: Warehouse, blocks: Feed, undated_day: date) -> Str
         return subscriber_ldif.finish_records(merged).withColumn("processing_time", utc_now())
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        fragments = subscriber_ldif.record_fragments(batch, file_date(undated_day))
+        fragments = subscriber_ldif.record_fragments(batch, file_date(undated_day or date.today()))
         fold_batch(state, fragments, subscriber_ldif.merge_fragments, batch_id)
         warehouse.lake.refresh_from(state, records)
 

@@ -1,8 +1,10 @@
 """Helpers for building input rows and comparing results."""
 
 import csv
+import gzip
 from collections import Counter
 from collections.abc import Iterable
+from datetime import date
 from pathlib import Path
 
 import duckdb
@@ -10,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from ringledger.schemas import INPUT_TABLES
+from ringledger.schemas import INPUT_TABLES, SNAPSHOTS
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -20,6 +22,38 @@ _ARROW_TYPES = {
 }
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+def subscriber_entry(mscid: str, **attributes: str) -> str:
+    """An entry of a subscriber export."""
+    lines = [f"{name}: {value}" for name, value in attributes.items()]
+    return "\n".join([f"dn: serv=CSPS,mscId={mscid},dc=example", *lines])
+
+
+def porting_export(*records: tuple[str, str]) -> str:
+    """A porting export of (number, code) pairs, long enough to count as complete."""
+    entries = [f"MSISDN: {number}\nNPREFIX:: {code}=" for number, code in records]
+    return "\n\n".join(["#" * 100, *entries])
+
+
+def write_files(folder: Path, files: dict[str, str | bytes]) -> str:
+    """Write text files, compressed if their name says so."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, content in files.items():
+        raw = content.encode() if isinstance(content, str) else content
+        (folder / name).write_bytes(gzip.compress(raw) if name.endswith(".gz") else raw)
+    return str(folder)
+
+
+def snapshot_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    """Snapshot rows; the columns that are never null get a default."""
+    defaults = {"cdrtime": date(2026, 1, 3), "source_file": "export.ldif"}
+    filled = ({"mscid": f"m{n}", "msisdn": f"2011{n}"} | defaults | row for n, row in enumerate(rows))
+    return frame(spark, SNAPSHOTS, filled)
+
+
 def arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
     """Rows under a DDL schema; a dict row leaves the columns it does not name null."""
     fields = [(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))]
