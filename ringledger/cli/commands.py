@@ -3,12 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ringledger import schemas
 from ringledger.operators import porting as porting_lookups
 from ringledger.operators import profiles, sketches, store_checks, volte
 from ringledger.operators import search as searching
+from ringledger.operators.partitioning import sorted_evenly
 from ringledger.operators.porting_ldif import drop_folder_inventory
 from ringledger.plans import history as history_jobs
 from ringledger.plans import models, nightly, porting, retention, routing, signalling, subscribers
@@ -20,6 +20,7 @@ from ringledger.sources.sheet import read_audit_sheet
 from ringledger.sources.tables import read_file
 from ringledger.storage.table import Table
 from ringledger.storage.warehouse import Warehouse
+from ringledger.storage.workspace import checkpointed
 from ringledger.streaming import feeds
 from ringledger.streaming.porting import ingest_porting_exports
 from ringledger.streaming.reservations import track_reservations
@@ -189,7 +190,7 @@ def prefix_routes(warehouse: Warehouse, exports: str, to: str) -> DataFrame:
 
 
 def reserve(warehouse: Warehouse, requests: str, to: str | None = None) -> DataFrame:
-    """Apply the log of reserve and undo requests to the register, and optionally export the sheet."""
+    """Apply all reserve and undo requests to the register, and optionally export the sheet."""
     log = read_file(warehouse.spark, requests, schemas.RESERVATION_LOG)
     register = signalling.apply_requests(warehouse, warehouse.register.read(), log)
     if to:
@@ -212,16 +213,22 @@ def lookup(warehouse: Warehouse, view: str, numbers: str, day: date | None = Non
 
 
 def search(
-    warehouse: Warehouse, criteria: searching.Criteria, day: date | None = None, summary: bool = False
+    warehouse: Warehouse,
+    criteria: searching.Criteria,
+    day: date | None = None,
+    summary: bool = False,
 ) -> DataFrame:
     """Find the subscribers that meet a combination of criteria."""
     run = searching.summarize if summary else searching.search
     return run(_day_of(warehouse.served, day), {"search": criteria}).drop("search_name")
 
 
-def volte_issues(warehouse: Warehouse, day: date | None = None, issue: str | None = None) -> DataFrame:
+def volte_issues(
+    warehouse: Warehouse, day: date | None = None, issue: str | None = None
+) -> DataFrame:
     """List the misconfigured VoLTE subscribers, checked against the latest routing run."""
-    return volte.issue_list(_day_of(warehouse.served, day), _day_of(warehouse.routing_served), issue)
+    rows, run = _day_of(warehouse.served, day), _day_of(warehouse.routing_served)
+    return sorted_evenly(checkpointed(volte.issue_list(rows, run, issue)), "msisdn")
 
 
 def train(warehouse: Warehouse, day: date, model: str) -> None:

@@ -1,7 +1,7 @@
 """Cutting one Arrow batch of subscriber LDIF blocks into entries and attribute values.
 
 Spark SQL can only pick 52 attributes from an entry by searching its lines 52 times, in interpreted
-lambdas. Arrow's string kernels do it in one pass, at about a fifth of the cost. This module imports
+lambdas. Arrow's string kernels do it in one pass, at a fraction of the cost. This module imports
 nothing else from the package, so it can travel to the executors inside the task.
 """
 
@@ -114,9 +114,10 @@ def earliest_values(
         _places(heads).take(entries.entry[chosen]), value.take(chosen).cast(pa.binary()), b""
     )
     grid = _scatter(placed, np.arange(len(cells)), cells, len(attributes) * records)
-    columns = {name.lower(): grid.slice(no * records, records) for no, name in enumerate(attributes)}
-    keys = heads.take(first_entry)
-    return pa.record_batch({"mscid": keys["mscid"], "file_name": keys["file_name"], **columns})
+    rows = heads.select(["mscid", "file_name"]).take(first_entry)
+    for attribute_no, name in enumerate(attributes):
+        rows = rows.append_column(name.lower(), grid.slice(attribute_no * records, records))
+    return rows
 
 
 def _places(heads: pa.RecordBatch) -> pa.Array:

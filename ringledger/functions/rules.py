@@ -5,7 +5,7 @@ knowing the Column API. Values that come from a user never pass through here; th
 Column literals.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +45,17 @@ def label_of(code: str, labels: Mapping[str, str], otherwise: str = "NULL") -> C
     return F.expr(f"CASE {code} {branches} ELSE {otherwise} END")
 
 
+def bit_mask(tests: Iterable[str]) -> str:
+    """SQL for a bigint with one bit for each of up to 63 predicates, the first being the lowest."""
+    return " | ".join(f"if({test}, {1 << bit}L, 0L)" for bit, test in enumerate(tests))
+
+
+def stacked(columns: str, rows: Iterable[Sequence[str]]) -> str:
+    """SQL that turns one row into several, each given as SQL expressions for the ``columns``."""
+    cells = [", ".join(row) for row in rows]
+    return f"stack({len(cells)}, {', '.join(cells)}) AS ({columns})"
+
+
 def tallies(conditions: Conditions, weight: str = "1") -> list[Column]:
     """One aggregate per condition: the summed weight of the rows that meet it, 0 if none do."""
     return [

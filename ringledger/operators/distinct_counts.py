@@ -8,14 +8,12 @@ very many rows costs no more than any other.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.functions.rules import Conditions
+from ringledger.functions.rules import Conditions, bit_mask
 
 
 def flag_rows(snapshots: DataFrame, conditions: Conditions) -> DataFrame:
     """``cdrtime``, ``msisdn``, ``records`` = 1 and ``flags``, with one bit per condition met."""
-    if len(conditions) > 63:
-        raise ValueError("at most 63 conditions can be counted at once")
-    bits = " | ".join(f"if({test}, {1 << bit}L, 0L)" for bit, test in enumerate(conditions.values()))
+    bits = bit_mask(conditions.values())
     return snapshots.selectExpr("cdrtime", "msisdn", "1L AS records", f"{bits} AS flags")
 
 

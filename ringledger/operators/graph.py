@@ -23,7 +23,7 @@ def follow_links(links: DataFrame) -> DataFrame:
     """Follow each ``node``'s single ``target`` until a node without one is reached.
 
     Adds that node as ``end`` and the steps to it as ``hops``; both are null if the path runs into
-    a loop. Every pass joins the unfinished paths to the paths known so far, multiplying their reach.
+    a loop. Every pass joins the unfinished paths to those known so far, multiplying their reach.
     """
     folder = work_folder(links.sparkSession, "links")
     start = links.selectExpr("node", "target", "target AS end", "1L AS hops")

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.functions.rules import is_set
+from ringledger.functions.rules import is_set, quoted, stacked
 from ringledger.operators.graph import connected_components, follow_links
 from ringledger.operators.partitioning import join_lookup
 from ringledger.storage.workspace import checkpointed
@@ -83,6 +83,5 @@ def forwarding_chains(day: DataFrame) -> DataFrame:
 
 
 def _identifiers(snapshots: DataFrame, kinds: Mapping[str, str], *keep: str) -> DataFrame:
-    pairs = ", ".join(f"'{kind}', {value}" for kind, value in kinds.items())
-    stacked = f"stack({len(kinds)}, {pairs}) AS (id_type, id_value)"
-    return snapshots.selectExpr(*keep, stacked).where(is_set("id_value"))
+    pairs = stacked("id_type, id_value", ((quoted(kind), value) for kind, value in kinds.items()))
+    return snapshots.selectExpr(*keep, pairs).where(is_set("id_value"))

@@ -28,14 +28,22 @@ def ready_to_write(stored: DataFrame, day: str) -> DataFrame:
     return stored.hint("rebalance", day) if stored.rdd.getNumPartitions() < cores / 2 else stored
 
 
+def sorted_evenly(rows: DataFrame, key: str) -> DataFrame:
+    """Stored or checkpointed rows in the order of a key that very many of them may share.
+
+    The split that a row came from breaks ties, so equal keys can span several tasks.
+    """
+    return rows.withColumn("_split", F.spark_partition_id()).orderBy(key, "_split").drop("_split")
+
+
 def top_per_group(
-    rows: DataFrame, group: Sequence[str], measure: str, tie_break: str, size: int
+    rows: DataFrame, group: Sequence[str], measure: str, size: int, *tie_breaks: str
 ) -> DataFrame:
     """The rows with the greatest measure in each group, with their ``place`` from 1.
 
-    Spark keeps only each task's best rows before the shuffle, so a large group stays cheap.
+    For sizes up to 1,000, Spark keeps only each task's best rows before the shuffle.
     """
-    ranking = Window.partitionBy(*group).orderBy(F.desc(measure), tie_break)
+    ranking = Window.partitionBy(*group).orderBy(F.desc(measure), *tie_breaks)
     return rows.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= size)
 
 

@@ -16,7 +16,7 @@ from ringledger.functions.carriers import (
     RIVAL_BY_PREFIX,
     RIVALS,
 )
-from ringledger.functions.rules import first_label, label_of, one_of, tallies
+from ringledger.functions.rules import first_label, label_of, one_of, quoted, stacked, tallies
 from ringledger.operators.partitioning import top_per_group
 from ringledger.operators.profiles import listed_numbers, only_listed
 from ringledger.operators.routing import NODES
@@ -24,8 +24,9 @@ from ringledger.operators.sampling import sample_per_group
 from ringledger.operators.timeline import calendar, latest, transitions
 
 TO_RIVAL = one_of("nprefix", RIVAL_BY_CODE)
+_TO_HOME = f"nprefix = '{HOME.code}'"
 _LOST = f"prefix = '{HOME.prefix}' AND {TO_RIVAL}"
-_GAINED = f"prefix <> '{HOME.prefix}' AND nprefix = '{HOME.code}'"
+_GAINED = f"prefix <> '{HOME.prefix}' AND {_TO_HOME}"
 _GAINED_FROM = {rival.name: f"{_GAINED} AND prefix = '{rival.prefix}'" for rival in RIVALS}
 _LOST_TO = {rival.name: f"{_LOST} AND nprefix = '{rival.code}'" for rival in RIVALS}
 
@@ -38,7 +39,7 @@ def porting_counts(details: DataFrame) -> DataFrame:
 def operator_summary(counts: DataFrame) -> DataFrame:
     """The counts with the original operator and the kind of move spelled out."""
     return counts.select(
-        *("mnp_date", "prefix", "nprefix"),
+        "mnp_date", "prefix", "nprefix",
         label_of("prefix", OPERATOR_BY_PREFIX, "'Other'").alias("operator_name"),
         label_of("nprefix", PORTING_TYPES, "nprefix").alias("porting_type"),
         "ported_count",
@@ -68,21 +69,26 @@ def daily_overview(counts: DataFrame) -> DataFrame:
     """Per date, the numbers gained from and lost to each rival, and the home operator's total."""
     sides = {name: (f"in_{name}", f"out_{name}") for name in _GAINED_FROM}
     sides[HOME.name] = (_over_rivals("in"), _over_rivals("out"))
-    cells = ", ".join(f"'{name}', {gained}, {lost}" for name, (gained, lost) in sides.items())
-    stacked = f"stack({len(sides)}, {cells}) AS (operator_name, ported_in, ported_out)"
-    balances = _daily_flows(counts).selectExpr("mnp_date", stacked)
-    return balances.withColumn("net_change", F.expr("ported_in - ported_out"))
+    balances = ((quoted(name), *side) for name, side in sides.items())
+    return (
+        _daily_flows(counts)
+        .selectExpr("mnp_date", stacked("operator_name, ported_in, ported_out", balances))
+        .withColumn("net_change", F.expr("ported_in - ported_out"))
+    )
 
 
 def daily_delta(counts: DataFrame, days_back: int = 7) -> DataFrame:
     """Per rival, direction and recent date: the total and its change since the date before."""
-    flows = [(name, direction) for name in _GAINED_FROM for direction in ("in", "out")]
-    cells = ", ".join(f"'{name}', '{way}', mnp_date, {way}_{name}" for name, way in flows)
+    flows = (
+        (quoted(rival.name), quoted(direction), "mnp_date", f"{direction}_{rival.name}")
+        for rival in RIVALS
+        for direction in ("in", "out")
+    )
     series = Window.partitionBy("operator_name", "direction").orderBy("mnp_date")
     change = F.col("ported_count") - F.lag("ported_count").over(series)
     return (
         _daily_flows(latest(counts, "mnp_date", days_back))
-        .selectExpr(f"stack({len(flows)}, {cells}) AS (operator_name, direction, mnp_date, ported_count)")
+        .selectExpr(stacked("operator_name, direction, mnp_date, ported_count", flows))
         .where("ported_count > 0")
         .withColumn("daily_change", F.coalesce(change, F.lit(0)))
     )
@@ -109,7 +115,7 @@ def period_summary(counts: DataFrame, days_back: int = 7) -> DataFrame:
         .selectExpr(f"array({operators}) AS operators")
         .selectExpr("inline(operators)")
         .selectExpr(
-            *("operator_name", "total_in", "total_out", "total_in - total_out AS net_change"),
+            "operator_name", "total_in", "total_out", "total_in - total_out AS net_change",
             "bigint(bround(total_in / greatest(days_in, 1))) AS avg_daily_in",
             "bigint(bround(total_out / greatest(days_out, 1))) AS avg_daily_out",
         )
@@ -124,11 +130,12 @@ def lookup_status(lines: DataFrame, details: DataFrame, snapshots: DataFrame) ->
         .groupBy("msisdn")
         .agg(F.expr("max(struct(mnp_date, nprefix)) AS porting"))
     )
+    shown = ("mscid", "imsi", "tick", "pdpcp", "cdrtime")
     profiles = (
-        only_listed(snapshots.select("msisdn", "cdrtime", "mscid", "imsi", "tick", "pdpcp"), numbers)
+        only_listed(snapshots.select("msisdn", *shown), numbers)
         .fillna("")
         .groupBy("msisdn")
-        .agg(F.expr("min(struct(-unix_date(cdrtime), mscid, imsi, tick, pdpcp, cdrtime)) AS newest"))
+        .agg(F.min(F.struct(-F.unix_date("cdrtime"), *shown)).alias("newest"))
     )
     original = label_of("left(msisdn, 4)", OPERATOR_BY_PREFIX, "'Unknown'")
     status = label_of("porting.nprefix", PORTING_STATUSES, "porting.nprefix")
@@ -141,7 +148,7 @@ def lookup_status(lines: DataFrame, details: DataFrame, snapshots: DataFrame) ->
             F.expr("porting IS NOT NULL AS ported"),
             F.expr("porting.mnp_date AS last_mnp_date"),
             F.coalesce(status, F.concat(F.lit("With "), original)).alias("current_status"),
-            *("newest.cdrtime", "newest.imsi", "newest.tick", "newest.pdpcp"),
+            "newest.cdrtime", "newest.imsi", "newest.tick", "newest.pdpcp",
         )
     )
 
@@ -151,8 +158,8 @@ def lookup_history(lines: DataFrame, details: DataFrame, size: int = 10) -> Data
     records = only_listed(details, listed_numbers(lines)).selectExpr(
         "msisdn", "struct(mnp_date, nprefix) AS record"
     )
-    return top_per_group(records, ["msisdn"], "record", "msisdn", size).select(
-        *("msisdn", "place", "record.mnp_date", "record.nprefix"),
+    return top_per_group(records, ["msisdn"], "record", size).select(
+        "msisdn", "place", "record.mnp_date", "record.nprefix",
         label_of("record.nprefix", PORTING_STATUSES, "record.nprefix").alias("porting_status"),
     )
 
@@ -168,14 +175,13 @@ def sample_moves(details: DataFrame, size: int = 20, seed: int = 0) -> DataFrame
         .alias("origin"),
         F.coalesce(label_of("nprefix", RIVAL_BY_CODE), home).alias("target"),
     )
+    both_ends = [("origin", "'out'", "target"), ("target", "'in'", "origin")]
     ends = moves.selectExpr(
-        "stack(2, origin, 'out', target, target, 'in', origin) "
-        "AS (operator_name, direction, other_operator)",
-        "msisdn",
-        "mnp_date",
+        stacked("operator_name, direction, other_operator", both_ends), "msisdn", "mnp_date"
     ).where(one_of("operator_name", OPERATOR_BY_PREFIX.values()))
-    return sample_per_group(ends, ["operator_name", "direction"], size, seed).select(
-        "operator_name", "direction", "sample_no", "population", "msisdn", "mnp_date", "other_operator"
+    group = ["operator_name", "direction"]
+    return sample_per_group(ends, group, size, seed).select(
+        *group, "sample_no", "population", "msisdn", "mnp_date", "other_operator"
     )
 
 
@@ -215,7 +221,7 @@ def provisioning_audit(details: DataFrame, snapshots: DataFrame, routing: DataFr
     home_number = f"startswith(msisdn, '{HOME.prefix}')"
     findings = {
         "ported_out_still_active": f"{home_number} AND {TO_RIVAL} AND (in_udc OR in_ipw)",
-        "ported_in_not_provisioned": f"NOT {home_number} AND nprefix = '{HOME.code}' AND NOT in_udc",
+        "ported_in_not_provisioned": f"NOT {home_number} AND {_TO_HOME} AND NOT in_udc",
     }
     return (
         sightings.groupBy("msisdn")

@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions import profile
-from ringledger.functions.rules import is_set, label_of, quoted
+from ringledger.functions.rules import is_set, label_of, quoted, stacked
 from ringledger.functions.text import trimmed
 from ringledger.operators.partitioning import join_lookup
 
 _FEATURES = ("cfu", "cfb", "hold", "caw", "ts11", "ts21", "ts22")
 _BULK_COLUMNS = ("msisdn", "imsi", "tick", "pdpcp", *_FEATURES, "epsaccessrestriction")
 _LOOKUP_COLUMNS = (
-    *("msisdn", "imsi", "tick", "pdpcp"),
-    *("epsprofileid", "epsinddefcontextid", "epsstnsr", "epsuseripv4address"),
+    "msisdn", "imsi", "tick", "pdpcp",
+    "epsprofileid", "epsinddefcontextid", "epsstnsr", "epsuseripv4address",
     *_FEATURES,
-    *("dcf", "epsaccessrestriction", "cdrtime"),
+    "dcf", "epsaccessrestriction", "cdrtime",
     *profile.FORWARDING_LABELS,
 )
 
@@ -33,7 +33,7 @@ def only_listed(rows: DataFrame, numbers: DataFrame) -> DataFrame:
 def lookup_profiles(day: DataFrame, lines: DataFrame) -> DataFrame:
     """One profile of the day for each listed value that is a known number or a known IMSI."""
     candidates = day.fillna("").selectExpr(
-        "stack(2, msisdn, 'MSISDN', imsi, 'IMSI') AS (search_value, search_field)",
+        stacked("search_value, search_field", [("msisdn", "'MSISDN'"), ("imsi", "'IMSI'")]),
         "mscid",
         *_LOOKUP_COLUMNS,
     )
@@ -61,14 +61,15 @@ def bulk_profiles(day: DataFrame, lines: DataFrame) -> DataFrame:
 
 def decode_profiles(snapshots: DataFrame) -> DataFrame:
     """Every row's codes as labels and flags, and its static address as APN code and IP address."""
-    access = "epsaccessrestriction"
+    unknown_access = "'Unknown (' || epsaccessrestriction || ')'"
+    access = label_of("epsaccessrestriction", profile.ACCESS_LABELS, unknown_access)
     return snapshots.fillna("").select(
         "cdrtime",
         "mscid",
         "msisdn",
         label_of("tick", profile.SERVICE_LABELS, "'TICK ' || tick").alias("service_type"),
         label_of("left(pdpcp, 1)", profile.NETWORK_LABELS, "'Other'").alias("network_type"),
-        label_of(access, profile.ACCESS_LABELS, f"'Unknown (' || {access} || ')'").alias("vowifi_status"),
+        access.alias("vowifi_status"),
         F.expr(f"{profile.VOLTE_WITHOUT_APN} AS missing_apn"),
         *(F.expr(f"{feature} = '1' AS {feature}_on") for feature in _FEATURES),
         F.expr(f"{profile.APN_CODE} AS apn_code"),
@@ -78,6 +79,6 @@ def decode_profiles(snapshots: DataFrame) -> DataFrame:
 
 def forwarding_destinations(snapshots: DataFrame) -> DataFrame:
     """One row per configured forwarding number, whether or not the feature is switched on."""
-    pairs = ", ".join(f"{quoted(label)}, {name}" for name, label in profile.FORWARDING_LABELS.items())
-    stacked = f"stack({len(profile.FORWARDING_LABELS)}, {pairs}) AS (forward_type, destination)"
-    return snapshots.selectExpr("cdrtime", "mscid", "msisdn", stacked).where(is_set("destination"))
+    pairs = ((quoted(label), name) for name, label in profile.FORWARDING_LABELS.items())
+    targets = stacked("forward_type, destination", pairs)
+    return snapshots.selectExpr("cdrtime", "mscid", "msisdn", targets).where(is_set("destination"))

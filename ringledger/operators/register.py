@@ -1,11 +1,13 @@
 """The hand-kept register of point codes (PC) and global titles (GT), and reservations on it."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.functions.rules import is_set
+from ringledger.functions.rules import is_set, quoted, stacked
 from ringledger.functions.text import trimmed
 from ringledger.operators.partitioning import join_lookup, with_position
 
@@ -35,12 +37,12 @@ def split_sheet(sheet: DataFrame) -> DataFrame:
     """The sheet's three side-by-side lists as one register, with a row per filled code."""
     cells = [name for columns in _SHEET_COLUMNS.values() for name in columns]
     clean = {name: trimmed(name) for name in cells} | {"gt": _title_number()}
-    lists = ", ".join(
-        ", ".join([f"'{kind}'", *columns, *["''"] * (len(_FIELDS) - len(columns))])
+    lists = (
+        [quoted(kind), *columns] + ["''"] * (len(_FIELDS) - len(columns))
         for kind, columns in _SHEET_COLUMNS.items()
     )
-    stacked = f"stack({len(_SHEET_COLUMNS)}, {lists}) AS (kind, {', '.join(_FIELDS)})"
-    return sheet.fillna("").withColumns(clean).selectExpr("row_no", stacked).where("code <> ''")
+    entries = stacked(f"kind, {', '.join(_FIELDS)}", lists)
+    return sheet.fillna("").withColumns(clean).selectExpr("row_no", entries).where("code <> ''")
 
 
 def unreadable_titles(sheet: DataFrame) -> DataFrame:
@@ -76,7 +78,8 @@ def live_requests(requests: DataFrame) -> DataFrame:
 
     Whatever arrives later, the others stay without effect, so a stream need not keep them.
     """
-    undos = requests.where(_IS_UNDO).groupBy(*CODE).agg(F.expr(f"max({_REQUEST_ORDER}) AS last_undo"))
+    last_undo = F.expr(f"max({_REQUEST_ORDER}) AS last_undo")
+    undos = requests.where(_IS_UNDO).groupBy(*CODE).agg(last_undo)
     return (
         join_lookup(requests.where(f"{_IS_UNDO} OR ({_IS_RESERVE})"), undos, CODE)
         .where(f"last_undo IS NULL OR {_REQUEST_ORDER} >= last_undo")
@@ -89,7 +92,7 @@ def standing_reservations(register: DataFrame, requests: DataFrame) -> DataFrame
     return _free_codes(register).join(_holders(requests), CODE).selectExpr(
         *CODE,
         "first.row_no",
-        *("request_id", "requested_at", "assigned_name", "remark", "requested_by"),
+        "request_id", "requested_at", "assigned_name", "remark", "requested_by",
         *(f"first.{field} AS previous_{field}" for field in ("status", "node", "remark")),
     )
 
@@ -102,7 +105,9 @@ def reservable_codes(register: DataFrame, requests: DataFrame) -> DataFrame:
 
 def apply_reservations(register: DataFrame, standing: DataFrame) -> DataFrame:
     """The register with every row of a held code marked as reserved."""
-    holds = standing.selectExpr(*CODE, "request_id", "assigned_name", "coalesce(remark, '') AS note")
+    holds = standing.selectExpr(
+        *CODE, "request_id", "assigned_name", "coalesce(remark, '') AS note"
+    )
     held_title = f"request_id IS NOT NULL AND {IS_TITLE}"
     return join_lookup(register, holds, CODE).selectExpr(
         "row_no",
@@ -116,14 +121,14 @@ def apply_reservations(register: DataFrame, standing: DataFrame) -> DataFrame:
 
 def contains_text(columns: Sequence[str], term: Column) -> Column:
     """Whether one of the columns contains the term literally, ignoring case."""
-    return F.exists(F.array(*columns), lambda value: F.lower(value).contains(F.lower(term)))
+    return reduce(operator.or_, (F.lower(name).contains(F.lower(term)) for name in columns))
 
 
 def search_text(register: DataFrame, routes: DataFrame, terms: Sequence[str]) -> DataFrame:
     """The register rows and prefix routes that contain each term."""
-    term = F.explode(F.lit(list(dict.fromkeys(terms))).cast("array<string>"))
-    in_register = register.withColumn("term", term).where(contains_text(_FIELDS, F.col("term")))
-    in_routes = routes.withColumn("term", term).where(contains_text(("pfx", "rsname"), F.col("term")))
+    each_term, term = F.explode(F.lit(sorted(set(terms))).cast("array<string>")), F.col("term")
+    in_register = register.withColumn("term", each_term).where(contains_text(_FIELDS, term))
+    in_routes = routes.withColumn("term", each_term).where(contains_text(("pfx", "rsname"), term))
     return in_register.selectExpr(
         "term", "kind AS origin", "'' AS file_name", "row_no AS item_no", "code AS item"
     ).union(in_routes.selectExpr("term", "'CNACLD'", "file_name", "line_no", "pfx"))

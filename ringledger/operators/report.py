@@ -47,7 +47,7 @@ def report_lines(snapshots: DataFrame, rules: DataFrame) -> DataFrame:
     return lines.select(
         F.col("cdrtime").alias("report_date"),
         F.row_number().over(in_order).alias("line_no"),
-        *("sheet", "category", "item", "subscribers", "pct"),
+        "sheet", "category", "item", "subscribers", "pct",
     )
 
 
@@ -67,7 +67,8 @@ def reported_kpis(lines: DataFrame) -> DataFrame:
 
 def _counted_lines(snapshots: DataFrame) -> DataFrame:
     conditions = _KPI_CONDITIONS | kpis.CALL_FEATURES
-    lines = _kpi_lines() + [_line(_FEATURE_SHEET, name, "total_subs") for name in kpis.CALL_FEATURES]
+    lines = _kpi_lines()
+    lines += [_line(_FEATURE_SHEET, name, "total_subs") for name in kpis.CALL_FEATURES]
     for sheet, labels in _BREAKDOWN_SHEETS.items():
         conditions |= labels
         lines += [_line(sheet, label, kpis.sum_of(labels)) for label in labels]

@@ -25,14 +25,13 @@ _NO_VALUE = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
 def routing_records(lines: DataFrame, node_files: Mapping[str, str], run_date: date) -> DataFrame:
     """The well-formed lines of each node's export, without its first line, which is the header."""
-    node = F.coalesce(*(F.when(F.col("file_name") == name, node) for node, name in node_files.items()))
-    lines = lines.withColumn("source_file", node).where("source_file IS NOT NULL")
+    nodes = (F.when(F.col("file_name") == name, node) for node, name in node_files.items())
+    lines = lines.withColumn("source_file", F.coalesce(*nodes)).where("source_file IS NOT NULL")
     headers = lines.groupBy("source_file").agg(F.min("line_no").alias("header_no"))
     return (
         lines.join(F.broadcast(headers), "source_file")  # one row per node
         .where("line_no > header_no")
-        .withColumn("fields", F.split("line_text", "\t"))
-        .where("size(fields) = 2")
+        .where(F.size(F.split("line_text", "\t")) == 2)
         .select(
             F.lit(run_date).alias("process_date"),
             F.substring_index("line_text", "\t", 1).alias("msisdn"),

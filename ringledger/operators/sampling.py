@@ -28,7 +28,8 @@ def sample_per_group(rows: DataFrame, group: Sequence[str], size: int, seed: int
         return ranked.where(F.col("sample_no") <= size)
 
     earliest = first_to_arrive(rows.groupBy(*values).count(), wait_of(F.lit(1).cast("bigint")))
-    copies = earliest.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(size)))))
+    copy_numbers = F.sequence(F.lit(1), F.least("count", F.lit(size)))
+    copies = earliest.withColumn("copy", F.explode(copy_numbers))
     waited = F.sum(wait_of(F.col("copy"))).over(Window.partitionBy(*values).orderBy("copy"))
     sizes = rows.groupBy(*group).agg(F.count("*").alias("population"))
     return first_to_arrive(copies, waited).select(*values, "sample_no").join(sizes, list(group))

@@ -12,7 +12,9 @@ from ringledger.functions import profile
 from ringledger.functions.rules import is_blank, is_set, tallies
 
 CALL_FEATURES = ("cfu", "cfb", "hold", "caw", "clir", "colp")
-NETWORKS = {label: f"startswith(pdpcp, '{digit}')" for digit, label in profile.NETWORK_LABELS.items()}
+NETWORKS = {
+    label: f"startswith(pdpcp, '{digit}')" for digit, label in profile.NETWORK_LABELS.items()
+}
 CHOICES = {
     "vowifi": {"enabled": profile.VOWIFI, "disabled": f"({profile.VOWIFI}) IS NOT TRUE"},
     "apn": {"present": is_set("epsinddefcontextid"), "missing_on_volte": profile.VOLTE_WITHOUT_APN},
@@ -21,7 +23,10 @@ CHOICES = {
         "present": is_set("epsstnsr"),
         "absent": is_blank("epsstnsr"),
     },
-    "static_ip": {"present": is_set("epsuseripv4address"), "absent": is_blank("epsuseripv4address")},
+    "static_ip": {
+        "present": is_set("epsuseripv4address"),
+        "absent": is_blank("epsuseripv4address"),
+    },
 }
 
 
@@ -84,11 +89,11 @@ SAVED_SEARCHES = {
 def search(day: DataFrame, searches: Mapping[str, Criteria]) -> DataFrame:
     """Every row that a named search matches, once per search, all from a single scan."""
     return _matches(day, searches).selectExpr(
-        *("search_name", "msisdn", "imsi", "epsprofileid", "tick", "pdpcp"),
-        *("epsinddefcontextid", "epsstnsr"),
+        "search_name", "msisdn", "imsi", "epsprofileid", "tick", "pdpcp",
+        "epsinddefcontextid", "epsstnsr",
         f"{profile.APN_CODE} AS apn_code",
         f"{profile.IP_ADDRESS} AS ip_address",
-        *("epsaccessrestriction", "cfu", "cfb", "hold", "caw"),
+        "epsaccessrestriction", "cfu", "cfb", "hold", "caw",
     )
 
 

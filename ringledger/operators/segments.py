@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.functions.rules import is_set
+from ringledger.functions.rules import bit_mask, is_set
 
 FEATURES = ("cfb", "cfnrc", "cfnry", "hold", "caw", "dcf", "clir", "colp", "prbt", "cfu")
 _MAX_ITERATIONS = 100
@@ -17,9 +17,7 @@ _MAX_ITERATIONS = 100
 
 def feature_vectors(day: DataFrame) -> DataFrame:
     """Per voice subscription, ``features``: one character, '1' or '0', for each feature."""
-    bits = " | ".join(
-        f"if({name} = '1', {1 << bit}, 0)" for bit, name in enumerate(reversed(FEATURES))
-    )
+    bits = bit_mask(f"{name} = '1'" for name in reversed(FEATURES))
     features = F.expr(f"lpad(bin(bit_or({bits})), {len(FEATURES)}, '0') AS features")
     return day.where(is_set("tick")).groupBy("mscid").agg(features)
 
@@ -40,17 +38,18 @@ def learn_segments(vectors: DataFrame, segments: int = 5) -> DataFrame:
 
 
 def assign_segments(vectors: DataFrame, model: DataFrame) -> DataFrame:
-    """Each subscription with the segment of its combination."""
+    """Each subscription with the segment of its combination; the model has at most 1,024 rows."""
     return vectors.join(F.broadcast(model), "features").select("mscid", "features", "segment")
 
 
 def describe_segments(model: DataFrame) -> DataFrame:
     """Each segment's size and the share of its subscriptions that use each feature."""
+    size = F.sum("subscriptions")
     rates = (
-        F.expr(f"sum(subscriptions * int(substr(features, {place}, 1))) / sum(subscriptions) AS {name}")
+        (F.expr(f"sum(subscriptions * int(substr(features, {place}, 1)))") / size).alias(name)
         for place, name in enumerate(FEATURES, start=1)
     )
-    return model.groupBy("segment").agg(F.sum("subscriptions").alias("size"), *rates)
+    return model.groupBy("segment").agg(size.alias("size"), *rates)
 
 
 def _weighted_k_means(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:

@@ -28,7 +28,7 @@ def daily_sketches(snapshots: DataFrame) -> DataFrame:
 
 
 def rolling_subscribers(sketches: DataFrame, days_back: int = 7) -> DataFrame:
-    """Per sketched day, the distinct subscribers of the week ending on it and of all days so far."""
+    """Per day, the distinct subscribers of the week ending on it and of all days so far."""
     by_day = Window.orderBy(F.unix_date("cdrtime"))
     week = by_day.rangeBetween(-days_back, Window.currentRow)
     to_date = by_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)

@@ -8,7 +8,11 @@ from ringledger.functions.rules import first_label
 from ringledger.operators.distinct_counts import flag_counts, flag_rows, merge_flags
 from ringledger.schemas import ATTRIBUTES
 
-_USERS = {"subscribers": profile.ANY_ROW, "volte_users": profile.VOLTE, "vowifi_users": profile.VOWIFI}
+_USERS = {
+    "subscribers": profile.ANY_ROW,
+    "volte_users": profile.VOLTE,
+    "vowifi_users": profile.VOWIFI,
+}
 
 
 def load_statistics(snapshots: DataFrame) -> DataFrame:
@@ -68,7 +72,7 @@ def compare_days(lake: DataFrame, served: DataFrame) -> DataFrame:
     }
     both = daily_sizes(lake, "lake").join(daily_sizes(served, "served"), "cdrtime", "full")
     return both.fillna(0).select(
-        *("cdrtime", "lake_rows", "served_rows", "lake_subscribers", "served_subscribers"),
+        "cdrtime", "lake_rows", "served_rows", "lake_subscribers", "served_subscribers",
         first_label(verdicts, "'different'").alias("verdict"),
     )
 
@@ -100,12 +104,11 @@ def sync_effect(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def dated_status(dataset: str, rows: DataFrame, day: str) -> DataFrame:
     """Per date of a subscriber or porting store: records, distinct numbers and source files."""
-    files = rows.groupBy(day).agg(F.count_distinct("source_file").alias("files"))
+    dates = rows.groupBy(F.col(day).alias("data_date"))
     return (
-        rows.groupBy(day)
-        .agg(F.count("*").alias("records"), F.count_distinct("msisdn").alias("numbers"))
-        .join(files, day)
-        .select(F.lit(dataset).alias("dataset"), F.col(day).alias("data_date"), "records", "numbers", "files")
+        dates.agg(F.count("*").alias("records"), F.count_distinct("msisdn").alias("numbers"))
+        .join(dates.agg(F.count_distinct("source_file").alias("files")), "data_date")
+        .select(F.lit(dataset).alias("dataset"), "*")
     )
 
 

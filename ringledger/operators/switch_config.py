@@ -47,7 +47,7 @@ def configured_titles(lines: DataFrame) -> DataFrame:
         join_lookup(titles, _title_groups(lines), ["file_name", "gtgnm"])
         .withColumn("spc_dec", hex_value(F.col("spc_hex")))
         .select(
-            *("file_name", "line_no", "gt", "node", "gtgnm"),
+            "file_name", "line_no", "gt", "node", "gtgnm",
             F.concat(network, F.lit("-PC")).alias("pc_type"),
             "spc_dec",
             as_point_code("spc_dec").alias("spc_as_pc"),

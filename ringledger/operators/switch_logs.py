@@ -17,7 +17,7 @@ _TITLES_COMMAND = "<c7gsp;"
 _CASES_COMMAND = "<c7gcp:gtrc=all;"
 _NODES_COMMAND = "<c7spp:sp=all;"
 _TITLE_LINE = rf"^(?:\d+\s+){{3}}(?={HOME_TITLE_PREFIX})(\d{{12,}})\s+(\d+)"
-_NODE_LINE = r"^([\d-]+)\s++(?:OWNSP\s+)?+(\S+)"
+_NODE_LINE = r"^([\d-]+)\s++(?:OWNSP\s+)?+(?!OWNSP(?!\S))(\S+)"
 _PLAIN_CASE = r"^(\d+)(?:\s+\S+){3}"
 _CODE_WORD = r"(?<!\S)\d+-\d+\S*"
 _PRIORITY_CASE = r"^(\d+)(?:\s+\d+){2}\s+\d+-\d"
@@ -56,30 +56,31 @@ def routing_cases(logs: DataFrame) -> DataFrame:
 
 def logged_titles(logs: DataFrame) -> DataFrame:
     """Each log's home titles, once per point code of their routing case, with its node's name."""
-    titles = _last_definitions(logs, _TITLES_COMMAND, _TITLE_LINE, "value <> ''")
-    nodes = _last_definitions(logs, _NODES_COMMAND, _NODE_LINE, "value NOT IN ('', 'OWNSP')")
-    routes = join_lookup(titles.toDF("file_name", "gt", "gtrc"), routing_cases(logs), ["file_name", "gtrc"])
-    named = join_lookup(routes, nodes.toDF("file_name", "pc", "node"), ["file_name", "pc"])
+    titles = _last_definitions(logs, _TITLES_COMMAND, _TITLE_LINE).toDF("file_name", "gt", "gtrc")
+    nodes = _last_definitions(logs, _NODES_COMMAND, _NODE_LINE).toDF("file_name", "pc", "node")
+    routes = join_lookup(titles, routing_cases(logs), ["file_name", "gtrc"])
+    named = join_lookup(routes, nodes, ["file_name", "pc"])
     return named.select("file_name", "gt", "gtrc", "pc", "node").fillna("")
 
 
 def _printout_lines(logs: DataFrame, command: str) -> DataFrame:
     """The trimmed, numbered lines of every finished printout of a command."""
     printouts = F.regexp_extract_all("log_text", F.lit(f"(?s){command}(.*?)END"), 1)
+    lines = F.posexplode(F.split("printout", "\n")).alias("line_no", "line")
     return (
         logs.select("file_name", F.posexplode(printouts).alias("printout_no", "printout"))
-        .select("file_name", "printout_no", F.posexplode(F.split("printout", "\n")).alias("line_no", "line"))
+        .select("file_name", "printout_no", lines)
         .withColumn("line", trimmed("line"))
     )
 
 
-def _last_definitions(logs: DataFrame, command: str, pattern: str, counts: str) -> DataFrame:
-    """Per log and ``key`` (the pattern's first group), the ``value`` of the last line that counts."""
+def _last_definitions(logs: DataFrame, command: str, pattern: str) -> DataFrame:
+    """Per log and ``key``, the last ``value`` that a line gives it: the pattern's two groups."""
     key, value = (F.regexp_extract("line", pattern, part) for part in (1, 2))
     return (
         _printout_lines(logs, command)
         .withColumns({"key": key, "value": value})
-        .where(counts)
+        .where("value <> ''")
         .groupBy("file_name", "key")
         .agg(F.expr("max_by(value, struct(printout_no, line_no)) AS value"))
     )

@@ -1,5 +1,7 @@
 """The register checked against what the switches are really configured with."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +33,8 @@ def reconcile_titles(register: DataFrame, configured: DataFrame, logged: DataFra
         "mml": configured.selectExpr("gt", "struct(file_name, line_no, node) AS mml"),
         "log": logged.selectExpr("gt", "struct(file_name, pc, node) AS log"),
     }
-    entries = sources["sheet"].unionByName(sources["mml"], True).unionByName(sources["log"], True)
-    found = ", ".join(f"if({test}, '{issue}', NULL)" for issue, test in ISSUES.items())
+    entries = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources.values())
+    found = F.concat_ws("; ", *(F.when(F.expr(test), issue) for issue, test in ISSUES.items()))
     return (
         entries.groupBy("gt")
         .agg(*(F.min(source).alias(source) for source in sources))
@@ -47,11 +49,13 @@ def reconcile_titles(register: DataFrame, configured: DataFrame, logged: DataFra
             "log.pc AS log_pc",
         )
         .fillna("")
-        .selectExpr("*", f"coalesce(nullif(concat_ws('; ', {found}), ''), '{NO_ISSUE}') AS audit_result")
+        .withColumn("audit_result", F.when(found == "", NO_ISSUE).otherwise(found))
     )
 
 
-def filter_report(report: DataFrame, issue: str | None = None, text: str | None = None) -> DataFrame:
+def filter_report(
+    report: DataFrame, issue: str | None = None, text: str | None = None
+) -> DataFrame:
     """Narrow a report to one of :data:`ISSUES`, to 'any' or 'OK', and to rows containing a text."""
     result = F.col("audit_result")
     if issue == ANY_ISSUE:
@@ -75,7 +79,9 @@ def summarize_report(report: DataFrame) -> DataFrame:
     return report.agg(*tallies(outcomes | dict(zip(names, ISSUES.values()))))
 
 
-def point_code_conflicts(register: DataFrame, configured: DataFrame, logged: DataFrame) -> DataFrame:
+def point_code_conflicts(
+    register: DataFrame, configured: DataFrame, logged: DataFrame
+) -> DataFrame:
     """Point codes that switches use although the register calls them free or lacks them."""
     uses = configured.selectExpr(
         "spc_as_pc AS pc", "gt", "file_name AS mml_file", "NULL AS log_file"
@@ -85,6 +91,7 @@ def point_code_conflicts(register: DataFrame, configured: DataFrame, logged: Dat
         .groupBy(F.col("code").alias("pc"))
         .agg(F.expr(f"bool_or({IS_UNDEFINED}) AS free"))
     )
+    findings = {"not_listed": "free IS NULL", "listed_as_free": "free"}
     return (
         uses.where("pc <> ''")
         .groupBy("pc")
@@ -94,7 +101,7 @@ def point_code_conflicts(register: DataFrame, configured: DataFrame, logged: Dat
             F.count_distinct("gt").alias("titles"),
         )
         .join(listed, "pc", "left")
-        .withColumn("finding", first_label({"not_listed": "free IS NULL", "listed_as_free": "free"}))
+        .withColumn("finding", first_label(findings))
         .where("finding IS NOT NULL")
         .select("pc", "finding", "mml_files", "log_files", "titles")
     )

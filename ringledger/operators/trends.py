@@ -63,7 +63,9 @@ def trend_deltas(trends: DataFrame) -> DataFrame:
 
 def trend_rates(trends: DataFrame) -> DataFrame:
     """Adoption rates, the VoLTE health rate and technology shares, in percent."""
-    rates = (f"100D * {part} / greatest({whole}, 1) AS {name}" for name, (part, whole) in _RATES.items())
+    rates = (
+        f"100D * {part} / greatest({whole}, 1) AS {name}" for name, (part, whole) in _RATES.items()
+    )
     return trends.selectExpr("cdrtime", "total_subs", *rates)
 
 

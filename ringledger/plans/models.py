@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 def train_port_out_model(
     snapshots: DataFrame, details: DataFrame, base_day: date, model_path: str
 ) -> DataFrame:
-    """Train on the base day, save the model to a new path and return the scored held-out numbers."""
+    """Train on the base day, save the model to a new path and score the held-out numbers."""
     candidates = checkpointed(port_out.labelled_candidates(snapshots, details, base_day))
     examples = candidates.where("NOT held_out")
     held_out = candidates.where("held_out").drop("held_out")
@@ -28,7 +28,9 @@ def train_port_out_model(
     model = port_out.train(examples)
     scored = port_out.with_risk(model, held_out)
     _, area = side_by_side(
-        snapshots.sparkSession, lambda: model.save(model_path), lambda: port_out.area_under_roc(scored)
+        snapshots.sparkSession,
+        lambda: model.save(model_path),
+        lambda: port_out.area_under_roc(scored),
     )
     log.info("saved %s; held-out area under the ROC curve: %.3f", model_path, area)
     return scored
@@ -41,7 +43,7 @@ def score_port_out_risk(day: DataFrame, model_path: str) -> DataFrame:
 
 
 def segment_subscriptions(day: DataFrame, summary_path: str, count: int = 5) -> DataFrame:
-    """Learn the segments of one day, write their sizes and feature rates, and return the members."""
+    """Learn the segments of one day, write their sizes and feature rates, return the members."""
     vectors = segments.feature_vectors(day)
     model = segments.learn_segments(vectors, count)
     export_csv(segments.describe_segments(model).orderBy("segment"), summary_path)

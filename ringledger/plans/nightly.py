@@ -55,7 +55,8 @@ def first_load(warehouse: Warehouse, drop: FileSet, run_date: date) -> DataFrame
     """Create missing tables, load the drop folder and sync; return :func:`load_totals`."""
     if drop.listing().where(IS_LDIF_FILE).isEmpty():
         raise FileNotFoundError("the drop folder holds no .ldif or .ldif.gz file")
-    for table in (warehouse.lake, warehouse.served, warehouse.porting_details, warehouse.porting_counts):
+    porting_tables = (warehouse.porting_details, warehouse.porting_counts)
+    for table in (warehouse.lake, warehouse.served, *porting_tables):
         table.create()
 
     def load_subscribers() -> None:
@@ -69,11 +70,12 @@ def first_load(warehouse: Warehouse, drop: FileSet, run_date: date) -> DataFrame
 def store_status(warehouse: Warehouse) -> DataFrame:
     """Records, numbers and files per date of the served table ('udc') and of porting ('mnp')."""
     served = store_checks.dated_status("udc", warehouse.served.read(), "cdrtime")
-    return served.union(store_checks.dated_status("mnp", warehouse.porting_details.read(), "mnp_date"))
+    ported = store_checks.dated_status("mnp", warehouse.porting_details.read(), "mnp_date")
+    return served.union(ported)
 
 
 def load_totals(warehouse: Warehouse) -> DataFrame:
-    """The headline figures of the served table and the porting store, as ``metric`` and ``amount``."""
+    """The key figures of the served table and the porting store, as ``metric`` and ``amount``."""
     served = store_checks.totals(warehouse.served.read()).selectExpr(
         "records AS udc_records",
         "subscribers AS udc_subscribers",
@@ -83,4 +85,5 @@ def load_totals(warehouse: Warehouse) -> DataFrame:
     )
     ported = store_totals(warehouse.porting_counts.read())
     ported = ported.toDF(*(f"mnp_{name}" for name in ported.columns))
-    return served.unpivot([], None, "metric", "amount").union(ported.unpivot([], None, "metric", "amount"))
+    served, ported = (row.unpivot([], None, "metric", "amount") for row in (served, ported))
+    return served.union(ported)

@@ -29,11 +29,14 @@ def expire(table: Table, run_date: date, keep_days: int) -> list[date]:
     expired = [day for day in table.partitions() if day < cutoff]
     table.drop(expired)
     table.tidy()
-    log.info("%s: %d days expired, %d paths obsolete", table.path, len(expired), len(table.obsolete()))
+    left_behind = table.obsolete()
+    log.info("%s: %d days expired, %d paths obsolete", table.path, len(expired), len(left_behind))
     return expired
 
 
-def prune_subscribers(warehouse: Warehouse, run_date: date, keep_days: int = SUBSCRIBER_DAYS) -> None:
+def prune_subscribers(
+    warehouse: Warehouse, run_date: date, keep_days: int = SUBSCRIBER_DAYS
+) -> None:
     """Expire snapshot days from the lake and the served table."""
     expire(warehouse.lake, run_date, keep_days)
     expire(warehouse.served, run_date, keep_days)

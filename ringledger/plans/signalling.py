@@ -1,6 +1,7 @@
 """Jobs around the register of point codes and global titles."""
 
 import logging
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -53,20 +54,21 @@ def audit_titles(
 
     A source that is not given stays as it was last uploaded, or empty if it never was.
     """
-    sources = {
+    uploads = {
         "sheet": (upload_sheet, sheet),
         "exports": (upload_exports, exports),
         "logs": (upload_logs, logs),
     }
-    given = {name: (upload, raw) for name, (upload, raw) in sources.items() if raw is not None}
-    stored = side_by_side(warehouse.spark, *(partial(upload, warehouse, raw) for upload, raw in given.values()))
-    receipts = [_receipt(name, given[name][1], rows) for name, rows in zip(given, stored)]
-    if receipts:
-        warehouse.uploads.append(reduce(DataFrame.union, receipts))
-
-    report = title_audit.reconcile_titles(
-        warehouse.register.read(), warehouse.configured_titles.read(), warehouse.logged_titles.read()
-    )
+    steps = [
+        partial(_upload_with_receipt, warehouse, source, upload, raw)
+        for source, (upload, raw) in uploads.items()
+        if raw is not None
+    ]
+    if steps:
+        warehouse.uploads.append(reduce(DataFrame.union, side_by_side(warehouse.spark, *steps)))
+
+    stored = (warehouse.register, warehouse.configured_titles, warehouse.logged_titles)
+    report = title_audit.reconcile_titles(*(table.read() for table in stored))
     report = checkpointed(title_audit.filter_report(report, issue, text))
     export_csv(report.orderBy("gt"), report_path)
     return report
@@ -78,9 +80,11 @@ def export_prefix_routes(lines: DataFrame, path: str) -> DataFrame:
     # Creating a folder costs more than filling it, so even few rows are written by all cores.
     tasks = max(routes.rdd.getNumPartitions(), lines.sparkSession.sparkContext.defaultParallelism)
     order = ("file_name", "line_no")
-    export_csv(routes.repartitionByRange(tasks, *order).sortWithinPartitions(*order), path, "file_name")
+    in_order = routes.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    export_csv(in_order, path, folder_per="file_name")
     every_file, with_routes = (rows.select("file_name").distinct() for rows in (lines, routes))
-    _warn_about(every_file.join(with_routes, "file_name", "left_anti"), "exports without prefix routes")
+    without_routes = every_file.join(with_routes, "file_name", "left_anti")
+    _warn_about(without_routes, "exports without prefix routes")
     return routes
 
 
@@ -103,12 +107,23 @@ def export_sheet(lists: DataFrame, path: str) -> DataFrame:
     return sheet
 
 
-def _receipt(source: str, raw: DataFrame, parsed: DataFrame) -> DataFrame:
-    """One row per uploaded file with the rows it gave; the sheet is a single, unnamed file."""
-    name = "file_name" if "file_name" in raw.columns else "'' AS file_name"
-    counted = parsed.selectExpr(name, "1 AS rows").union(raw.selectExpr(name, "0"))
-    return counted.groupBy(F.lit(source).alias("source"), "file_name").agg(
-        F.sum("rows").alias("row_count"), utc_now().alias("uploaded_at")
+def _upload_with_receipt(
+    warehouse: Warehouse,
+    source: str,
+    upload: Callable[[Warehouse, DataFrame], DataFrame],
+    raw: DataFrame,
+) -> DataFrame:
+    """Upload a source and return one row per file, with the rows that it gave."""
+    stored = upload(warehouse, raw)
+    if "file_name" in raw.columns:
+        name = F.col("file_name")
+    else:
+        name = F.lit(", ".join(path.rpartition("/")[2] for path in raw.inputFiles()))
+    counted = stored.select(name.alias("file_name"), F.lit(1).alias("rows"))
+    return (
+        counted.union(raw.select(name, F.lit(0)))
+        .groupBy(F.lit(source).alias("source"), "file_name")
+        .agg(F.sum("rows").alias("row_count"), utc_now().alias("uploaded_at"))
     )
 
 

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringledger.operators.partitioning import sorted_evenly
 from ringledger.operators.timeline import latest
 from ringledger.sources.tables import read_table
 from ringledger.storage.exports import export_csv
@@ -41,5 +42,6 @@ def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
 def exported(rows: DataFrame, name: str, order_by: str | None = None) -> DataFrame:
     """The rows, computed once for both a CSV export and the caller."""
     rows = checkpointed(rows)
-    export_csv(rows.orderBy(order_by) if order_by else rows, work_folder(rows.sparkSession, name))
+    lines = sorted_evenly(rows, order_by) if order_by else rows
+    export_csv(lines, work_folder(rows.sparkSession, name))
     return rows

@@ -16,7 +16,7 @@ DEFAULT_BACKFILL_DATE = DEFAULT_RUN_DATE + timedelta(days=1)
 
 
 def daily_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Run the nightly job on stores that start from the tables, and show what they then hold per date."""
+    """Run the nightly job on stores that start from the tables, and show them date by date."""
     warehouse = new_warehouse(spark, "daily-run")
     warehouse.lake.adopt(table_path(data_dir, "udc_snapshots"))
     warehouse.served.adopt(table_path(data_dir, "udc_snapshots"))
@@ -25,19 +25,26 @@ def daily_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_D
     return nightly.daily_run(warehouse, _drop_folder(spark, data_dir), rules, run_date)
 
 
-def first_load_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def first_load_run(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Set up an empty installation from the drop folder, and show its load statistics."""
-    return nightly.first_load(new_warehouse(spark, "first-load"), _drop_folder(spark, data_dir), run_date)
+    warehouse = new_warehouse(spark, "first-load")
+    return nightly.first_load(warehouse, _drop_folder(spark, data_dir), run_date)
 
 
-def udc_ingest_day(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def udc_ingest_day(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Load one day's subscriber exports into a lake, and return its records."""
     warehouse = new_warehouse(spark, "ingest-day")
     days = subscribers.ingest_day(warehouse, _drop_folder(spark, data_dir), run_date)
     return warehouse.lake.read(days).drop("processing_time")
 
 
-def udc_backfill(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_BACKFILL_DATE) -> DataFrame:
+def udc_backfill(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_BACKFILL_DATE
+) -> DataFrame:
     """Reload every subscriber export on top of the snapshots, and show the lake file by file."""
     warehouse = new_warehouse(spark, "backfill")
     warehouse.lake.adopt(table_path(data_dir, "udc_snapshots"))
@@ -96,10 +103,13 @@ def retention_prune(
     return before.join(stored_rows("rows_after"), ["dataset", "data_date"], "left").fillna(0)
 
 
-def drop_folder_inventory(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def drop_folder_inventory(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Every file in the drop folder, and whether the nightly job loads it or why not."""
     details = read_table(spark, data_dir, "mnp_details")
-    return porting_ldif.drop_folder_inventory(_drop_folder(spark, data_dir).listing(), details, run_date)
+    listing = _drop_folder(spark, data_dir).listing()
+    return porting_ldif.drop_folder_inventory(listing, details, run_date)
 
 
 def udc_entry_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,9 @@ def mnp_lookup_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return porting.lookup_history(lines, _details(spark, data_dir))
 
 
-def mnp_ported_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0) -> DataFrame:
+def mnp_ported_sample(
+    spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0
+) -> DataFrame:
     """Random porting records per operator and direction, for spot checks; also exported as CSV."""
     return exported(porting.sample_moves(_details(spark, data_dir), size, seed), "porting-sample")
 
@@ -57,8 +59,8 @@ def porting_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def porting_provisioning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ported-out numbers that are still active, and ported-in numbers without a profile."""
-    routing = read_table(spark, data_dir, "ipw_records")
-    return porting.provisioning_audit(_details(spark, data_dir), snapshots(spark, data_dir), routing)
+    details, routing = _details(spark, data_dir), read_table(spark, data_dir, "ipw_records")
+    return porting.provisioning_audit(details, snapshots(spark, data_dir), routing)
 
 
 def _details(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Point codes, global titles and prefix routes: the register, the switches, and their differences."""
+"""Point codes, global titles and prefix routes, in the register and on the switches."""
 
 from collections.abc import Sequence
 
@@ -18,8 +18,15 @@ def gt_audit_run(
 ) -> DataFrame:
     """Parse and store the sheet, the exports and the logs; write and return their differences."""
     warehouse = new_warehouse(spark, "title-audit")
-    sources = (read_table(spark, data_dir, name) for name in ("audit_sheet", "mml_lines", "switch_logs"))
-    return jobs.audit_titles(warehouse, f"{warehouse.root}/report", *sources, issue=issue, text=text)
+    return jobs.audit_titles(
+        warehouse,
+        f"{warehouse.root}/report",
+        sheet=read_table(spark, data_dir, "audit_sheet"),
+        exports=read_table(spark, data_dir, "mml_lines"),
+        logs=read_table(spark, data_dir, "switch_logs"),
+        issue=issue,
+        text=text,
+    )
 
 
 def gt_audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +72,19 @@ def audit_sheet_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.upload_sheet(new_warehouse(spark, "register"), sheet)
 
 
+def audit_sheet_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheet's filled title cells that hold no number, for its keeper to correct."""
+    return register.unreadable_titles(read_table(spark, data_dir, "audit_sheet"))
+
+
 def audit_resource_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register's total, defined and free point codes and global titles."""
     return register.resource_metrics(_register(spark, data_dir))
 
 
-def audit_text_search(spark: SparkSession, data_dir: str, terms: Sequence[str] = SAVED_TERMS) -> DataFrame:
+def audit_text_search(
+    spark: SparkSession, data_dir: str, terms: Sequence[str] = SAVED_TERMS
+) -> DataFrame:
     """The register rows and prefix routes that contain each term, ignoring case."""
     routes = switch_config.prefix_routes(read_table(spark, data_dir, "mml_lines"))
     return register.search_text(_register(spark, data_dir), routes, terms)
@@ -81,6 +95,11 @@ def free_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     return register.reservable_codes(_register(spark, data_dir), _requests(spark, data_dir))
 
 
+def standing_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who holds which code, since when, and what an undo would restore."""
+    return register.standing_reservations(_register(spark, data_dir), _requests(spark, data_dir))
+
+
 def reservation_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the register after all reserve and undo requests."""
     warehouse = new_warehouse(spark, "reservations")
@@ -89,9 +108,9 @@ def reservation_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sheet_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register with its reservations in the sheet's wide layout; also exported as CSV."""
-    lists = _register(spark, data_dir)
-    standing = register.standing_reservations(lists, _requests(spark, data_dir))
-    return jobs.export_sheet(register.apply_reservations(lists, standing), work_folder(spark, "sheet"))
+    standing = standing_reservations(spark, data_dir)
+    reserved = register.apply_reservations(_register(spark, data_dir), standing)
+    return jobs.export_sheet(reserved, work_folder(spark, "sheet"))
 
 
 def _register(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,4 +122,5 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return _register(spark, data_dir), mml_gt_extract(spark, data_dir), log_gt_routes(spark, data_dir)
+    configured, logged = mml_gt_extract(spark, data_dir), log_gt_routes(spark, data_dir)
+    return _register(spark, data_dir), configured, logged

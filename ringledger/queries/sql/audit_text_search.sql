@@ -8,4 +8,5 @@ WITH cells AS (
 )
 SELECT DISTINCT term, origin, file_name, item_no, item
 FROM cells
-JOIN (SELECT unnest(['stp', 'FREE TO', 'rs_ka', 'SÜD', '2.1']) AS term) ON lower(term) IN lower(cell)
+JOIN (SELECT unnest(['stp', 'FREE TO', 'rs_ka', 'SÜD', '2.1']) AS term)
+  ON lower(term) IN lower(cell)

@@ -20,6 +20,7 @@ SELECT gt,
            if(in_sheet, NULL, 'Missing in Audit CSV'),
            if(in_mml, NULL, 'Missing in Huawei'),
            if(in_log, NULL, 'Missing in Ericsson'),
-           if(list_unique([nullif(upper(name), '') FOR name IN [sheet.node, mml.node, logs.node]]) > 1,
+           if(list_unique([nullif(upper(name), '')
+                           FOR name IN [sheet.node, mml.node, logs.node]]) > 1,
               'Node name mismatch', NULL)), ''), 'OK') AS audit_result
 FROM sheet FULL JOIN mml USING (gt) FULL JOIN logs USING (gt)

@@ -1,7 +1,8 @@
 -- Passes the smallest id along the links until none improves.
 WITH RECURSIVE holders AS (
     SELECT DISTINCT mscid, id_type, id_value
-    FROM (SELECT mscid, unnest([1, 2, 3]) AS id_type, unnest([msisdn, imsi, epsimeisv[:14]]) AS id_value
+    FROM (SELECT mscid, unnest([1, 2, 3]) AS id_type,
+                 unnest([msisdn, imsi, epsimeisv[:14]]) AS id_value
           FROM udc_snapshots)
     WHERE id_value <> ''
 ), spokes AS (

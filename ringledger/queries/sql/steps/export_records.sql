@@ -20,7 +20,8 @@ FROM usable PIVOT (
         'EpsAccessRestriction', 'EpsStnSr', 'EpsAutomaticProvisioned',
         'EpsRoamAllow', 'EpsRoamRestrict', 'EpsRoamingServiceAreaId',
         'ImsLastActivityDate', 'ImsRoamAllow', 'ImsBarrInd', 'COLP', 'SOCOLP',
-        'EpsIndDefContextId', 'EpsIndMappingContextId', 'EpsProfileId', 'EpsUserIpV4Address', 'IMPI',
+        'EpsIndDefContextId', 'EpsIndMappingContextId', 'EpsProfileId', 'EpsUserIpV4Address',
+        'IMPI',
         'CFUT10FNUM', 'CFBTS10FNUM', 'CFNRCTS10FNUM', 'CFNRYTS10FNUM', 'DCFTS10FNUM', 'SCHAR')
     GROUP BY mscid, cdrtime, source_file)
 WHERE msisdn IS NOT NULL

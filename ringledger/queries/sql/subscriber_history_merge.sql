@@ -1,7 +1,8 @@
 -- uses: subscribers, snapshot_days
 WITH profiles AS (
     SELECT mscid, cdrtime,
-           max(struct_pack(msisdn, imsi, tick, pdpcp, epsprofileid, epsindmappingcontextid)) AS profile
+           max(struct_pack(msisdn, imsi, tick, pdpcp, epsprofileid, epsindmappingcontextid))
+               AS profile
     FROM subscribers
     GROUP BY ALL
 ), starts AS (

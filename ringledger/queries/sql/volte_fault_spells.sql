@@ -9,5 +9,6 @@ WITH faults AS (
 SELECT mscid, min(cdrtime) AS first_day, max(cdrtime) AS last_day, fault,
        count(*)::INT AS snapshot_days,
        max(cdrtime) = (SELECT max(cdrtime) FROM udc_snapshots) AS still_open
-FROM (SELECT *, day_no - rank() OVER (PARTITION BY mscid, fault ORDER BY day_no) AS spell FROM faults)
+FROM (SELECT *, day_no - rank() OVER (PARTITION BY mscid, fault ORDER BY day_no) AS spell
+      FROM faults)
 GROUP BY mscid, fault, spell

@@ -72,7 +72,10 @@ def roaming_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_report(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, keep_days: int = REPORT_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    keep_days: int = REPORT_DAYS,
 ) -> DataFrame:
     """Write the daily reports of the latest snapshot days, and return those days' twelve KPIs."""
     rows, reports = snapshots(spark, data_dir), new_warehouse(spark, "reports").reports
@@ -81,6 +84,11 @@ def kpi_report(
     return report.reported_kpis(reports.read(run.written)).union(report.kpi_summary(unreported))
 
 
+def kpi_report_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of every day's report, the KPIs and the six breakdowns, as one table."""
+    return report.report_lines(snapshots(spark, data_dir), _rules(spark, data_dir)).drop("line_no")
+
+
 def historical_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last week's exact daily counts by service, technology and VoLTE health."""
     return trends.daily_trends(snapshots(spark, data_dir))
@@ -104,7 +112,7 @@ def trend_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_subscribers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small sketch per day, and estimate weekly and all-time subscribers from those alone."""
+    """Store a small sketch per day, and estimate weekly and all-time subscribers from those."""
     warehouse = new_warehouse(spark, "sketches")
     store_sketches(warehouse, snapshots(spark, data_dir))
     return sketches.rolling_subscribers(warehouse.daily_sketches.read())

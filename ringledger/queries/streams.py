@@ -12,14 +12,16 @@ from ringledger.streaming import porting, reservations, routing, subscribers
 from ringledger.streaming.feeds import Feed, table_feed
 
 
-def udc_stream_ingest(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def udc_stream_ingest(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Stream all subscriber exports into a lake, and return its records' key attributes."""
     warehouse = new_warehouse(spark, "subscriber-stream")
     blocks = _feed(spark, data_dir, "ldif_blocks")
     subscribers.ingest_subscriber_exports(warehouse, blocks, run_date).awaitTermination()
     return warehouse.lake.read().select(
-        *("source_file", "mscid", "cdrtime", "msisdn", "imsi", "tick", "epsprofileid"),
-        *("epsindmappingcontextid", "impi", "cfut10fnum", "schar"),
+        "source_file", "mscid", "cdrtime", "msisdn", "imsi", "tick", "epsprofileid",
+        "epsindmappingcontextid", "impi", "cfut10fnum", "schar",
     )
 
 

@@ -77,7 +77,9 @@ def forwarding_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.forwarding_chains(latest_day(spark, data_dir))
 
 
-def port_out_risk(spark: SparkSession, data_dir: str, base_day: date = DEFAULT_TRAINING_DAY) -> DataFrame:
+def port_out_risk(
+    spark: SparkSession, data_dir: str, base_day: date = DEFAULT_TRAINING_DAY
+) -> DataFrame:
     """Train and save the port-out model, and return its risk for the held-out numbers."""
     details, path = read_table(spark, data_dir, "mnp_details"), work_folder(spark, "port-out-model")
     return models.train_port_out_model(snapshots(spark, data_dir), details, base_day, path)

@@ -20,13 +20,17 @@ from ringledger.sources.tables import read_table
 DEFAULT_AUDIT_DATE = DEFAULT_RUN_DATE - timedelta(days=1)
 
 
-def ipw_audit_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_AUDIT_DATE) -> DataFrame:
+def ipw_audit_run(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_AUDIT_DATE
+) -> DataFrame:
     """Run the routing audit from the nodes' exports, and return its key counts."""
     warehouse = new_warehouse(spark, "routing-audit")
     return jobs.audit(warehouse, _exports(spark, data_dir), snapshots(spark, data_dir), run_date)
 
 
-def ipw_ingest(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_AUDIT_DATE) -> DataFrame:
+def ipw_ingest(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_AUDIT_DATE
+) -> DataFrame:
     """Load the three nodes' exports into a routing lake, and return its records."""
     warehouse = new_warehouse(spark, "routing-ingest")
     jobs.ingest(warehouse, _exports(spark, data_dir), run_date)
@@ -37,7 +41,13 @@ def ipw_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the served routing table from the lake, and return it."""
     warehouse = new_warehouse(spark, "routing-sync")
     jobs.sync(warehouse, _records(spark, data_dir))
-    return warehouse.routing_served.read().select("process_date", "source_file", "msisdn", "naptrtxt")
+    served = warehouse.routing_served.read()
+    return served.select("process_date", "source_file", "msisdn", "naptrtxt")
+
+
+def ipw_rows_per_node(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, the records that each node delivered: a quick check for a cut-off export."""
+    return routing.rows_per_node(_records(spark, data_dir))
 
 
 def ipw_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

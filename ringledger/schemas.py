@@ -100,6 +100,7 @@ CURRENT_PROFILES = (
 )
 PORTING_ARRIVALS = "file_name string, size_bytes bigint, body string"
 ROUTING_PATTERNS = (
-    "process_date date, msisdn string, sipw_pattern string, kipw_pattern string, yipw_pattern string"
+    "process_date date, msisdn string, "
+    "sipw_pattern string, kipw_pattern string, yipw_pattern string"
 )
 ROUTING_ISSUES = "process_date date, msisdn string, status string, nodes_present int"

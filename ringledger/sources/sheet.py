@@ -10,9 +10,9 @@ from ringledger.storage.filesystem import literal_path
 
 # The sheet's columns from left to right; an empty column separates the three lists.
 SHEET_LAYOUT = (
-    *("pc2", "pc2_status", "gap_1"),
-    *("pc3", "pc3_status", "gap_2"),
-    *("gt", "gt_status", "gt_node", "gt_comment"),
+    "pc2", "pc2_status", "gap_1",
+    "pc3", "pc3_status", "gap_2",
+    "gt", "gt_status", "gt_node", "gt_comment",
 )
 
 

@@ -26,7 +26,8 @@ def read_file(spark: SparkSession, path: str, schema: str) -> DataFrame:
     reader = spark.read.schema(schema)
     if not path.endswith(".csv"):
         return reader.parquet(literal_path(path))
-    return reader.options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema="false").csv(literal_path(path))
+    strict = reader.options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema="false")
+    return strict.csv(literal_path(path))
 
 
 def read_plain_lake(spark: SparkSession, path: str) -> DataFrame:

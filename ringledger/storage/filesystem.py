@@ -33,7 +33,8 @@ class Folder:
         """The sorted names in a subfolder; none if it does not exist."""
         if not self.exists(subfolder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at(subfolder)))
+        entries = self._fs.listStatus(self._at(subfolder))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def file_sizes(self) -> dict[str, int]:
         """The stored size of every file directly in the folder."""

@@ -94,7 +94,7 @@ class Table:
         return [*own, *adopted]
 
     def read(self, only: Iterable[date] | None = None) -> DataFrame:
-        """The current rows, of all days or of the given ones. Columns that a file lacks are null."""
+        """The current rows of all days or of the given ones. Columns that a file lacks are null."""
         own, adopted = self._resolve(only)
         parts = [self._scan(own, basePath=self._folder.path)] if own else []
         for path, days in adopted.items():
@@ -135,7 +135,7 @@ class Table:
         commit = self._current()
         commit.forget(map(str, also))
         load = self._write(commit, rows, origins or {}, notes)
-        return sorted(partition for partition, version in self.versions().items() if version == load)
+        return sorted(day for day, version in self.versions().items() if version == load)
 
     def append(self, rows: DataFrame, **notes: str | int) -> None:
         """Add rows to those already stored."""
@@ -224,7 +224,7 @@ class Table:
         rows = rows.to(self._columns)
         if self.file_per_day:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition_by)
-            rows = rows.sortWithinPartitions(self.partition_by, *rows.drop(self.partition_by).columns)
+            rows = rows.sortWithinPartitions(self.partition_by, *rows.columns)
         writer = rows.write.format(self.file_format).options(**self.options)
         writer.save(f"{self._folder.path}/{load}", partitionBy=self.partition_by)
         for key in self._keys_in(load):

@@ -32,13 +32,17 @@ class Warehouse:
             "udc_served", schemas.SNAPSHOTS, "cdrtime", options=_LOOKUP_FILTERS
         )
         self.profile_history = self._add("udc_history", schemas.PROFILE_HISTORY, "closed_on")
-        self.daily_sketches = self._add("udc_sketches", schemas.DAILY_SKETCHES, "cdrtime", **_SUMMARY)
+        self.daily_sketches = self._add(
+            "udc_sketches", schemas.DAILY_SKETCHES, "cdrtime", **_SUMMARY
+        )
         self.reports = self._add(
             "reports", schemas.REPORT_ROWS, "report_date", **_CSV_SUMMARY
         )
 
         self.porting_details = self._add("mnp_details", schemas.PORTING_DETAILS, "mnp_date")
-        self.porting_counts = self._add("mnp_counts", schemas.PORTING_COUNTS, "mnp_date", **_SUMMARY)
+        self.porting_counts = self._add(
+            "mnp_counts", schemas.PORTING_COUNTS, "mnp_date", **_SUMMARY
+        )
 
         self.routing_lake = self._add("ipw_records", schemas.ROUTING_RECORDS, "process_date")
         self.routing_served = self._add("ipw_served", schemas.ROUTING_RECORDS, "process_date")

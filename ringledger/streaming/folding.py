@@ -38,11 +38,17 @@ def start(
     return writer.trigger(**trigger).start(checkpointLocation=f"{state.path}/_offsets")
 
 
-def fold_batch(state: Table, updates: DataFrame, merge: Transform, batch_id: int) -> None:
-    """Replace the state with ``merge`` of itself and the updates, on the days that these touch."""
+def fold_batch(
+    state: Table, updates: DataFrame, merge: Transform, batch_id: int, days: DataFrame | None = None
+) -> None:
+    """Replace the state with ``merge`` of itself and the updates, on the days that these touch.
+
+    ``days`` lists those days where they can be had more cheaply than by computing the updates.
+    """
     if holds_batch(state, batch_id):
         return
     touched = None
     if state.partitions():
-        touched = [day for (day,) in updates.select(state.partition_by).distinct().collect()]
+        days = updates.select(state.partition_by) if days is None else days
+        touched = [day for (day,) in days.distinct().collect()]
     state.replace(merge(state.read(touched).unionByName(updates)), batch=batch_id)

@@ -9,7 +9,9 @@ from ringledger.streaming.feeds import Feed
 from ringledger.streaming.folding import fold_batch, start
 
 
-def track_reservations(warehouse: Warehouse, requests: Feed, register: DataFrame | None = None) -> StreamingQuery:
+def track_reservations(
+    warehouse: Warehouse, requests: Feed, register: DataFrame | None = None
+) -> StreamingQuery:
     """Apply reserve and undo requests in the order they were made, even if they come late or twice.
 
     Refused reserves are remembered until an undo follows them, because a late undo can make one of

@@ -11,7 +11,7 @@ from ringledger.streaming.folding import fold_batch, start
 
 
 def track_inconsistencies(warehouse: Warehouse, records: Feed) -> StreamingQuery:
-    """Reconcile the nodes' records as they arrive; a number leaves the list once all three agree."""
+    """Reconcile the nodes' records as they arrive; a number leaves the list once all agree."""
     state, issues = warehouse.routing_patterns, warehouse.routing_issues
 
     def apply_batch(patterns: DataFrame, batch_id: int) -> None:

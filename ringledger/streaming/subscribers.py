@@ -19,7 +19,9 @@ from ringledger.streaming.folding import fold_batch, start
 _HEADLINES = {name: VOICE_METRICS[name] for name in schemas.HEADLINE_COUNTS}
 
 
-def ingest_subscriber_exports(warehouse: Warehouse, blocks: Feed, undated_day: date | None = None) -> StreamingQuery:
+def ingest_subscriber_exports(
+    warehouse: Warehouse, blocks: Feed, undated_day: date | None = None
+) -> StreamingQuery:
     """Keep the lake equal to a load of all blocks seen so far, in whatever pieces they came.
 
     The state remembers where in its file each value stood, so an earlier block that arrives later
@@ -31,8 +33,9 @@ def ingest_subscriber_exports(warehouse: Warehouse, blocks: Feed, undated_day: d
         return subscriber_ldif.finish_records(merged).withColumn("processing_time", utc_now())
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        fragments = subscriber_ldif.record_fragments(batch, file_date(undated_day or date.today()))
-        fold_batch(state, fragments, subscriber_ldif.merge_fragments, batch_id)
+        day = file_date(undated_day or date.today())
+        fragments = subscriber_ldif.record_fragments(batch, day)
+        fold_batch(state, fragments, subscriber_ldif.merge_fragments, batch_id, batch.select(day))
         warehouse.lake.refresh_from(state, records)
 
     exports = blocks.transform(lambda rows: rows.where(IS_SUBSCRIBER_FILE))
@@ -56,7 +59,7 @@ def track_headlines(warehouse: Warehouse, snapshots: Feed) -> StreamingQuery:
 
 
 def track_profiles(warehouse: Warehouse, snapshots: Feed) -> StreamingQuery:
-    """Keep one row per subscription with its newest profile and the days it was first and last seen.
+    """Keep each subscription's newest profile and the days it was first and last seen.
 
     An export covers a large part of all subscriptions, so each batch rewrites the table.
     """

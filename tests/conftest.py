@@ -11,11 +11,17 @@ from ringledger.storage.warehouse import Warehouse
 from tests.odd_tables import odd_tables
 from tests.support import Stopped, write_tables
 
+SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "4g",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", SESSION_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

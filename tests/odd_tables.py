@@ -10,7 +10,7 @@ from datetime import date, datetime, timedelta
 from ringledger.schemas import ATTRIBUTES, LDIF_ATTRIBUTES
 
 NUMBERS = [
-    *(f"{prefix}0000000{n}" for prefix in ("2010", "2011", "2012", "2015", "2019") for n in range(7)),
+    *(f"201{network}0000000{n}" for network in "01259" for n in range(7)),
     *["201199999999"] * 15,
     *("", " 201100000001", "201", "0611000001", "061100000001", "２０１１"),
 ]
@@ -83,7 +83,9 @@ def _snapshots(rng):
         for day in rng.sample(days, 10):
             changed = rng.choice(list(values))
             row = profile | {changed: rng.choice(values[changed])}
-            rows.append((f"m{subscription}", day, rng.choice("AB"), *row.values(), rng.choice(loaded)))
+            rows.append(
+                (f"m{subscription}", day, rng.choice("AB"), *row.values(), rng.choice(loaded))
+            )
     return rows
 
 
@@ -100,7 +102,9 @@ def _subscriber_line(rng):
             *[("MSISDN", rng.choice(NUMBERS + [""] * 20))] * 2,
             *[("EpsIndMappingContextId", rng.choice([*HEALTHY, "7$1", ""]))] * 3,
             *[(rng.choice(["SCHAR", "CFUT10FNUM", "DCFTS10FNUM"]), f": {_base64(rng)}")] * 3,
-            *[(rng.choice(LDIF_ATTRIBUTES), rng.choice(["0", "1", "", "a:b", "é  "]))] * 4,
+            *[
+                (rng.choice(LDIF_ATTRIBUTES), rng.choice(["0", "1", "", "a:b", "é\u2028\u00a0"]))
+            ] * 4,
             ("TICK", rng.choice(["215", "201", ""])),
             (rng.choice(["dn", "DN", "tick", "#TICK", "", "other name"]), "cn=x"),
         ]
@@ -114,7 +118,10 @@ def _porting_line(rng):
         [
             ("MSISDN", rng.choice(NUMBERS)),
             ("NPREFIX", rng.choice(["QPM=", "QPI=", "QPE==", "QPQ", "QPM =", "", "=", "a::b"])),
-            (rng.choice(["SUBSTYPE", "#MSISDN", "msisdn", "dn"]), rng.choice(["3", "", ":4", "x:y"])),
+            (
+                rng.choice(["SUBSTYPE", "#MSISDN", "msisdn", "dn"]),
+                rng.choice(["3", "", ":4", "x:y"]),
+            ),
         ]
     )
     line = f"{_padded(rng, name)}{rng.choice([':', '::'])}{_padded(rng, value)}"
@@ -148,11 +155,11 @@ def _ldif_blocks(rng):
 def _porting_details(rng):
     days = [date(2026, 1, 3) - timedelta(back) for back in (0, 1, 3, 7, 8, 9, 29, 30)]
     codes = [*["QPM", "QPI", "QPE", "QPQ"] * 4, "QPM=", "qpi", ""]
-    loaded = datetime(2026, 1, 3)
-    return [
-        (rng.choice(days), number, rng.choice([number[:4]] * 4 + ["2011"]), rng.choice(codes), "", rng.choice("AB"), loaded)
-        for number in rng.choices(NUMBERS, k=400)
-    ]
+    loaded, rows = datetime(2026, 1, 3), []
+    for number in rng.choices(NUMBERS, k=400):
+        day, prefix = rng.choice(days), rng.choice([number[:4]] * 4 + ["2011"])
+        rows.append((day, number, prefix, rng.choice(codes), "", rng.choice("AB"), loaded))
+    return rows
 
 
 def _routing_lines(rng):
@@ -167,35 +174,42 @@ def _routing_lines(rng):
 
 def _routing_records(rng):
     days = [date(2025, 12, 19), date(2025, 12, 26), date(2026, 1, 2)]
-    patterns = [*["!a!"] * 12, "!A!", "!a! ", "￿", "\U0001f600", *BLANKS]
+    patterns = [*["!a!"] * 12, "!A!", "!a! ", "\uffff", "\U0001f600", *BLANKS]
     sources = [*["SIPW", "KIPW", "YIPW"] * 4, "sipw", *BLANKS]
-    return [
-        (rng.choice(days), rng.choice([*NUMBERS[3:], None]), rng.choice(patterns), rng.choice(sources))
-        for _ in range(800)
-    ] + [(date(2025, 12, 22), None, None, None), (days[-1], "2017", "!a!", "other")]
+    columns = (days, [*NUMBERS[3:], None], patterns, sources)
+    rows = [tuple(map(rng.choice, columns)) for _ in range(800)]
+    return rows + [(date(2025, 12, 22), None, None, None), (days[-1], "2017", "!a!", "other")]
 
 
 def _lookup_lines(rng):
-    values = [*NUMBERS, *PROFILE_VALUES["imsi"][2:40], "+201100000001", " 201100000001"]
-    return [
-        row
-        for name in ("a.txt", "é.csv")
-        for row in _numbered(rng, name, [_padded(rng, value) for value in rng.choices(values, k=70)])
-    ]
+    values = [*NUMBERS, *PROFILE_VALUES["imsi"][2:40], "+201100000001", "\u00a0201100000001"]
+    rows = []
+    for name in ("a.txt", "é.csv"):
+        rows += _numbered(rng, name, [_padded(rng, value) for value in rng.choices(values, k=70)])
+    return rows
 
 
 def _mml_line(rng):
     digits = rng.choice(["1", "0002", "a", "1F", "A0", "0", "", "G1", "7FFFFFFFFFFFFFFF"])
     group = f'GTGNM="{_padded(rng, rng.choice(["G1", "G2", ""]))}"'
-    title = [f"ADDR=K'{_padded(rng, rng.choice(TITLES))}", f"SPC=\"H'{digits}\"", group, "X= "]
-    route = [f"PFX={rng.choice(['', ' ', 'K1', ' k1 ', '2.1'])}", f'RSNAME="{rng.choice(NODES + ["RS_KA"])}"']
+    title = [f"ADDR=K'{_padded(rng, rng.choice(TITLES))}", f"SPC=\"H'{digits}\"", group, "X=\u2028"]
+    route = [
+        f"PFX={rng.choice(['', ' ', 'K1', ' k1 ', '2.1'])}",
+        f'RSNAME="{rng.choice(NODES + ["RS_KA"])}"',
+    ]
     title, route = (rng.choice([parts, rng.choices(parts, k=4)]) for parts in (title, route))
     commands = [
         f'ADD SCCPGT:GTNM="{rng.choice(NODES)}", {", ".join(title)};',
         f"ADD SCCPGTG:{group}, OPC=\"H'{digits}\";",
         f"ADD CNACLD:{', '.join(route)}",
     ]
-    others = ["/* MOC = CNACLD */", "/*MOC=CNACLDX*/", "ADD CNACLD * MOC =", "", f"// {commands[2]}"]
+    others = [
+        "/* MOC = CNACLD */",
+        "/*MOC=CNACLDX*/",
+        "ADD CNACLD * MOC =",
+        "",
+        f"// {commands[2]}",
+    ]
     return _padded(rng, rng.choice([*commands * 12, *others, commands[0].lower()]))
 
 
@@ -207,16 +221,15 @@ def _mml_lines(rng):
 def _switch_log(rng, printouts):
     def line(command):
         case, code = rng.choice("123456"), rng.choice(POINT_CODES)
+        names = (*NODES, "OWNSP", "OWNSP OWN", "OWNSP OWNSP", "OWNSP1")
         choices = {
             "<c7gsp;": [f"0 1 4 {rng.choice(TITLES)} {case}{end}" for end in ("", "x", " 9")],
-            "<c7spp:sp=all;": [
-                *(f"{code} {name}" for name in (*NODES, "OWNSP", "OWNSP OWN", "OWNSP OWNSP", "OWNSP1")),
-                f"{code}x N",
-            ],
+            "<c7spp:sp=all;": [*(f"{code} {name}" for name in names), f"{code}x N"],
         }
         cases = [
             *("GTRC PSP", "GTRC PRIO", "GTRC PRIO", "GTRCPRIO PSP", "GTRC", f"{case} {code} NO"),
-            *(f"{case} {code} NO YES 3-2x x3-1", f"{case} 1 50 {code}x", f"2 50 {code} 2-2", "1 1 1 1 2-7"),
+            *(f"{case} {code} NO YES 3-2x x3-1", f"{case} 1 50 {code}x", f"2 50 {code} 2-2"),
+            "1 1 1 1 2-7",
         ]
         text = rng.choice(choices.get(command, cases) * 9 + ["", "WEEKEND"])
         return _padded(rng, text.replace(" ", rng.choice([" ", "  \t"])))
@@ -230,11 +243,23 @@ def _switch_log(rng, printouts):
 
 def _audit_sheet(rng):
     statuses = [*["Not defined", " NOT DEFINED\n"] * 2, "not  defined", "Defined", "STP1", *BLANKS]
-    titles = [*TITLES, "201179000001.0", " 0201179000002.50", "0.5", "1.", "-1", "1e5", "n/a", *BLANKS]
+    titles = [
+        *TITLES,
+        "201179000001.0",
+        " 0201179000002.50",
+        "0.5",
+        "1.",
+        "-1",
+        "1e5",
+        "n/a",
+        *BLANKS,
+    ]
     notes = [*NODES, None, 'FREE TO USE, "now"\nor later', "free  to use"]
     codes = [*POINT_CODES[1:-1], " 2-2\t", *BLANKS]
     columns = (codes, statuses, codes, statuses, titles, statuses, notes, notes)
-    return [(row_no, *map(rng.choice, columns)) for row_no in rng.sample(range(-70_000, 400_000), 50)]
+    return [
+        (row_no, *map(rng.choice, columns)) for row_no in rng.sample(range(-70_000, 400_000), 50)
+    ]
 
 
 def _requests(rng):
@@ -256,7 +281,8 @@ def _requests(rng):
 
 def _roaming_rules(rng):
     labels = ["", "Solo", "A - B - C", " - X", *(f"Land{n} - Net" for n in range(20))]
+    kinds = ["country", "operator"] * 4 + ["zone"]
     return [
-        (rule_no, rng.choice(["country", "operator"] * 4 + ["zone"]), f"19{rng.randrange(2, 45)}", rng.choice(labels))
+        (rule_no, rng.choice(kinds), f"19{rng.randrange(2, 45)}", rng.choice(labels))
         for rule_no in rng.sample(range(1000), 120)
     ] + [(1000, "country", "", "Elsewhere")]

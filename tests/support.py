@@ -50,7 +50,9 @@ def write_files(folder: Path, files: dict[str, str | bytes]) -> str:
 def snapshot_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     """Snapshot rows; the columns that are never null get a default."""
     defaults = {"cdrtime": date(2026, 1, 3), "source_file": "export.ldif"}
-    filled = ({"mscid": f"m{n}", "msisdn": f"2011{n}"} | defaults | row for n, row in enumerate(rows))
+    filled = (
+        {"mscid": f"m{n}", "msisdn": f"2011{n}"} | defaults | row for n, row in enumerate(rows)
+    )
     return frame(spark, SNAPSHOTS, filled)
 
 
@@ -89,12 +91,13 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """The result has the statement's columns and rows."""
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
+    """The result has the statement's columns and rows. Returns how many rows these are."""
     columns, rows = run_sql(data_dir, sql)
     assert result.columns == columns
     found, expected = bag(result), bag(rows)
-    assert (list(found - expected)[:3], list(expected - found)[:3]) == ([], [])
+    assert (list(found - expected)[:3], list(expected - found)[:3]) == ([], []), data_dir
+    return len(rows)
 
 
 def read_csv(folder: str | Path) -> list[dict[str, str]]:

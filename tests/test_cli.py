@@ -6,19 +6,28 @@ from ringledger.cli.main import build_parser, main
 from tests.support import porting_export, read_csv, subscriber_entry, write_files
 
 NUMBER = "201100000003"
-HEALTHY = {"TICK": "215", "EpsProfileId": "512", "EpsIndMappingContextId": "15$2008300586", "IMPI": "a"}
+HEALTHY = {
+    "TICK": "215",
+    "EpsProfileId": "512",
+    "EpsIndMappingContextId": "15$2008300586",
+    "IMPI": "a",
+}
 INPUTS = {
     "drop": {
         "UDC_31_202601030541.ldif.gz": subscriber_entry("a", MSISDN=NUMBER, TICK="215"),
         "UDC_31_202601040541.ldif.gz": subscriber_entry("a", MSISDN=NUMBER, IMSI="001", **HEALTHY),
         "MNP_31_202601040451.ldif": porting_export((NUMBER, "QPE")),
     },
-    "nodes": {f"{node}.txt": f"enumDn\tnaptrTxt\n{NUMBER}\t!a!\n" for node in ("SIPW", "KIPW", "YIPW")},
+    "nodes": {
+        f"{node}.txt": f"enumDn\tnaptrTxt\n{NUMBER}\t!a!\n" for node in ("SIPW", "KIPW", "YIPW")
+    },
     "switches": {"a.txt": """ADD CNACLD:PFX=K'20, RSNAME="R1";"""},
     "uploads": {
         "rules.csv": "rule_no,rule_kind,vlr_prefix,rule_label\n1,country,195,Land\n",
         "numbers.txt": f"{NUMBER}\n",
-        "sheet.csv": "2-PC,Status,,3-PC,Status,,GT,Status,Node,Comment\n2-1,Not defined,,,,,201179000001\n",
+        "sheet.csv": (
+            "2-PC,Status,,3-PC,Status,,GT,Status,Node,Comment\n2-1,Not defined,,,,,201179000001\n"
+        ),
         "requests.csv": (
             "request_id,requested_at,request_type,kind,code,assigned_name,remark,requested_by\n"
             "1,2026-01-04T09:00:00,reserve,2-PC,2-1,STP9,,user\n"
@@ -29,7 +38,11 @@ INPUTS = {
 # A command, a column of its result, and that column's values.
 COMMANDS = [
     ("status", "dataset", ["mnp", "udc", "udc"]),
-    ("inventory --drop {}/drop --run-date 2026-01-04", "decision", ["already_stored", "load", "other_day"]),
+    (
+        "inventory --drop {}/drop --run-date 2026-01-04",
+        "decision",
+        ["already_stored", "load", "other_day"],
+    ),
     ("served verify", "verdict", ["equal", "equal"]),
     ("served migrate", "verdict", ["equal", "equal"]),
     ("show --table volte_summary", "cnt_healthy", ["1"]),

@@ -40,7 +40,8 @@ def test_rolling_subscribers(spark, data_dir):
                count(DISTINCT msisdn) FILTER (cdrtime >= day - 7),
                count(DISTINCT msisdn) FILTER (cdrtime >= day - 7 AND tick = '215'),
                count(DISTINCT msisdn)
-        FROM (SELECT DISTINCT cdrtime AS day FROM udc_snapshots) JOIN udc_snapshots ON cdrtime <= day
+        FROM (SELECT DISTINCT cdrtime AS day FROM udc_snapshots)
+        JOIN udc_snapshots ON cdrtime <= day
         GROUP BY day"""
     estimated = statistics.rolling_subscribers_approx(spark, data_dir)
     assert_close(estimated, run_sql(data_dir, sql)[1], 2)

@@ -21,7 +21,8 @@ def test_blocks_keep_their_order_however_files_are_split(spark, tmp_path, settin
     blocks = [f"a: {n}\nb: {'x' * (n * 7 % 40)}" for n in range(40)]
     text = "\n\n".join(blocks)
     files = {"lf.ldif": text, "crlf.ldif": text.replace("\n", "\r\n"), "packed.ldif.gz": text}
-    settings({"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.openCostInBytes": "0"})
+    settings({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+    settings({"spark.sql.files.openCostInBytes": "0"})
 
     rows = LdifFolder(spark, write_files(tmp_path, files)).read(files).collect()
 
@@ -39,9 +40,9 @@ def test_file_names_are_taken_literally(spark, tmp_path):
 
 
 def test_invalid_bytes_are_dropped_and_valid_ones_kept(spark, tmp_path):
-    line = b"a\xff\xfe%r\xc3" + "�é".encode() + b"\xe2\x82"
+    line = b"a\xff\xfe%r\xc3" + "\ufffdé".encode() + b"\xe2\x82"
     lines = folders.read_lines(spark, write_files(tmp_path, {"a.txt": line}))
-    assert lines.first().line_text == "a%r�é"
+    assert lines.first().line_text == "a%r\ufffdé"
 
 
 def test_an_unreadable_file_fails_the_load_and_keeps_the_lake(warehouse, tmp_path, settings):

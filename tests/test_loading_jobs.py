@@ -43,7 +43,9 @@ def drop(spark, tmp_path):
 
 @pytest.fixture
 def rules(spark):
-    return frame(spark, VLR_PREFIXES, [(1, "country", "195", "Land"), (2, "operator", "19", "Land - Net")])
+    return frame(
+        spark, VLR_PREFIXES, [(1, "country", "195", "Land"), (2, "operator", "19", "Land - Net")]
+    )
 
 
 @pytest.mark.parametrize("table", ["udc_snapshots", "udc_served", "mnp_details", "mnp_counts"])
@@ -117,7 +119,9 @@ def test_reports_are_rewritten_when_missing_stale_or_of_the_run_date(spark, ware
     rows = [{"cdrtime": day} for day in (date(2025, 12, 1), EXPIRED, YESTERDAY, TODAY)]
 
     def written(run_date: date) -> list[date]:
-        return write_reports(warehouse.reports, snapshot_frame(spark, rows), rules, run_date).written
+        return write_reports(
+            warehouse.reports, snapshot_frame(spark, rows), rules, run_date
+        ).written
 
     assert written(TODAY) == [EXPIRED, YESTERDAY, TODAY]
     rows[1]["processing_time"] = datetime(2026, 1, 4, 9)
@@ -145,7 +149,9 @@ def test_a_failing_day_does_not_stop_the_other_reports(spark, warehouse, rules,
 
 def test_a_routing_audit_serves_only_its_own_run(spark, warehouse, tmp_path, caplog):
     export = "enumDn\tnaptrTxt\n20110\t!a!\n"
-    complete = write_files(tmp_path / "a", dict.fromkeys(["SIPW.txt", "KIPW.txt", "YIPW.txt"], export))
+    complete = write_files(
+        tmp_path / "a", dict.fromkeys(["SIPW.txt", "KIPW.txt", "YIPW.txt"], export)
+    )
     partial = write_files(tmp_path / "b", {"1_SIPW.txt": export, "2_SIPW.txt": "x\n20119\t!b!"})
     unrelated = write_files(tmp_path / "c", {"notes.txt": export})
     snapshots = snapshot_frame(spark, [{"tick": "215"}])

@@ -2,7 +2,7 @@
 
 import os
 from collections import Counter
-from datetime import date, datetime
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -41,11 +41,8 @@ def test_a_saved_model_scores_later_days_and_ignores_held_out_labels(spark, tmp_
     rows = [{"msisdn": f"2011{n:03}", "obo": "1" if n < 100 else None} for n in range(300)]
     learned = [row["msisdn"] for row in rows[:100] if row["msisdn"][-1] > "2"]
     contrary = [row["msisdn"] for row in rows[100:] if row["msisdn"][-1] <= "2"]
-    details = frame(
-        spark,
-        PORTING_DETAILS,
-        [(date(2026, 1, 9), n, "2011", "QPI", "", "f", datetime(2026, 1, 9)) for n in learned + contrary],
-    )
+    departures = [(date(2026, 1, 9), number, "2011", "QPI") for number in learned + contrary]
+    details = frame(spark, PORTING_DETAILS, departures)
     path = str(tmp_path / "model")
     models.train_port_out_model(snapshot_frame(spark, rows), details, date(2026, 1, 3), path)
 
@@ -55,22 +52,24 @@ def test_a_saved_model_scores_later_days_and_ignores_held_out_labels(spark, tmp_
 
 
 def test_segments_fit_no_worse_than_the_commonest_combinations(spark, data_dir, tmp_path):
-    members = models.segment_subscriptions(latest_day(spark, data_dir), str(tmp_path / "s")).collect()
+    members = models.segment_subscriptions(
+        latest_day(spark, data_dir), str(tmp_path / "s")
+    ).collect()
     bits = " || ".join(f"bool_or(\"{name}\" = '1')::INT" for name in FEATURES)
     sql = f"SELECT mscid, {bits} FROM ({plain_sql('latest_day')}) WHERE tick <> '' GROUP BY mscid"
     assert bag(row[:2] for row in members) == bag(run_sql(data_dir, sql)[1])
 
-    frequency, sizes = (Counter(row[column] for row in members) for column in ("features", "segment"))
+    frequency = Counter(row.features for row in members)
+    sizes = Counter(row.segment for row in members)
     assert len({row[1:] for row in members}) == len(frequency)
     assert sorted(sizes) == list(range(min(5, len(frequency))))
     assert {int(row["segment"]): int(row["size"]) for row in read_csv(tmp_path / "s")} == sizes
 
     commonest = sorted(frequency, key=lambda features: (-frequency[features], features))[:5]
     baseline = sum(
-        min((int(row.features, 2) ^ int(other, 2)).bit_count() for other in commonest) for row in members
-    )
-    spread = sum(
-        size * np.array([list(r.features) for r in members if r.segment == segment], float).var(0).sum()
-        for segment, size in sizes.items()
+        min((int(row.features, 2) ^ int(other, 2)).bit_count() for other in commonest)
+        for row in members
     )
+    groups = [[list(row.features) for row in members if row.segment == number] for number in sizes]
+    spread = sum(len(group) * np.array(group, float).var(axis=0).sum() for group in groups)
     assert spread <= baseline

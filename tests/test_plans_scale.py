@@ -55,7 +55,10 @@ def test_a_hot_key_is_split_even_between_two_aggregations(hot_rows, settings, fi
 def test_the_issue_list_splits_a_shared_number(hot_rows, settings, final_plan):
     settings(SMALL_CLUSTER_LIMITS)
     run = hot_rows.selectExpr(
-        "date_from_unix_date(length(imsi)) AS process_date", "msisdn", "imsi AS naptrtxt", "'SIPW' AS source_file"
+        "date_from_unix_date(length(imsi)) AS process_date",
+        "msisdn",
+        "imsi AS naptrtxt",
+        "'SIPW' AS source_file",
     )
     assert "skew=true" in final_plan(volte.issue_list(hot_rows, run))
 
@@ -68,7 +71,8 @@ def test_many_distinct_counts_take_one_narrow_scan(spark, sample_dir, final_plan
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, final_plan):
-    assert re.search("WindowGroupLimit .* Partial", final_plan(volte.wrong_apn_values(snapshots(spark, sample_dir))))
+    plan = final_plan(volte.wrong_apn_values(snapshots(spark, sample_dir)))
+    assert re.search("WindowGroupLimit .* Partial", plan)
 
 
 def test_the_latest_day_prunes_the_other_days_folders(spark, warehouse, odd_dir, final_plan):

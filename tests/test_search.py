@@ -10,7 +10,14 @@ from tests.support import bag, snapshot_frame
 SUBSCRIBERS = [
     {"msisdn": "bare"},
     {"msisdn": "volte", "tick": "215", "pdpcp": "501", "epsaccessrestriction": "0", "clir": "1"},
-    {"msisdn": "legacy", "tick": "201", "pdpcp": "101", "clir": "0", "epsstnsr": "2019", "imsi": "6_%"},
+    {
+        "msisdn": "legacy",
+        "tick": "201",
+        "pdpcp": "101",
+        "clir": "0",
+        "epsstnsr": "2019",
+        "imsi": "6_%",
+    },
     {
         "msisdn": "static",
         "imsi": "60203",

@@ -44,7 +44,8 @@ def test_sources_are_stored_and_kept_between_audits(spark, warehouse, tmp_path):
     signalling.audit_titles(warehouse, str(tmp_path / "first"), sheet, exports)
     report = signalling.audit_titles(warehouse, str(tmp_path / "second"), logs=logs)
 
-    assert [(row["gt"], row["log_pc"], row["audit_result"]) for row in read_csv(tmp_path / "second")] == [
+    written = read_csv(tmp_path / "second")
+    assert [(row["gt"], row["log_pc"], row["audit_result"]) for row in written] == [
         (TITLE, "2-10", "OK"),
         (OTHER_TITLE, "", "Missing in Audit CSV; Missing in Huawei"),
     ]
@@ -53,9 +54,16 @@ def test_sources_are_stored_and_kept_between_audits(spark, warehouse, tmp_path):
     assert bag(warehouse.uploads.read().drop("uploaded_at")) == bag(
         [("sheet", "", 1), ("exports", "a.txt", 1), ("exports", "b.txt", 0), ("logs", "c.log", 3)]
     )
-    filters = {("OK", None): [TITLE], ("any", None): [OTHER_TITLE], ("Missing in Ericsson", None): []}
-    for (issue, text), titles in (filters | {(None, "bnOD"): [TITLE], (None, "X.N"): []}).items():
-        assert [row.gt for row in title_audit.filter_report(report, issue, text).collect()] == titles
+    filters = {
+        ("OK", None): [TITLE],
+        ("any", None): [OTHER_TITLE],
+        ("Missing in Ericsson", None): [],
+        (None, "bnOD"): [TITLE],
+        (None, "X.N"): [],
+    }
+    for (issue, text), titles in filters.items():
+        kept = title_audit.filter_report(report, issue, text)
+        assert [row.gt for row in kept.collect()] == titles
     with pytest.raises(ValueError, match="unknown issue"):
         title_audit.filter_report(report, "Missing")
 
@@ -77,10 +85,14 @@ def test_unreadable_title_cells_are_reported(spark, warehouse, caplog):
 def test_reservations_equal_a_replay_of_the_requests(spark, warehouse, odd_dir):
     lists = register.split_sheet(read_table(spark, odd_dir, "audit_sheet"))
     requests = read_table(spark, odd_dir, "reservation_log")
-    free = {row[:2]: row.row_no for row in register.reservable_codes(lists, requests.limit(0)).collect()}
+    free = {
+        row[:2]: row.row_no for row in register.reservable_codes(lists, requests.limit(0)).collect()
+    }
     earlier = {(row.kind, row.row_no): row[3:] for row in lists.collect()}
     held = {}
-    for request in sorted(set(requests.collect()), key=lambda row: (row.requested_at, row.request_id)):
+    for request in sorted(
+        set(requests.collect()), key=lambda row: (row.requested_at, row.request_id)
+    ):
         code = request.kind, request.code
         if request.request_type == "undo":
             held.pop(code, None)

@@ -26,15 +26,25 @@ STREAMS = {
         "ldif_blocks",
         ["mnp_details", "mnp_arrivals", "mnp_counts"],
     ),
-    "ipw_stream_reconcile": (routing.track_inconsistencies, "ipw_records", ["ipw_patterns", "ipw_issues"]),
+    "ipw_stream_reconcile": (
+        routing.track_inconsistencies,
+        "ipw_records",
+        ["ipw_patterns", "ipw_issues"],
+    ),
     "kpi_stream": (subscribers.track_headlines, "udc_snapshots", ["udc_flags", "udc_headlines"]),
     "current_profile_stream": (subscribers.track_profiles, "udc_snapshots", ["udc_current"]),
-    "reservation_stream": (reservations.track_reservations, "reservation_log", ["live_requests", "reservations"]),
+    "reservation_stream": (
+        reservations.track_reservations,
+        "reservation_log",
+        ["live_requests", "reservations"],
+    ),
 }
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_pieces_and_stops_do_not_matter(spark, warehouse, odd_dir, tmp_path, stop_before_commit, name):
+def test_pieces_and_stops_do_not_matter(
+    spark, warehouse, odd_dir, tmp_path, stop_before_commit, name
+):
     job, source, tables = STREAMS[name]
     rows, folder = pq.read_table(table_path(odd_dir, source)), tmp_path / "arrivals"
     folder.mkdir()
@@ -67,7 +77,9 @@ def test_a_watched_folder_keeps_the_earlier_files_of_a_day(spark, warehouse, tmp
     stream = ingest_subscribers(warehouse, drop_folder_feed(spark, drop, interval="1 second"))
     try:
         stream.processAllAvailable()
-        later = dict.fromkeys(["b_20260104.ldif.gz", "c.ldif.tmp"], subscriber_entry("m", MSISDN="2"))
+        later = dict.fromkeys(
+            ["b_20260104.ldif.gz", "c.ldif.tmp"], subscriber_entry("m", MSISDN="2")
+        )
         for path in (tmp_path / write_files(tmp_path / "upload", later)).iterdir():
             path.rename(tmp_path / "drop" / path.name)
         stream.processAllAvailable()
