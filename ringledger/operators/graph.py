@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.operators.partitioning import join_lookup
+from ringledger.storage.filesystem import OutputFolder
 from ringledger.storage.workspace import work_folder, written
 
 _JUMPS_PER_PASS = 3
@@ -57,7 +58,9 @@ def connected_components(edges: DataFrame, task_edges: int = 200_000) -> DataFra
     its shape and ids (randomised contraction: Bögeholz, Brand and Todor, ICDE 2020). Once at most
     ``task_edges`` edges are left, one task joins them up, sparing a long tail of tiny passes.
     """
-    folder = work_folder(edges.sparkSession, "components")
+    work = OutputFolder(edges.sparkSession, work_folder(edges.sparkSession, "components"))
+    passes = work.new_name("passes-")
+    folder = f"{work.path}/{passes}"
     edges = written(edges.select("a", "b"), f"{folder}/edges-0")
     merges = []
     for step in count(1):
@@ -70,7 +73,9 @@ def connected_components(edges: DataFrame, task_edges: int = 200_000) -> DataFra
         if edges.count() <= task_edges:
             break
     labels = reduce(_apply_later_merges, reversed(merges), _union_find(edges))
-    return written(labels, f"{folder}/labels")
+    labels = written(labels, f"{work.path}/labels")
+    work.discard(passes)
+    return labels
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

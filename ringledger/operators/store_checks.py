@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions import profile
-from ringledger.functions.rules import first_label
+from ringledger.functions.rules import bit_mask, first_label
 from ringledger.operators.distinct_counts import flag_counts, flag_rows, merge_flags
 from ringledger.schemas import ATTRIBUTES
 
@@ -13,6 +13,7 @@ _USERS = {
     "volte_users": profile.VOLTE,
     "vowifi_users": profile.VOWIFI,
 }
+_FILLED = {name: f"octet_length({name}) > 0" for name in ATTRIBUTES}
 
 
 def load_statistics(snapshots: DataFrame) -> DataFrame:
@@ -36,18 +37,18 @@ def load_statistics(snapshots: DataFrame) -> DataFrame:
 
 def file_contents(snapshots: DataFrame) -> DataFrame:
     """Per day and source file: records, distinct numbers, VoLTE rows and filled cells."""
-    filled = " + ".join(f"if({name} <> '', 1, 0)" for name in ATTRIBUTES)
+    filled = bit_mask(_FILLED.values())
     return snapshots.groupBy("cdrtime", "source_file").agg(
         F.count("*").alias("records"),
         F.count_distinct("msisdn").alias("numbers"),
         F.expr(f"count_if({profile.VOLTE}) AS volte_rows"),
-        F.expr(f"sum({filled}) AS filled_values"),
+        F.expr(f"sum(bit_count({filled})) AS filled_values"),
     )
 
 
 def attribute_fill(snapshots: DataFrame) -> DataFrame:
     """Per day and attribute, how many of the day's rows have a value."""
-    filled = (F.expr(f"count_if({name} <> '') AS {name}") for name in ATTRIBUTES)
+    filled = (F.expr(f"count_if({test}) AS {name}") for name, test in _FILLED.items())
     return (
         snapshots.groupBy("cdrtime")
         .agg(F.count("*").alias("records"), *filled)

@@ -29,17 +29,19 @@ def expire(table: Table, run_date: date, keep_days: int) -> list[date]:
     expired = [day for day in table.partitions() if day < cutoff]
     table.drop(expired)
     table.tidy()
-    left_behind = table.obsolete()
-    log.info("%s: %d days expired, %d paths obsolete", table.path, len(expired), len(left_behind))
+    if expired:
+        log.info("%s: %d days expired", table.path, len(expired))
+    if left_behind := table.obsolete():
+        log.info("%s: %d obsolete paths of earlier runs remain", table.path, len(left_behind))
     return expired
 
 
 def prune_subscribers(
     warehouse: Warehouse, run_date: date, keep_days: int = SUBSCRIBER_DAYS
 ) -> None:
-    """Expire snapshot days from the lake and the served table."""
-    expire(warehouse.lake, run_date, keep_days)
-    expire(warehouse.served, run_date, keep_days)
+    """Expire snapshot days from the lake, the stream state behind it and the served table."""
+    for table in (warehouse.record_fragments, warehouse.lake, warehouse.served):
+        expire(table, run_date, keep_days)
 
 
 def prune_porting(warehouse: Warehouse, run_date: date, keep_days: int = PORTING_DAYS) -> None:

@@ -37,6 +37,7 @@ class _Commit:
     """Per partition its current loads and what it was derived from; and the writer's notes."""
 
     number: int = 0
+    schema: str = ""
     loads: dict[str, list[str]] = field(default_factory=dict)
     origins: dict[str, str] = field(default_factory=dict)
     notes: dict[str, str | int] = field(default_factory=dict)
@@ -105,11 +106,12 @@ class Table:
     def adopt(self, path: str) -> None:
         """Replace the days that an existing data set holds with its rows, without copying them.
 
-        Its files are only ever read, and must not change while the table uses them.
+        Its files are only ever read, and must not change while the table uses them. Two tables
+        that adopt the same data set count as being in step on those days.
         """
         commit, path = self._current(), Folder(self.spark, path).absolute()
         for (day,) in self._scan([path]).select(self.partition_by).distinct().collect():
-            commit.loads[str(day)] = [path]
+            commit.loads[str(day)], commit.origins[str(day)] = [path], path
         self._publish(commit)
 
     def overwrite(
@@ -235,7 +237,7 @@ class Table:
         return load
 
     def _publish(self, commit: _Commit) -> None:
-        commit.number += 1
+        commit.number, commit.schema = commit.number + 1, self.schema
         self._folder.publish(commit.file_name, json.dumps(asdict(commit), indent=1))
 
     def _obsolete_names(self) -> list[str]:
