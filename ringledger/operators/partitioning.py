@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_RANK_BLOCK = 1 << 16
+ROWS_PER_RANK_BLOCK = 1 << 10
 
 
 def join_lookup(

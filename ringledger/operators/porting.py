@@ -125,23 +125,14 @@ def period_summary(counts: DataFrame, days_back: int = 7) -> DataFrame:
 def lookup_status(lines: DataFrame, details: DataFrame, snapshots: DataFrame) -> DataFrame:
     """For each listed number: original operator, current porting status and newest profile."""
     numbers = listed_numbers(lines)
-    portings = (
-        only_listed(details.select("msisdn", "mnp_date", "nprefix"), numbers)
-        .groupBy("msisdn")
-        .agg(F.expr("max(struct(mnp_date, nprefix)) AS porting"))
-    )
-    shown = ("mscid", "imsi", "tick", "pdpcp", "cdrtime")
-    profiles = (
-        only_listed(snapshots.select("msisdn", *shown), numbers)
-        .fillna("")
-        .groupBy("msisdn")
-        .agg(F.min(F.struct(-F.unix_date("cdrtime"), *shown)).alias("newest"))
-    )
+    portings = details.groupBy("msisdn").agg(F.expr("max(struct(mnp_date, nprefix)) AS porting"))
+    newest_first = F.struct(-F.unix_date("cdrtime"), "mscid", "imsi", "tick", "pdpcp", "cdrtime")
+    profiles = snapshots.fillna("").groupBy("msisdn").agg(F.min(newest_first).alias("newest"))
     original = label_of("left(msisdn, 4)", OPERATOR_BY_PREFIX, "'Unknown'")
     status = label_of("porting.nprefix", PORTING_STATUSES, "porting.nprefix")
     return (
-        numbers.join(portings, "msisdn", "left")
-        .join(profiles, "msisdn", "left")
+        numbers.join(only_listed(portings, numbers), "msisdn", "left")
+        .join(only_listed(profiles, numbers), "msisdn", "left")
         .select(
             "msisdn",
             original.alias("original_operator"),
@@ -154,11 +145,11 @@ def lookup_status(lines: DataFrame, details: DataFrame, snapshots: DataFrame) ->
 
 
 def lookup_history(lines: DataFrame, details: DataFrame, size: int = 10) -> DataFrame:
-    """The newest porting records of each listed number."""
-    records = only_listed(details, listed_numbers(lines)).selectExpr(
-        "msisdn", "struct(mnp_date, nprefix) AS record"
-    )
-    return top_per_group(records, ["msisdn"], "record", size).select(
+    """The newest porting records of each listed number; every repeat takes a place."""
+    counted = details.groupBy("msisdn", F.struct("mnp_date", "nprefix").alias("record")).count()
+    newest = top_per_group(only_listed(counted, listed_numbers(lines)), ["msisdn"], "record", size)
+    copies = newest.select("*", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(size)))))
+    return top_per_group(copies, ["msisdn"], "record", size).select(
         "msisdn", "place", "record.mnp_date", "record.nprefix",
         label_of("record.nprefix", PORTING_STATUSES, "record.nprefix").alias("porting_status"),
     )

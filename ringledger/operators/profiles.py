@@ -25,36 +25,32 @@ def listed_numbers(lines: DataFrame, *keep: str) -> DataFrame:
     return numbers.where("msisdn <> ''").distinct()
 
 
-def only_listed(rows: DataFrame, numbers: DataFrame) -> DataFrame:
-    """The rows whose ``msisdn`` is among the numbers, however many these are."""
-    return join_lookup(rows, numbers, ["msisdn"], "left_semi")
+def only_listed(aggregated: DataFrame, numbers: DataFrame, key: str = "msisdn") -> DataFrame:
+    """The rows of an aggregation by number whose key is among the numbers.
+
+    If the list is small enough to broadcast, Spark moves this filter below the aggregation.
+    Otherwise the rows are reduced first, so a shared number never floods one join task.
+    """
+    return aggregated.join(numbers.toDF(key), key, "left_semi")
 
 
 def lookup_profiles(day: DataFrame, lines: DataFrame) -> DataFrame:
     """One profile of the day for each listed value that is a known number or a known IMSI."""
-    candidates = day.fillna("").selectExpr(
-        stacked("search_value, search_field", [("msisdn", "'MSISDN'"), ("imsi", "'IMSI'")]),
-        "mscid",
-        *_LOOKUP_COLUMNS,
-    )
-    wanted = listed_numbers(lines).toDF("search_value")
-    return (
-        join_lookup(candidates, wanted, ["search_value"], "left_semi")
+    keys = stacked("search_value, search_field", [("msisdn", "'MSISDN'"), ("imsi", "'IMSI'")])
+    profiles = (
+        day.fillna("")
+        .selectExpr(keys, "mscid", *_LOOKUP_COLUMNS)
         .groupBy("search_value", "search_field")
         .agg(F.expr(f"min(struct(mscid, {', '.join(_LOOKUP_COLUMNS)})) AS first"))
-        .select("search_value", "search_field", "first.*")
-        .drop("mscid")
     )
+    found = only_listed(profiles, listed_numbers(lines), "search_value")
+    return found.select("search_value", "search_field", "first.*").drop("mscid")
 
 
 def bulk_profiles(day: DataFrame, lines: DataFrame) -> DataFrame:
     """Per list, every distinct profile that its numbers have on the day, with its row count."""
-    variants = (
-        only_listed(day.selectExpr(*_BULK_COLUMNS), listed_numbers(lines))
-        .fillna("")
-        .groupBy(*_BULK_COLUMNS)
-        .agg(F.count("*").alias("record_count"))
-    )
+    rows = join_lookup(day, listed_numbers(lines), ["msisdn"], "left_semi")
+    variants = rows.fillna("").groupBy(*_BULK_COLUMNS).agg(F.count("*").alias("record_count"))
     listed = join_lookup(variants, listed_numbers(lines, "list_name"), ["msisdn"], "inner")
     return listed.selectExpr("list_name", *_BULK_COLUMNS, "record_count")
 
