@@ -81,7 +81,7 @@ def export_prefix_routes(lines: DataFrame, path: str) -> DataFrame:
     tasks = max(routes.rdd.getNumPartitions(), lines.sparkSession.sparkContext.defaultParallelism)
     order = ("file_name", "line_no")
     in_order = routes.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    export_csv(in_order, path, folder_per="file_name")
+    export_csv(in_order.drop("line_no"), path, folder_per="file_name")
     every_file, with_routes = (rows.select("file_name").distinct() for rows in (lines, routes))
     without_routes = every_file.join(with_routes, "file_name", "left_anti")
     _warn_about(without_routes, "exports without prefix routes")

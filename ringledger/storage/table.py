@@ -237,6 +237,10 @@ class Table:
         return load
 
     def _publish(self, commit: _Commit) -> None:
+        if self._current().number != commit.number:
+            raise FileExistsError(
+                f"another job has changed {self.path} meanwhile; run this one again"
+            )
         commit.number, commit.schema = commit.number + 1, self.schema
         self._folder.publish(commit.file_name, json.dumps(asdict(commit), indent=1))
 

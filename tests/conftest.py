@@ -14,7 +14,6 @@ from tests.support import Stopped, write_tables
 SESSION_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
-    "spark.driver.memory": "4g",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

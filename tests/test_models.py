@@ -1,4 +1,4 @@
-"""The learned models, judged on data that they have not seen or against a simple baseline."""
+"""The learned models, measured on data that they have not seen or against a simple baseline."""
 
 import os
 from collections import Counter

@@ -70,12 +70,17 @@ def test_sources_are_stored_and_kept_between_audits(spark, warehouse, tmp_path):
 
 def test_prefix_routes_are_exported_per_file(spark, tmp_path, caplog):
     signalling.export_prefix_routes(frame(spark, TEXT_LINES, EXPORT), str(tmp_path / "routes"))
-    assert read_csv(tmp_path / "routes" / "file_name=a.txt") == [
-        {"line_no": "3", "pfx": "K'20", "rsname": "R1"}
-    ]
+    assert read_csv(tmp_path / "routes" / "file_name=a.txt") == [{"pfx": "K'20", "rsname": "R1"}]
     assert "1 exports without prefix routes, such as [('b.txt',)]" in caplog.text
 
 
+def test_exported_routes_keep_the_order_of_their_file(spark, odd_dir, tmp_path):
+    lines = read_table(spark, odd_dir, "mml_lines")
+    routes = sorted(signalling.export_prefix_routes(lines, str(tmp_path / "routes")).collect())
+    exported = [(row["pfx"], row["rsname"]) for row in read_csv(tmp_path / "routes")]
+    assert exported == [(row.pfx, row.rsname) for row in routes]
+
+
 def test_unreadable_title_cells_are_reported(spark, warehouse, caplog):
     cells = [{"row_no": n, "gt": gt} for n, gt in enumerate([TITLE, "tbd", " ", None])]
     assert signalling.upload_sheet(warehouse, frame(spark, AUDIT_SHEET, cells)).count() == 1

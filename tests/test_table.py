@@ -70,6 +70,19 @@ def test_a_stopped_write_changes_nothing(spark, table, stop_before_commit):
     assert len(table.obsolete()) == 1
 
 
+def test_the_slower_of_two_writers_fails(spark, table):
+    def other_job_finishes_first():
+        other = reopened(table)
+        for note in "xy":
+            other.replace(frame(spark, SCHEMA, [(ONE, note)]))
+        other.tidy()
+        yield TWO
+
+    with pytest.raises(FileExistsError, match="another job"):
+        table.drop(other_job_finishes_first())
+    assert bag(table.read()) == bag([(ONE, "y"), *START[1:]])
+
+
 def test_a_column_added_later_is_null_in_old_files(table):
     assert bag(reopened(table, f"{SCHEMA}, extra string").read([ONE])) == bag([(ONE, "a", None)])
 
