@@ -5,8 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from ringledger import schemas
-from ringledger.operators import porting as porting_lookups
-from ringledger.operators import profiles, sketches, store_checks, volte
+from ringledger.operators import ported_numbers, profiles, sketches, store_checks, volte
 from ringledger.operators import search as searching
 from ringledger.operators.partitioning import sorted_evenly
 from ringledger.operators.porting_ldif import drop_folder_inventory
@@ -205,8 +204,8 @@ def lookup(warehouse: Warehouse, view: str, numbers: str, day: date | None = Non
     views = {
         "profile": lambda: profiles.lookup_profiles(rows, lines),
         "bulk": lambda: profiles.bulk_profiles(rows, lines),
-        "porting": lambda: porting_lookups.lookup_status(lines, details, warehouse.served.read()),
-        "porting-history": lambda: porting_lookups.lookup_history(lines, details),
+        "porting": lambda: ported_numbers.lookup_status(lines, details, warehouse.served.read()),
+        "porting-history": lambda: ported_numbers.lookup_history(lines, details),
         "health": lambda: volte.number_health(lines, rows, _day_of(warehouse.routing_served)),
     }
     return views[view]()

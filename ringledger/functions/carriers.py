@@ -2,6 +2,8 @@
 
 from typing import NamedTuple
 
+from ringledger.functions.rules import one_of
+
 
 class Operator(NamedTuple):
     """An operator owns the numbers with its prefix; its code routes a ported number to it."""
@@ -32,3 +34,9 @@ PORTING_TYPES = {HOME.code: "Ported In"} | {
 PORTING_STATUSES = {HOME.code: f"Ported IN to {HOME.name}"} | {
     rival.code: f"Ported OUT to {rival.name}" for rival in RIVALS
 }
+
+# What a porting record says, as SQL.
+TO_HOME = f"nprefix = '{HOME.code}'"
+TO_RIVAL = one_of("nprefix", RIVAL_BY_CODE)
+GAINED = f"prefix <> '{HOME.prefix}' AND {TO_HOME}"
+LOST = f"prefix = '{HOME.prefix}' AND {TO_RIVAL}"

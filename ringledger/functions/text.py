@@ -1,4 +1,8 @@
-"""Text helpers shared by the parsers."""
+"""Text helpers shared by the parsers and searches."""
+
+import operator
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +20,11 @@ def captured(text: Column | str, pattern: str) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
 
 
+def contains_text(columns: Sequence[str], term: Column) -> Column:
+    """Whether one of the columns contains the term literally, ignoring case."""
+    return reduce(operator.or_, (F.lower(name).contains(F.lower(term)) for name in columns))
+
+
 def hex_value(digits: Column) -> Column:
     """Hex digits as a bigint; null if there are none or the value does not fit."""
     return F.when(digits.rlike(r"\A0*.{1,16}\z"), F.conv(digits, 16, 10).try_cast("bigint"))

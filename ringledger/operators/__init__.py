@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None of them changes a stored table."""
+"""Transformations from DataFrames to DataFrames. None of them changes a stored table.
+
+Most are lazy. Those that iterate, or that need the real size of a step, compute it at once and keep
+it under ``spark.checkpoint.dir``.
+"""

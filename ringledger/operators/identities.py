@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ringledger.functions.rules import is_set, quoted, stacked
 from ringledger.operators.graph import connected_components, follow_links
 from ringledger.operators.partitioning import join_lookup
-from ringledger.storage.workspace import checkpointed
+from ringledger.storage.workspace import checkpointed, measured
 
 _EXCLUSIVE_IDS = {"MSISDN": "msisdn", "IMSI": "imsi", "IP": "epsuseripv4address"}
 # The last two digits of an IMEISV are the software version, not part of the handset's identity.
@@ -47,8 +47,9 @@ def identity_clusters(snapshots: DataFrame) -> DataFrame:
         holders.groupBy(*identifier)
         .agg(F.min("mscid").alias("first"), F.max("mscid").alias("last"))
         .where("first <> last")
+        .drop("last")
     )
-    edges = join_lookup(holders, shared, identifier, "inner").where("mscid <> first")
+    edges = join_lookup(holders, measured(shared), identifier, "inner").where("mscid <> first")
     members = connected_components(edges.selectExpr("mscid AS a", "first AS b"))
     clusters = members.groupBy("component").agg(
         F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions import profile
-from ringledger.functions.carriers import HOME
+from ringledger.functions.carriers import HOME, TO_RIVAL
 from ringledger.functions.rules import is_set
-from ringledger.operators.porting import TO_RIVAL
 from ringledger.schemas import ATTRIBUTES
 
 _IDENTIFIERS = ("imsi", "epsimeisv", "impi", "epsuseripv4address", *profile.FORWARDING_LABELS)

@@ -1,126 +1,26 @@
-"""Number portability: daily balances between the operators, and the fate of single numbers.
+"""The fate of single numbers in the porting register, every date of which lists all of them."""
 
-Each date of the register lists every ported number. The balances work on the counts table, which
-has one row per date, prefix and routing code; the rest works on the detail rows.
-"""
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.carriers import (
+    GAINED,
     HOME,
+    LOST,
     OPERATOR_BY_PREFIX,
     PORTING_STATUSES,
-    PORTING_TYPES,
     RIVAL_BY_CODE,
     RIVAL_BY_PREFIX,
-    RIVALS,
+    TO_HOME,
+    TO_RIVAL,
 )
-from ringledger.functions.rules import first_label, label_of, one_of, quoted, stacked, tallies
-from ringledger.operators.partitioning import top_per_group
+from ringledger.functions.rules import first_label, label_of, one_of, stacked
+from ringledger.operators.groups import top_per_group
 from ringledger.operators.profiles import listed_numbers, only_listed
 from ringledger.operators.routing import NODES
 from ringledger.operators.sampling import sample_per_group
 from ringledger.operators.timeline import calendar, latest, transitions
 
-TO_RIVAL = one_of("nprefix", RIVAL_BY_CODE)
-_TO_HOME = f"nprefix = '{HOME.code}'"
-_LOST = f"prefix = '{HOME.prefix}' AND {TO_RIVAL}"
-_GAINED = f"prefix <> '{HOME.prefix}' AND {_TO_HOME}"
-_GAINED_FROM = {rival.name: f"{_GAINED} AND prefix = '{rival.prefix}'" for rival in RIVALS}
-_LOST_TO = {rival.name: f"{_LOST} AND nprefix = '{rival.code}'" for rival in RIVALS}
-
-
-def porting_counts(details: DataFrame) -> DataFrame:
-    """The counts table: detail rows per date, prefix and routing code, over all files."""
-    return details.groupBy("mnp_date", "prefix", "nprefix").agg(F.count("*").alias("ported_count"))
-
-
-def operator_summary(counts: DataFrame) -> DataFrame:
-    """The counts with the original operator and the kind of move spelled out."""
-    return counts.select(
-        "mnp_date", "prefix", "nprefix",
-        label_of("prefix", OPERATOR_BY_PREFIX, "'Other'").alias("operator_name"),
-        label_of("nprefix", PORTING_TYPES, "nprefix").alias("porting_type"),
-        "ported_count",
-    )
-
-
-def store_totals(counts: DataFrame, *by: str) -> DataFrame:
-    """Records, stored dates and records per routing code, over all counts or per group."""
-    codes = {carrier.code.lower(): f"nprefix = '{carrier.code}'" for carrier in (HOME, *RIVALS)}
-    return counts.groupBy(*by).agg(
-        *tallies({"records": "true"}, "ported_count"),
-        F.count_distinct("mnp_date").alias("dates"),
-        *tallies(codes, "ported_count"),
-    )
-
-
-def load_statistics(counts: DataFrame) -> DataFrame:
-    """:func:`store_totals` for each calendar date in the stored range, gaps too, and over 'all'."""
-    labels = counts.agg(F.expr("sequence(min(mnp_date), max(mnp_date)) AS days")).selectExpr(
-        "explode(array_append(coalesce(CAST(days AS array<string>), array()), 'all')) AS data_date"
-    )
-    scoped = counts.selectExpr("explode(array(string(mnp_date), 'all')) AS data_date", "*")
-    return store_totals(scoped.unionByName(labels, allowMissingColumns=True), "data_date")
-
-
-def daily_overview(counts: DataFrame) -> DataFrame:
-    """Per date, the numbers gained from and lost to each rival, and the home operator's total."""
-    sides = {name: (f"in_{name}", f"out_{name}") for name in _GAINED_FROM}
-    sides[HOME.name] = (_over_rivals("in"), _over_rivals("out"))
-    balances = ((quoted(name), *side) for name, side in sides.items())
-    return (
-        _daily_flows(counts)
-        .selectExpr("mnp_date", stacked("operator_name, ported_in, ported_out", balances))
-        .withColumn("net_change", F.expr("ported_in - ported_out"))
-    )
-
-
-def daily_delta(counts: DataFrame, days_back: int = 7) -> DataFrame:
-    """Per rival, direction and recent date: the total and its change since the date before."""
-    flows = (
-        (quoted(rival.name), quoted(direction), "mnp_date", f"{direction}_{rival.name}")
-        for rival in RIVALS
-        for direction in ("in", "out")
-    )
-    series = Window.partitionBy("operator_name", "direction").orderBy("mnp_date")
-    change = F.col("ported_count") - F.lag("ported_count").over(series)
-    return (
-        _daily_flows(latest(counts, "mnp_date", days_back))
-        .selectExpr(stacked("operator_name, direction, mnp_date, ported_count", flows))
-        .where("ported_count > 0")
-        .withColumn("daily_change", F.coalesce(change, F.lit(0)))
-    )
-
-
-def period_summary(counts: DataFrame, days_back: int = 7) -> DataFrame:
-    """Totals, net change and daily averages per operator over the latest days.
-
-    A rival's averages are over the dates on which it has such rows. The home row mirrors the
-    rivals' rows, their 'out' being its 'in', and averages over all calendar days.
-    """
-    sides = {
-        name: (f"in_{name}", f"out_{name}", f"count_if(in_{name} > 0)", f"count_if(out_{name} > 0)")
-        for name in _GAINED_FROM
-    }
-    sides[HOME.name] = (_over_rivals("out"), _over_rivals("in"), *[f"{days_back + 1}L"] * 2)
-    operators = ", ".join(
-        f"struct('{name}' AS operator_name, coalesce(sum({gained}), 0) AS total_in, "
-        f"coalesce(sum({lost}), 0) AS total_out, {days_in} AS days_in, {days_out} AS days_out)"
-        for name, (gained, lost, days_in, days_out) in sides.items()
-    )
-    return (
-        _daily_flows(latest(counts, "mnp_date", days_back))
-        .selectExpr(f"array({operators}) AS operators")
-        .selectExpr("inline(operators)")
-        .selectExpr(
-            "operator_name", "total_in", "total_out", "total_in - total_out AS net_change",
-            "bigint(bround(total_in / greatest(days_in, 1))) AS avg_daily_in",
-            "bigint(bround(total_out / greatest(days_out, 1))) AS avg_daily_out",
-        )
-    )
-
 
 def lookup_status(lines: DataFrame, details: DataFrame, snapshots: DataFrame) -> DataFrame:
     """For each listed number: original operator, current porting status and newest profile."""
@@ -158,10 +58,10 @@ def lookup_history(lines: DataFrame, details: DataFrame, size: int = 10) -> Data
 def sample_moves(details: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """A repeatable random sample of the records that left and that joined each operator."""
     home = F.lit(HOME.name)
-    moves = details.where(f"({_LOST}) OR ({_GAINED})").select(
+    moves = details.where(f"({LOST}) OR ({GAINED})").select(
         "msisdn",
         "mnp_date",
-        F.when(F.expr(_LOST), home)
+        F.when(F.expr(LOST), home)
         .otherwise(label_of("prefix", RIVAL_BY_PREFIX, "'Unknown'"))
         .alias("origin"),
         F.coalesce(label_of("nprefix", RIVAL_BY_CODE), home).alias("target"),
@@ -212,7 +112,7 @@ def provisioning_audit(details: DataFrame, snapshots: DataFrame, routing: DataFr
     home_number = f"startswith(msisdn, '{HOME.prefix}')"
     findings = {
         "ported_out_still_active": f"{home_number} AND {TO_RIVAL} AND (in_udc OR in_ipw)",
-        "ported_in_not_provisioned": f"NOT {home_number} AND {_TO_HOME} AND NOT in_udc",
+        "ported_in_not_provisioned": f"NOT {home_number} AND {TO_HOME} AND NOT in_udc",
     }
     return (
         sightings.groupBy("msisdn")
@@ -224,8 +124,8 @@ def provisioning_audit(details: DataFrame, snapshots: DataFrame, routing: DataFr
 
 def _daily_flows(counts: DataFrame) -> DataFrame:
     """One row per date with ``in_<rival>`` and ``out_<rival>`` for every rival."""
-    flows = {f"in_{name}": test for name, test in _GAINED_FROM.items()}
-    flows |= {f"out_{name}": test for name, test in _LOST_TO.items()}
+    flows = {f"in_{name}": test for name, test in GAINED_FROM.items()}
+    flows |= {f"out_{name}": test for name, test in LOST_TO.items()}
     return counts.groupBy("mnp_date").agg(*tallies(flows, "ported_count"))
 
 

@@ -1,21 +1,18 @@
-"""The hand-kept register of point codes (PC) and global titles (GT), and reservations on it."""
+"""The hand-kept register of point codes (PC) and global titles (GT)."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.functions.rules import is_set, quoted, stacked
-from ringledger.functions.text import trimmed
-from ringledger.operators.partitioning import join_lookup, with_position
+from ringledger.functions.rules import quoted, stacked, tallies
+from ringledger.functions.text import contains_text, trimmed
+from ringledger.operators.groups import with_empty_groups, with_position
 
-CODE = ["kind", "code"]
 IS_TITLE = "kind = 'GT'"
 IS_UNDEFINED = "lower(status) = 'not defined'"
 # An undefined title may still be in use somewhere; it is free only if someone has marked it so.
-_IS_FREE = (
+IS_FREE = (
     f"{IS_UNDEFINED} AND (NOT {IS_TITLE} "
     "OR contains(lower(node), 'free to use') OR contains(lower(remark), 'free to use'))"
 )
@@ -28,9 +25,6 @@ _SHEET_COLUMNS = {
     "3-PC": ("pc3", "pc3_status"),
     "GT": ("gt", "gt_status", "gt_node", "gt_comment"),
 }
-_REQUEST_ORDER = "struct(requested_at, request_id)"
-_IS_UNDO = "request_type = 'undo'"
-_IS_RESERVE = f"request_type = 'reserve' AND {is_set('assigned_name')}"
 
 
 def split_sheet(sheet: DataFrame) -> DataFrame:
@@ -63,65 +57,8 @@ def as_sheet(register: DataFrame) -> DataFrame:
 
 def resource_metrics(register: DataFrame) -> DataFrame:
     """For each of the three kinds: all rows, defined rows and free rows."""
-    kinds = ", ".join(
-        f"struct('{kind}' AS kind, count_if(kind = '{kind}') AS total_rows, "
-        f"count_if(kind = '{kind}' AND defined) AS defined_rows, "
-        f"count_if(kind = '{kind}' AND free) AS free_rows)"
-        for kind in _SHEET_COLUMNS
-    )
-    rows = register.selectExpr("kind", f"{_IS_DEFINED} AS defined", f"{_IS_FREE} AS free")
-    return rows.selectExpr(f"array({kinds}) AS kinds").selectExpr("inline(kinds)")
-
-
-def live_requests(requests: DataFrame) -> DataFrame:
-    """The requests that can still decide who holds a code: its last undo and the reserves after it.
-
-    Whatever arrives later, the others stay without effect, so a stream need not keep them.
-    """
-    last_undo = F.expr(f"max({_REQUEST_ORDER}) AS last_undo")
-    undos = requests.where(_IS_UNDO).groupBy(*CODE).agg(last_undo)
-    return (
-        join_lookup(requests.where(f"{_IS_UNDO} OR ({_IS_RESERVE})"), undos, CODE)
-        .where(f"last_undo IS NULL OR {_REQUEST_ORDER} >= last_undo")
-        .drop("last_undo")
-    )
-
-
-def standing_reservations(register: DataFrame, requests: DataFrame) -> DataFrame:
-    """Every free code that is held, with the holding request and the values an undo restores."""
-    return _free_codes(register).join(_holders(requests), CODE).selectExpr(
-        *CODE,
-        "first.row_no",
-        "request_id", "requested_at", "assigned_name", "remark", "requested_by",
-        *(f"first.{field} AS previous_{field}" for field in ("status", "node", "remark")),
-    )
-
-
-def reservable_codes(register: DataFrame, requests: DataFrame) -> DataFrame:
-    """The free codes that nobody holds, each with its first free row."""
-    unheld = _free_codes(register).join(_holders(requests), CODE, "left_anti")
-    return unheld.select(*CODE, "first.row_no")
-
-
-def apply_reservations(register: DataFrame, standing: DataFrame) -> DataFrame:
-    """The register with every row of a held code marked as reserved."""
-    holds = standing.selectExpr(
-        *CODE, "request_id", "assigned_name", "coalesce(remark, '') AS note"
-    )
-    held_title = f"request_id IS NOT NULL AND {IS_TITLE}"
-    return join_lookup(register, holds, CODE).selectExpr(
-        "row_no",
-        *CODE,
-        f"if({held_title}, 'Reserved', coalesce('Reserved/' || assigned_name, status)) AS status",
-        f"if({held_title}, assigned_name, node) AS node",
-        f"if({held_title}, note, remark) AS remark",
-        "request_id",
-    )
-
-
-def contains_text(columns: Sequence[str], term: Column) -> Column:
-    """Whether one of the columns contains the term literally, ignoring case."""
-    return reduce(operator.or_, (F.lower(name).contains(F.lower(term)) for name in columns))
+    counts = {"total_rows": "true", "defined_rows": _IS_DEFINED, "free_rows": IS_FREE}
+    return with_empty_groups(register.groupBy("kind").agg(*tallies(counts)), "kind", _SHEET_COLUMNS)
 
 
 def search_text(register: DataFrame, routes: DataFrame, terms: Sequence[str]) -> DataFrame:
@@ -137,20 +74,3 @@ def search_text(register: DataFrame, routes: DataFrame, terms: Sequence[str]) ->
 def _title_number() -> Column:
     """The whole part of the ``gt`` cell, which spreadsheets like to turn into a decimal, or ''."""
     return F.regexp_extract(trimmed("gt"), r"\A0*([1-9][0-9]*)(?:\.[0-9]+)?\z", 1)
-
-
-def _free_codes(register: DataFrame) -> DataFrame:
-    first = F.expr("min(struct(row_no, status, node, remark)) AS first")
-    return register.where(_IS_FREE).groupBy(*CODE).agg(first)
-
-
-def _holders(requests: DataFrame) -> DataFrame:
-    """Replaying requests in order leaves each code with its first reserve after its last undo."""
-    request = "struct(requested_at, request_id, assigned_name, remark, requested_by)"
-    return (
-        live_requests(requests)
-        .where(_IS_RESERVE)
-        .groupBy(*CODE)
-        .agg(F.expr(f"min({request}) AS holder"))
-        .select(*CODE, "holder.*")
-    )

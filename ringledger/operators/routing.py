@@ -29,7 +29,7 @@ def routing_records(lines: DataFrame, node_files: Mapping[str, str], run_date: d
     lines = lines.withColumn("source_file", F.coalesce(*nodes)).where("source_file IS NOT NULL")
     headers = lines.groupBy("source_file").agg(F.min("line_no").alias("header_no"))
     return (
-        lines.join(F.broadcast(headers), "source_file")  # one row per node
+        lines.join(F.broadcast(headers), "source_file")  # at most one row per node
         .where("line_no > header_no")
         .where(F.size(F.split("line_text", "\t")) == 2)
         .select(

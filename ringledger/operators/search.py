@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ringledger.functions import profile
 from ringledger.functions.rules import is_blank, is_set, tallies
+from ringledger.operators.groups import with_empty_groups
 
 CALL_FEATURES = ("cfu", "cfb", "hold", "caw", "clir", "colp")
 NETWORKS = {
@@ -110,8 +111,7 @@ def summarize(day: DataFrame, searches: Mapping[str, Criteria]) -> DataFrame:
     }
     apn_codes = F.expr(f"count(DISTINCT nullif({profile.APN_CODE}, '')) AS apn_codes")
     found = _matches(day, searches).groupBy("search_name").agg(*tallies(traits), apn_codes)
-    names = day.sparkSession.tvf.explode(F.lit(list(searches))).toDF("search_name")
-    return names.join(found, "search_name", "left").fillna(0)
+    return with_empty_groups(found, "search_name", searches)
 
 
 def _matches(day: DataFrame, searches: Mapping[str, Criteria]) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.rules import first_label, tallies
-from ringledger.operators.register import IS_TITLE, IS_UNDEFINED, contains_text
+from ringledger.functions.text import contains_text
+from ringledger.operators.register import IS_TITLE, IS_UNDEFINED
 
 _NODES = ("sheet_node", "mml_node", "log_node")
 _NODE_NAMES = ", ".join(f"if({node} <> '', upper({node}), NULL)" for node in _NODES)

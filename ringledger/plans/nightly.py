@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from ringledger.functions.file_names import IS_LDIF_FILE
 from ringledger.operators import store_checks
-from ringledger.operators.porting import store_totals
+from ringledger.operators.porting_balances import store_totals
 from ringledger.plans import porting, retention, subscribers
 from ringledger.plans.reports import write_reports
 from ringledger.plans.steps import side_by_side

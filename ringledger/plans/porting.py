@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from ringledger.functions.clock import utc_now
 from ringledger.functions.file_names import IS_PORTING_FILE, file_date
 from ringledger.operators.partitioning import ready_to_write
-from ringledger.operators.porting import porting_counts
+from ringledger.operators.porting_balances import porting_counts
 from ringledger.operators.porting_ldif import MIN_PORTING_FILE_BYTES, porting_records
 from ringledger.sources.folders import FileSet
 from ringledger.storage.warehouse import Warehouse

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.clock import utc_now
-from ringledger.operators import register, title_audit
+from ringledger.operators import register, reservations, title_audit
 from ringledger.operators.switch_config import configured_titles, prefix_routes
 from ringledger.operators.switch_logs import logged_titles
 from ringledger.plans.steps import side_by_side
@@ -93,8 +93,8 @@ def apply_requests(warehouse: Warehouse, lists: DataFrame, requests: DataFrame)
 
     Both follow from the uploaded ``lists`` and the whole request log, so a replay changes nothing.
     """
-    warehouse.reservations.overwrite(register.standing_reservations(lists, requests))
-    reserved = register.apply_reservations(lists, warehouse.reservations.read())
+    warehouse.reservations.overwrite(reservations.standing_reservations(lists, requests))
+    reserved = reservations.apply_reservations(lists, warehouse.reservations.read())
     warehouse.reserved_register.overwrite(reserved)
     return warehouse.reserved_register.read()
 

@@ -2,65 +2,68 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringledger.operators import porting
+from ringledger.operators import ported_numbers, porting_balances
 from ringledger.queries.common import exported, snapshots
 from ringledger.sources.tables import read_table
 
 
 def mnp_operator_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, the ported numbers by original operator and kind of move."""
-    return porting.operator_summary(_counts(spark, data_dir))
+    return porting_balances.operator_summary(_counts(spark, data_dir))
 
 
 def mnp_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The porting store by date, missing dates included, with its totals per routing code."""
-    return porting.load_statistics(_counts(spark, data_dir))
+    return porting_balances.load_statistics(_counts(spark, data_dir))
 
 
 def mnp_daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, the numbers gained from and lost to each rival, and the home operator's total."""
-    return porting.daily_overview(_counts(spark, data_dir))
+    return porting_balances.daily_overview(_counts(spark, data_dir))
 
 
 def mnp_daily_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last week's daily change of the ported-in and ported-out totals per rival."""
-    return porting.daily_delta(_counts(spark, data_dir))
+    return porting_balances.daily_delta(_counts(spark, data_dir))
 
 
 def mnp_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last week's totals and daily averages per operator; also exported as CSV."""
-    return exported(porting.period_summary(_counts(spark, data_dir)), "porting-summary")
+    return exported(porting_balances.period_summary(_counts(spark, data_dir)), "porting-summary")
 
 
 def mnp_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed number's operator, porting status and newest profile; also exported as CSV."""
     lines = read_table(spark, data_dir, "lookup_lines")
-    found = porting.lookup_status(lines, _details(spark, data_dir), snapshots(spark, data_dir))
+    found = ported_numbers.lookup_status(
+        lines, _details(spark, data_dir), snapshots(spark, data_dir)
+    )
     return exported(found, "porting-lookup")
 
 
 def mnp_lookup_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest porting records of each listed number."""
     lines = read_table(spark, data_dir, "lookup_lines")
-    return porting.lookup_history(lines, _details(spark, data_dir))
+    return ported_numbers.lookup_history(lines, _details(spark, data_dir))
 
 
 def mnp_ported_sample(
     spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0
 ) -> DataFrame:
     """Random porting records per operator and direction, for spot checks; also exported as CSV."""
-    return exported(porting.sample_moves(_details(spark, data_dir), size, seed), "porting-sample")
+    sample = ported_numbers.sample_moves(_details(spark, data_dir), size, seed)
+    return exported(sample, "porting-sample")
 
 
 def porting_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single changes between each date's register and the one before."""
-    return porting.porting_events(_details(spark, data_dir))
+    return ported_numbers.porting_events(_details(spark, data_dir))
 
 
 def porting_provisioning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ported-out numbers that are still active, and ported-in numbers without a profile."""
     details, routing = _details(spark, data_dir), read_table(spark, data_dir, "ipw_records")
-    return porting.provisioning_audit(details, snapshots(spark, data_dir), routing)
+    return ported_numbers.provisioning_audit(details, snapshots(spark, data_dir), routing)
 
 
 def _details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,4 +71,4 @@ def _details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return porting.porting_counts(_details(spark, data_dir))
+    return porting_balances.porting_counts(_details(spark, data_dir))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringledger.operators import register, switch_config, switch_logs, title_audit
+from ringledger.operators import register, reservations, switch_config, switch_logs, title_audit
 from ringledger.plans import signalling as jobs
 from ringledger.queries.common import new_warehouse
 from ringledger.sources.tables import read_table
@@ -92,12 +92,14 @@ def audit_text_search(
 
 def free_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The point codes and global titles that can be reserved now."""
-    return register.reservable_codes(_register(spark, data_dir), _requests(spark, data_dir))
+    return reservations.reservable_codes(_register(spark, data_dir), _requests(spark, data_dir))
 
 
 def standing_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who holds which code, since when, and what an undo would restore."""
-    return register.standing_reservations(_register(spark, data_dir), _requests(spark, data_dir))
+    return reservations.standing_reservations(
+        _register(spark, data_dir), _requests(spark, data_dir)
+    )
 
 
 def reservation_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +111,7 @@ def reservation_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_sheet_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register with its reservations in the sheet's wide layout; also exported as CSV."""
     standing = standing_reservations(spark, data_dir)
-    reserved = register.apply_reservations(_register(spark, data_dir), standing)
+    reserved = reservations.apply_reservations(_register(spark, data_dir), standing)
     return jobs.export_sheet(reserved, work_folder(spark, "sheet"))
 
 

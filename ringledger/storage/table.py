@@ -231,6 +231,7 @@ class Table:
         writer.save(f"{self._folder.path}/{load}", partitionBy=self.partition_by)
         for key in self._keys_in(load):
             commit.loads[key] = [*commit.loads.get(key, []), load] if keep_stored else [load]
+            commit.origins.pop(key, None)
         commit.origins.update({str(key): origin for key, origin in origins.items()})
         commit.notes.update(notes)
         self._publish(commit)

@@ -11,8 +11,8 @@ _LOOKUP_FILTERS = {
     "parquet.bloom.filter.enabled#imsi": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
 }
-_SUMMARY = {"file_per_day": True}
-_CSV_SUMMARY = _SUMMARY | {"file_format": "csv", "options": CSV_OPTIONS}
+_SMALL = {"file_per_day": True}
+_SMALL_CSV = _SMALL | {"file_format": "csv", "options": CSV_OPTIONS}
 
 
 class Warehouse:
@@ -28,21 +28,13 @@ class Warehouse:
         self._locations = locations
 
         self.lake = self._add("udc_snapshots", schemas.SNAPSHOTS, "cdrtime")
-        self.served = self._add(
-            "udc_served", schemas.SNAPSHOTS, "cdrtime", options=_LOOKUP_FILTERS
-        )
+        self.served = self._add("udc_served", schemas.SNAPSHOTS, "cdrtime", options=_LOOKUP_FILTERS)
         self.profile_history = self._add("udc_history", schemas.PROFILE_HISTORY, "closed_on")
-        self.daily_sketches = self._add(
-            "udc_sketches", schemas.DAILY_SKETCHES, "cdrtime", **_SUMMARY
-        )
-        self.reports = self._add(
-            "reports", schemas.REPORT_ROWS, "report_date", **_CSV_SUMMARY
-        )
+        self.daily_sketches = self._add("udc_sketches", schemas.DAILY_SKETCHES, "cdrtime", **_SMALL)
+        self.reports = self._add("reports", schemas.REPORT_ROWS, "report_date", **_SMALL_CSV)
 
         self.porting_details = self._add("mnp_details", schemas.PORTING_DETAILS, "mnp_date")
-        self.porting_counts = self._add(
-            "mnp_counts", schemas.PORTING_COUNTS, "mnp_date", **_SUMMARY
-        )
+        self.porting_counts = self._add("mnp_counts", schemas.PORTING_COUNTS, "mnp_date", **_SMALL)
 
         self.routing_lake = self._add("ipw_records", schemas.ROUTING_RECORDS, "process_date")
         self.routing_served = self._add("ipw_served", schemas.ROUTING_RECORDS, "process_date")
@@ -56,7 +48,7 @@ class Warehouse:
         self.uploads = self._add("uploads", schemas.UPLOADS)
 
         # What the streams publish, and the state that they keep between batches.
-        self.headlines = self._add("udc_headlines", schemas.HEADLINES, "cdrtime", **_SUMMARY)
+        self.headlines = self._add("udc_headlines", schemas.HEADLINES, "cdrtime", **_SMALL)
         self.current_profiles = self._add("udc_current", schemas.CURRENT_PROFILES)
         self.routing_issues = self._add("ipw_issues", schemas.ROUTING_ISSUES, "process_date")
         self.record_fragments = self._add("udc_fragments", schemas.RECORD_FRAGMENTS, "cdrtime")

@@ -42,3 +42,11 @@ def written(rows: DataFrame, path: str) -> DataFrame:
     """
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
+def measured(lookup: DataFrame) -> DataFrame:
+    """A lookup derived from a large table, :func:`written` so that a join knows its real size.
+
+    If it is small, Spark then broadcasts it before any of the other side has been shuffled.
+    """
+    return written(lookup, work_folder(lookup.sparkSession, "lookup"))

@@ -9,6 +9,7 @@ from ringledger.sources.folders import FILE_NAME, STRICT_READ, LdifFolder
 from ringledger.storage.filesystem import literal_path
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_BYTES_PER_BATCH = 1 << 40
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -64,4 +65,7 @@ def drop_folder_feed(
 
 
 def _options(files_per_batch: int | None) -> dict[str, str]:
-    return STRICT_READ | ({"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {})
+    """Batches are bounded, so a stop while catching up on a long backlog loses little work."""
+    if files_per_batch:
+        return STRICT_READ | {"maxFilesPerTrigger": str(files_per_batch)}
+    return STRICT_READ | {"maxBytesPerTrigger": str(_BYTES_PER_BATCH)}

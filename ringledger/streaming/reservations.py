@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ringledger.operators.register import live_requests, standing_reservations
+from ringledger.operators.reservations import live_requests, standing_reservations
 from ringledger.storage.warehouse import Warehouse
 from ringledger.streaming.feeds import Feed
 from ringledger.streaming.folding import fold_batch, start

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from ringledger.operators.porting import sample_moves
+from ringledger.operators.ported_numbers import sample_moves
 from ringledger.operators.sampling import sample_per_group
 from ringledger.queries.portability import mnp_ported_sample
 from ringledger.sources.tables import read_table

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from ringledger.operators import register, title_audit
+from ringledger.operators import register, reservations, title_audit
 from ringledger.plans import signalling
 from ringledger.schemas import AUDIT_SHEET, SWITCH_LOGS, TEXT_LINES
 from ringledger.sources.sheet import read_audit_sheet
@@ -91,7 +91,7 @@ def test_reservations_equal_a_replay_of_the_requests(spark, warehouse, odd_dir):
     lists = register.split_sheet(read_table(spark, odd_dir, "audit_sheet"))
     requests = read_table(spark, odd_dir, "reservation_log")
     free = {
-        row[:2]: row.row_no for row in register.reservable_codes(lists, requests.limit(0)).collect()
+        row[:2]: row.row_no for row in reservations.reservable_codes(lists, requests.limit(0)).collect()
     }
     earlier = {(row.kind, row.row_no): row[3:] for row in lists.collect()}
     held = {}

@@ -95,6 +95,8 @@ def test_refresh_derives_only_changed_days(spark, table, tmp_path):
 
     assert derived.refresh_from(table, without_a) == [ONE, TWO]
     assert derived.refresh_from(table, without_a) == []
+    derived.replace(frame(spark, SCHEMA, [(ONE, "written by hand")]))
+    assert derived.refresh_from(table, without_a) == [ONE]
     table.replace(frame(spark, SCHEMA, [(TWO, "a")]))
     assert derived.refresh_from(table, without_a) == [TWO]
     assert derived.partitions() == []
