@@ -15,7 +15,7 @@ from ringledger.operators.partitioning import join_lookup
 _TITLE_COMMAND = "ADD SCCPGT:GTNM="
 _GROUP_COMMAND = "ADD SCCPGTG:GTGNM="
 _PREFIX_COMMAND = "ADD CNACLD"
-_TITLE = rf"""(?s){_TITLE_COMMAND}"([^"]*)".*?ADDR=K'([^,]*),.*?GTGNM="([^"]*)\""""
+_TITLE = rf"""(?s){_TITLE_COMMAND}"([^"]*)"(?>.*?ADDR=K')([^,]*+),(?>.*?GTGNM=")([^"]*)\""""
 _GROUP = rf"""(?s){_GROUP_COMMAND}"([^"]*)".*?OPC="H'(\p{{XDigit}}+)\""""
 _POINT_CODE = r"""SPC="H'(\p{XDigit}+)\""""
 _PADDING = r"[ \t\r\n]*+"
@@ -63,6 +63,7 @@ def prefix_routes(lines: DataFrame) -> DataFrame:
     An export that was cut down beforehand has no header, so a first command opens the block too.
     """
     text = F.col("line_text")
+    # A plain substring test before each pattern is cheaper, and is pushed into the scan.
     mentions = text.contains
     is_header, is_prefix_header = text.rlike(_ANY_HEADER), text.rlike(_PREFIX_HEADER)
     is_command = text.rlike(rf"\A{_PADDING}{_PREFIX_COMMAND}") & ~(mentions("MOC") & is_header)

@@ -16,6 +16,7 @@ from ringledger.functions.text import without_invalid_utf8
 from ringledger.schemas import LDIF_BLOCKS, TEXT_LINES
 from ringledger.storage.filesystem import Folder, literal_path
 from ringledger.storage.table import empty_frame
+from ringledger.storage.workspace import checkpointed
 
 STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 BLOCK_BYTES = "octet_length(body) + 2"
@@ -31,7 +32,7 @@ RECORD_NO = (
 )
 
 _LINE_END_PROBE_BYTES = 1 << 16
-_GZIP_BYTES_PER_TASK = 8 << 20
+_BLOCKS_KEPT_TOGETHER = 1000
 
 
 class FileSet(ABC):
@@ -92,6 +93,8 @@ class LdifFolder(TextFolder):
     spread over the cluster before the much slower parsing starts.
     """
 
+    gzip_bytes_per_task = 4 << 20
+
     def read(self, names: Collection[str]) -> DataFrame:
         alike = defaultdict(list)
         for name in names:
@@ -100,9 +103,9 @@ class LdifFolder(TextFolder):
         for (separator, gzipped), group in alike.items():
             part = _read_records(self._spark, self._paths(group), lineSep=separator)
             part = part.toDF(*blocks.columns)
-            if gzipped:
-                tasks = 1 + sum(self._sizes[name] for name in group) // _GZIP_BYTES_PER_TASK
-                part = part.repartition(tasks, "block_no") if tasks > len(group) else part
+            tasks = sum(self._sizes[name] for name in group) // self.gzip_bytes_per_task
+            if gzipped and tasks > len(group):
+                part = part.repartition(tasks, F.expr(f"block_no DIV {_BLOCKS_KEPT_TOGETHER}"))
             blocks = blocks.union(part)
         return blocks
 
@@ -113,13 +116,17 @@ class LdifFolder(TextFolder):
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Text files or folders as ``file_name``, ``line_no`` and ``line_text``."""
-    return _read_records(spark, paths).toDF("file_name", "line_no", "line_text")
+    """Text files or folders as ``file_name``, ``line_no`` and ``line_text``.
+
+    The lines are numbered once and checkpointed. Parsers scan them several times, and a scan after
+    the cluster has changed size could split the files, and so number the lines, differently.
+    """
+    return checkpointed(_read_records(spark, paths).toDF("file_name", "line_no", "line_text"))
 
 
 def read_number_lists(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Uploaded lists with one number or IMSI per line; each file is a list."""
-    return read_lines(spark, paths).withColumnRenamed("file_name", "list_name")
+    return _read_records(spark, paths).toDF("list_name", "line_no", "line_text")
 
 
 def read_switch_logs(spark: SparkSession, paths: str | list[str]) -> DataFrame:

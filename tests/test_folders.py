@@ -31,6 +31,28 @@ def test_blocks_keep_their_order_however_files_are_split(spark, tmp_path, settin
         assert [numbered[no].replace("\r", "") for no in sorted(numbered)] == blocks
 
 
+def test_a_large_gzip_file_is_parsed_by_many_tasks(warehouse, tmp_path):
+    entries = [subscriber_entry(f"m{n % 7}", MSISDN=str(n)) for n in range(9000)]
+    name = "a_20260104.ldif.gz"
+    folder = LdifFolder(
+        warehouse.spark, write_files(tmp_path / "drop", {name: "\n\n".join(entries)})
+    )
+    folder.gzip_bytes_per_task = 3000
+
+    subscribers.ingest_day(warehouse, folder, DAY)
+
+    assert folder.read([name]).rdd.getNumPartitions() > 5
+    first_numbers = [(f"m{n}", str(n)) for n in range(7)]
+    assert bag(warehouse.lake.read().select("mscid", "msisdn")) == bag(first_numbers)
+
+
+def test_line_numbers_stay_the_same_between_scans(spark, tmp_path, settings):
+    lines = folders.read_lines(spark, write_files(tmp_path, {"a.txt": "\n".join("abcdefgh")}))
+    numbered = bag(lines.select("line_no", "line_text"))
+    settings({"spark.sql.files.maxPartitionBytes": "4"})
+    assert bag(lines.select("line_no", "line_text")) == numbered
+
+
 def test_file_names_are_taken_literally(spark, tmp_path):
     files = {name: name for name in ("a b+c%20.txt", "é[1]*.txt", "é1.txt", "{x,y}.txt")}
     folder = TextFolder(spark, write_files(tmp_path / "in [2]", files | {"_hidden": "x"}))
