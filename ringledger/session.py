@@ -1,6 +1,7 @@
-"""A Spark session for the command line and for tests. The library works with any session."""
+"""Session settings. The library works with any session and leaves it as it found it."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,8 @@ _SETTINGS = {
     # One nightly run or stream batch generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+_METHOD_BYTES = 3000
 
 
 def build_session(
@@ -19,3 +22,21 @@ def build_session(
     builder = SparkSession.builder.appName("ringledger")
     builder = builder.config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def small_generated_methods(spark: SparkSession) -> Iterator[None]:
+    """Within the block, stages whose fused code would be one long method run unfused instead.
+
+    For rows with all 52 attributes, the JVM needs up to 20 seconds to optimise that method and may
+    then give up, leaving the stage at half its speed. Results are the same either way.
+    """
+    earlier = spark.conf.get(_METHOD_LIMIT)
+    if int(earlier) <= _METHOD_BYTES:
+        yield
+        return
+    spark.conf.set(_METHOD_LIMIT, _METHOD_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_METHOD_LIMIT, earlier)

@@ -20,6 +20,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ringledger.session import small_generated_methods
 from ringledger.storage.filesystem import Folder, OutputFolder, literal_path
 
 COMMITS = "_commits"
@@ -228,7 +229,8 @@ class Table:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition_by)
             rows = rows.sortWithinPartitions(self.partition_by, *rows.columns)
         writer = rows.write.format(self.file_format).options(**self.options)
-        writer.save(f"{self._folder.path}/{load}", partitionBy=self.partition_by)
+        with small_generated_methods(rows.sparkSession):
+            writer.save(f"{self._folder.path}/{load}", partitionBy=self.partition_by)
         for key in self._keys_in(load):
             commit.loads[key] = [*commit.loads.get(key, []), load] if keep_stored else [load]
             commit.origins.pop(key, None)

@@ -1,5 +1,7 @@
 """An installation run from the command line. All file content is made up."""
 
+from pathlib import Path
+
 import pytest
 
 from ringledger.cli.main import build_parser, main
@@ -68,8 +70,8 @@ def run(spark, tmp_path_factory):
     for folder, files in INPUTS.items():
         write_files(root / folder, files)
 
-    def run_command(line: str) -> None:
-        main([word.replace("{}", str(root)) for word in f"{line} --warehouse {{}}/tables".split()])
+    def run_command(line: str, warehouse: Path = root / "tables") -> None:
+        main([word.replace("{}", str(root)) for word in f"{line} --warehouse {warehouse}".split()])
 
     run_command("served init")
     run_command("first-load --drop {}/drop --run-date 2026-01-03")
@@ -105,11 +107,9 @@ def test_command_fills_a_table_elsewhere(run, tmp_path, line, table, rows):
 
 
 def test_pruned_days_are_listed_as_obsolete(run, tmp_path, capsys):
-    moved = (f"--location {name}={tmp_path}/{name}" for name in ("udc_snapshots", "udc_served"))
-    elsewhere = " ".join(moved)
-    run(f"backfill --drop {{}}/drop --run-date 2026-01-04 {elsewhere}")
-    run(f"prune --run-date 2026-01-04 --subscriber-days 0 {elsewhere}")
-    run(f"obsolete {elsewhere}")
+    run("backfill --drop {}/drop --run-date 2026-01-04", warehouse=tmp_path)
+    run("prune --run-date 2026-01-04 --subscriber-days 0", warehouse=tmp_path)
+    run("obsolete", warehouse=tmp_path)
     listed = [line for line in capsys.readouterr().out.splitlines() if "cdrtime=" in line]
     assert [path.rpartition("/")[2] for path in listed] == ["cdrtime=2026-01-03"]
 

@@ -4,7 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from ringledger.plans.retention import expire
 from ringledger.storage.exports import export_csv
@@ -83,6 +83,14 @@ def test_the_slower_of_two_writers_fails(spark, table):
     assert bag(table.read()) == bag([(ONE, "y"), *START[1:]])
 
 
+def test_a_write_leaves_the_session_settings_alone(spark, table):
+    setting = "spark.sql.codegen.hugeMethodLimit"
+    earlier = spark.conf.get(setting)
+    with pytest.raises(SparkRuntimeException, match="USER_RAISED_EXCEPTION"):
+        table.append(table.read().selectExpr("day", "string(raise_error(note)) AS note"))
+    assert spark.conf.get(setting) == earlier == "65535"
+
+
 def test_a_column_added_later_is_null_in_old_files(table):
     assert bag(reopened(table, f"{SCHEMA}, extra string").read([ONE])) == bag([(ONE, "a", None)])
 
