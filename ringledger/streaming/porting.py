@@ -19,7 +19,8 @@ def ingest_porting_exports(warehouse: Warehouse, blocks: Feed) -> StreamingQuery
 
     A file counts only once enough of it has arrived to rule out a failed transfer. The state holds
     each file's size so far and the few blocks of the files that are still too small. It is written
-    last, so a replayed batch releases the same blocks as its first attempt.
+    last, so a replayed batch releases the same blocks as its first attempt. Files that a batch
+    job has loaded must not be streamed as well.
     """
     state, details = warehouse.porting_arrivals, warehouse.porting_details
 

@@ -26,6 +26,7 @@ def ingest_subscriber_exports(
 
     The state remembers where in its file each value stood, so an earlier block that arrives later
     still wins. Files without a date in their name count for ``undated_day``, else for today.
+    A day that the stream writes holds only the streamed files, so do not also load it in batch.
     """
     state = warehouse.record_fragments
 

@@ -215,6 +215,7 @@ def _mml_line(rng):
 
 def _mml_lines(rng):
     files = {f"export {n}.txt": [_mml_line(rng) for _ in range(1 + 12 * n)] for n in range(9)}
+    files |= dict.fromkeys(["", "_é/a:b*"], ['ADD CNACLD:PFX=1, RSNAME="R"'])
     return [row for name, lines in files.items() for row in _numbered(rng, name, lines)]
 
 

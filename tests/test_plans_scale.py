@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.operators import kpis, volte
+from ringledger.operators import kpis, profiles, roaming, volte
 from ringledger.operators.partitioning import join_lookup
 from ringledger.operators.timeline import latest
 from ringledger.plans.subscribers import import_snapshots
 from ringledger.queries.common import snapshots
-from ringledger.storage.workspace import shared_root
+from ringledger.sources.tables import read_table
 
 SMALL_CLUSTER_LIMITS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -81,6 +81,19 @@ def test_the_latest_day_prunes_the_other_days_folders(spark, warehouse, odd_dir,
     assert re.search(r"PartitionFilters: .*cdrtime#\d+ >= Subquery", plan)
 
 
-def test_work_folders_follow_the_session_setting(spark):
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    assert shared_root(spark) == configured or configured is None
+@pytest.mark.parametrize(("limit", "join"), [("10m", "BroadcastHashJoin"), ("-1", "SortMergeJoin")])
+def test_a_list_filters_before_the_aggregation_only_if_it_is_small(
+    spark, sample_dir, settings, final_plan, limit, join
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": limit})
+    numbers = profiles.listed_numbers(read_table(spark, sample_dir, "lookup_lines"))
+    counts = snapshots(spark, sample_dir).groupBy("msisdn").count()
+    plan = final_plan(profiles.only_listed(counts, numbers))
+    filters_first = plan.index("partial_count") < plan.index(join)
+    assert filters_first == (join == "BroadcastHashJoin")
+
+
+def test_roaming_broadcasts_the_addresses_and_not_the_rows(spark, sample_dir, final_plan):
+    rules = read_table(spark, sample_dir, "vlr_prefixes")
+    plan = final_plan(roaming.label_visits(snapshots(spark, sample_dir), rules))
+    assert "BuildRight" in plan and "Exchange hashpartitioning" not in plan

@@ -75,7 +75,7 @@ def test_prefix_routes_are_exported_per_file(spark, tmp_path, caplog):
 
 
 def test_exported_routes_keep_the_order_of_their_file(spark, odd_dir, tmp_path):
-    lines = read_table(spark, odd_dir, "mml_lines")
+    lines = read_table(spark, odd_dir, "mml_lines").where("file_name LIKE 'export%'")
     routes = sorted(signalling.export_prefix_routes(lines, str(tmp_path / "routes")).collect())
     exported = [(row["pfx"], row["rsname"]) for row in read_csv(tmp_path / "routes")]
     assert exported == [(row.pfx, row.rsname) for row in routes]
@@ -90,9 +90,8 @@ def test_unreadable_title_cells_are_reported(spark, warehouse, caplog):
 def test_reservations_equal_a_replay_of_the_requests(spark, warehouse, odd_dir):
     lists = register.split_sheet(read_table(spark, odd_dir, "audit_sheet"))
     requests = read_table(spark, odd_dir, "reservation_log")
-    free = {
-        row[:2]: row.row_no for row in reservations.reservable_codes(lists, requests.limit(0)).collect()
-    }
+    unrequested = reservations.reservable_codes(lists, requests.limit(0))
+    free = {(row.kind, row.code): row.row_no for row in unrequested.collect()}
     earlier = {(row.kind, row.row_no): row[3:] for row in lists.collect()}
     held = {}
     for request in sorted(
