@@ -120,14 +120,3 @@ def provisioning_audit(details: DataFrame, snapshots: DataFrame, routing: DataFr
         .withColumn("finding", first_label(findings))
         .where("finding IS NOT NULL")
     )
-
-
-def _daily_flows(counts: DataFrame) -> DataFrame:
-    """One row per date with ``in_<rival>`` and ``out_<rival>`` for every rival."""
-    flows = {f"in_{name}": test for name, test in GAINED_FROM.items()}
-    flows |= {f"out_{name}": test for name, test in LOST_TO.items()}
-    return counts.groupBy("mnp_date").agg(*tallies(flows, "ported_count"))
-
-
-def _over_rivals(direction: str) -> str:
-    return " + ".join(f"{direction}_{rival.name}" for rival in RIVALS)

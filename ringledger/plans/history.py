@@ -32,7 +32,10 @@ def merge_into_history(warehouse: Warehouse, snapshots: DataFrame, day: date) ->
 
 
 def catch_up(warehouse: Warehouse) -> None:
-    """Bring the history and the sketches up to the lake's latest day, before its days expire."""
+    """Bring the history and the sketches up to the lake's latest day, before its days expire.
+
+    A day that is backfilled behind the last merged one reaches the sketches but not the history.
+    """
     lake, through = warehouse.lake, warehouse.profile_history.notes().get("through")
     days = [day for day in lake.partitions() if str(day) >= (through or "")]
     if through is None and days:

@@ -44,7 +44,7 @@ def write_reports(
     }
     failed = _write_days(reports, snapshots, rules, due) if due else []
     expire(reports, run_date, keep_days)
-    return ReportRun(sorted(loads), sorted(due.keys() - failed), failed)
+    return ReportRun(sorted(loads), sorted(due.keys() - failed), sorted(failed))
 
 
 def _latest_loads(snapshots: DataFrame, days: int) -> dict[date, str]:
@@ -61,9 +61,11 @@ def _write_days(
     try:
         lines = report_lines(snapshots.where(F.col("cdrtime").isin(*due)), rules)
         reports.replace(lines, origins=due)
-        return []
     except Exception:
+        log.exception("the reports of %s failed", ", ".join(map(str, due)))
         if len(due) == 1:
-            log.exception("the report of %s failed", *due)
             return list(due)
-    return [day for day in sorted(due) if _write_days(reports, snapshots, rules, {day: due[day]})]
+        return [day for day in due if _write_days(reports, snapshots, rules, {day: due[day]})]
+    for location in reports.locations(due):
+        log.info("wrote the report %s", location)
+    return []

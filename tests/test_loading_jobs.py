@@ -106,6 +106,19 @@ def test_sync_copies_changed_days_and_keeps_older_ones(spark, warehouse):
         subscribers.verify_migration(warehouse)
 
 
+def test_a_lake_in_another_layout_can_be_adopted_and_served(spark, warehouse, tmp_path):
+    old_lake = snapshot_frame(spark, [{"tick": "215"}]).selectExpr(
+        "mscid", "cdrtime AS CDRtime", "msisdn AS MSISDN", "tick AS TICK", "year(cdrtime) AS year"
+    )
+    old_lake.write.parquet(str(tmp_path / "old"), partitionBy="year")
+
+    warehouse.lake.adopt(str(tmp_path / "old"))
+    subscribers.sync_served(warehouse)
+
+    served = warehouse.served.read().select("cdrtime", "msisdn", "tick", "schar")
+    assert bag(served) == bag([(YESTERDAY, "20110", "215", "")])
+
+
 def test_served_files_are_sorted_by_number_and_imsi(spark, warehouse, odd_dir):
     subscribers.migrate(warehouse, read_table(spark, odd_dir, "udc_snapshots"))
     files = list(Path(warehouse.served.path).rglob("*.parquet"))
