@@ -200,13 +200,18 @@ def reserve(warehouse: Warehouse, requests: str, to: str | None = None) -> DataF
 def lookup(warehouse: Warehouse, view: str, numbers: str, day: date | None = None) -> DataFrame:
     """Look up the numbers or IMSIs in a text file."""
     lines = folders.read_number_lists(warehouse.spark, numbers)
-    rows, details = _day_of(warehouse.served, day), warehouse.porting_details.read()
+    by_number = profiles.scan_filter(lines, "msisdn")
+    wanted = profiles.scan_filter(lines, "msisdn", "imsi") if view == "profile" else by_number
+    rows = _day_of(warehouse.served, day).where(wanted)
+    all_days = warehouse.served.read().where(wanted)
+    details = warehouse.porting_details.read().where(by_number)
+    run = _day_of(warehouse.routing_served).where(by_number)
     views = {
         "profile": lambda: profiles.lookup_profiles(rows, lines),
         "bulk": lambda: profiles.bulk_profiles(rows, lines),
-        "porting": lambda: ported_numbers.lookup_status(lines, details, warehouse.served.read()),
+        "porting": lambda: ported_numbers.lookup_status(lines, details, all_days),
         "porting-history": lambda: ported_numbers.lookup_history(lines, details),
-        "health": lambda: volte.number_health(lines, rows, _day_of(warehouse.routing_served)),
+        "health": lambda: volte.number_health(lines, rows, run),
     }
     return views[view]()
 

@@ -1,6 +1,9 @@
 """Subscriber profiles made readable, and looked up for uploaded lists of numbers."""
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions import profile
@@ -8,6 +11,7 @@ from ringledger.functions.rules import is_set, label_of, quoted, stacked
 from ringledger.functions.text import trimmed
 from ringledger.operators.partitioning import join_lookup
 
+_SHORT_LIST = 200
 _FEATURES = ("cfu", "cfb", "hold", "caw", "ts11", "ts21", "ts22")
 _BULK_COLUMNS = ("msisdn", "imsi", "tick", "pdpcp", *_FEATURES, "epsaccessrestriction")
 _LOOKUP_COLUMNS = (
@@ -25,6 +29,18 @@ def listed_numbers(lines: DataFrame, *keep: str) -> DataFrame:
     return numbers.where("msisdn <> ''").distinct()
 
 
+def scan_filter(lines: DataFrame, *columns: str) -> Column:
+    """For a short list, a filter that keeps the rows with a listed value in one of the columns.
+
+    Unlike a join it reaches the Parquet reader, whose statistics and Bloom filters then skip almost
+    all of a table. A long list touches most files anyway, and gives a filter that keeps every row.
+    """
+    values = [row.msisdn for row in listed_numbers(lines).take(_SHORT_LIST + 1)]
+    if len(values) > _SHORT_LIST:
+        return F.lit(True)
+    return reduce(operator.or_, (F.col(name).isin(values) for name in columns))
+
+
 def only_listed(aggregated: DataFrame, numbers: DataFrame, key: str = "msisdn") -> DataFrame:
     """The rows of an aggregation by number whose key is among the numbers.
 

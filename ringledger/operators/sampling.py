@@ -1,35 +1,62 @@
-"""Random samples of a fixed size that do not depend on how the input is partitioned."""
+"""Random samples of a fixed size that do not depend on how the input is ordered or partitioned."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ringledger.storage.workspace import measured
 
-def sample_per_group(rows: DataFrame, group: Sequence[str], size: int, seed: int) -> DataFrame:
+
+def sample_per_group(
+    rows: DataFrame, group: Sequence[str], size: int, seed: int, buckets: int = 4096
+) -> DataFrame:
     """Up to ``size`` rows of each group without replacement, with ``sample_no`` and ``population``.
 
-    Every row waits an exponentially distributed time derived from a hash of its values, and the
-    first to arrive are the sample. Identical rows are counted first. Of n copies, the k-th arrives
-    a further exponential wait of rate n - k + 1 later, so only the earliest rows' first copies need
-    a time, and yet each copy is as likely to be drawn as any other row.
+    Every row is equally likely, also each copy of a repeated one. The rows are first only counted
+    per hash bucket, and the counts decide which bucket each draw falls into. Just those few buckets
+    are then shuffled to draw their rows.
     """
     if size < 1:
         raise ValueError("the sample size must be at least 1")
-    values = rows.columns
+    bucket = [*group, "bucket"]
+    spread = rows.withColumn("bucket", F.pmod(F.xxhash64(*rows.columns), F.lit(buckets)))
+
+    population = F.sum("count").over(Window.partitionBy(*group))
+    sizes = spread.groupBy(*bucket).count().withColumn("population", population)
+    turn = F.row_number().over(Window.partitionBy(*bucket).orderBy("draw"))
+    draws = measured(
+        _draw(sizes, group, bucket, size, seed).select(
+            *bucket, F.col("draw").alias("sample_no"), "population", turn.alias("turn")
+        )
+    )
+
+    candidates = spread.join(draws, bucket, "left_semi").groupBy(*spread.columns).count()
+    drawn = _draw(candidates, bucket, spread.columns, size, seed).withColumnRenamed("draw", "turn")
+    return drawn.join(draws, [*bucket, "turn"]).select(*rows.columns, "sample_no", "population")
+
+
+def _draw(
+    counted: DataFrame, group: Sequence[str], key: Sequence[str], size: int, seed: int
+) -> DataFrame:
+    """Number the first draws of each group from an urn that holds ``count`` copies of each key.
+
+    Every copy waits an exponentially distributed time, derived from a hash, and the first to arrive
+    are drawn. Of n copies the k-th arrives a further wait of rate n - k + 1 after the one before,
+    so only the first copies of the earliest keys need a time.
+    """
 
     def wait_of(copy: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values, copy), 11) + 1) / 2.0**53
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key, copy), 11) + 1) / 2.0**53
         return -F.log(uniform) / (F.col("count") - copy + 1)
 
-    def first_to_arrive(candidates: DataFrame, arrival: Column) -> DataFrame:
-        order = F.row_number().over(Window.partitionBy(*group).orderBy("arrival", *values))
-        ranked = candidates.withColumn("arrival", arrival).withColumn("sample_no", order)
-        return ranked.where(F.col("sample_no") <= size)
+    def first_to_arrive(waiting: DataFrame, arrival: Column) -> DataFrame:
+        order = F.row_number().over(Window.partitionBy(*group).orderBy("arrival", *key))
+        ranked = waiting.withColumn("arrival", arrival).withColumn("draw", order)
+        return ranked.where(F.col("draw") <= size)
 
-    earliest = first_to_arrive(rows.groupBy(*values).count(), wait_of(F.lit(1).cast("bigint")))
+    earliest = first_to_arrive(counted, wait_of(F.lit(1).cast("bigint")))
     copy_numbers = F.sequence(F.lit(1), F.least("count", F.lit(size)))
     copies = earliest.withColumn("copy", F.explode(copy_numbers))
-    waited = F.sum(wait_of(F.col("copy"))).over(Window.partitionBy(*values).orderBy("copy"))
-    sizes = rows.groupBy(*group).agg(F.count("*").alias("population"))
-    return first_to_arrive(copies, waited).select(*values, "sample_no").join(sizes, list(group))
+    waited = F.sum(wait_of(F.col("copy"))).over(Window.partitionBy(*key).orderBy("copy"))
+    return first_to_arrive(copies, waited)

@@ -93,6 +93,14 @@ def test_a_list_filters_before_the_aggregation_only_if_it_is_small(
     assert filters_first == (join == "BroadcastHashJoin")
 
 
+@pytest.mark.parametrize(("length", "pushed"), [(3, True), (500, False)])
+def test_a_short_list_is_pushed_into_the_scan(spark, sample_dir, final_plan, length, pushed):
+    lines = spark.range(length).selectExpr("string(id) AS line_text")
+    rows = snapshots(spark, sample_dir).where(profiles.scan_filter(lines, "msisdn", "imsi"))
+    plan = final_plan(rows.select("mscid"), "formatted")
+    assert ("PushedFilters: [Or(In(msisdn" in plan) == pushed
+
+
 def test_roaming_broadcasts_the_addresses_and_not_the_rows(spark, sample_dir, final_plan):
     rules = read_table(spark, sample_dir, "vlr_prefixes")
     plan = final_plan(roaming.label_visits(snapshots(spark, sample_dir), rules))

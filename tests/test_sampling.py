@@ -51,11 +51,14 @@ def test_the_seed_decides_the_sample_and_partitioning_does_not(spark, odd_dir):
     assert bag(sample_moves(details, size=3, seed=8)) != sample
 
 
-def test_copies_are_as_likely_as_single_rows(spark):
+@pytest.mark.parametrize("buckets", [1, 2, 4096])
+def test_copies_are_as_likely_as_single_rows(spark, buckets):
     groups, values = 3000, "aaaaaabbcd"
     rows = frame(spark, "g bigint, value string", [(g, v) for g in range(groups) for v in values])
 
-    drawn = Counter(row.value for row in sample_per_group(rows, ["g"], size=3, seed=1).collect())
+    sample = sample_per_group(rows, ["g"], size=3, seed=1, buckets=buckets)
 
+    drawn = Counter(row.value for row in sample.collect())
+    assert drawn.total() == 3 * groups
     for value, copies in Counter(values).items():
         assert drawn[value] / drawn.total() == pytest.approx(copies / len(values), abs=0.015)
