@@ -37,12 +37,14 @@ def load_statistics(snapshots: DataFrame) -> DataFrame:
 
 def file_contents(snapshots: DataFrame) -> DataFrame:
     """Per day and source file: records, distinct numbers, VoLTE rows and filled cells."""
-    filled = bit_mask(_FILLED.values())
-    return snapshots.groupBy("cdrtime", "source_file").agg(
+    # Counted in a projection of its own, so that the rows are narrow from the scan onwards.
+    filled = F.expr(f"bit_count({bit_mask(_FILLED.values())}) AS filled")
+    narrow = snapshots.select("cdrtime", "source_file", "msisdn", "tick", filled)
+    return narrow.groupBy("cdrtime", "source_file").agg(
         F.count("*").alias("records"),
         F.count_distinct("msisdn").alias("numbers"),
         F.expr(f"count_if({profile.VOLTE}) AS volte_rows"),
-        F.expr(f"sum(bit_count({filled})) AS filled_values"),
+        F.sum("filled").alias("filled_values"),
     )
 
 
