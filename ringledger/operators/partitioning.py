@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_BITMAP_WORDS = 1 << 19
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
@@ -20,6 +22,20 @@ def join_lookup(
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys are among the wanted ones, and few others, without shuffling the rows.
+
+    It goes before an exact join. The wanted keys are hashed into a bitmap of at most 4 MiB,
+    whatever their number; beyond some ten million keys it merely lets more rows through.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(digest, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), marked, "left_semi")
+
+
 def ready_to_write(stored: DataFrame, day: str) -> DataFrame:
     """Stored rows for copying into a table by day: unshuffled, unless they have too few splits."""
     cores = stored.sparkSession.sparkContext.defaultParallelism

@@ -2,10 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringledger.storage.filesystem import literal_path
+from ringledger.storage.filesystem import OutputFolder, literal_path
+
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -50,3 +54,17 @@ def measured(lookup: DataFrame) -> DataFrame:
     If it is small, Spark then broadcasts it before any of the other side has been shuffled.
     """
     return written(lookup, work_folder(lookup.sparkSession, "lookup"))
+
+
+@contextmanager
+def scratch(spark: SparkSession, purpose: str) -> Iterator[Keep]:
+    """Gives a function that keeps intermediate rows, :func:`written`, until the block ends.
+
+    What is to outlive the block must be written elsewhere within it.
+    """
+    root = OutputFolder(spark, shared_root(spark))
+    name = root.new_name(f"{purpose}-")
+    try:
+        yield lambda rows: written(rows, f"{root.path}/{name}/{uuid.uuid4().hex}")
+    finally:
+        root.discard(name)
