@@ -1,0 +1,37 @@
+"""Connected components under their smallest node (Kiveris et al., SoCC 2014).
+
+Two rewirings alternate until every component is a star around its smallest node. Links between
+duplicates are nearly that already, so few passes are needed, and often none.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ringledger.operators.partitioning import join_lookup
+from ringledger.storage.workspace import Keep
+
+
+def smallest_reachable(links: DataFrame, keep: Keep) -> DataFrame:
+    """From links of a ``node`` to a smaller ``root``, the smallest ``root`` that each node reaches.
+
+    The smallest node of a component gets no row.
+    """
+    links = keep(links)
+    while not _only_stars(links):
+        onward = join_lookup(links, _lowest(links).toDF("root", "lowest"), ["root"])
+        links = onward.selectExpr("node", "coalesce(lowest, root) AS root")
+        gathered = join_lookup(links, _lowest(links), ["node"], "inner").selectExpr(
+            "IF(root = lowest, node, root) AS node", "lowest AS root"
+        )
+        links = keep(gathered.distinct())
+    return links
+
+
+def _lowest(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+
+
+def _only_stars(links: DataFrame) -> bool:
+    ends = links.selectExpr("stack(2, node, true, root, false) AS (id, is_leaf)")
+    roles = ends.groupBy("id").agg(F.max("is_leaf").alias("is_leaf"), F.count("*").alias("links"))
+    return roles.where("is_leaf AND links > 1").count() == 0

@@ -5,7 +5,17 @@ from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringledger.llm import decontamination, mixing, packing, quality, token_counts, warc
+from ringledger.llm import (
+    decontamination,
+    mixing,
+    near_duplicates,
+    packing,
+    quality,
+    sharding,
+    site_style,
+    token_counts,
+    warc,
+)
 from ringledger.llm.tables import read_corpus_table
 from ringledger.llm.vocabulary import Vocabulary
 from ringledger.storage.workspace import work_folder
@@ -43,6 +53,28 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.assess_quality(read_corpus_table(spark, data_dir, "documents"))
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text, without its site's template."""
+    return site_style.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group at a similarity of 0.85, and whether it is the one to keep."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicates.find_near_duplicates(documents, percent=85).drop("doc")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place among 24 shards of near-equal bytes.
+
+    ``law`` names what is balanced. ``grown_shard`` is null, since a 25th shard needs a new run.
+    """
+    placed = sharding.shard_documents(read_corpus_table(spark, data_dir, "documents")).report()
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages as WARC, and describe each record as it is read back."""
     folder = work_folder(spark, "warc")
