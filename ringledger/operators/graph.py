@@ -5,17 +5,13 @@ only the pass in progress. Neighbours are only ever aggregated, never listed, so
 any number of them.
 """
 
-from collections.abc import Iterator
 from functools import reduce
-from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.operators.partitioning import join_lookup
-from ringledger.storage.filesystem import OutputFolder
-from ringledger.storage.workspace import work_folder, written
+from ringledger.storage.workspace import Keep, measured, scratch
 
 _JUMPS_PER_PASS = 3
 
@@ -26,9 +22,13 @@ def follow_links(links: DataFrame) -> DataFrame:
     Adds that node as ``end`` and the steps to it as ``hops``; both are null if the path runs into
     a loop. Every pass joins the unfinished paths to those known so far, multiplying their reach.
     """
-    folder = work_folder(links.sparkSession, "links")
+    with scratch(links.sparkSession, "links") as keep:
+        return measured(_followed(links, keep))
+
+
+def _followed(links: DataFrame, keep: Keep) -> DataFrame:
     start = links.selectExpr("node", "target", "target AS end", "1L AS hops")
-    unfinished, finished, reach = written(start, f"{folder}/reach-1"), [], 1
+    unfinished, finished, reach = keep(start), [], 1
     while True:
         known = reduce(DataFrame.union, finished, unfinished)
         onward = known.selectExpr("node AS end", "end AS further_end", "hops AS further_hops")
@@ -41,7 +41,7 @@ def follow_links(links: DataFrame) -> DataFrame:
                 "hops + coalesce(further_hops, 0) AS hops",
             )
         reach *= _JUMPS_PER_PASS + 1
-        paths = written(paths, f"{folder}/reach-{reach}")
+        paths = keep(paths)
         finished.append(paths.where(F.col("hops") < reach))
         unfinished = paths.where(F.col("hops") == reach)
         # Any longer path that ends would pass a node exactly this far from its end.
@@ -50,64 +50,36 @@ def follow_links(links: DataFrame) -> DataFrame:
             return reduce(DataFrame.union, finished).union(endless)
 
 
-def connected_components(edges: DataFrame, task_edges: int = 200_000) -> DataFrame:
-    """Give every ``node`` of the undirected edges ``a``-``b`` the label of its ``component``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give every ``node`` of the undirected edges ``a``-``b`` the smallest one of its ``component``."""
+    with scratch(edges.sparkSession, "components") as keep:
+        edges = keep(edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
+        roots = smallest_reachable(edges.where("node <> root"), keep)
+        nodes = edges.selectExpr("root AS node", "root").union(roots)
+        return measured(nodes.groupBy("node").agg(F.min("root").alias("component")))
+
+
+def smallest_reachable(links: DataFrame, keep: Keep) -> DataFrame:
+    """From stored links of a ``node`` to a smaller ``root``, the smallest that each node reaches.
 
-    Every pass merges each node into its lowest-ranking neighbour, or keeps it if it ranks lowest.
-    Ranks are hashes that change with the pass, so the graph shrinks by a constant factor whatever
-    its shape and ids (randomised contraction: Bögeholz, Brand and Todor, ICDE 2020). Once at most
-    ``task_edges`` edges are left, one task joins them up, sparing a long tail of tiny passes.
+    Two rewirings alternate until every component is a star around its smallest node, which gets no
+    row (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014).
     """
-    work = OutputFolder(edges.sparkSession, work_folder(edges.sparkSession, "components"))
-    passes = work.new_name("passes-")
-    folder = f"{work.path}/{passes}"
-    edges = written(edges.select("a", "b"), f"{folder}/edges-0")
-    merges = []
-    for step in count(1):
-        merges.append(_lowest_neighbours(edges, step))
-        for end in ("a", "b"):
-            edges = join_lookup(edges, merges[-1].toDF(end, "merged"), [end], "inner")
-            edges = edges.drop(end).withColumnRenamed("merged", end)
-        remaining = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges = written(remaining.distinct(), f"{folder}/edges-{step}")
-        if edges.count() <= task_edges:
-            break
-    labels = reduce(_apply_later_merges, reversed(merges), _union_find(edges))
-    labels = written(labels, f"{work.path}/labels")
-    work.discard(passes)
-    return labels
-
-
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(name: str) -> str:
-        return f"struct(xxhash64('{seed}', {name}) AS rank, {name} AS id)"
-
-    return (
-        edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-        .groupBy("node")
-        .agg(F.expr(f"min(least({ranked('node')}, {ranked('neighbour')})).id AS component"))
-    )
-
-
-def _union_find(few_edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for edge in batch.to_pylist():
-                parent[root(edge["a"])] = root(edge["b"])
-        if parent:
-            yield pa.record_batch({"node": list(parent), "component": list(map(root, parent))})
-
-    return few_edges.coalesce(1).mapInArrow(label, "node string, component string")
-
-
-def _apply_later_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    joined = join_lookup(earlier, later.toDF("component", "merged"), ["component"])
-    return joined.selectExpr("node", "coalesce(merged, component) AS component")
+    while not _only_stars(links):
+        onward = join_lookup(links, _lowest(links).toDF("root", "lowest"), ["root"])
+        links = onward.selectExpr("node", "coalesce(lowest, root) AS root")
+        gathered = join_lookup(links, _lowest(links), ["node"], "inner").selectExpr(
+            "IF(root = lowest, node, root) AS node", "lowest AS root"
+        )
+        links = keep(gathered.distinct())
+    return links
+
+
+def _lowest(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+
+
+def _only_stars(links: DataFrame) -> bool:
+    ends = links.selectExpr("stack(2, node, true, root, false) AS (id, is_leaf)")
+    roles = ends.groupBy("id").agg(F.max("is_leaf").alias("is_leaf"), F.count("*").alias("links"))
+    return roles.where("is_leaf AND links > 1").count() == 0

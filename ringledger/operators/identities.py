@@ -51,9 +51,7 @@ def identity_clusters(snapshots: DataFrame) -> DataFrame:
     )
     edges = join_lookup(holders, measured(shared), identifier, "inner").where("mscid <> first")
     members = connected_components(edges.selectExpr("mscid AS a", "first AS b"))
-    clusters = members.groupBy("component").agg(
-        F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
-    )
+    clusters = members.groupBy("component").agg(F.count("*").alias("cluster_size"))
     linked = join_lookup(members, clusters, ["component"]).withColumnRenamed("node", "mscid")
     return (
         variants.select("mscid")
@@ -61,7 +59,7 @@ def identity_clusters(snapshots: DataFrame) -> DataFrame:
         .join(linked, "mscid", "left")
         .selectExpr(
             "mscid",
-            "coalesce(cluster_id, mscid) AS cluster_id",
+            "coalesce(component, mscid) AS cluster_id",
             "coalesce(cluster_size, 1) AS cluster_size",
         )
     )

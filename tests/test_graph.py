@@ -40,16 +40,16 @@ def test_links_are_followed_to_their_end(spark, longest):
     assert bag(found) == bag((node, target, *walk(links, node)) for node, target in links.items())
 
 
-@pytest.mark.parametrize("task_edges", [0, 40, 10_000])
-def test_components_of_paths_stars_and_tangles(spark, task_edges):
+def test_components_of_paths_stars_and_tangles(spark):
     rng = random.Random(3)
     edges = path("line", 120) + [("hub", f"spoke{n}") for n in range(200)] + [("alone", "alone")]
     edges += [(f"r{rng.randrange(150)}", f"r{rng.randrange(150)}") for _ in range(110)] * 2
 
-    labels = connected_components(frame(spark, "a string, b string", edges), task_edges).collect()
+    labels = connected_components(frame(spark, "a string, b string", edges)).collect()
 
     members = defaultdict(set)
     for node, component in labels:
         members[component].add(node)
     assert set(map(frozenset, members.values())) == reachable_sets(edges)
+    assert all(component == min(nodes) for component, nodes in members.items())
     assert len(labels) == len({node for edge in edges for node in edge})
