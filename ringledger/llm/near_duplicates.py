@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.llm.columns import document_key, or_empty
-from ringledger.llm.components import smallest_reachable
 from ringledger.llm.hyperminhash import BUCKETS, REGISTER, band_keys, band_width, may_reach, sketch
 from ringledger.llm.shingles import alike, membership_bits, shingle_set
+from ringledger.operators.graph import smallest_reachable
 from ringledger.operators.partitioning import join_lookup, prefiltered
 from ringledger.storage.workspace import Keep, measured, scratch
 
@@ -52,9 +52,10 @@ def find_near_duplicates(
         nodes = keep(_nodes(sketched, band_width(percent / 100, miss_rate)))
         members = keep(_bucket_members(nodes, keep))
         candidates = keep(_candidates(nodes, members, texts, keep))
-        roots = smallest_reachable(_pivot_links(members, candidates, percent), keep)
+        roots = smallest_reachable(keep(_pivot_links(members, candidates, percent)), keep)
         tiles = _tiles(keep(_unsettled(members, roots, candidates)), block_shingles)
-        roots = smallest_reachable(roots.union(_tile_links(tiles, candidates, percent)), keep)
+        links = keep(roots.union(_tile_links(tiles, candidates, percent)))
+        roots = smallest_reachable(links, keep)
 
         labels = _labelled(nodes.select("set_key", "node"), roots).select("set_key", "label")
         groups = join_lookup(sketched.drop("sketch"), labels, ["set_key"]).selectExpr(

@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 
 from ringledger.llm import hyperminhash, queries
-from ringledger.llm.components import smallest_reachable
 from ringledger.llm.near_duplicates import find_near_duplicates, without_near_duplicates
 from ringledger.llm.plain_sql import NEAR_DUPLICATE_GROUPS_SQL
+from ringledger.operators.graph import smallest_reachable
 from ringledger.storage.workspace import scratch
 from tests.llm.support import (
     ODD_DOCUMENTS,
