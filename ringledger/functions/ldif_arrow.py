@@ -16,13 +16,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 Preferred = Mapping[str, Sequence[str]]
-Decoders = Mapping[str, Callable[[str], str | None]]
+Decoders = Mapping[str, Callable[[pa.Array], pa.Array]]
 
 PLACE_BYTES = 12
+NOT_BASE64 = "[^A-Za-z0-9+/=]"
+PADDED_BASE64 = "^(?:[^=]{4})*(?:[^=]{3}=|[^=]{2}==)?$"
 
 _PADDING = " \t\r"
-_NOT_BASE64 = re.compile(r"[^A-Za-z0-9+/=]")
-_PADDED_BASE64 = re.compile(r"[^=]+={0,2}")
 
 
 class Entries(NamedTuple):
@@ -39,16 +39,30 @@ class Entries(NamedTuple):
         return _scatter(self.value.take(kept), self.entry[kept], self.heads.num_rows)
 
 
-def dialled_number(text: str) -> str | None:
-    """A base64 phone number: a type byte, then two digits per byte, the low half first."""
-    last_digit_first = _base64_bytes(text)[:0:-1].hex()
-    return last_digit_first[::-1] or None
+def dialled_numbers(texts: pa.Array) -> pa.Array:
+    """Base64 phone numbers: a type byte, then two digits per byte, the low half first.
 
-
-def little_endian_number(text: str) -> str | None:
-    """A base64 unsigned little-endian integer of any length, in decimal."""
-    raw = _base64_bytes(text)
-    return str(Decimal(int.from_bytes(raw, "little"))) if raw else None
+    All of them are decoded as one string, and the result only points into it.
+    """
+    letters = pc.replace_substring_regex(texts, NOT_BASE64, "")
+    letters = pc.if_else(_flags(pc.match_substring_regex(letters, PADDED_BASE64)), letters, "")
+    sizes = pc.binary_length(letters).to_numpy() // 4 * 3
+    starts = np.cumsum(sizes) - sizes
+    ends = starts + sizes - pc.count_substring(letters, "=").to_numpy()
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(letters)], letters), "")[0].as_py()
+    digits = base64.b64decode(joined.replace("=", "A"))[::-1].hex()[::-1].encode()
+    bounds = 2 * np.append(np.column_stack([np.minimum(starts + 1, ends), ends]), sizes.sum())
+    offsets = pa.py_buffer(bounds.astype(np.int32))
+    cut = pa.StringArray.from_buffers(2 * len(texts), offsets, pa.py_buffer(digits))
+    return cut.take(pa.array(np.arange(0, len(cut), 2), mask=ends <= starts + 1))
+
+
+def little_endian_numbers(texts: pa.Array) -> pa.Array:
+    """Base64 unsigned little-endian integers of any length, in decimal. Few of them differ."""
+    codes = texts.dictionary_encode()
+    raws = map(_base64_bytes, codes.dictionary.to_pylist())
+    numbers = [str(Decimal(int.from_bytes(raw, "little"))) if raw else None for raw in raws]
+    return pa.array(numbers, pa.string()).take(codes.indices)
 
 
 def split_entries(blocks: pa.RecordBatch, preferred: Preferred) -> Entries:
@@ -136,13 +150,12 @@ def _subscriptions(heads: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
 
 
 def _decoded_values(entries: Entries, decoders: Decoders) -> pa.Array:
-    """The entries' values with the binary ones decoded, each distinct text once."""
+    """The entries' values with the binary ones decoded."""
     value = entries.value
     for name, decode in decoders.items():
         is_encoded = pc.equal(entries.name, name)
-        texts = value.filter(is_encoded).dictionary_encode()
-        decoded = pa.array(map(decode, texts.dictionary.to_pylist()), value.type)
-        value = pc.replace_with_mask(value, is_encoded, decoded.take(texts.indices))
+        decoded = decode(value.filter(is_encoded).cast(pa.string()))
+        value = pc.replace_with_mask(value, is_encoded, decoded.cast(value.type))
     return value
 
 
@@ -173,6 +186,5 @@ def _flags(test: pa.Array) -> np.ndarray:
 
 def _base64_bytes(text: str) -> bytes:
     """Ignores characters outside the alphabet; empty unless the rest is padded exactly."""
-    letters = _NOT_BASE64.sub("", text)
-    is_exact = len(letters) % 4 == 0 and _PADDED_BASE64.fullmatch(letters)
-    return base64.b64decode(letters) if is_exact else b""
+    letters = re.sub(NOT_BASE64, "", text)
+    return base64.b64decode(letters) if re.match(PADDED_BASE64, letters) else b""

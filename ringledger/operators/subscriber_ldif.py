@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from ringledger.functions import ldif_arrow
 from ringledger.functions.file_names import IS_SUBSCRIBER_FILE
 from ringledger.functions.ldif_arrow import (
+    NOT_BASE64,
     PLACE_BYTES,
     Entries,
-    dialled_number,
+    dialled_numbers,
     earliest_values,
-    little_endian_number,
+    little_endian_numbers,
     split_entries,
 )
 from ringledger.functions.profile import FORWARDING_LABELS, HEALTHY_APN_MAPPINGS
@@ -33,8 +34,8 @@ RECORD_KEY = ("mscid", "cdrtime", "source_file")
 
 # An entry lists one mapping per APN, and VoLTE needs only one of them to be right.
 _PREFERRED_VALUES = {"EpsIndMappingContextId": HEALTHY_APN_MAPPINGS}
-_DECODERS = {name.upper(): dialled_number for name in FORWARDING_LABELS}
-_DECODERS["SCHAR"] = little_endian_number
+_DECODERS = {name.upper(): dialled_numbers for name in FORWARDING_LABELS}
+_DECODERS["SCHAR"] = little_endian_numbers
 _KEY_VALUES = {"msisdn": "MSISDN", "tick": "TICK", "apn_mapping": "EpsIndMappingContextId"}
 
 
@@ -112,12 +113,6 @@ def file_statistics(blocks: DataFrame) -> DataFrame:
 
 def binary_values(blocks: DataFrame) -> DataFrame:
     """Every distinct base64 forwarding number and charging class, its frequency and decoding."""
-
-    @F.arrow_udf("string")
-    def decoded(names: pa.Array, texts: pa.Array) -> pa.Array:
-        pairs = zip(names.to_pylist(), texts.to_pylist())
-        return pa.array([_DECODERS[name](text) for name, text in pairs], pa.string())
-
     pattern = rf"(?md)^[ \t\r]*+((?:{'|'.join(_DECODERS)})[ \t\r]*+:.*)"
     lines = blocks.where(IS_SUBSCRIBER_FILE).select(
         F.explode(F.regexp_extract_all("body", F.lit(pattern), 1)).alias("line")
@@ -126,9 +121,18 @@ def binary_values(blocks: DataFrame) -> DataFrame:
         trimmed(F.substring_index("line", ":", 1)).alias("attr"),
         trimmed(F.expr("substr(line, instr(line, ':') + 1)")).alias("raw_value"),
     ).agg(F.count("*").alias("occurrences"))
-    return distinct.select(
-        "attr", "raw_value", decoded("attr", "raw_value").alias("decoded"), "occurrences"
-    )
+    is_class, raw = F.col("attr") == "SCHAR", F.col("raw_value")
+    # Spark has no integers of any length, so the few charging classes go through Python.
+    charging_class = F.arrow_udf(little_endian_numbers, "string")(F.when(is_class, raw))
+    decoded = F.when(is_class, charging_class).otherwise(_dialled_number(raw))
+    return distinct.select("attr", "raw_value", decoded.alias("decoded"), "occurrences")
+
+
+def _dialled_number(text: Column) -> Column:
+    letters = F.regexp_replace(text, NOT_BASE64, "")
+    is_exact = (F.length(letters) % 4 == 0) & letters.rlike("^[^=]+={0,2}$")
+    digits = F.substr(F.lower(F.hex(F.try_to_binary(letters, F.lit("base64")))), F.lit(3))
+    return F.when(is_exact & (digits != ""), F.regexp_replace(digits, "(.)(.)", "$2$1"))
 
 
 def _map_entries(

@@ -3,13 +3,14 @@
 import base64
 from datetime import date
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ringledger.functions.file_names import file_date
-from ringledger.functions.ldif_arrow import dialled_number, little_endian_number
+from ringledger.functions.ldif_arrow import dialled_numbers, little_endian_numbers
 from ringledger.operators.porting_ldif import porting_records
 from ringledger.operators.subscriber_ldif import subscriber_records
 from ringledger.schemas import LDIF_BLOCKS
@@ -98,19 +99,23 @@ def test_file_dates(spark):
     assert dict(names.select("file_name", file_date()).collect()) == dates
 
 
-@given(st.from_regex(r"[0-9]{1,20}", fullmatch=True))
-def test_dialled_numbers_survive_encoding(number):
-    digits = number + "f" * (len(number) % 2)
-    raw = b"\x91" + bytes.fromhex(digits[::-1])[::-1]
-    assert dialled_number(f": {base64.b64encode(raw).decode()}") == digits
+@given(st.lists(st.from_regex(r"[0-9]{0,20}", fullmatch=True)))
+def test_dialled_numbers_survive_encoding(numbers):
+    filled = [number + "f" * (len(number) % 2) for number in numbers]
+    raws = (b"\x91" + bytes.fromhex(digits[::-1])[::-1] for digits in filled)
+    texts = pa.array([f": {base64.b64encode(raw).decode()}" for raw in raws], pa.string())
+    assert dialled_numbers(texts).to_pylist() == [digits or None for digits in filled]
 
 
 @pytest.mark.parametrize("zeros", [0, 19, 20, 5000])
 def test_charging_classes_of_any_length(zeros):
     raw = (10**zeros).to_bytes(zeros + 1, "little")
-    assert little_endian_number(base64.b64encode(raw).decode()) == "1" + "0" * zeros
+    texts = pa.array([base64.b64encode(raw).decode()])
+    assert little_endian_numbers(texts).to_pylist() == ["1" + "0" * zeros]
 
 
 @pytest.mark.parametrize("text", ["", ":", "AgE", "AgE==", "A===", "====", "Ag==Ag=="])
 def test_inexact_base64_does_not_decode(text):
-    assert (dialled_number(text), little_endian_number(text)) == (None, None)
+    texts = pa.array(["AgE=", text, "AgE="])
+    assert dialled_numbers(texts).to_pylist() == ["10", None, "10"]
+    assert little_endian_numbers(texts).to_pylist() == ["258", None, "258"]
