@@ -25,6 +25,8 @@ _ANY_HEADER = r"\*\s*MOC\s*="
 _PREFIX_HEADER = _ANY_HEADER + r"\s*CNACLD\s*\*"
 
 _TITLE_DIGITS = 12
+# A line that has none of these words means nothing to the parsers.
+KEYWORDS = ("SCCPGT", "CNACLD", "MOC")
 
 
 def configured_titles(lines: DataFrame) -> DataFrame:
@@ -68,17 +70,15 @@ def prefix_routes(lines: DataFrame) -> DataFrame:
     is_header, is_prefix_header = text.rlike(_ANY_HEADER), text.rlike(_PREFIX_HEADER)
     is_command = text.rlike(rf"\A{_PADDING}{_PREFIX_COMMAND}") & ~(mentions("MOC") & is_header)
 
-    openings = (
-        lines.where(mentions("CNACLD") & (is_command | is_prefix_header))
-        .groupBy("file_name")
-        .agg(F.min("line_no").alias("opens_at"))
-    )
-    other_headers = lines.where(mentions("MOC") & is_header & ~is_prefix_header)
     closings = (
-        join_lookup(other_headers, openings, ["file_name"], "inner")
-        .where("line_no > opens_at")
+        lines.withColumn("opens", mentions("CNACLD") & (is_command | is_prefix_header))
+        .where(F.col("opens") | (mentions("MOC") & is_header))
         .groupBy("file_name")
-        .agg(F.min("line_no").alias("closes_at"))
+        .agg(
+            F.expr("min(if(opens, line_no, NULL)) AS opens_at"),
+            F.expr("collect_list(if(opens, NULL, line_no)) AS headers"),
+        )
+        .selectExpr("file_name", "array_min(filter(headers, at -> at > opens_at)) AS closes_at")
     )
     is_complete = text.rlike(_DIALLED_PREFIX) & text.rlike(_ROUTE_NAME)
     routes = lines.where(mentions(_PREFIX_COMMAND) & is_command & is_complete).select(

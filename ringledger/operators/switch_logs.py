@@ -1,16 +1,16 @@
 """Global-title routes from the terminal logs of switches.
 
 Three printouts of a log together give a route: title to routing case, routing case to point codes,
-and point code to node name.
+and point code to node name. A log is one row and stands alone, so its printouts are cut out in one
+scan and shuffled once, by file; all windows and groupings then stay within that partitioning.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringledger.functions.carriers import HOME_TITLE_PREFIX
 from ringledger.functions.rules import first_label
 from ringledger.functions.text import captured, trimmed
-from ringledger.operators.partitioning import join_lookup
 
 # The commands that start the printouts, and the shapes of their lines.
 _TITLES_COMMAND = "<c7gsp;"
@@ -25,62 +25,80 @@ _PRIORITY_CODE = r"^(?:\d+\s+){2,3}(\d+-\d+)"
 
 
 def routing_cases(logs: DataFrame) -> DataFrame:
-    """The distinct point codes of each routing case in each log.
+    """The distinct point codes of each routing case in each log."""
+    cases = _with_cases(_printout_lines(logs, _CASES_COMMAND))
+    return cases.where("gtrc <> '' AND pc <> ''").select("file_name", "gtrc", "pc").distinct()
 
-    A heading line selects one of two table forms. The plain form has a case and all its point
-    codes on one line; the priority form has one per line and names the case only on the first.
+
+def logged_titles(logs: DataFrame) -> DataFrame:
+    """Each log's home titles, once per point code of their routing case, with its node's name.
+
+    Where a title or a point code is defined several times, its last line counts.
     """
-    heading = "startswith(line, 'GTRC') AND contains(line, '{}')"
-    forms = {"plain": heading.format("PSP"), "priority": heading.format("PRIO")}
-    so_far = Window.partitionBy("file_name", "printout_no").orderBy("line_no")
-    in_priority = F.col("form") == "priority"
-    priority_case = F.when(in_priority, captured("line", _PRIORITY_CASE))
+
+    def field(command: str, pattern: str, group: int) -> Column:
+        return F.when(F.col("command") == command, F.regexp_extract("line", pattern, group))
+
+    lines = _with_cases(_printout_lines(logs, _TITLES_COMMAND, _CASES_COMMAND, _NODES_COMMAND))
+    facts = lines.select(
+        "file_name",
+        F.expr("shiftleft(bigint(printout_no), 32) + line_no AS place"),
+        field(_TITLES_COMMAND, _TITLE_LINE, 1).alias("gt"),
+        field(_TITLES_COMMAND, _TITLE_LINE, 2).alias("title_case"),
+        "gtrc",
+        F.coalesce("pc", field(_NODES_COMMAND, _NODE_LINE, 1)).alias("pc"),
+        field(_NODES_COMMAND, _NODE_LINE, 2).alias("node"),
+    )
+    # One row per title with its case, and one per point code with its node and all its cases.
+    cases = "if(gt <> '', array(max_by(title_case, place)), collect_set(nullif(gtrc, '')))"
+    subjects = facts.groupBy("file_name", "gt", "pc").agg(
+        F.expr(f"{cases} AS cases"), F.expr("max_by(node, place) FILTER (WHERE node <> '') AS node")
+    )
     return (
-        _printout_lines(logs, _CASES_COMMAND)
-        .withColumn("form", F.last(first_label(forms), ignorenulls=True).over(so_far))
-        .withColumn("current_case", F.last(priority_case, ignorenulls=True).over(so_far))
-        .select(
-            "file_name",
-            F.when(in_priority, F.col("current_case"))
-            .otherwise(F.regexp_extract("line", _PLAIN_CASE, 1))
-            .alias("gtrc"),
-            F.explode(
-                F.when(in_priority, F.regexp_extract_all("line", F.lit(_PRIORITY_CODE), 1))
-                .otherwise(F.regexp_extract_all("line", F.lit(_CODE_WORD), 0))
-            ).alias("pc"),
+        subjects.withColumn("gtrc", F.expr("explode(if(gt <> '' OR pc <> '', cases, NULL))"))
+        .groupBy("file_name", "gtrc")
+        .agg(
+            F.collect_list("gt").alias("titles"),
+            F.expr("collect_list(if(pc <> '', struct(pc, node), NULL)) AS routes"),
         )
-        .where("gtrc <> ''")
-        .distinct()
+        .select("file_name", F.explode("titles").alias("gt"), "gtrc", "routes")
+        .select("file_name", "gt", "gtrc", F.inline_outer("routes"))
+        .fillna("")
     )
 
 
-def logged_titles(logs: DataFrame) -> DataFrame:
-    """Each log's home titles, once per point code of their routing case, with its node's name."""
-    titles = _last_definitions(logs, _TITLES_COMMAND, _TITLE_LINE).toDF("file_name", "gt", "gtrc")
-    nodes = _last_definitions(logs, _NODES_COMMAND, _NODE_LINE).toDF("file_name", "pc", "node")
-    routes = join_lookup(titles, routing_cases(logs), ["file_name", "gtrc"])
-    named = join_lookup(routes, nodes, ["file_name", "pc"])
-    return named.select("file_name", "gt", "gtrc", "pc", "node").fillna("")
-
-
-def _printout_lines(logs: DataFrame, command: str) -> DataFrame:
-    """The trimmed, numbered lines of every finished printout of a command."""
-    printouts = F.regexp_extract_all("log_text", F.lit(f"(?s){command}(.*?)END"), 1)
+def _printout_lines(logs: DataFrame, *commands: str) -> DataFrame:
+    """The trimmed, numbered lines of every finished printout of the commands."""
+    found = (F.regexp_extract_all("log_text", F.lit(f"(?s){name}(.*?)END"), 1) for name in commands)
+    by_command = F.map_from_arrays(F.lit(list(commands)), F.array(*found))
     lines = F.posexplode(F.split("printout", "\n")).alias("line_no", "line")
     return (
-        logs.select("file_name", F.posexplode(printouts).alias("printout_no", "printout"))
-        .select("file_name", "printout_no", lines)
+        logs.select("file_name", F.explode(by_command).alias("command", "printouts"))
+        .repartition("file_name")
+        .select("file_name", "command", F.posexplode("printouts").alias("printout_no", "printout"))
+        .select("file_name", "command", "printout_no", lines)
         .withColumn("line", trimmed("line"))
     )
 
 
-def _last_definitions(logs: DataFrame, command: str, pattern: str) -> DataFrame:
-    """Per log and ``key``, the last ``value`` that a line gives it: the pattern's two groups."""
-    key, value = (F.regexp_extract("line", pattern, part) for part in (1, 2))
+def _with_cases(lines: DataFrame) -> DataFrame:
+    """Each line once per ``pc`` that it gives to a routing case ``gtrc``, or once without.
+
+    A heading line selects one of two table forms. The plain form has a case and all its point
+    codes on one line; the priority form has one per line and names the case only on the first.
+    """
+    heading = "startswith(line, 'GTRC') AND contains(line, '{}')"
+    forms = {"plain": heading.format("PSP"), "priority": heading.format("PRIO")}
+    so_far = Window.partitionBy("file_name", "command", "printout_no").orderBy("line_no")
+    in_priority = F.col("form") == "priority"
+    line = F.when(F.col("command") == _CASES_COMMAND, F.col("line"))
+    priority_case = F.last(F.when(in_priority, captured(line, _PRIORITY_CASE)), ignorenulls=True)
+    case = F.when(in_priority, priority_case.over(so_far)).otherwise(captured(line, _PLAIN_CASE))
+    codes = F.when(in_priority, F.regexp_extract_all(line, F.lit(_PRIORITY_CODE), 1)).otherwise(
+        F.regexp_extract_all(line, F.lit(_CODE_WORD), 0)
+    )
     return (
-        _printout_lines(logs, command)
-        .withColumns({"key": key, "value": value})
-        .where("value <> ''")
-        .groupBy("file_name", "key")
-        .agg(F.expr("max_by(value, struct(printout_no, line_no)) AS value"))
+        lines.withColumn("form", F.last(first_label(forms), ignorenulls=True).over(so_far))
+        .withColumn("gtrc", case)
+        .withColumn("pc", F.explode_outer(codes))
     )
