@@ -36,10 +36,15 @@ def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(F.broadcast(bitmap), marked, "left_semi")
 
 
-def ready_to_write(stored: DataFrame, day: str) -> DataFrame:
-    """Stored rows for copying into a table by day: unshuffled, unless they have too few splits."""
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.hint("rebalance", day) if stored.rdd.getNumPartitions() < cores / 2 else stored
+def only_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that equal a wanted row in its columns. Few of the others are ever shuffled."""
+    keys = wanted.columns
+    return join_lookup(prefiltered(rows, wanted, keys), wanted, keys, "left_semi")
+
+
+def ready_to_write(rows: DataFrame, day: str) -> DataFrame:
+    """The rows gathered by day into files of a good size; a large day is split."""
+    return rows.hint("rebalance", day)
 
 
 def sorted_evenly(rows: DataFrame, key: str) -> DataFrame:

@@ -16,7 +16,8 @@ from ringledger.functions.carriers import (
 )
 from ringledger.functions.rules import first_label, label_of, one_of, stacked
 from ringledger.operators.groups import top_per_group
-from ringledger.operators.profiles import listed_numbers, only_listed
+from ringledger.operators.partitioning import only_among
+from ringledger.operators.profiles import listed_numbers
 from ringledger.operators.routing import NODES
 from ringledger.operators.sampling import sample_per_group
 from ringledger.operators.timeline import calendar, latest, transitions
@@ -25,14 +26,15 @@ from ringledger.operators.timeline import calendar, latest, transitions
 def lookup_status(lines: DataFrame, details: DataFrame, snapshots: DataFrame) -> DataFrame:
     """For each listed number: original operator, current porting status and newest profile."""
     numbers = listed_numbers(lines)
+    details, snapshots = only_among(details, numbers), only_among(snapshots, numbers)
     portings = details.groupBy("msisdn").agg(F.expr("max(struct(mnp_date, nprefix)) AS porting"))
     newest_first = F.struct(-F.unix_date("cdrtime"), "mscid", "imsi", "tick", "pdpcp", "cdrtime")
     profiles = snapshots.fillna("").groupBy("msisdn").agg(F.min(newest_first).alias("newest"))
     original = label_of("left(msisdn, 4)", OPERATOR_BY_PREFIX, "'Unknown'")
     status = label_of("porting.nprefix", PORTING_STATUSES, "porting.nprefix")
     return (
-        numbers.join(only_listed(portings, numbers), "msisdn", "left")
-        .join(only_listed(profiles, numbers), "msisdn", "left")
+        numbers.join(portings, "msisdn", "left")
+        .join(profiles, "msisdn", "left")
         .select(
             "msisdn",
             original.alias("original_operator"),
@@ -46,8 +48,9 @@ def lookup_status(lines: DataFrame, details: DataFrame, snapshots: DataFrame) ->
 
 def lookup_history(lines: DataFrame, details: DataFrame, size: int = 10) -> DataFrame:
     """The newest porting records of each listed number; every repeat takes a place."""
-    counted = details.groupBy("msisdn", F.struct("mnp_date", "nprefix").alias("record")).count()
-    newest = top_per_group(only_listed(counted, listed_numbers(lines)), ["msisdn"], "record", size)
+    listed = only_among(details, listed_numbers(lines))
+    counted = listed.groupBy("msisdn", F.struct("mnp_date", "nprefix").alias("record")).count()
+    newest = top_per_group(counted, ["msisdn"], "record", size)
     copies = newest.select("*", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(size)))))
     return top_per_group(copies, ["msisdn"], "record", size).select(
         "msisdn", "place", "record.mnp_date", "record.nprefix",

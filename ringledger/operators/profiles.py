@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ringledger.functions import profile
 from ringledger.functions.rules import is_set, label_of, quoted, stacked
 from ringledger.functions.text import trimmed
-from ringledger.operators.partitioning import join_lookup
+from ringledger.operators.partitioning import join_lookup, only_among
 
 _SHORT_LIST = 200
 _FEATURES = ("cfu", "cfb", "hold", "caw", "ts11", "ts21", "ts22")
@@ -41,31 +41,21 @@ def scan_filter(lines: DataFrame, *columns: str) -> Column:
     return reduce(operator.or_, (F.col(name).isin(values) for name in columns))
 
 
-def only_listed(aggregated: DataFrame, numbers: DataFrame, key: str = "msisdn") -> DataFrame:
-    """The rows of an aggregation by number whose key is among the numbers.
-
-    If the list is small enough to broadcast, Spark moves this filter below the aggregation.
-    Otherwise the rows are reduced first, so a shared number never floods one join task.
-    """
-    return aggregated.join(numbers.toDF(key), key, "left_semi")
-
-
 def lookup_profiles(day: DataFrame, lines: DataFrame) -> DataFrame:
     """One profile of the day for each listed value that is a known number or a known IMSI."""
     keys = stacked("search_value, search_field", [("msisdn", "'MSISDN'"), ("imsi", "'IMSI'")])
-    profiles = (
-        day.fillna("")
-        .selectExpr(keys, "mscid", *_LOOKUP_COLUMNS)
+    keyed = day.fillna("").selectExpr(keys, "mscid", *_LOOKUP_COLUMNS)
+    found = (
+        only_among(keyed, listed_numbers(lines).toDF("search_value"))
         .groupBy("search_value", "search_field")
         .agg(F.expr(f"min(struct(mscid, {', '.join(_LOOKUP_COLUMNS)})) AS first"))
     )
-    found = only_listed(profiles, listed_numbers(lines), "search_value")
     return found.select("search_value", "search_field", "first.*").drop("mscid")
 
 
 def bulk_profiles(day: DataFrame, lines: DataFrame) -> DataFrame:
     """Per list, every distinct profile that its numbers have on the day, with its row count."""
-    rows = join_lookup(day, listed_numbers(lines), ["msisdn"], "left_semi")
+    rows = only_among(day, listed_numbers(lines))
     variants = rows.fillna("").groupBy(*_BULK_COLUMNS).agg(F.count("*").alias("record_count"))
     listed = join_lookup(variants, listed_numbers(lines, "list_name"), ["msisdn"], "inner")
     return listed.selectExpr("list_name", *_BULK_COLUMNS, "record_count")
