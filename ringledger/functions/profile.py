@@ -34,6 +34,8 @@ FORWARDING_LABELS = {
     "dcfts10fnum": "DCF (Default)",
 }
 
+ACTIVITY_TIMES = ("epslastupdatelocationdate", "epslastactivitydate", "imslastactivitydate")
+
 ANY_ROW = "true"
 VOLTE = "tick = '215'"
 VOWIFI = "epsaccessrestriction = '0'"

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from ringledger.functions import profile
 from ringledger.functions.carriers import HOME, TO_RIVAL
+from ringledger.functions.profile import ACTIVITY_TIMES
 from ringledger.functions.rules import is_set
 from ringledger.schemas import ATTRIBUTES
 
 _IDENTIFIERS = ("imsi", "epsimeisv", "impi", "epsuseripv4address", *profile.FORWARDING_LABELS)
-_ACTIVITY_TIMES = ("epslastupdatelocationdate", "epslastactivitydate", "imslastactivitydate")
 _CODES = tuple(
-    name for name in ATTRIBUTES if name not in ("msisdn", "vlradd", *_IDENTIFIERS, *_ACTIVITY_TIMES)
+    name for name in ATTRIBUTES if name not in ("msisdn", "vlradd", *_IDENTIFIERS, *ACTIVITY_TIMES)
 )
 _IDLE_DAYS = (3, 7, 14, 30, 60)
 _HASHED_FEATURES = 1 << 14
@@ -30,12 +30,12 @@ def profile_features(day: DataFrame) -> DataFrame:
     """
     flags = [is_set(name) for name in ("vlradd", *_IDENTIFIERS)]
     flags += [profile.ROAMING, f"{profile.VOLTE} AND NOT {profile.VOLTE_READY}"]
-    flags += [f"{name} > {days}" for name in _ACTIVITY_TIMES for days in _IDLE_DAYS]
+    flags += [f"{name} > {days}" for name in ACTIVITY_TIMES for days in _IDLE_DAYS]
     values = ", ".join([*_CODES, *(f"if({test}, 'yes', 'no')" for test in flags)])
     traits = f"transform(array({values}), (value, place) -> hash(place, coalesce(value, '')))"
     ages = {
         name: F.expr(f"datediff(cdrtime, try_to_date(left({name}, 8), 'yyyyMMdd'))")
-        for name in _ACTIVITY_TIMES
+        for name in ACTIVITY_TIMES
     }
     numbers = (
         day.where(F.col("msisdn").startswith(HOME.prefix))
@@ -68,11 +68,14 @@ def labelled_candidates(snapshots: DataFrame, details: DataFrame, base_day: date
 
 
 def train(examples: DataFrame) -> LogisticRegressionModel:
-    """Logistic regression. Most traits say nothing about porting, so an L1 penalty prunes them."""
+    """Logistic regression, run until its objective settles.
+
+    Most traits say nothing about porting, so an L1 penalty prunes them.
+    """
     regression = LogisticRegression(
-        labelCol="ported_out", family="binomial", regParam=0.005, elasticNetParam=1.0, maxIter=12
+        labelCol="ported_out", family="binomial", regParam=0.005, elasticNetParam=1.0, tol=1e-4
     )
-    return regression.fit(examples)
+    return regression.setMaxIter(2**31 - 1).fit(examples)
 
 
 def with_risk(model: LogisticRegressionModel, numbers: DataFrame) -> DataFrame:
