@@ -1,16 +1,20 @@
 """One function per command. Its parameters are its options; a returned DataFrame is shown."""
 
+import inspect
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from ringledger import schemas
-from ringledger.operators import ported_numbers, profiles, sketches, store_checks, volte
+from ringledger.operators import deliveries, ported_numbers, profiles, sketches, store_checks, volte
 from ringledger.operators import search as searching
 from ringledger.operators.partitioning import sorted_evenly
 from ringledger.operators.porting_ldif import drop_folder_inventory
+from ringledger.operators.switch_config import KEYWORDS
+from ringledger.operators.timeline import Period
 from ringledger.plans import history as history_jobs
 from ringledger.plans import models, nightly, porting, retention, routing, signalling, subscribers
+from ringledger.plans.dashboard import serve
 from ringledger.plans.reports import write_reports
 from ringledger.queries.catalog import all_queries
 from ringledger.sources import folders
@@ -20,6 +24,7 @@ from ringledger.sources.tables import read_file
 from ringledger.storage.table import Table
 from ringledger.storage.warehouse import Warehouse
 from ringledger.storage.workspace import checkpointed
+from ringledger.streaming import catch_up as late_exports
 from ringledger.streaming import feeds
 from ringledger.streaming.porting import ingest_porting_exports
 from ringledger.streaming.reservations import track_reservations
@@ -65,6 +70,31 @@ def inventory(warehouse: Warehouse, drop: str, run_date: date) -> DataFrame:
     return drop_folder_inventory(listing, warehouse.porting_details.read(), run_date)
 
 
+def audit_feeds(
+    warehouse: Warehouse,
+    drop: str,
+    run_date: date,
+    subscriber_days: int = retention.SUBSCRIBER_DAYS,
+    porting_days: int = retention.PORTING_DAYS,
+) -> DataFrame:
+    """Show which daily exports were loaded, still wait or never came."""
+    stores = warehouse.lake.read(), warehouse.porting_details.read()
+    files = TextFolder(warehouse.spark, drop)
+    return nightly.audit_deliveries(*stores, files, run_date, subscriber_days, porting_days)
+
+
+def expired_files(
+    warehouse: Warehouse,
+    drop: str,
+    run_date: date,
+    subscriber_days: int = retention.SUBSCRIBER_DAYS,
+    porting_days: int = retention.PORTING_DAYS,
+) -> DataFrame:
+    """List the files in the drop folder that have outlived their retention, as they are stored."""
+    listing = TextFolder(warehouse.spark, drop).listing()
+    return deliveries.expired_files(listing, run_date, subscriber_days, porting_days)
+
+
 def ingest_day(warehouse: Warehouse, drop: str, run_date: date, or_all: bool = False) -> None:
     """Load the run date's subscriber exports into the lake."""
     subscribers.ingest_day(warehouse, LdifFolder(warehouse.spark, drop), run_date, or_all)
@@ -94,9 +124,10 @@ def served(warehouse: Warehouse, action: str) -> DataFrame:
     return store_checks.compare_days(warehouse.lake.read(), warehouse.served.read())
 
 
-def adopt(warehouse: Warehouse, table: str, path: str) -> None:
-    """Make existing Parquet data part of a table, without copying it."""
-    warehouse.table(table).adopt(path)
+def import_table(warehouse: Warehouse, table: str, path: str) -> None:
+    """Copy existing Parquet data of any layout into a table, replacing the days that it holds."""
+    target = warehouse.table(table)
+    target.replace(read_file(warehouse.spark, path, target.schema))
 
 
 def prune(
@@ -137,8 +168,21 @@ def report(
         raise SystemExit(f"no report for {', '.join(map(str, run.failed))}")
 
 
+def dashboard(
+    warehouse: Warehouse,
+    rules: str,
+    to: str,
+    day: date | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """Show all panels for a day and a porting period, and export their lists."""
+    prefixes = read_file(warehouse.spark, rules, schemas.VLR_PREFIXES)
+    return serve(warehouse, prefixes, to, day, Period(start, end))
+
+
 def history(warehouse: Warehouse) -> DataFrame:
-    """Add the lake's new days to the profile history and the daily sketches."""
+    """Add the lake's new and late days to the profile history and the daily sketches."""
     history_jobs.catch_up(warehouse)
     return sketches.rolling_subscribers(warehouse.daily_sketches.read())
 
@@ -161,6 +205,11 @@ def audit_routing(warehouse: Warehouse, exports: str, run_date: date) -> DataFra
     return routing.audit(warehouse, files, warehouse.served.read([run_date]), run_date)
 
 
+def repair_routing(warehouse: Warehouse, to: str) -> DataFrame:
+    """Write each routing node's work orders, from the latest run and the latest day."""
+    return routing.plan_repairs(_day_of(warehouse.routing_served), _day_of(warehouse.served), to)
+
+
 def audit_titles(
     warehouse: Warehouse,
     to: str,
@@ -176,7 +225,7 @@ def audit_titles(
         warehouse,
         to,
         sheet=read_audit_sheet(spark, sheet) if sheet else None,
-        exports=folders.read_lines(spark, exports) if exports else None,
+        exports=folders.read_lines(spark, exports, KEYWORDS) if exports else None,
         logs=folders.read_switch_logs(spark, logs) if logs else None,
         issue=issue,
         text=text,
@@ -185,7 +234,8 @@ def audit_titles(
 
 def prefix_routes(warehouse: Warehouse, exports: str, to: str) -> DataFrame:
     """Extract the dialled-prefix routing table of each configuration export."""
-    return signalling.export_prefix_routes(folders.read_lines(warehouse.spark, exports), to)
+    lines = folders.read_lines(warehouse.spark, exports, KEYWORDS)
+    return signalling.export_prefix_routes(lines, to)
 
 
 def reserve(warehouse: Warehouse, requests: str, to: str | None = None) -> DataFrame:
@@ -255,9 +305,25 @@ def stream(warehouse: Warehouse, job: str, path: str, interval: str | None = Non
     start(warehouse, feed).awaitTermination()
 
 
-def query(warehouse: Warehouse, name: str) -> DataFrame:
+def catch_up(warehouse: Warehouse, drop: str, interval: str | None = None) -> DataFrame:
+    """Stream late and re-sent exports into the lake, served table, porting tables and history."""
+    late_exports.catch_up(warehouse, feeds.drop_folder_feed(warehouse.spark, drop, interval=interval))
+    return nightly.store_status(warehouse)
+
+
+def query(
+    warehouse: Warehouse,
+    name: str,
+    day: date | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
     """Run a ready-made query on the warehouse, or on any folder of Parquet tables."""
-    return all_queries()[name](warehouse.spark, warehouse.root)
+    run = all_queries()[name]
+    chosen = {key: value for key, value in {"day": day, "start": start, "end": end}.items() if value}
+    if unknown := chosen.keys() - inspect.signature(run).parameters.keys():
+        raise SystemExit(f"{name} takes no --{min(unknown)}")
+    return run(warehouse.spark, warehouse.root, **chosen)
 
 
 def _day_of(table: Table, day: date | None = None) -> DataFrame:

@@ -40,6 +40,8 @@ _OPTIONS = {
     "to": {"help": "new folder for the CSV output"},
     "run_date": {"type": date.fromisoformat, "help": "date of the run, as YYYY-MM-DD"},
     "day": {"type": date.fromisoformat, "help": "day to read, as YYYY-MM-DD"},
+    "start": {"type": date.fromisoformat, "help": "first day of the period, as YYYY-MM-DD"},
+    "end": {"type": date.fromisoformat, "help": "last day of the period, as YYYY-MM-DD"},
     "subscriber_days": {"type": int, "help": "days of snapshots to keep (%(default)s)"},
     "porting_days": {"type": int, "help": "days of porting records to keep (%(default)s)"},
     "keep_days": {"type": int, "help": "days of reports to keep (%(default)s)"},

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.rules import Conditions, bit_mask
+from ringledger.operators.partitioning import prefiltered
 
 
 def flag_rows(snapshots: DataFrame, conditions: Conditions) -> DataFrame:
@@ -24,6 +25,15 @@ def merge_flags(flagged: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def new_flags(numbers: DataFrame, known: DataFrame) -> DataFrame:
+    """Rows merged per day and number, less the flags that the known rows already have."""
+    keys = ["cdrtime", "msisdn"]
+    earlier = prefiltered(known, numbers, keys).groupBy(keys).agg(F.bit_or("flags").alias("known"))
+    return numbers.join(earlier, keys, "left").selectExpr(
+        *keys, "records", "flags & ~coalesce(known, 0) AS flags"
+    )
+
+
 def flag_counts(conditions: Conditions) -> list[Column]:
     """Aggregates that count the merged rows meeting each condition."""
     return [

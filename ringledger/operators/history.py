@@ -1,8 +1,9 @@
 """How subscriptions change from one snapshot day to the next."""
 
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions import profile
@@ -37,23 +38,36 @@ def profile_versions(snapshots: DataFrame) -> DataFrame:
     return runs.selectExpr("mscid", "first_day AS valid_from", "day_after AS valid_to", "profile.*")
 
 
-def merge_day(history: DataFrame, snapshots: DataFrame, day: date) -> DataFrame:
-    """The versions that end on ``day`` or are open after it. Those closed earlier cannot change.
+def revise_versions(
+    versions: DataFrame,
+    snapshots: DataFrame,
+    first: date,
+    kept_days: Collection[date],
+    new_days: Collection[date],
+) -> DataFrame:
+    """The versions that end on ``first`` or later, once the snapshots' ``new_days`` are merged in.
 
-    An earlier merge of the same day is undone first, so the day can be merged again, also with
-    corrected rows.
+    Versions say what every subscription's profile was on each of the ``kept_days``, so those days
+    need no snapshots any more. Of the days before ``first``, only the last one matters.
     """
-    was_open = (F.col("valid_from") < day) & (F.isnull("valid_to") | (F.col("valid_to") == day))
-    before = history.where(was_open).select("mscid", "valid_from", F.struct(*PROFILE).alias("old"))
-    today = _daily_profiles(snapshots.where(F.col("cdrtime") == day))
-    changed = "NOT old <=> profile"
-    carried = f"struct(valid_from, if({changed}, DATE '{day}', NULL) AS valid_to, old AS profile)"
-    opened = f"if({changed}, struct(cdrtime AS valid_from, NULL AS valid_to, profile), NULL)"
-    return (
-        before.join(today, "mscid", "full")
-        .selectExpr("mscid", f"inline(array({carried}, {opened}))")
-        .where("valid_from IS NOT NULL")
-        .select("mscid", "valid_from", "valid_to", "profile.*")
+    anchor = sorted(day for day in kept_days if day < first)[-1:]
+    retold = [*anchor, *(day for day in kept_days if day > first)]
+    remembered = (
+        versions.withColumn("cdrtime", F.explode(_dates(retold)))
+        .where("valid_from <= cdrtime AND (cdrtime < valid_to OR valid_to IS NULL)")
+        .select(
+            "mscid",
+            "cdrtime",
+            F.struct(*PROFILE).alias("profile"),
+            F.when(F.col("cdrtime") < first, F.col("valid_from")).alias("since"),
+        )
+    )
+    profiles = remembered.unionByName(_daily_profiles(snapshots), allowMissingColumns=True)
+    days = versions.sparkSession.tvf.explode(_dates([*retold, *new_days])).toDF("cdrtime")
+    since = F.min("since").alias("since")
+    runs = unbroken_runs(profiles, "mscid", "cdrtime", ["profile"], calendar(days, "cdrtime"), since)
+    return runs.selectExpr(
+        "mscid", "coalesce(since, first_day) AS valid_from", "day_after AS valid_to", "profile.*"
     )
 
 
@@ -75,3 +89,7 @@ def newest_profiles(seen: DataFrame) -> DataFrame:
 def _daily_profiles(snapshots: DataFrame) -> DataFrame:
     rows = snapshots.select("mscid", "cdrtime", *PROFILE).fillna("", list(PROFILE))
     return rows.groupBy("mscid", "cdrtime").agg(F.max(F.struct(*PROFILE)).alias("profile"))
+
+
+def _dates(days: list[date]) -> Column:
+    return F.lit(days).cast("array<date>")

@@ -7,7 +7,8 @@ holder of a code is always its first reserve after its last undo.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.functions.rules import is_set
+from ringledger.functions.rules import first_label, is_blank, is_set
+from ringledger.operators.groups import with_greatest_before
 from ringledger.operators.partitioning import join_lookup
 from ringledger.operators.register import IS_FREE, IS_TITLE
 
@@ -63,6 +64,39 @@ def apply_reservations(register: DataFrame, standing: DataFrame) -> DataFrame:
     )
 
 
+def request_outcomes(register: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every request once: whether it succeeded, why not, and who held its code just before.
+
+    A code's undos cut its requests into terms, and the first valid reserve of a term holds the
+    code for the rest of it. Both are found by aggregation, however many requests a code has.
+    """
+    codes = register.groupBy(*_CODE).agg(F.expr(f"bool_or({IS_FREE}) AS free"))
+    once = requests.drop("remark", "requested_by").distinct()
+    hour, order = F.expr("left(string(requested_at), 13)"), F.expr(_REQUEST_ORDER)
+    termed = with_greatest_before(once, _CODE, hour, order, F.expr(_IS_UNDO), "last_undo")
+    termed = join_lookup(termed, codes, _CODE).withColumn("term", F.struct(*_CODE, "last_undo"))
+    winners = termed.where(f"free AND {_IS_RESERVE}").groupBy("term").agg(F.min(order).alias("first"))
+    held = "holder_request_id IS NOT NULL"
+    outcomes = {
+        "released": f"{_IS_UNDO} AND {held}",
+        "not_held": _IS_UNDO,
+        "unknown_request": "request_type <> 'reserve'",
+        "unknown_code": "free IS NULL",
+        "not_free": "NOT free",
+        "already_held": held,
+        "no_name": is_blank("assigned_name"),
+    }
+    return (
+        join_lookup(termed, winners, ["term"])
+        .withColumn("holder_request_id", F.when(F.col("first") < order, F.col("first.request_id")))
+        .withColumn("outcome", first_label(outcomes, "'reserved'"))
+        .selectExpr(
+            "request_id", "requested_at", "request_type", *_CODE,
+            "outcome IN ('reserved', 'released') AS succeeded", "outcome", "holder_request_id",
+        )
+    )
+
+
 def _free_codes(register: DataFrame) -> DataFrame:
     first = F.expr("min(struct(row_no, status, node, remark)) AS first")
     return register.where(IS_FREE).groupBy(*_CODE).agg(first)

@@ -10,7 +10,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.functions.rules import first_label, is_set, one_of, tallies
+from ringledger.functions.carriers import MOBILE_NUMBER_PREFIX
+from ringledger.functions.profile import VOLTE
+from ringledger.functions.rules import first_label, is_set, one_of, quoted, stacked, tallies
 from ringledger.operators.timeline import calendar, transitions
 
 NODES = ("SIPW", "KIPW", "YIPW")
@@ -20,7 +22,10 @@ OK, MISSING, MISMATCH = "OK", "MISSING", "PATTERN_MISMATCH"
 
 # The first field of a repeated header line, and the words that exports write for "no value".
 _HEADER_FIELD = "enumDn"
-_NO_VALUE = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
+_NO_VALUE = (
+    "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A", "#N/A N/A", "#NA", "<NA>",
+    "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
 
 
 def routing_records(lines: DataFrame, node_files: Mapping[str, str], run_date: date) -> DataFrame:
@@ -145,3 +150,34 @@ def inconsistent_numbers(merged: DataFrame) -> DataFrame:
     return merged.select(
         "process_date", "msisdn", status().alias("status"), F.expr(f"{present} AS nodes_present")
     ).where(f"status <> '{OK}'")
+
+
+def repair_orders(run: DataFrame, day: DataFrame) -> DataFrame:
+    """What each node must 'add', 'replace' or 'remove' to agree with the directory and the others.
+
+    A VoLTE number's target is the pattern of most of the nodes that hold it. Without one, all three
+    nodes get a 'review'. The day's numbers are stacked onto the run's, so one grouping does it all.
+    """
+    volte = day.where(VOLTE).selectExpr("msisdn", "true AS volte")
+    sightings = node_patterns(run).unionByName(volte, allowMissingColumns=True)
+    greatest = (F.max(name).alias(name) for name in (*PATTERN_COLUMNS, "volte"))
+    held = f"array_compact(array({', '.join(PATTERN_COLUMNS)}))"
+    majority = "filter(held, one -> one <> '' AND 2 * size(array_remove(held, one)) < size(held))"
+    actions = {
+        "review": "volte AND target_pattern IS NULL",
+        "add": "volte AND current_pattern IS NULL",
+        "replace": "volte AND current_pattern <> target_pattern",
+        "remove": "volte IS NULL AND current_pattern IS NOT NULL "
+        f"AND startswith(msisdn, '{MOBILE_NUMBER_PREFIX}')",
+    }
+    per_node = stacked("node, current_pattern", zip(map(quoted, NODES), PATTERN_COLUMNS))
+    return (
+        sightings.where(is_set("msisdn"))
+        .groupBy("msisdn")
+        .agg(*greatest)
+        .withColumn("held", F.expr(held))
+        .selectExpr("msisdn", "volte", f"if(volte, get({majority}, 0), NULL) AS target_pattern", per_node)
+        .withColumn("action", first_label(actions))
+        .where("action IS NOT NULL")
+        .select("msisdn", "node", "action", "current_pattern", "target_pattern")
+    )

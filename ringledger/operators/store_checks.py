@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions import profile
-from ringledger.functions.rules import bit_mask, first_label
+from ringledger.functions.rules import bit_mask, first_label, tallies
 from ringledger.operators.distinct_counts import flag_counts, flag_rows, merge_flags
 from ringledger.schemas import ATTRIBUTES
 
@@ -107,11 +107,18 @@ def sync_effect(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def dated_status(dataset: str, rows: DataFrame, day: str) -> DataFrame:
     """Per date of a subscriber or porting store: records, distinct numbers and source files."""
-    dates = rows.groupBy(F.col(day).alias("data_date"))
-    return (
-        dates.agg(F.count("*").alias("records"), F.count_distinct("msisdn").alias("numbers"))
-        .join(dates.agg(F.count_distinct("source_file").alias("files")), "data_date")
-        .select(F.lit(dataset).alias("dataset"), "*")
+    names = rows.selectExpr(f"{day} AS data_date", "posexplode(array(msisdn, source_file))")
+    counts = names.groupBy("data_date", "pos", "col").count()
+    return counts.groupBy(F.lit(dataset).alias("dataset"), "data_date").agg(
+        *tallies({"records": "pos = 0"}, "count"), *tallies({"numbers": "pos = 0", "files": "pos = 1"})
+    )
+
+
+def file_status(dataset: str, rows: DataFrame, day: str) -> DataFrame:
+    """Per date and source file of a store: records and distinct numbers."""
+    keys = F.lit(dataset).alias("dataset"), F.col(day).alias("data_date"), "source_file"
+    return rows.groupBy(*keys).agg(
+        F.count("*").alias("records"), F.count_distinct("msisdn").alias("numbers")
     )
 
 

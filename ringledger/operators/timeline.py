@@ -4,10 +4,38 @@ Days can be missing, so "the day before" always means the previous day that the
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_WEEK = 7
+
+
+@dataclass(frozen=True)
+class Period:
+    """Calendar days, both ends included. By default the latest day and the seven before it."""
+
+    start: date | None = None
+    end: date | None = None
+
+    def __post_init__(self):
+        if self.start and self.end and self.end < self.start:
+            raise ValueError(f"the period ends on {self.end}, before it starts on {self.start}")
+
+    def ending_by(self, latest_day: date) -> "Period":
+        """The period with both ends, given the latest day."""
+        end = self.end or latest_day
+        return Period(self.start or end - timedelta(_WEEK), end)
+
+    def select(self, rows: DataFrame, day: str) -> tuple[DataFrame, int]:
+        """The period's rows, and its length in days."""
+        if self == Period():
+            return latest(rows, day, _WEEK), _WEEK + 1
+        fixed = self.ending_by(self.end or rows.agg(F.max(day)).first()[0] or self.start)
+        return rows.where(F.col(day).between(fixed.start, fixed.end)), (fixed.end - fixed.start).days + 1
+
 
 def latest(rows: DataFrame, day: str, days_back: int = 0) -> DataFrame:
     """The rows of the greatest day and of the ``days_back`` calendar days before it.
@@ -56,12 +84,12 @@ def transitions(states: DataFrame, key: str, day: str, days: DataFrame) -> DataF
 
 
 def unbroken_runs(
-    states: DataFrame, key: str, day: str, values: Sequence[str], days: DataFrame
+    states: DataFrame, key: str, day: str, values: Sequence[str], days: DataFrame, *more: Column
 ) -> DataFrame:
     """Collapse consecutive days on which a key is present with the same values.
 
     ``states`` has one row per key and day. Each run has ``first_day``, ``last_day``, its length
-    ``days`` and ``day_after``, which is null while the run lasts.
+    ``days`` and ``day_after``, which is null while the run lasts, and the aggregates ``more``.
     """
     history = Window.partitionBy(key, *values).orderBy(day)
     return (
@@ -73,6 +101,7 @@ def unbroken_runs(
             F.max(day).alias("last_day"),
             F.count("*").cast("int").alias("days"),
             F.max_by("next_day", day).alias("day_after"),
+            *more,
         )
         .drop("run")
     )

@@ -1,49 +1,47 @@
 """Compact tables that outlive the snapshots' retention: profile versions and daily sketches."""
 
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.operators import history, sketches
+from ringledger.storage.table import Table
 from ringledger.storage.warehouse import Warehouse
 
-# Versions are stored under the day they ended, so a merge leaves the closed ones untouched.
+# Versions are stored under the day they ended, so a merge leaves those closed before it untouched.
 _STILL_OPEN = date.max
 
 
 def build_history(warehouse: Warehouse, snapshots: DataFrame, through: date) -> None:
     """Replace the profile history with that of the snapshot days up to ``through``."""
-    versions = history.profile_versions(snapshots.where(F.col("cdrtime") <= through))
-    by_end = _with_end_day(versions).hint("rebalance", "closed_on")
-    warehouse.profile_history.overwrite(by_end, through=str(through))
+    rows = snapshots.where(F.col("cdrtime") <= through)
+    days = dict.fromkeys(map(str, warehouse.lake.partitions_of(rows)))
+    warehouse.profile_history.overwrite(_by_end_day(history.profile_versions(rows)), days=days)
 
 
 def merge_into_history(warehouse: Warehouse, snapshots: DataFrame, day: date) -> None:
-    """Merge one snapshot day into the history: the next one, or the last one again."""
-    table = warehouse.profile_history
-    through = table.notes().get("through", "")
-    if str(day) < through:
-        raise ValueError(f"the history already runs through {through}; rebuild it to add {day}")
-    if snapshots.where(F.col("cdrtime") == day).isEmpty():
+    """Merge one snapshot day into the history: a new one, a late one, or a known one again."""
+    rows = snapshots.where(F.col("cdrtime") == day)
+    if rows.isEmpty():
         raise ValueError(f"there is no snapshot of {day}; merging it would close every version")
-    versions = history.merge_day(table.read([day, _STILL_OPEN]), snapshots, day)
-    table.replace(_with_end_day(versions), also=[day, _STILL_OPEN], through=str(day))
+    _revise(warehouse.profile_history, rows, {day: None}, ())
 
 
-def catch_up(warehouse: Warehouse) -> None:
-    """Bring the history and the sketches up to the lake's latest day, before its days expire.
+def update_history(warehouse: Warehouse, emptied: Collection[date] = ()) -> None:
+    """Merge every day that the lake has written since, however late, and forget ``emptied`` days."""
+    table = warehouse.profile_history
+    known = _known_days(table)
+    changed = dict(warehouse.lake.versions().items() - known.items())
+    if changed or known.keys() & set(emptied):
+        _revise(table, warehouse.lake.read(changed), changed, emptied)
 
-    A day that is backfilled behind the last merged one reaches the sketches but not the history.
-    """
-    lake, through = warehouse.lake, warehouse.profile_history.notes().get("through")
-    days = [day for day in lake.partitions() if str(day) >= (through or "")]
-    if through is None and days:
-        build_history(warehouse, lake.read(), through=days[-1])
-    else:
-        for day in days:
-            merge_into_history(warehouse, lake.read([day]), day)
-    warehouse.daily_sketches.refresh_from(lake, sketches.daily_sketches)
+
+def catch_up(warehouse: Warehouse) -> None:
+    """Bring the history and the sketches in step with the lake, before its days expire."""
+    update_history(warehouse)
+    warehouse.daily_sketches.refresh_from(warehouse.lake, sketches.daily_sketches)
 
 
 def read_history(warehouse: Warehouse) -> DataFrame:
@@ -56,5 +54,23 @@ def store_sketches(warehouse: Warehouse, snapshots: DataFrame) -> None:
     warehouse.daily_sketches.replace(sketches.daily_sketches(snapshots))
 
 
-def _with_end_day(versions: DataFrame) -> DataFrame:
-    return versions.withColumn("closed_on", F.coalesce("valid_to", F.lit(_STILL_OPEN)))
+def _known_days(table: Table) -> dict[date, str | None]:
+    """The days in the history, each with the version of the lake's day that it came from."""
+    return {date.fromisoformat(day): origin for day, origin in table.notes().get("days", {}).items()}
+
+
+def _revise(
+    table: Table, snapshots: DataFrame, changed: Mapping[date, str | None], emptied: Collection[date]
+) -> None:
+    first = min([*changed, *emptied])
+    known = _known_days(table)
+    kept = {day: known[day] for day in known.keys() - {*changed, *emptied}}
+    affected = [closed_on for closed_on in table.partitions() if closed_on >= first]
+    versions = history.revise_versions(table.read(affected), snapshots, first, kept, changed)
+    days = {str(day): origin for day, origin in {**kept, **changed}.items()}
+    table.replace(_by_end_day(versions), also=affected, days=days)
+
+
+def _by_end_day(versions: DataFrame) -> DataFrame:
+    closed_on = F.coalesce("valid_to", F.lit(_STILL_OPEN))
+    return versions.withColumn("closed_on", closed_on).hint("rebalance", "closed_on")

@@ -1,6 +1,6 @@
 """The jobs that take a drop folder all the way to the served tables.
 
-Every step replaces whole days in one commit and works out from the tables what is left to do, so
+Every step replaces whole days at once and works out from the tables what is left to do, so
 a job can be started again after a stop at any point.
 """
 
@@ -10,13 +10,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from ringledger.functions.file_names import IS_LDIF_FILE
-from ringledger.operators import store_checks
+from ringledger.operators import deliveries, store_checks
 from ringledger.operators.porting_balances import store_totals
 from ringledger.plans import porting, retention, subscribers
 from ringledger.plans.reports import write_reports
 from ringledger.plans.steps import side_by_side
 from ringledger.sources.folders import FileSet
 from ringledger.storage.warehouse import Warehouse
+from ringledger.storage.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +45,7 @@ def daily_run(
             log.exception("the reports could not be written; the loaded data is not affected")
 
     def update_porting() -> None:
-        porting.fill_gaps(warehouse, drop, since=retention.oldest_kept(run_date, porting_days))
+        porting.fill_gaps(warehouse, drop)
         retention.prune_porting(warehouse, run_date, porting_days)
 
     side_by_side(warehouse.spark, update_subscribers, update_porting)
@@ -67,6 +68,32 @@ def first_load(warehouse: Warehouse, drop: FileSet, run_date: date) -> DataFrame
     return load_totals(warehouse)
 
 
+def audit_deliveries(
+    snapshots: DataFrame,
+    details: DataFrame,
+    drop: FileSet,
+    run_date: date,
+    subscriber_days: int = retention.SUBSCRIBER_DAYS,
+    porting_days: int = retention.PORTING_DAYS,
+) -> DataFrame:
+    """The state of each feed on each retained day; warns about those missing on the run date."""
+    stores = (
+        (snapshots, "cdrtime", deliveries.SUBSCRIBER_FEEDS, subscriber_days),
+        (details, "mnp_date", deliveries.PORTING_FEEDS, porting_days),
+    )
+    listing = checkpointed(drop.listing().select("file_name"))
+    directory, ported = (
+        deliveries.feed_deliveries(
+            rows, day, listing, feeds, retention.oldest_kept(run_date, kept), run_date
+        )
+        for rows, day, feeds, kept in stores
+    )
+    audit = checkpointed(directory.union(ported))
+    for row in audit.where(f"data_date = DATE '{run_date}' AND status = 'missing'").collect():
+        log.warning("the export %s of %s is missing", row.feed, run_date)
+    return audit
+
+
 def store_status(warehouse: Warehouse) -> DataFrame:
     """Records, numbers and files per date of the served table ('udc') and of porting ('mnp')."""
     served = store_checks.dated_status("udc", warehouse.served.read(), "cdrtime")

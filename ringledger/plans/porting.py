@@ -26,14 +26,14 @@ def import_details(warehouse: Warehouse, details: DataFrame) -> None:
     warehouse.porting_details.replace(ready_to_write(details, "mnp_date"))
 
 
-def fill_gaps(warehouse: Warehouse, drop: FileSet, since: date = date.min) -> list[date]:
-    """Load the exports of every date from ``since`` on that is not stored; return those dates."""
-    return _load(warehouse, drop, warehouse.porting_details.partitions(), since)
+def fill_gaps(warehouse: Warehouse, drop: FileSet) -> list[date]:
+    """Load the exports of every date that is not stored; return those dates."""
+    return _load(warehouse, drop, warehouse.porting_details.partitions())
 
 
 def reload(warehouse: Warehouse, drop: FileSet) -> list[date]:
     """Load every export, replacing all stored rows of its date; return those dates."""
-    return _load(warehouse, drop, stored=(), since=date.min)
+    return _load(warehouse, drop, stored=())
 
 
 def refresh_counts(warehouse: Warehouse) -> None:
@@ -43,7 +43,7 @@ def refresh_counts(warehouse: Warehouse) -> None:
     counts.refresh_from(details, porting_counts)
 
 
-def _load(warehouse: Warehouse, drop: FileSet, stored: Collection[date], since: date) -> list[date]:
+def _load(warehouse: Warehouse, drop: FileSet, stored: Collection[date]) -> list[date]:
     exports = drop.listing().where(IS_PORTING_FILE).select("file_name", file_date(), "size_bytes")
     chosen = {}
     for name, day, size in exports.collect():
@@ -53,8 +53,6 @@ def _load(warehouse: Warehouse, drop: FileSet, stored: Collection[date], since:
             log.warning("skipped %s: it has only %d bytes", name, size)
         elif day in stored:
             log.info("skipped %s: %s is already stored", name, day)
-        elif day < since:
-            log.info("skipped %s: %s has expired", name, day)
         else:
             chosen[name] = day
     if chosen:

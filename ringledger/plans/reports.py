@@ -14,6 +14,8 @@ from ringledger.storage.table import Table
 
 log = logging.getLogger(__name__)
 
+REPORTED_DAYS = 15
+
 
 class ReportRun(NamedTuple):
     """The latest snapshot days, and those among them whose report was written or failed."""
@@ -29,19 +31,16 @@ def write_reports(
     rules: DataFrame,
     run_date: date,
     keep_days: int = REPORT_DAYS,
+    latest_days: int = REPORTED_DAYS,
 ) -> ReportRun:
-    """Write the reports of the latest ``keep_days`` snapshot days, then expire the old ones.
+    """Write the reports of the ``latest_days`` snapshot days, then expire the old ones.
 
     The run date's report is always rewritten, an older one only if it is missing or its day was
-    loaded again since. A day whose report would expire at once gets none.
+    loaded again since.
     """
-    loads = _latest_loads(snapshots, keep_days)
+    loads = _latest_loads(snapshots, latest_days)
     stale = reports.outdated(loads)
-    due = {
-        day: load
-        for day, load in loads.items()
-        if (day in stale or day == run_date) and day >= oldest_kept(run_date, keep_days)
-    }
+    due = {day: load for day, load in loads.items() if day in stale or day == run_date}
     failed = _write_days(reports, snapshots, rules, due) if due else []
     expire(reports, run_date, keep_days)
     return ReportRun(sorted(loads), sorted(due.keys() - failed), sorted(failed))

@@ -23,16 +23,13 @@ def oldest_kept(run_date: date, keep_days: int) -> date:
 def expire(table: Table, run_date: date, keep_days: int) -> list[date]:
     """Take the expired days out of a table and return them. No kept day is read or rewritten.
 
-    Their folders are removed if this run wrote them; older ones are reported as obsolete.
+    Their folders are deleted if this run wrote them, and otherwise set aside.
     """
     cutoff = oldest_kept(run_date, keep_days)
     expired = [day for day in table.partitions() if day < cutoff]
-    table.drop(expired)
-    table.tidy()
     if expired:
-        log.info("%s: %d days expired", table.path, len(expired))
-    if left_behind := table.obsolete():
-        log.info("%s: %d obsolete paths of earlier runs remain", table.path, len(left_behind))
+        table.drop(expired)
+        log.info("%s: %d days expired; obsolete: %s", table.path, len(expired), table.obsolete())
     return expired
 
 
@@ -45,6 +42,6 @@ def prune_subscribers(
 
 
 def prune_porting(warehouse: Warehouse, run_date: date, keep_days: int = PORTING_DAYS) -> None:
-    """Expire dates from the porting details and counts."""
-    expire(warehouse.porting_details, run_date, keep_days)
-    expire(warehouse.porting_counts, run_date, keep_days)
+    """Expire dates from the porting details, the stream state behind them and the counts."""
+    for table in (warehouse.porting_arrivals, warehouse.porting_details, warehouse.porting_counts):
+        expire(table, run_date, keep_days)

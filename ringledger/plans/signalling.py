@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ringledger.functions.clock import utc_now
@@ -19,13 +19,18 @@ from ringledger.storage.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 
-_EXAMPLES_IN_LOG = 20
-
 
 def upload_sheet(warehouse: Warehouse, sheet: DataFrame) -> DataFrame:
-    """Replace the stored register with the sheet's lists and return it; warn about bad titles."""
-    warehouse.register.overwrite(register.split_sheet(sheet))
-    _warn_about(register.unreadable_titles(sheet), "title cells that hold no number")
+    """Replace the stored register with the sheet's lists and return it; list the bad titles."""
+    rejects, counted = warehouse.rejected_titles, Observation()
+    unreadable = register.unreadable_titles(sheet).observe(counted, F.count("*").alias("cells"))
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.register.overwrite(register.split_sheet(sheet)),
+        lambda: rejects.overwrite(unreadable),
+    )
+    if cells := counted.get["cells"]:
+        log.warning("%d title cells hold no number; they are listed in %s", cells, rejects.path)
     return warehouse.register.read()
 
 
@@ -75,7 +80,10 @@ def audit_titles(
 
 
 def export_prefix_routes(lines: DataFrame, path: str) -> DataFrame:
-    """Write each export's prefixes and routes to a folder of its own, and return all of them."""
+    """Write each export's prefixes and routes to a folder of its own, and return all of them.
+
+    Exports that have none are listed in the folder ``<path>-none``.
+    """
     routes = checkpointed(prefix_routes(lines))
     # Creating a folder costs more than filling it, so even few rows are written by all cores.
     tasks = max(routes.rdd.getNumPartitions(), lines.sparkSession.sparkContext.defaultParallelism)
@@ -83,8 +91,11 @@ def export_prefix_routes(lines: DataFrame, path: str) -> DataFrame:
     in_order = routes.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     export_csv(in_order.drop("line_no"), path, folder_per="file_name")
     every_file, with_routes = (rows.select("file_name").distinct() for rows in (lines, routes))
-    without_routes = every_file.join(with_routes, "file_name", "left_anti")
-    _warn_about(without_routes, "exports without prefix routes")
+    without_routes = checkpointed(every_file.join(with_routes, "file_name", "left_anti"))
+    if files := without_routes.count():
+        listed = f"{path.rstrip('/')}-none"
+        export_csv(without_routes, listed)
+        log.warning("%d exports have no prefix routes; they are listed in %s", files, listed)
     return routes
 
 
@@ -125,10 +136,3 @@ def _upload_with_receipt(
         .groupBy(F.lit(source).alias("source"), "file_name")
         .agg(F.sum("rows").alias("row_count"), utc_now().alias("uploaded_at"))
     )
-
-
-def _warn_about(findings: DataFrame, what: str) -> None:
-    examples = findings.take(_EXAMPLES_IN_LOG)
-    if examples:
-        total = len(examples) if len(examples) < _EXAMPLES_IN_LOG else findings.count()
-        log.warning("%d %s, such as %s", total, what, [tuple(row) for row in examples])

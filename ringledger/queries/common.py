@@ -4,10 +4,15 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ringledger.operators.partitioning import sorted_evenly
 from ringledger.operators.timeline import latest
-from ringledger.sources.tables import read_table
+from ringledger.plans.porting import import_details
+from ringledger.plans.subscribers import import_snapshots
+from ringledger.schemas import SNAPSHOTS
+from ringledger.sources.folders import LandedFiles
+from ringledger.sources.tables import find_table, read_file, read_table
 from ringledger.storage.exports import export_csv
 from ringledger.storage.warehouse import Warehouse
 from ringledger.storage.workspace import checkpointed, work_folder
@@ -17,14 +22,20 @@ log = logging.getLogger(__name__)
 DEFAULT_RUN_DATE = date(2026, 1, 4)
 
 
-def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The subscriber rows of all days."""
-    return read_table(spark, data_dir, "udc_snapshots")
+def snapshots(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """The subscriber rows of all days or of one: the served table's if there is one."""
+    served = find_table(spark, data_dir, "udc_served")
+    if served:
+        rows = read_file(spark, served, SNAPSHOTS)
+    else:
+        rows = read_table(spark, data_dir, "udc_snapshots")
+    return rows.where(F.col("cdrtime") == day) if day else rows
 
 
-def latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The subscriber rows of the latest day."""
-    return latest(snapshots(spark, data_dir), "cdrtime")
+def latest_day(spark: SparkSession, data_dir: str, instead: date | None = None) -> DataFrame:
+    """The subscriber rows of the latest day, unless another is chosen."""
+    rows = snapshots(spark, data_dir, instead)
+    return rows if instead else latest(rows, "cdrtime")
 
 
 def latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +50,21 @@ def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
     return warehouse
 
 
+def fill_lake(warehouse: Warehouse, data_dir: str) -> None:
+    """Start a warehouse's lake from a copy of the snapshot table."""
+    import_snapshots(warehouse, read_table(warehouse.spark, data_dir, "udc_snapshots"))
+
+
+def fill_porting(warehouse: Warehouse, data_dir: str) -> None:
+    """Start a warehouse's porting details from a copy of their table."""
+    import_details(warehouse, read_table(warehouse.spark, data_dir, "mnp_details"))
+
+
+def drop_folder(spark: SparkSession, data_dir: str) -> LandedFiles:
+    """The LDIF exports."""
+    return LandedFiles(read_table(spark, data_dir, "ldif_blocks"))
+
+
 def exported(rows: DataFrame, name: str, order_by: str | None = None) -> DataFrame:
     """The rows, computed once for both a CSV export and the caller."""
     rows = checkpointed(rows)

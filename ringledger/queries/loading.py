@@ -4,25 +4,36 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringledger.operators import porting_ldif, store_checks, subscriber_ldif
+from ringledger.operators import deliveries, porting_ldif, store_checks, subscriber_ldif
 from ringledger.plans import nightly, porting, retention, subscribers
 from ringledger.plans.steps import side_by_side
-from ringledger.queries.common import DEFAULT_RUN_DATE, new_warehouse, snapshots
-from ringledger.sources.folders import LandedFiles
-from ringledger.sources.tables import read_table, table_path
+from ringledger.queries.common import (
+    DEFAULT_RUN_DATE,
+    drop_folder,
+    exported,
+    fill_lake,
+    fill_porting,
+    new_warehouse,
+    snapshots,
+)
+from ringledger.sources.tables import read_table
 from ringledger.storage.workspace import checkpointed
 
 DEFAULT_BACKFILL_DATE = DEFAULT_RUN_DATE + timedelta(days=1)
+DEFAULT_CLEANUP_DATE = DEFAULT_RUN_DATE + timedelta(days=2)
 
 
 def daily_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Run the nightly job on stores that start from the tables, and show them date by date."""
     warehouse = new_warehouse(spark, "daily-run")
-    warehouse.lake.adopt(table_path(data_dir, "udc_snapshots"))
-    warehouse.served.adopt(table_path(data_dir, "udc_snapshots"))
-    warehouse.porting_details.adopt(table_path(data_dir, "mnp_details"))
+
+    def fill_subscriber_stores() -> None:
+        fill_lake(warehouse, data_dir)
+        subscribers.migrate(warehouse)
+
+    side_by_side(spark, fill_subscriber_stores, lambda: fill_porting(warehouse, data_dir))
     rules = read_table(spark, data_dir, "vlr_prefixes")
-    return nightly.daily_run(warehouse, _drop_folder(spark, data_dir), rules, run_date)
+    return nightly.daily_run(warehouse, drop_folder(spark, data_dir), rules, run_date)
 
 
 def first_load_run(
@@ -30,7 +41,7 @@ def first_load_run(
 ) -> DataFrame:
     """Set up an empty installation from the drop folder, and show its load statistics."""
     warehouse = new_warehouse(spark, "first-load")
-    return nightly.first_load(warehouse, _drop_folder(spark, data_dir), run_date)
+    return nightly.first_load(warehouse, drop_folder(spark, data_dir), run_date)
 
 
 def udc_ingest_day(
@@ -38,7 +49,7 @@ def udc_ingest_day(
 ) -> DataFrame:
     """Load one day's subscriber exports into a lake, and return its records."""
     warehouse = new_warehouse(spark, "ingest-day")
-    days = subscribers.ingest_day(warehouse, _drop_folder(spark, data_dir), run_date)
+    days = subscribers.ingest_day(warehouse, drop_folder(spark, data_dir), run_date)
     return warehouse.lake.read(days).drop("processing_time")
 
 
@@ -47,30 +58,30 @@ def udc_backfill(
 ) -> DataFrame:
     """Reload every subscriber export on top of the snapshots, and show the lake file by file."""
     warehouse = new_warehouse(spark, "backfill")
-    warehouse.lake.adopt(table_path(data_dir, "udc_snapshots"))
-    subscribers.backfill(warehouse, _drop_folder(spark, data_dir), run_date)
+    fill_lake(warehouse, data_dir)
+    subscribers.backfill(warehouse, drop_folder(spark, data_dir), run_date)
     return store_checks.file_contents(warehouse.lake.read())
 
 
 def mnp_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the porting dates that the store lacks, and return the added records."""
     warehouse = new_warehouse(spark, "gap-fill")
-    warehouse.porting_details.adopt(table_path(data_dir, "mnp_details"))
-    added = porting.fill_gaps(warehouse, _drop_folder(spark, data_dir))
+    fill_porting(warehouse, data_dir)
+    added = porting.fill_gaps(warehouse, drop_folder(spark, data_dir))
     return warehouse.porting_details.read(added).drop("processing_time")
 
 
 def mnp_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload every porting export on top of the stored records, and return the counts table."""
     warehouse = new_warehouse(spark, "porting-reload")
-    warehouse.porting_details.adopt(table_path(data_dir, "mnp_details"))
-    porting.reload(warehouse, _drop_folder(spark, data_dir))
+    fill_porting(warehouse, data_dir)
+    porting.reload(warehouse, drop_folder(spark, data_dir))
     return warehouse.porting_counts.read()
 
 
 def served_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the whole lake into a fresh served table, verify the copy and return it."""
-    warehouse, lake = new_warehouse(spark, "migration"), snapshots(spark, data_dir)
+    warehouse, lake = new_warehouse(spark, "migration"), read_table(spark, data_dir, "udc_snapshots")
     warehouse.served.create()
     subscribers.migrate(warehouse, lake)
     subscribers.verify_migration(warehouse, lake)
@@ -87,9 +98,7 @@ def retention_prune(
     """Enforce retention on a copy of the stores, and show each date's rows before and after."""
     warehouse = new_warehouse(spark, "retention")
     side_by_side(
-        spark,
-        lambda: subscribers.import_snapshots(warehouse, snapshots(spark, data_dir)),
-        lambda: porting.import_details(warehouse, read_table(spark, data_dir, "mnp_details")),
+        spark, lambda: fill_lake(warehouse, data_dir), lambda: fill_porting(warehouse, data_dir)
     )
 
     def stored_rows(column: str) -> DataFrame:
@@ -108,10 +117,36 @@ def drop_folder_inventory(
 ) -> DataFrame:
     """Every file in the drop folder, and whether the nightly job loads it or why not."""
     details = read_table(spark, data_dir, "mnp_details")
-    listing = _drop_folder(spark, data_dir).listing()
+    listing = drop_folder(spark, data_dir).listing()
     return porting_ldif.drop_folder_inventory(listing, details, run_date)
 
 
+def expired_input_files(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_CLEANUP_DATE,
+    subscriber_days: int = retention.SUBSCRIBER_DAYS,
+    porting_days: int = retention.PORTING_DAYS,
+) -> DataFrame:
+    """The files in the drop folder that have outlived their retention; also exported as CSV."""
+    listing = drop_folder(spark, data_dir).listing()
+    expired = deliveries.expired_files(listing, run_date, subscriber_days, porting_days)
+    return exported(expired, "expired-files")
+
+
+def feed_delivery_audit(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    subscriber_days: int = retention.SUBSCRIBER_DAYS,
+    porting_days: int = retention.PORTING_DAYS,
+) -> DataFrame:
+    """For each daily export and retained day: loaded and how late, still waiting, or missing."""
+    stores = (read_table(spark, data_dir, name) for name in ("udc_snapshots", "mnp_details"))
+    drop = drop_folder(spark, data_dir)
+    return nightly.audit_deliveries(*stores, drop, run_date, subscriber_days, porting_days)
+
+
 def udc_entry_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of all subscriber exports, with their subscription and key values."""
     return subscriber_ldif.entry_overview(read_table(spark, data_dir, "ldif_blocks"))
@@ -130,7 +165,3 @@ def udc_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def udc_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot days with their records, subscribers and files, and the totals of the store."""
     return store_checks.load_statistics(snapshots(spark, data_dir))
-
-
-def _drop_folder(spark: SparkSession, data_dir: str) -> LandedFiles:
-    return LandedFiles(read_table(spark, data_dir, "ldif_blocks"))

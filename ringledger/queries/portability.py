@@ -1,10 +1,14 @@
 """Number portability: balances between the operators, lookups and audits."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ringledger.operators import ported_numbers, porting_balances
+from ringledger.operators.timeline import Period
 from ringledger.queries.common import exported, snapshots
-from ringledger.sources.tables import read_table
+from ringledger.schemas import PORTING_COUNTS
+from ringledger.sources.tables import find_table, read_file, read_table
 
 
 def mnp_operator_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,14 +26,19 @@ def mnp_daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return porting_balances.daily_overview(_counts(spark, data_dir))
 
 
-def mnp_daily_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last week's daily change of the ported-in and ported-out totals per rival."""
-    return porting_balances.daily_delta(_counts(spark, data_dir))
+def mnp_daily_delta(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """The daily change of the ported-in and ported-out totals per rival, by default last week's."""
+    return porting_balances.daily_delta(_counts(spark, data_dir), Period(start, end))
 
 
-def mnp_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last week's totals and daily averages per operator; also exported as CSV."""
-    return exported(porting_balances.period_summary(_counts(spark, data_dir)), "porting-summary")
+def mnp_period_summary(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """Totals and daily averages per operator, by default last week's; also exported as CSV."""
+    summary = porting_balances.period_summary(_counts(spark, data_dir), Period(start, end))
+    return exported(summary, "porting-summary")
 
 
 def mnp_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,4 +80,6 @@ def _details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    if stored := find_table(spark, data_dir, "mnp_counts"):
+        return read_file(spark, stored, PORTING_COUNTS)
     return porting_balances.porting_counts(_details(spark, data_dir))

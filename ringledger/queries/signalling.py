@@ -102,6 +102,11 @@ def standing_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reservation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each reserve or undo request, whether it succeeded, and why not."""
+    return reservations.request_outcomes(_register(spark, data_dir), _requests(spark, data_dir))
+
+
 def reservation_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the register after all reserve and undo requests."""
     warehouse = new_warehouse(spark, "reservations")

@@ -11,4 +11,6 @@ WITH chosen AS (
 SELECT DATE '2026-01-03' AS process_date, fields[1] AS msisdn, fields[2] AS naptrtxt, source_file
 FROM body
 WHERE len(fields) = 2 AND fields[1] <> 'enumDn'
-  AND NOT list_has_any(fields, ['', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None'])
+  AND NOT list_has_any(fields, [
+      '', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '#N/A N/A', '#NA', '<NA>',
+      '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'])

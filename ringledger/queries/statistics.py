@@ -5,65 +5,70 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringledger.operators import kpis, report, roaming, sketches, trends
+from ringledger.operators import kpis, porting_balances, report, roaming, sketches, trends
+from ringledger.operators.timeline import Period
+from ringledger.plans import dashboard, routing, subscribers
 from ringledger.plans.history import store_sketches
 from ringledger.plans.reports import write_reports
 from ringledger.plans.retention import REPORT_DAYS
+from ringledger.plans.steps import side_by_side
 from ringledger.queries.common import DEFAULT_RUN_DATE, new_warehouse, snapshots
 from ringledger.sources.tables import read_table
 from ringledger.storage.exports import export_csv
 from ringledger.storage.workspace import checkpointed, work_folder
 
 
-def voice_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def voice_metrics(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Per day: all, VoLTE, VoWiFi, 5G, roaming, local and fixed-line subscribers."""
-    return kpis.voice_metrics(snapshots(spark, data_dir))
+    return kpis.voice_metrics(snapshots(spark, data_dir, day))
 
 
-def cs_service_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def cs_service_distribution(
+    spark: SparkSession, data_dir: str, day: date | None = None
+) -> DataFrame:
     """Per day, the circuit-switched subscribers by service."""
-    return kpis.breakdown(snapshots(spark, data_dir), kpis.CS_SERVICES, "service_type")
+    return kpis.breakdown(snapshots(spark, data_dir, day), kpis.CS_SERVICES, "service_type")
 
 
-def network_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_distribution(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Per day, the subscribers by network technology."""
-    return kpis.breakdown(snapshots(spark, data_dir), kpis.NETWORK_TYPES, "network_type")
+    return kpis.breakdown(snapshots(spark, data_dir, day), kpis.NETWORK_TYPES, "network_type")
 
 
-def vowifi_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def vowifi_distribution(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Per day, the subscribers by access to calls over WiFi."""
-    return kpis.breakdown(snapshots(spark, data_dir), kpis.VOWIFI_STATUSES, "vowifi_status")
+    return kpis.breakdown(snapshots(spark, data_dir, day), kpis.VOWIFI_STATUSES, "vowifi_status")
 
 
-def schar_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def schar_distribution(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Per day, the subscribers by charging class."""
-    classes = kpis.breakdown(snapshots(spark, data_dir), kpis.CHARGING_CLASSES, "schar_type")
+    classes = kpis.breakdown(snapshots(spark, data_dir, day), kpis.CHARGING_CLASSES, "schar_type")
     return classes.drop("pct")
 
 
-def call_feature_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+def call_feature_adoption(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Per day, how many subscribers have each of seven call features."""
-    return kpis.call_feature_adoption(snapshots(spark, data_dir))
+    return kpis.call_feature_adoption(snapshots(spark, data_dir, day))
 
 
-def data_sim_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_sim_metrics(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Per day, the data-only SIMs by technology and the corporate data lines."""
-    return kpis.data_sim_metrics(snapshots(spark, data_dir))
+    return kpis.data_sim_metrics(snapshots(spark, data_dir, day))
 
 
-def data_sim_top_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_sim_top_profiles(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Per day, the ten commonest data profiles of data-only SIMs."""
-    return kpis.data_sim_top_profiles(snapshots(spark, data_dir))
+    return kpis.data_sim_top_profiles(snapshots(spark, data_dir, day))
 
 
-def roaming_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+def roaming_top_countries(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Per day, the ten countries with the most roaming subscribers."""
-    return roaming.top_countries(snapshots(spark, data_dir), _rules(spark, data_dir))
+    return roaming.top_countries(snapshots(spark, data_dir, day), _rules(spark, data_dir))
 
 
-def roaming_top_operators(spark: SparkSession, data_dir: str) -> DataFrame:
+def roaming_top_operators(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Per day, the ten visited networks with the most roaming subscribers."""
-    return roaming.top_networks(snapshots(spark, data_dir), _rules(spark, data_dir))
+    return roaming.top_networks(snapshots(spark, data_dir, day), _rules(spark, data_dir))
 
 
 def roaming_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +76,26 @@ def roaming_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return roaming.estimated_reach(snapshots(spark, data_dir), _rules(spark, data_dir))
 
 
+def dashboard_run(
+    spark: SparkSession,
+    data_dir: str,
+    day: date | None = date(2026, 1, 2),
+    start: date | None = date(2025, 12, 10),
+    end: date | None = date(2025, 12, 31),
+) -> DataFrame:
+    """Prepare the served tables, and answer the dashboard's panels for a day and a period."""
+    warehouse = new_warehouse(spark, "dashboard")
+    counts = porting_balances.porting_counts(read_table(spark, data_dir, "mnp_details"))
+    side_by_side(
+        spark,
+        lambda: subscribers.migrate(warehouse, snapshots(spark, data_dir)),
+        lambda: warehouse.porting_counts.overwrite(counts),
+        lambda: routing.sync(warehouse, read_table(spark, data_dir, "ipw_records")),
+    )
+    rules, exports = _rules(spark, data_dir), f"{warehouse.root}/exports"
+    return dashboard.serve(warehouse, rules, exports, day, Period(start, end))
+
+
 def kpi_report(
     spark: SparkSession,
     data_dir: str,
@@ -80,13 +105,13 @@ def kpi_report(
     """Write the daily reports of the latest snapshot days, and return those days' twelve KPIs."""
     rows, reports = snapshots(spark, data_dir), new_warehouse(spark, "reports").reports
     run = write_reports(reports, rows, _rules(spark, data_dir), run_date, keep_days)
-    unreported = rows.where(F.col("cdrtime").isin(set(run.days) - set(run.written)))
-    return report.reported_kpis(reports.read(run.written)).union(report.kpi_summary(unreported))
+    unreported = rows.where(F.col("cdrtime").isin(set(run.days) - set(reports.partitions())))
+    return report.reported_kpis(reports.read()).union(report.kpi_summary(unreported))
 
 
-def kpi_report_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_report_sheets(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Every line of every day's report, the KPIs and the six breakdowns, as one table."""
-    return report.report_lines(snapshots(spark, data_dir), _rules(spark, data_dir)).drop("line_no")
+    return report.report_lines(snapshots(spark, data_dir, day), _rules(spark, data_dir)).drop("line_no")
 
 
 def historical_trends(spark: SparkSession, data_dir: str) -> DataFrame:

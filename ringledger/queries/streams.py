@@ -3,12 +3,24 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ringledger.operators.register import split_sheet
-from ringledger.queries.common import DEFAULT_RUN_DATE, new_warehouse
+from ringledger.operators.store_checks import file_status
+from ringledger.plans.history import read_history
+from ringledger.plans.porting import fill_gaps
+from ringledger.plans.steps import side_by_side
+from ringledger.plans.subscribers import ingest_day
+from ringledger.queries.common import (
+    DEFAULT_RUN_DATE,
+    drop_folder,
+    fill_lake,
+    fill_porting,
+    new_warehouse,
+)
 from ringledger.schemas import INPUT_TABLES
-from ringledger.sources.tables import read_table, table_path
-from ringledger.streaming import porting, reservations, routing, subscribers
+from ringledger.sources.tables import find_table, read_table, table_path
+from ringledger.streaming import catch_up, porting, reservations, routing, subscribers
 from ringledger.streaming.feeds import Feed, table_feed
 
 
@@ -33,6 +45,34 @@ def mnp_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.porting_counts.read()
 
 
+def drop_folder_catch_up(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Load the stores in batch, stream the whole drop folder on top, and show them file by file.
+
+    The profile history is shown by the day on which its versions begin.
+    """
+    warehouse, drop = new_warehouse(spark, "catch-up"), drop_folder(spark, data_dir)
+
+    def load_subscribers() -> None:
+        fill_lake(warehouse, data_dir)
+        ingest_day(warehouse, drop, run_date)
+        catch_up.follow_lake(warehouse)
+
+    def load_porting() -> None:
+        fill_porting(warehouse, data_dir)
+        fill_gaps(warehouse, drop)
+
+    side_by_side(spark, load_subscribers, load_porting)
+    catch_up.catch_up(warehouse, _feed(spark, data_dir, "ldif_blocks"), run_date)
+    versions = read_history(warehouse).withColumn("source_file", F.lit(""))
+    return (
+        file_status("udc", warehouse.served.read(), "cdrtime")
+        .union(file_status("mnp", warehouse.porting_details.read(), "mnp_date"))
+        .union(file_status("history", versions, "valid_from"))
+    )
+
+
 def ipw_stream_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the routing records, and return the numbers that are still inconsistent."""
     warehouse = new_warehouse(spark, "routing-stream")
@@ -69,4 +109,5 @@ def reservation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, data_dir: str, name: str) -> Feed:
-    return table_feed(spark, table_path(data_dir, name), INPUT_TABLES[name])
+    path = find_table(spark, data_dir, name) or table_path(data_dir, name)
+    return table_feed(spark, path, INPUT_TABLES[name])

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringledger.operators import history, identities, profiles, search
+from ringledger.operators import campaigns, history, identities, profiles, search
 from ringledger.plans import models
 from ringledger.plans.history import build_history, merge_into_history, read_history
 from ringledger.queries.common import exported, latest_day, new_warehouse, snapshots
@@ -15,36 +15,38 @@ from ringledger.storage.workspace import work_folder
 DEFAULT_TRAINING_DAY = date(2025, 12, 25)
 
 
-def subscriber_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscriber_lookup(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """One current profile for each listed number or IMSI; also exported as CSV."""
     lines = read_table(spark, data_dir, "lookup_lines")
-    return exported(profiles.lookup_profiles(latest_day(spark, data_dir), lines), "lookup")
+    return exported(profiles.lookup_profiles(latest_day(spark, data_dir, day), lines), "lookup")
 
 
-def bulk_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def bulk_lookup(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """All current profiles of the numbers in each uploaded list; also exported as CSV."""
     lines = read_table(spark, data_dir, "lookup_lines")
-    return exported(profiles.bulk_profiles(latest_day(spark, data_dir), lines), "bulk-lookup")
+    return exported(profiles.bulk_profiles(latest_day(spark, data_dir, day), lines), "bulk-lookup")
 
 
-def profile_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_decode(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Every profile with its codes turned into labels, flags, APN code and IP address."""
-    return profiles.decode_profiles(snapshots(spark, data_dir))
+    return profiles.decode_profiles(snapshots(spark, data_dir, day))
 
 
-def forwarding_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+def forwarding_destinations(
+    spark: SparkSession, data_dir: str, day: date | None = None
+) -> DataFrame:
     """Every configured call-forwarding destination with its type."""
-    return profiles.forwarding_destinations(snapshots(spark, data_dir))
+    return profiles.forwarding_destinations(snapshots(spark, data_dir, day))
 
 
-def advanced_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def advanced_search(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """All matches of the saved searches on the latest day; also exported as CSV."""
-    return exported(search.search(latest_day(spark, data_dir), search.SAVED_SEARCHES), "search")
+    return exported(search.search(latest_day(spark, data_dir, day), search.SAVED_SEARCHES), "search")
 
 
-def search_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_summary(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Key counts over the matches of each saved search on the latest day."""
-    return search.summarize(latest_day(spark, data_dir), search.SAVED_SEARCHES)
+    return search.summarize(latest_day(spark, data_dir, day), search.SAVED_SEARCHES)
 
 
 def subscriber_day_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +64,9 @@ def subscriber_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_history(warehouse)
 
 
-def identifier_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def identifier_conflicts(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Numbers, SIMs and static addresses that several subscriptions hold on the same day."""
-    return identities.identifier_conflicts(snapshots(spark, data_dir))
+    return identities.identifier_conflicts(snapshots(spark, data_dir, day))
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +74,22 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.identity_clusters(snapshots(spark, data_dir))
 
 
-def forwarding_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def forwarding_chains(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Where each unconditionally forwarded call finally rings, or that it loops forever."""
-    return identities.forwarding_chains(latest_day(spark, data_dir))
+    return identities.forwarding_chains(latest_day(spark, data_dir, day))
+
+
+def volte_upgrade_candidates(
+    spark: SparkSession, data_dir: str, day: date | None = None, min_peers: int = 1
+) -> DataFrame:
+    """Circuit-switched 4G subscriptions whose handset model already serves healthy VoLTE users."""
+    return campaigns.volte_upgrade_candidates(latest_day(spark, data_dir, day), min_peers)
+
+
+def dormant_subscriptions(spark: SparkSession, data_dir: str, min_idle_days: int = 90) -> DataFrame:
+    """Subscriptions that are still provisioned, but have long shown no 4G or IMS activity."""
+    rows, day = snapshots(spark, data_dir), latest_day(spark, data_dir)
+    return campaigns.dormant_subscriptions(rows, day, min_idle_days)
 
 
 def port_out_risk(

@@ -16,6 +16,7 @@ from ringledger.queries.common import (
 )
 from ringledger.sources.folders import LandedFiles
 from ringledger.sources.tables import read_table
+from ringledger.storage.workspace import work_folder
 
 DEFAULT_AUDIT_DATE = DEFAULT_RUN_DATE - timedelta(days=1)
 
@@ -72,20 +73,22 @@ def volte_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.volte_summary.read().drop("computed_at")
 
 
-def volte_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def volte_health(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Per day, the healthy VoLTE rows and the first cause of the others, by the latest run."""
-    return volte.health_waterfall(snapshots(spark, data_dir), latest_run(spark, data_dir))
+    return volte.health_waterfall(snapshots(spark, data_dir, day), latest_run(spark, data_dir))
 
 
-def volte_issue_list(spark: SparkSession, data_dir: str, issue: str | None = None) -> DataFrame:
+def volte_issue_list(
+    spark: SparkSession, data_dir: str, issue: str | None = None, day: date | None = None
+) -> DataFrame:
     """Every misconfigured VoLTE subscriber, or those with one issue; also exported as CSV."""
-    issues = volte.issue_list(latest_day(spark, data_dir), latest_run(spark, data_dir), issue)
+    issues = volte.issue_list(latest_day(spark, data_dir, day), latest_run(spark, data_dir), issue)
     return exported(issues, "volte-issues", order_by="msisdn")
 
 
-def wrong_apn_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def wrong_apn_values(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Per day, the ten commonest wrong APN mappings of VoLTE subscribers."""
-    return volte.wrong_apn_values(snapshots(spark, data_dir))
+    return volte.wrong_apn_values(snapshots(spark, data_dir, day))
 
 
 def volte_fault_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,21 +96,27 @@ def volte_fault_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return volte.fault_spells(snapshots(spark, data_dir))
 
 
-def ipw_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def ipw_drift(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Per day, the cases of a number that the latest run routes but that has no VoLTE service."""
-    return volte.drift_counts(snapshots(spark, data_dir), latest_run(spark, data_dir))
+    return volte.drift_counts(snapshots(spark, data_dir, day), latest_run(spark, data_dir))
 
 
-def ipw_drift_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def ipw_drift_list(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The numbers that are routed for VoLTE without having the service; also exported as CSV."""
-    drifted = volte.drift_list(latest_day(spark, data_dir), latest_run(spark, data_dir))
+    drifted = volte.drift_list(latest_day(spark, data_dir, day), latest_run(spark, data_dir))
     return exported(drifted, "routing-drift", order_by="msisdn")
 
 
-def number_health_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def ipw_repair_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that each node must add, replace, remove or review; also exported per node."""
+    run, day = latest_run(spark, data_dir), latest_day(spark, data_dir)
+    return jobs.plan_repairs(run, day, work_folder(spark, "repair-orders"))
+
+
+def number_health_lookup(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Each listed number's VoLTE checks in the directory and its presence on the nodes."""
     lines = read_table(spark, data_dir, "lookup_lines")
-    return volte.number_health(lines, latest_day(spark, data_dir), latest_run(spark, data_dir))
+    return volte.number_health(lines, latest_day(spark, data_dir, day), latest_run(spark, data_dir))
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

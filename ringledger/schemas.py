@@ -77,6 +77,7 @@ PROFILE_HISTORY = (
 )
 DAILY_SKETCHES = "cdrtime date, subscribers binary, volte_subscribers binary"
 REGISTER = "row_no bigint, kind string, code string, status string, node string, remark string"
+REJECTED_TITLES = "row_no bigint, gt string"
 RESERVED_REGISTER = f"{REGISTER}, request_id bigint"
 STANDING_RESERVATIONS = (
     "kind string, code string, row_no bigint, request_id bigint, requested_at timestamp_ntz, "
@@ -98,7 +99,10 @@ CURRENT_PROFILES = (
     "mscid string, first_seen date, last_seen date, source_file string, msisdn string, "
     "imsi string, tick string, pdpcp string, vlradd string"
 )
-PORTING_ARRIVALS = "file_name string, size_bytes bigint, body string"
+PORTING_ARRIVALS = (
+    "mnp_date date, msisdn string, prefix string, nprefix string, substype string, "
+    "source_file string, size_bytes bigint"
+)
 ROUTING_PATTERNS = (
     "process_date date, msisdn string, "
     "sipw_pattern string, kipw_pattern string, yipw_pattern string"

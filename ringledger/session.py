@@ -1,9 +1,8 @@
 """Session settings. The library works with any session and leaves it as it found it."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -11,7 +10,7 @@ _SETTINGS = {
     # One nightly run or stream batch generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
-_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+_WIDE_COLUMNS = 40
 _METHOD_BYTES = 3000
 
 
@@ -24,19 +23,16 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def small_generated_methods(spark: SparkSession) -> Iterator[None]:
-    """Within the block, stages whose fused code would be one long method run unfused instead.
+def tuned_for_writing(rows: DataFrame) -> DataFrame:
+    """The same rows; if they are wide, in a copy of their session that fuses no long methods.
 
-    For rows with all 52 attributes, the JVM needs up to 20 seconds to optimise that method and may
-    then give up, leaving the stage at half its speed. Results are the same either way.
+    For rows with all 52 attributes, the JVM needs up to 20 seconds to optimise such a method and
+    may then give up, leaving the stage at half its speed. Results are the same either way.
     """
-    earlier = spark.conf.get(_METHOD_LIMIT)
-    if int(earlier) <= _METHOD_BYTES:
-        yield
-        return
-    spark.conf.set(_METHOD_LIMIT, _METHOD_BYTES)
-    try:
-        yield
-    finally:
-        spark.conf.set(_METHOD_LIMIT, earlier)
+    if len(rows.columns) < _WIDE_COLUMNS:
+        return rows
+    spark = rows.sparkSession
+    copy = spark._jsparkSession.cloneSession()
+    copy.conf().set("spark.sql.codegen.hugeMethodLimit", str(_METHOD_BYTES))
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(copy, rows._jdf.logicalPlan()), spark)

@@ -4,19 +4,27 @@ A job first looks at the listing, which has one row per file, and then reads onl
 it chose. Line and block numbers give the order within a file and may jump.
 """
 
+import logging
+import operator
+import re
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from functools import reduce
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.functions.text import without_invalid_utf8
+from ringledger.operators.groups import with_greatest_before
 from ringledger.schemas import LDIF_BLOCKS, TEXT_LINES
 from ringledger.storage.filesystem import Folder, literal_path
 from ringledger.storage.table import empty_frame
-from ringledger.storage.workspace import checkpointed
+from ringledger.storage.workspace import measured
+
+log = logging.getLogger(__name__)
 
 STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 BLOCK_BYTES = "octet_length(body) + 2"
@@ -31,7 +39,8 @@ RECORD_NO = (
     f"+ (monotonically_increasing_id() & {2**_ROW_BITS - 1}) + 1"
 )
 
-_LINE_END_PROBE_BYTES = 1 << 16
+_SMALL_FILE_BYTES = 4096
+_LINES_PER_RANGE = 1 << 16
 _BLOCKS_KEPT_TOGETHER = 1000
 
 
@@ -69,11 +78,13 @@ class TextFolder(FileSet):
         self._folder = Folder(spark, path)
         sizes = self._folder.file_sizes()
         self._sizes = {name: size for name, size in sizes.items() if name[0] not in "._"}
+        if hidden := sorted(sizes.keys() - self._sizes.keys()):
+            log.warning("%s: Spark does not read these hidden files: %s", path, hidden)
 
     def listing(self) -> DataFrame:
         columns = {
             "file_name": pa.array(self._sizes.keys(), pa.string()),
-            "size_bytes": pa.array(self._sizes.values(), pa.int64()),
+            "size_bytes": pa.array(list(map(self._size, self._sizes)), pa.int64()),
         }
         return self._spark.createDataFrame(pa.table(columns))
 
@@ -82,6 +93,9 @@ class TextFolder(FileSet):
             return empty_frame(self._spark, TEXT_LINES)
         return read_lines(self._spark, self._paths(names))
 
+    def _size(self, name: str) -> int:
+        return self._sizes[name]
+
     def _paths(self, names: Collection[str]) -> list[str]:
         return [literal_path(f"{self._folder.path}/{name}") for name in names]
 
@@ -89,19 +103,23 @@ class TextFolder(FileSet):
 class LdifFolder(TextFolder):
     """A folder of LDIF exports, read as the blocks between empty lines.
 
-    Plain files are read in parallel splits. One task has to inflate a gzip file, so its blocks are
-    spread over the cluster before the much slower parsing starts.
+    One pass over the lines shows how each file writes its empty lines, and the file is then read in
+    parallel splits with that separator. A file that mixes both kinds has its lines grouped instead.
+    One task has to inflate a gzip file, so its blocks are spread before the much slower parsing.
     """
 
     gzip_bytes_per_task = 4 << 20
 
     def read(self, names: Collection[str]) -> DataFrame:
-        alike = defaultdict(list)
+        alike, line_ends = defaultdict(list), self._line_ends(names)
         for name in names:
-            alike[self._block_separator(name), name.endswith(".gz")].append(name)
+            alike[line_ends.get(name, ("\n",)), name.endswith(".gz")].append(name)
         blocks = empty_frame(self._spark, LDIF_BLOCKS)
-        for (separator, gzipped), group in alike.items():
-            part = _read_records(self._spark, self._paths(group), lineSep=separator)
+        for (ends, gzipped), group in alike.items():
+            if len(ends) > 1:
+                blocks = blocks.union(_blocks_of_lines(self._spark, self._paths(group)))
+                continue
+            part = _read_records(self._spark, self._paths(group), lineSep=2 * ends[0])
             part = part.toDF(*blocks.columns)
             tasks = sum(self._sizes[name] for name in group) // self.gzip_bytes_per_task
             if gzipped and tasks > len(group):
@@ -109,19 +127,41 @@ class LdifFolder(TextFolder):
             blocks = blocks.union(part)
         return blocks
 
-    def _block_separator(self, name: str) -> str:
-        """An empty line as the file mostly writes it; the parsers find any others in a block."""
-        head = self._folder.read(name, _LINE_END_PROBE_BYTES)
-        return "\r\n\r\n" if head.count(b"\r\n\r\n") > head.count(b"\n\n") else "\n\n"
-
-
-def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    def _line_ends(self, names: Collection[str]) -> dict[str, tuple[str, ...]]:
+        """Per file that has empty lines, the line ends that these have."""
+        if not names:
+            return {}
+        lines = self._spark.read.options(**STRICT_READ, lineSep="\n").format("text")
+        empty = lines.load(self._paths(names)).where(F.col("value").isin("", "\r"))
+        ends = F.sort_array(F.collect_set(F.concat("value", F.lit("\n"))))
+        per_file = empty.selectExpr(f"{FILE_NAME} AS name", "value").distinct().groupBy("name")
+        return {name: tuple(found) for name, found in per_file.agg(ends).collect()}
+
+    def _size(self, name: str) -> int:
+        """A small export is measured by its blocks, as in a table, however well it is packed."""
+        stored = self._sizes[name]
+        if stored > _SMALL_FILE_BYTES or not name.endswith((".ldif", ".ldif.gz")):
+            return stored
+        try:
+            content = self._folder.read(name).strip(b"\r\n")
+        except Py4JJavaError:
+            log.warning("%s cannot be unpacked; its stored size counts", name)
+            return stored
+        return sum(len(body) + 2 for body in re.split(rb"(?:\r?\n){2,}", content) if body)
+
+
+def read_lines(
+    spark: SparkSession, paths: str | list[str], mentioning: Sequence[str] = ("",)
+) -> DataFrame:
     """Text files or folders as ``file_name``, ``line_no`` and ``line_text``.
 
-    The lines are numbered once and checkpointed. Parsers scan them several times, and a scan after
-    the cluster has changed size could split the files, and so number the lines, differently.
+    The lines are numbered once and written. Parsers scan them several times, and a scan after
+    the cluster has changed size could split the files, and so number the lines, differently. Lines
+    that mention none of the given words are emptied before that.
     """
-    return checkpointed(_read_records(spark, paths).toDF("file_name", "line_no", "line_text"))
+    relevant = reduce(operator.or_, map(F.col("text").contains, mentioning))
+    lines = _read_records(spark, paths).withColumn("text", F.when(relevant, F.col("text")))
+    return measured(lines.fillna("").toDF("file_name", "line_no", "line_text"))
 
 
 def read_number_lists(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -142,3 +182,14 @@ def _read_records(spark: SparkSession, paths: str | list[str], **options: str) -
         F.expr(f"{RECORD_NO} AS record_no"),
         without_invalid_utf8(F.col("value")).alias("text"),
     )
+
+
+def _blocks_of_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Blocks from single lines: a line belongs to the last empty line before it."""
+    lines = measured(_read_records(spark, paths, lineSep="\n"))
+    is_empty, number = F.col("text").isin("", "\r"), F.col("record_no")
+    stretch = F.expr(f"record_no DIV {_LINES_PER_RANGE}")
+    placed = with_greatest_before(lines, ["file_name"], stretch, number, is_empty, "after")
+    body = F.array_join(F.sort_array(F.collect_list(F.struct(number, "text")))["text"], "\n")
+    blocks = placed.where(~is_empty).groupBy("file_name", F.coalesce("after", F.lit(0)))
+    return blocks.agg(F.regexp_replace(body, r"\r\z", ""))

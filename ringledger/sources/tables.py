@@ -1,12 +1,11 @@
 """Parquet tables, always read under their fixed schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ringledger.schemas import INPUT_TABLES, SNAPSHOTS
 from ringledger.storage.exports import CSV_OPTIONS
 from ringledger.storage.filesystem import Folder, literal_path
-from ringledger.storage.table import COMMITS
-from ringledger.storage.warehouse import Warehouse
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -14,18 +13,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The path of a table in a folder of tables or in a warehouse, if it is there."""
+    folder = Folder(spark, str(data_dir))
+    found = (entry for entry in (f"{name}.parquet", name) if folder.exists(entry))
+    return next((f"{folder.path}/{entry}" for entry in found), None)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table from a folder of Parquet tables, or from the warehouse that maintains it."""
-    if Folder(spark, str(data_dir)).exists(f"{name}/{COMMITS}"):
-        return Warehouse(spark, str(data_dir)).table(name).read()
-    return read_file(spark, table_path(data_dir, name), INPUT_TABLES[name])
+    path = find_table(spark, data_dir, name) or table_path(data_dir, name)
+    return read_file(spark, path, INPUT_TABLES[name])
 
 
 def read_file(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A table from Parquet, or from CSV with the schema's header if the path ends in ``.csv``."""
     reader = spark.read.schema(schema)
     if not path.endswith(".csv"):
-        return reader.parquet(literal_path(path))
+        return reader.parquet(literal_path(path)).to(StructType.fromDDL(schema))
     strict = reader.options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema="false")
     return strict.csv(literal_path(path))
 

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -18,7 +19,7 @@ class Folder:
         self.path = path.rstrip("/")
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._new_path = self._class("fs.Path")
         self._fs = self._at("").getFileSystem(self._conf)
 
     def absolute(self) -> str:
@@ -29,12 +30,23 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._fs.exists(self._at(name))
 
-    def names(self, subfolder: str = "") -> list[str]:
-        """The sorted names in a subfolder; none if it does not exist."""
-        if not self.exists(subfolder):
-            return []
-        entries = self._fs.listStatus(self._at(subfolder))
-        return sorted(entry.getPath().getName() for entry in entries)
+    def create(self) -> None:
+        """Create the folder, unless it exists."""
+        self._fs.mkdirs(self._at(""))
+
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._fs.isFile(self._at(""))
+
+    def matching(self, pattern: str, subfolder: str = "") -> list[str]:
+        """The sorted names, relative to the subfolder, that match a wildcard pattern."""
+        glob = self._new_path(f"{literal_path(self.path)}/{subfolder}/{pattern}")
+        paths = self._class("fs.FileUtil").stat2Paths(self._fs.globStatus(glob))
+        # As one string, the names cost one call into the JVM and not several each.
+        arrays = getattr(self._jvm, "scala.runtime.ScalaRunTime")
+        joined = arrays.genericWrapArray(paths).mkString("\0")
+        depth = pattern.count("/") + 1
+        return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0") if path)
 
     def file_sizes(self) -> dict[str, int]:
         """The stored size of every file directly in the folder."""
@@ -43,29 +55,39 @@ class Folder:
         entries = self._fs.listStatus(self._at(""))
         return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
 
-    def read(self, name: str, limit: int = 2**31 - 1) -> bytes:
-        """Up to ``limit`` bytes from the start of a file, decompressed as its suffix says."""
+    def read(self, name: str) -> bytes:
+        """A small file's content, decompressed as its suffix says."""
         path = self._at(name)
-        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-        codec = codecs(self._conf).getCodec(path)
+        codec = self._codecs.getCodec(path)
         stream = self._fs.open(path)
         try:
             if codec is not None:
                 stream = codec.createInputStream(stream)
-            return bytes(stream.readNBytes(limit))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def publish(self, name: str, text: str) -> None:
-        """Create a new text file so that readers see either all of it or nothing."""
-        draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+    def write(self, name: str, text: str) -> None:
+        """Create a new text file."""
+        stream = self._fs.create(self._at(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._at(name)):
-            raise FileExistsError(f"another job has just written {self.path}/{name}")
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that is still free."""
+        target = self._at(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._at(name), target):
+            raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
+
+    @cached_property
+    def _codecs(self):
+        return self._class("io.compress.CompressionCodecFactory")(self._conf)
+
+    def _class(self, name: str):
+        return getattr(self._jvm, f"org.apache.hadoop.{name}")
 
     def _at(self, name: str):
         return self._new_path(f"{self.path}/{name}")
@@ -84,12 +106,8 @@ class OutputFolder(Folder):
         self._created.add(name)
         return name
 
-    def publish(self, name: str, text: str) -> None:
-        super().publish(name, text)
-        self._created.add(name)
-
     def discard(self, name: str) -> None:
-        """Remove a file or subfolder if it was created through this object; else do nothing."""
-        if name in self._created or name.partition("/")[0] in self._created:
+        """Remove a subfolder if this object gave out its name; else do nothing."""
+        if name in self._created:
             self._created.discard(name)
             self._fs.delete(self._at(name), True)

@@ -1,31 +1,36 @@
-"""A Parquet or CSV table whose days are replaced all at once or not at all.
+"""Plain Parquet or CSV folders, one per day, that any reader can scan::
 
-Spark's own overwrite deletes the old files before the new ones are in place, so a stop at the
-wrong moment loses a day, and a job cannot read the partition that it replaces. Here Spark writes
-every change to a fresh folder, and a small JSON file then says which folders are current::
+    <table>/cdrtime=2026-01-04/part-0000.parquet
 
-    load=7-3f9c.../cdrtime=2026-01-04/part-0000.parquet
-    _commits/000000007.json
+Spark's own overwrite deletes a day before its new files are in place, so a stop can lose it. Here
+Spark writes to a hidden folder, and the days are then swapped in by renaming. While that lasts,
+``_unfinished`` lists the renames, so that the next job can complete them.
 
-A table has one writer at a time. Files of earlier runs are never deleted: they only stop being
-part of the table, and :meth:`Table.obsolete` lists them for the storage's own housekeeping.
+Only what the same object wrote is ever deleted. Other replaced or expired days are set aside under
+``_retired``, where readers do not look. One job at a time may change a table.
 """
 
 import json
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+import uuid
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
-from functools import cached_property, reduce
+from functools import cached_property
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ringledger.session import small_generated_methods
-from ringledger.storage.filesystem import Folder, OutputFolder, literal_path
+from ringledger.session import tuned_for_writing
+from ringledger.storage.filesystem import OutputFolder, literal_path
 
-COMMITS = "_commits"
-_LOAD = "load="
-_WHOLE_TABLE = ""
+Partition = date | int
+
+BUCKETS = 32
+_BUCKET = "bucket"
+_NOTES, _STAGING, _RETIRED, _UNFINISHED = "_notes-", "_staging-", "_retired", "_unfinished"
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
@@ -33,29 +38,9 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).selectExpr(f"CAST(NULL AS struct<{schema}>) AS row").select("row.*")
 
 
-@dataclass
-class _Commit:
-    """Per partition its current loads and what it was derived from; and the writer's notes."""
-
-    number: int = 0
-    schema: str = ""
-    loads: dict[str, list[str]] = field(default_factory=dict)
-    origins: dict[str, str] = field(default_factory=dict)
-    notes: dict[str, str | int] = field(default_factory=dict)
-
-    @property
-    def file_name(self) -> str:
-        return f"{COMMITS}/{self.number:09d}.json"
-
-    def forget(self, keys: Iterable[str]) -> None:
-        for key in list(keys):
-            self.loads.pop(key, None)
-            self.origins.pop(key, None)
-
-
 @dataclass
 class Table:
-    """A table with a fixed schema, optionally partitioned by one date column.
+    """A table with a fixed schema, partitioned by a date or else by a hash of ``bucket_by``.
 
     ``file_per_day`` is for summaries, whose rows per day are few at any scale.
     """
@@ -64,102 +49,96 @@ class Table:
     path: str
     schema: str
     partition_by: str | None = None
+    bucket_by: Sequence[str] = ()
     file_per_day: bool = False
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    _own_files: set[str] = field(default_factory=set, init=False, repr=False)
 
     def exists(self) -> bool:
         """Whether the table was created or written."""
-        return self._current().number > 0
+        return self._folder.exists()
 
     def create(self) -> None:
         """Create the table empty, unless it exists."""
-        if not self.exists():
-            self._publish(_Commit())
+        self._folder.create()
 
-    def versions(self) -> dict[date, str]:
-        """For each partition that holds rows, a token that changes whenever it is written."""
-        loads = self._current().loads
-        return {date.fromisoformat(key): loads[key][-1] for key in loads.keys() - {_WHOLE_TABLE}}
+    def versions(self) -> dict[Partition, str]:
+        """For each partition that holds rows, a digest of its file names, which no write reuses."""
+        files = self._files().items()
+        return {key: sha256(" ".join(names).encode()).hexdigest()[:16] for key, names in files}
 
-    def partitions(self) -> list[date]:
+    def partitions(self) -> list[Partition]:
         """The partitions that hold rows, in ascending order."""
-        return sorted(self.versions())
+        return sorted(self._files())
+
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that these rows fall into."""
+        return [key for (key,) in rows.select(self._partition()).distinct().collect()]
 
-    def notes(self) -> dict[str, str | int]:
+    def notes(self) -> dict:
         """What the writers recorded together with their rows, such as the last batch applied."""
-        return self._current().notes
-
-    def locations(self, only: Iterable[date] | None = None) -> list[str]:
-        """The paths that hold the current rows, of all days or of the given ones."""
-        own, adopted = self._resolve(only)
-        return [*own, *adopted]
-
-    def read(self, only: Iterable[date] | None = None) -> DataFrame:
-        """The current rows of all days or of the given ones. Columns that a file lacks are null."""
-        own, adopted = self._resolve(only)
-        parts = [self._scan(own, basePath=self._folder.path)] if own else []
-        for path, days in adopted.items():
-            literals = ", ".join(f"DATE '{day}'" for day in days)
-            parts.append(self._scan([path]).where(f"{self.partition_by} IN ({literals})"))
-        return reduce(DataFrame.union, parts) if parts else empty_frame(self.spark, self.schema)
-
-    def adopt(self, path: str) -> None:
-        """Replace the days that an existing data set holds with its rows, without copying them.
-
-        Its files are only ever read, and must not change while the table uses them. Two tables
-        that adopt the same data set count as being in step on those days.
+        self._finish_swap()
+        names = self._folder.matching(f"{_NOTES}*")
+        return json.loads(self._folder.read(names[0])) if names else {}
+
+    def locations(self, only: Iterable[Partition] | None = None) -> list[str]:
+        """The folders of all partitions, or of the given ones, that hold rows."""
+        keys = self.partitions() if only is None else sorted(self._files().keys() & set(only))
+        return [f"{self._folder.path}/{self._name(key)}" for key in keys]
+
+    def read(self, only: Iterable[Partition] | None = None) -> DataFrame:
+        """The rows of all partitions or of the given ones, valid until these are replaced.
+
+        Columns that a file lacks are null.
         """
-        commit, path = self._current(), Folder(self.spark, path).absolute()
-        for (day,) in self._scan([path]).select(self.partition_by).distinct().collect():
-            commit.loads[str(day)], commit.origins[str(day)] = [path], path
-        self._publish(commit)
+        root, paths = self._folder.path, self.locations(only)
+        if not paths:
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.format(self.file_format).schema(self.schema)
+        paths = list(map(literal_path, [root] if only is None else paths))
+        return reader.options(**self.options, basePath=root).load(paths).to(self._columns)
 
     def overwrite(
-        self, rows: DataFrame, origins: Mapping[date, str] | None = None, **notes: str | int
+        self, rows: DataFrame, origins: Mapping[Partition, str] | None = None, **notes
     ) -> None:
         """Replace the whole table."""
-        commit = self._current()
-        commit.forget(commit.loads)
-        self._write(commit, rows, origins or {}, notes)
+        self.replace(rows, self.partitions(), origins, **notes)
 
     def replace(
         self,
         rows: DataFrame,
-        also: Iterable[date] = (),
-        origins: Mapping[date, str] | None = None,
-        **notes: str | int,
-    ) -> list[date]:
+        also: Iterable[Partition] = (),
+        origins: Mapping[Partition, str] | None = None,
+        **notes,
+    ) -> list[Partition]:
         """Replace the partitions that the rows fall into, and return them.
 
         The partitions in ``also`` are replaced even if they get no row. ``origins`` records
         what each partition was derived from, for :meth:`outdated`.
         """
-        commit = self._current()
-        commit.forget(map(str, also))
-        load = self._write(commit, rows, origins or {}, notes)
-        return sorted(day for day, version in self.versions().items() if version == load)
+        staging, staged = self._stage(rows)
+        self._swap(staging, list(map(self._name, staged)), {*also, *staged}, origins or {}, notes)
+        return sorted(staged)
 
-    def append(self, rows: DataFrame, **notes: str | int) -> None:
-        """Add rows to those already stored."""
-        self._write(self._current(), rows, {}, notes, keep_stored=True)
+    def append(self, rows: DataFrame, **notes) -> None:
+        """Add rows, leaving the stored files as they are."""
+        staging, staged = self._stage(rows)
+        self._swap(staging, [name for names in staged.values() for name in names], set(), {}, notes)
 
-    def drop(self, partitions: Iterable[date]) -> None:
+    def drop(self, partitions: Iterable[Partition]) -> None:
         """Take partitions out of the table without rewriting the others."""
-        commit = self._current()
-        dropped = commit.loads.keys() & set(map(str, partitions))
-        if dropped:
-            commit.forget(dropped)
-            self._publish(commit)
+        if dropped := self._files().keys() & set(partitions):
+            self._swap(self._folder.new_name(_STAGING), [], dropped, {}, {})
 
-    def outdated(self, origins: Mapping[date, str]) -> dict[date, str]:
+    def outdated(self, origins: Mapping[Partition, str]) -> dict[Partition, str]:
         """Those of the given origins that the table's partitions were not derived from."""
-        recorded = self._current().origins
+        recorded = self.notes().get("origins", {})
         return {key: origin for key, origin in origins.items() if recorded.get(str(key)) != origin}
 
     def refresh_from(
         self, source: "Table", derive: Callable[[DataFrame], DataFrame]
-    ) -> list[date]:
+    ) -> list[Partition]:
         """Derive again the partitions that ``source`` has written since, and return them."""
         stale = self.outdated(source.versions())
         if stale:
@@ -167,13 +146,10 @@ class Table:
         return sorted(stale)
 
     def obsolete(self) -> list[str]:
-        """Paths under the table that are no longer part of it: replaced, expired or unfinished."""
-        return [f"{self._folder.path}/{name}" for name in self._obsolete_names()]
-
-    def tidy(self) -> None:
-        """Remove those obsolete paths that this object wrote itself."""
-        for name in self._obsolete_names():
-            self._folder.discard(name)
+        """Hidden folders that the table no longer needs: retired days and abandoned writes."""
+        self._finish_swap()
+        names = self._folder.matching(f"{_RETIRED}/*") + self._folder.matching(f"{_STAGING}*")
+        return [f"{self._folder.path}/{name}" for name in names]
 
     @cached_property
     def _folder(self) -> OutputFolder:
@@ -183,77 +159,70 @@ class Table:
     def _columns(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
-    def _name(self, load: str, key: str) -> str:
-        return load if key == _WHOLE_TABLE else f"{load}/{self.partition_by}={key}"
-
-    def _keys_in(self, load: str) -> list[str]:
-        if self.partition_by is None:
-            return [_WHOLE_TABLE]
-        prefix = f"{self.partition_by}="
-        return [name[len(prefix) :] for name in self._folder.names(load) if name.startswith(prefix)]
-
-    def _current(self) -> _Commit:
-        published = [name for name in self._folder.names(COMMITS) if name.endswith(".json")]
-        if not published:
-            return _Commit()
-        return _Commit(**json.loads(self._folder.read(f"{COMMITS}/{published[-1]}")))
-
-    def _resolve(self, only: Iterable[date] | None) -> tuple[list[str], dict[str, list[str]]]:
-        """The table's own current folders, and the days that it takes from each adopted path."""
-        loads = self._current().loads
-        own, adopted = [], {}
-        for key in sorted(loads if only is None else loads.keys() & set(map(str, only))):
-            for load in loads[key]:
-                if load.startswith(_LOAD):
-                    own.append(f"{self._folder.path}/{self._name(load, key)}")
-                else:
-                    adopted.setdefault(load, []).append(key)
-        return own, adopted
-
-    def _scan(self, paths: list[str], **options: str) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).schema(self.schema)
-        rows = reader.options(**self.options, **options).load(list(map(literal_path, paths)))
-        return rows.to(self._columns)
+    def _partition(self) -> Column:
+        if self.partition_by:
+            return F.col(self.partition_by)
+        return F.pmod(F.hash(*self.bucket_by), F.lit(BUCKETS)) if self.bucket_by else F.lit(0)
 
-    def _write(
-        self,
-        commit: _Commit,
-        rows: DataFrame,
-        origins: Mapping[date, str],
-        notes: Mapping[str, str | int],
-        keep_stored: bool = False,
-    ) -> str:
-        load = self._folder.new_name(f"{_LOAD}{commit.number + 1}-")
+    def _name(self, key: Partition | str) -> str:
+        return f"{self.partition_by or _BUCKET}={key}"
+
+    def _files(self, subfolder: str = "") -> dict[Partition, list[str]]:
+        self._finish_swap()
+        files, parse = defaultdict(list), date.fromisoformat if self.partition_by else int
+        for name in self._folder.matching(f"{self._name('*')}/[!._]*", subfolder):
+            files[parse(name.partition("/")[0].partition("=")[2])].append(name)
+        return files
+
+    def _stage(self, rows: DataFrame) -> tuple[str, dict[Partition, list[str]]]:
+        staging, column = self._folder.new_name(_STAGING), self.partition_by or _BUCKET
         rows = rows.to(self._columns)
+        if not self.partition_by:
+            rows = rows.withColumn(_BUCKET, self._partition())
+        if self.bucket_by:
+            rows = rows.hint("rebalance", _BUCKET)
         if self.file_per_day:
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition_by)
-            rows = rows.sortWithinPartitions(self.partition_by, *rows.columns)
-        writer = rows.write.format(self.file_format).options(**self.options)
-        with small_generated_methods(rows.sparkSession):
-            writer.save(f"{self._folder.path}/{load}", partitionBy=self.partition_by)
-        for key in self._keys_in(load):
-            commit.loads[key] = [*commit.loads.get(key, []), load] if keep_stored else [load]
-            commit.origins.pop(key, None)
-        commit.origins.update({str(key): origin for key, origin in origins.items()})
-        commit.notes.update(notes)
-        self._publish(commit)
-        return load
-
-    def _publish(self, commit: _Commit) -> None:
-        if self._current().number != commit.number:
-            raise FileExistsError(
-                f"another job has changed {self.path} meanwhile; run this one again"
-            )
-        commit.number, commit.schema = commit.number + 1, self.schema
-        self._folder.publish(commit.file_name, json.dumps(asdict(commit), indent=1))
-
-    def _obsolete_names(self) -> list[str]:
-        commit = self._current()
-        commits = (f"{COMMITS}/{name}" for name in self._folder.names(COMMITS))
-        names = [name for name in commits if name != commit.file_name]
-        for load in self._folder.names():
-            if load.startswith(_LOAD):
-                keys = self._keys_in(load)
-                unused = [key for key in keys if load not in commit.loads.get(key, [])]
-                names += [load] if unused == keys else [self._name(load, key) for key in unused]
-        return names
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, column)
+            rows = rows.sortWithinPartitions(column, *rows.columns)
+        writer = tuned_for_writing(rows).write.format(self.file_format).options(**self.options)
+        writer.save(f"{self._folder.path}/{staging}", partitionBy=column)
+        return staging, self._files(staging)
+
+    def _swap(
+        self,
+        staging: str,
+        arriving: list[str],
+        leaving: set[Partition],
+        origins: Mapping[Partition, str],
+        notes: dict,
+    ) -> None:
+        notes, changed = self.notes() | notes, set(map(str, leaving))
+        known = {key: origin for key, origin in notes.pop("origins", {}).items() if key not in changed}
+        if known or origins:
+            notes["origins"] = known | {str(key): origin for key, origin in origins.items()}
+        if notes:
+            arriving = [*arriving, f"{_NOTES}{uuid.uuid4().hex}"]
+            self._folder.write(f"{staging}/{arriving[-1]}", json.dumps(notes, indent=1))
+        self._own_files.update(arriving, *self._files(staging).values())
+
+        old = {self._name(key): names for key, names in self._files().items() if key in leaving}
+        old |= {name: [name] for name in self._folder.matching(f"{_NOTES}*")}
+        own, others = f"{staging}/replaced", f"{_RETIRED}/{uuid.uuid4().hex}"
+        renames = [
+            (name, f"{own if self._own_files.issuperset(files) else others}/{name}")
+            for name, files in old.items()
+        ]
+        self._publish(staging, renames + [(f"{staging}/{name}", name) for name in arriving])
+        self._folder.discard(staging)
+
+    def _publish(self, staging: str, renames: list[tuple[str, str]]) -> None:
+        plan = f"{staging}/{_UNFINISHED}"
+        self._folder.write(plan, json.dumps([*renames, (_UNFINISHED, plan)]))
+        self._folder.rename(plan, _UNFINISHED)
+        self._finish_swap()
+
+    def _finish_swap(self) -> None:
+        if self._folder.exists(_UNFINISHED):
+            for source, target in json.loads(self._folder.read(_UNFINISHED)):
+                if not self._folder.exists(target):
+                    self._folder.rename(source, target)

@@ -11,6 +11,8 @@ _LOOKUP_FILTERS = {
     "parquet.bloom.filter.enabled#imsi": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
 }
+_BY_ID = {"bucket_by": ("mscid",)}
+_BY_CODE = {"bucket_by": ("kind", "code")}
 _SMALL = {"file_per_day": True}
 _SMALL_CSV = _SMALL | {"file_format": "csv", "options": CSV_OPTIONS}
 
@@ -41,21 +43,22 @@ class Warehouse:
         self.volte_summary = self._add("volte_summary", schemas.VOLTE_SUMMARY)
 
         self.register = self._add("register", schemas.REGISTER)
+        self.rejected_titles = self._add("register_rejects", schemas.REJECTED_TITLES)
         self.reserved_register = self._add("register_reserved", schemas.RESERVED_REGISTER)
-        self.reservations = self._add("reservations", schemas.STANDING_RESERVATIONS)
+        self.reservations = self._add("reservations", schemas.STANDING_RESERVATIONS, **_BY_CODE)
         self.configured_titles = self._add("titles_configured", schemas.CONFIGURED_TITLES)
         self.logged_titles = self._add("titles_logged", schemas.LOGGED_TITLES)
         self.uploads = self._add("uploads", schemas.UPLOADS)
 
         # What the streams publish, and the state that they keep between batches.
         self.headlines = self._add("udc_headlines", schemas.HEADLINES, "cdrtime", **_SMALL)
-        self.current_profiles = self._add("udc_current", schemas.CURRENT_PROFILES)
+        self.current_profiles = self._add("udc_current", schemas.CURRENT_PROFILES, **_BY_ID)
         self.routing_issues = self._add("ipw_issues", schemas.ROUTING_ISSUES, "process_date")
         self.record_fragments = self._add("udc_fragments", schemas.RECORD_FRAGMENTS, "cdrtime")
         self.number_flags = self._add("udc_flags", schemas.NUMBER_FLAGS, "cdrtime")
-        self.porting_arrivals = self._add("mnp_arrivals", schemas.PORTING_ARRIVALS)
+        self.porting_arrivals = self._add("mnp_arrivals", schemas.PORTING_ARRIVALS, "mnp_date")
         self.routing_patterns = self._add("ipw_patterns", schemas.ROUTING_PATTERNS, "process_date")
-        self.live_requests = self._add("live_requests", schemas.RESERVATION_LOG)
+        self.live_requests = self._add("live_requests", schemas.RESERVATION_LOG, **_BY_CODE)
 
         for name in locations:
             self.table(name)

@@ -4,9 +4,10 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, StructType
 
 from ringledger.sources.folders import FILE_NAME, STRICT_READ, LdifFolder
-from ringledger.storage.filesystem import literal_path
+from ringledger.storage.filesystem import Folder, literal_path
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _BYTES_PER_BATCH = 1 << 40
@@ -40,11 +41,19 @@ def table_feed(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> Feed:
-    """The rows of a Parquet file, or of the Parquet files that appear in a folder."""
-    folder, separator, name = literal_path(path.rstrip("/")).rpartition("/")
-    reader = spark.readStream.schema(schema).options(**_options(files_per_batch))
-    # Spark streams a single file only if it is named by a pattern.
-    return Feed(reader.parquet(f"{folder}{separator}{{{name}}}"), interval=interval)
+    """The rows of a Parquet file, or of those that appear in a folder or in its day folders."""
+    source, columns = Folder(spark, path), StructType.fromDDL(schema)
+    if not source.exists():
+        raise FileNotFoundError(f"there is nothing to stream at {path}")
+    pattern = literal_path(source.path)
+    if source.is_file():
+        # Spark streams a single file only if it is named by a pattern.
+        folder, separator, name = pattern.rpartition("/")
+        pattern = f"{folder}{separator}{{{name}}}"
+    # A day that comes from a folder name arrives as the last column.
+    day_last = StructType(sorted(columns, key=lambda column: column.dataType == DateType()))
+    reader = spark.readStream.schema(day_last).options(**_options(files_per_batch))
+    return Feed(reader.parquet(pattern).select(columns.names), interval=interval)
 
 
 def drop_folder_feed(

@@ -1,14 +1,16 @@
-"""Folding a stream into a table, exactly once.
+"""Folding a stream into tables, exactly once.
 
 No row is ever too late for these jobs, so no watermark could bound a state store. Their state is
-a Parquet table instead, partitioned by day where there is one: a day costs nothing until a late
-file touches it. The table records the last batch it holds in the same commit as its rows, so a
-batch that is replayed after a stop is recognised.
+a Parquet table instead. A batch either appends what it brings to the days it touches, or rewrites
+the hash buckets of its keys; all other state files stay as they are. The table records the last
+batch it holds together with its rows, so a batch that is replayed after a stop is recognised.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ringledger.storage.table import Table
@@ -20,17 +22,10 @@ def holds_batch(table: Table, batch_id: int) -> bool:
     return table.notes().get("batch", -1) >= batch_id
 
 
-def start(
-    feed: Feed, apply_batch: Callable[[DataFrame, int], None], state: Table, *outputs: Table
-) -> StreamingQuery:
-    """Run ``apply_batch`` on each batch. The stream's offsets are kept inside its state table.
-
-    Files that a batch replaces are removed one batch later, so readers under way can finish.
-    """
+def start(feed: Feed, apply_batch: Callable[[DataFrame, int], None], state: Table) -> StreamingQuery:
+    """Run ``apply_batch`` on each batch. The stream's offsets are kept inside its state table."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        for table in (state, *outputs):
-            table.tidy()
         apply_batch(feed.rows_of(batch) if feed.rows_of else batch, batch_id)
 
     writer = feed.stream.writeStream.foreachBatch(on_batch)
@@ -38,17 +33,31 @@ def start(
     return writer.trigger(**trigger).start(checkpointLocation=f"{state.path}/_offsets")
 
 
-def fold_batch(
-    state: Table, updates: DataFrame, merge: Transform, batch_id: int, days: DataFrame | None = None
-) -> None:
-    """Replace the state with ``merge`` of itself and the updates, on the days that these touch.
-
-    ``days`` lists those days where they can be had more cheaply than by computing the updates.
-    """
-    if holds_batch(state, batch_id):
-        return
-    touched = None
-    if state.partitions():
-        days = updates.select(state.partition_by) if days is None else days
-        touched = [day for (day,) in days.distinct().collect()]
-    state.replace(merge(state.read(touched).unionByName(updates)), batch=batch_id)
+def append_batch(state: Table, rows: DataFrame, batch_id: int) -> None:
+    """Add a batch's rows to the state, unless an earlier attempt has."""
+    if not holds_batch(state, batch_id):
+        state.append(rows, batch=batch_id)
+
+
+def fold_batch(state: Table, updates: DataFrame, merge: Transform, batch_id: int) -> None:
+    """Replace the partitions that the updates touch with ``merge`` of themselves and the updates."""
+    if not holds_batch(state, batch_id):
+        touched = state.partitions_of(updates) if state.partitions() else []
+        state.replace(merge(state.read(touched).unionByName(updates)), touched, batch=batch_id)
+
+
+def rows_of_files(table: Table, files: Mapping[str, date]) -> DataFrame:
+    """The rows that the named files have put on their days."""
+    return table.read(files.values()).where(_from_files(table, files))
+
+
+def replace_files(table: Table, rows: DataFrame, files: Mapping[str, date]) -> None:
+    """Replace those rows, however they were loaded, and keep the other files' rows."""
+    if files:
+        others = table.read(files.values()).where(~_from_files(table, files))
+        table.replace(others.unionByName(rows), also=files.values())
+
+
+def _from_files(table: Table, files: Mapping[str, date]) -> Column:
+    dated = F.concat_ws("/", table.partition_by, "source_file")
+    return dated.isin([f"{day}/{name}" for name, day in files.items()])

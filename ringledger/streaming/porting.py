@@ -11,38 +11,31 @@ from ringledger.plans.porting import refresh_counts
 from ringledger.sources.folders import BLOCK_BYTES
 from ringledger.storage.warehouse import Warehouse
 from ringledger.streaming.feeds import Feed
-from ringledger.streaming.folding import holds_batch, start
+from ringledger.streaming.folding import append_batch, replace_files, rows_of_files, start
 
 
 def ingest_porting_exports(warehouse: Warehouse, blocks: Feed) -> StreamingQuery:
-    """Append each batch's porting records to the details, and keep the counts in step.
+    """Keep each streamed file's records in the details exactly once, and the counts in step.
 
-    A file counts only once enough of it has arrived to rule out a failed transfer. The state holds
-    each file's size so far and the few blocks of the files that are still too small. It is written
-    last, so a replayed batch releases the same blocks as its first attempt. Files that a batch
-    job has loaded must not be streamed as well.
+    The state holds the records and the size of every piece that has arrived. Once enough of a file
+    is there to rule out a failed transfer, it replaces what is stored of that file, so a batch job
+    may load the same folder.
     """
-    state, details = warehouse.porting_arrivals, warehouse.porting_details
+    state = warehouse.porting_arrivals
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if holds_batch(state, batch_id):
-            return
-        arrived = state.read().unionByName(batch)
-        sizes = arrived.groupBy("file_name").agg(F.sum("size_bytes").alias("size_bytes"))
-        too_small = sizes.where(F.col("size_bytes") < MIN_PORTING_FILE_BYTES).collect()
-        waits = F.col("file_name").isin([row.file_name for row in too_small])
-
-        if not holds_batch(details, batch_id):
-            records = porting_records(arrived.where(~waits))
-            details.append(records.withColumn("processing_time", utc_now()), batch=batch_id)
+        named = file_date().alias("mnp_date"), F.col("file_name").alias("source_file")
+        sizes = batch.groupBy(*named).agg(F.expr(f"sum({BLOCK_BYTES}) AS size_bytes"))
+        arrived = porting_records(batch).unionByName(sizes, allowMissingColumns=True)
+        append_batch(state, arrived, batch_id)
+
+        files = dict(sizes.select("source_file", "mnp_date").collect())
+        so_far = rows_of_files(state, files).groupBy("source_file").sum("size_bytes").collect()
+        complete = {name: files[name] for name, size in so_far if size >= MIN_PORTING_FILE_BYTES}
+        records = rows_of_files(state, complete).where("size_bytes IS NULL").drop("size_bytes")
+        stamped = records.withColumn("processing_time", utc_now())
+        replace_files(warehouse.porting_details, stamped, complete)
         refresh_counts(warehouse)
-        remembered = arrived.where(waits).unionByName(sizes.where(~waits), allowMissingColumns=True)
-        state.overwrite(remembered.hint("rebalance"), batch=batch_id)
 
-    exports = blocks.transform(_dated_porting_blocks)
-    return start(exports, apply_batch, state, details, warehouse.porting_counts)
-
-
-def _dated_porting_blocks(blocks: DataFrame) -> DataFrame:
-    dated = blocks.where(IS_PORTING_FILE).where(file_date().isNotNull())
-    return dated.selectExpr("file_name", f"{BLOCK_BYTES} AS size_bytes", "body")
+    is_export = F.expr(IS_PORTING_FILE) & file_date().isNotNull()
+    return start(blocks.transform(lambda rows: rows.where(is_export)), apply_batch, state)

@@ -15,13 +15,17 @@ def track_reservations(
     """Apply reserve and undo requests in the order they were made, even if they come late or twice.
 
     Refused reserves are remembered until an undo follows them, because a late undo can make one of
-    them the holder. Without a ``register``, each batch reads the one last uploaded.
+    them the holder. A batch rewrites the hash buckets of its codes. Without a ``register``, it
+    reads the one last uploaded, and rewrites all buckets if that has changed.
     """
-    state = warehouse.live_requests
+    state, standing = warehouse.live_requests, warehouse.reservations
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         fold_batch(state, batch, lambda rows: live_requests(rows).distinct(), batch_id)
         lists = warehouse.register.read() if register is None else register
-        warehouse.reservations.overwrite(standing_reservations(lists, state.read()))
+        upload = "".join(warehouse.register.versions().values())
+        origins = {bucket: version + upload for bucket, version in state.versions().items()}
+        if stale := standing.outdated(origins):
+            standing.replace(standing_reservations(lists, state.read(stale)), stale, stale)
 
-    return start(requests, apply_batch, state, warehouse.reservations)
+    return start(requests, apply_batch, state)

@@ -5,18 +5,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ringledger.functions.rules import is_set
 from ringledger.operators import routing
+from ringledger.operators.partitioning import only_among
 from ringledger.storage.warehouse import Warehouse
 from ringledger.streaming.feeds import Feed
-from ringledger.streaming.folding import fold_batch, start
+from ringledger.streaming.folding import append_batch, start
+
+_NUMBER = ["process_date", "msisdn"]
 
 
 def track_inconsistencies(warehouse: Warehouse, records: Feed) -> StreamingQuery:
-    """Reconcile the nodes' records as they arrive; a number leaves the list once all agree."""
+    """Reconcile the nodes' records as they arrive; a number leaves the list once all agree.
+
+    A batch appends its patterns to the state, and only its own numbers are judged again.
+    """
     state, issues = warehouse.routing_patterns, warehouse.routing_issues
 
     def apply_batch(patterns: DataFrame, batch_id: int) -> None:
-        fold_batch(state, patterns, routing.merge_patterns, batch_id)
-        issues.refresh_from(state, routing.inconsistent_numbers)
+        append_batch(state, routing.merge_patterns(patterns), batch_id)
+        days, numbers = state.partitions_of(patterns), patterns.select(_NUMBER).distinct()
+        merged = routing.merge_patterns(only_among(state.read(days), numbers))
+        untouched = issues.read(days).join(numbers, _NUMBER, "left_anti")
+        issues.replace(untouched.unionByName(routing.inconsistent_numbers(merged)), also=days)
 
     by_node = records.transform(lambda rows: routing.node_patterns(rows.where(is_set("msisdn"))))
-    return start(by_node, apply_batch, state, issues)
+    return start(by_node, apply_batch, state)

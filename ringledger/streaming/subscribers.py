@@ -1,5 +1,6 @@
 """Streams that keep the lake, the headline counts and the current profiles up to date."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,41 +11,54 @@ from ringledger import schemas
 from ringledger.functions.clock import utc_now
 from ringledger.functions.file_names import IS_SUBSCRIBER_FILE, file_date
 from ringledger.operators import history, subscriber_ldif
-from ringledger.operators.distinct_counts import flag_counts, flag_rows, merge_flags
+from ringledger.operators.distinct_counts import flag_counts, flag_rows, merge_flags, new_flags
 from ringledger.operators.kpis import VOICE_METRICS
 from ringledger.storage.warehouse import Warehouse
 from ringledger.streaming.feeds import Feed
-from ringledger.streaming.folding import fold_batch, start
+from ringledger.streaming.folding import (
+    append_batch,
+    fold_batch,
+    replace_files,
+    rows_of_files,
+    start,
+)
 
 _HEADLINES = {name: VOICE_METRICS[name] for name in schemas.HEADLINE_COUNTS}
 
 
 def ingest_subscriber_exports(
-    warehouse: Warehouse, blocks: Feed, undated_day: date | None = None
+    warehouse: Warehouse,
+    blocks: Feed,
+    undated_day: date | None = None,
+    after_loading: Callable[[set[date]], None] | None = None,
 ) -> StreamingQuery:
-    """Keep the lake equal to a load of all blocks seen so far, in whatever pieces they came.
+    """Keep each streamed file's rows in the lake exactly once, in whatever pieces it came.
 
     The state remembers where in its file each value stood, so an earlier block that arrives later
-    still wins. Files without a date in their name count for ``undated_day``, else for today.
-    A day that the stream writes holds only the streamed files, so do not also load it in batch.
+    still wins. A file replaces only its own rows, so a batch job may load the same folder. Files
+    without a date in their name count for ``undated_day``, else for today. ``after_loading`` gets
+    the days of each batch, and gets them again if the batch is replayed.
     """
     state = warehouse.record_fragments
 
-    def records(merged: DataFrame) -> DataFrame:
-        return subscriber_ldif.finish_records(merged).withColumn("processing_time", utc_now())
-
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         day = file_date(undated_day or date.today())
-        fragments = subscriber_ldif.record_fragments(batch, day)
-        fold_batch(state, fragments, subscriber_ldif.merge_fragments, batch_id, batch.select(day))
-        warehouse.lake.refresh_from(state, records)
+        append_batch(state, subscriber_ldif.record_fragments(batch, day), batch_id)
+        files = dict(batch.select("file_name").distinct().select("file_name", day).collect())
+        merged = subscriber_ldif.merge_fragments(rows_of_files(state, files))
+        records = subscriber_ldif.finish_records(merged).withColumn("processing_time", utc_now())
+        replace_files(warehouse.lake, records, files)
+        if after_loading:
+            after_loading(set(files.values()))
 
-    exports = blocks.transform(lambda rows: rows.where(IS_SUBSCRIBER_FILE))
-    return start(exports, apply_batch, state, warehouse.lake)
+    return start(blocks.transform(lambda rows: rows.where(IS_SUBSCRIBER_FILE)), apply_batch, state)
 
 
 def track_headlines(warehouse: Warehouse, snapshots: Feed) -> StreamingQuery:
-    """Keep each day's records and exact subscriber counts current, however late its rows come."""
+    """Keep each day's records and exact subscriber counts current, however late its rows come.
+
+    A batch appends only what is news about a number, so the counts are plain sums of the state.
+    """
     state = warehouse.number_flags
 
     def headlines(numbers: DataFrame) -> DataFrame:
@@ -52,17 +66,20 @@ def track_headlines(warehouse: Warehouse, snapshots: Feed) -> StreamingQuery:
         return numbers.groupBy("cdrtime").agg(records, *flag_counts(_HEADLINES))
 
     def apply_batch(flagged: DataFrame, batch_id: int) -> None:
-        fold_batch(state, flagged, lambda rows: merge_flags(rows, "cdrtime"), batch_id)
+        numbers = merge_flags(flagged, "cdrtime")
+        if state.partitions():
+            numbers = new_flags(numbers, state.read(state.partitions_of(flagged)))
+        append_batch(state, numbers, batch_id)
         warehouse.headlines.refresh_from(state, headlines)
 
     flags = snapshots.transform(lambda rows: flag_rows(rows, _HEADLINES))
-    return start(flags, apply_batch, state, warehouse.headlines)
+    return start(flags, apply_batch, state)
 
 
 def track_profiles(warehouse: Warehouse, snapshots: Feed) -> StreamingQuery:
     """Keep each subscription's newest profile and the days it was first and last seen.
 
-    An export covers a large part of all subscriptions, so each batch rewrites the table.
+    A batch rewrites the hash buckets of its subscriptions.
     """
     state = warehouse.current_profiles
 

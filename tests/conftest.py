@@ -73,11 +73,11 @@ def stop_before_commit(monkeypatch):
     """Makes a table's next change fail after its files are written, as a killed job would."""
     publish, armed = Table._publish, set()
 
-    def guarded(table, commit):
+    def guarded(table, *plan):
         if table.path in armed:
             armed.remove(table.path)
             raise Stopped(table.path)
-        publish(table, commit)
+        publish(table, *plan)
 
     monkeypatch.setattr(Table, "_publish", guarded)
     return lambda table: armed.add(table.path)

@@ -30,7 +30,14 @@ PROFILE_VALUES = {
     "epsinddefcontextid": [*BLANKS, "537", "500", "586", "0", "37 "],
     "epsuseripv4address": [*BLANKS, "22145$10.0.0.1", "5$a$b", "$", "145", "x$145$y", "é€145$"],
     "epsstnsr": [*BLANKS, "201100000000", "20110000000012", "2011"],
-    "epsimeisv": [*BLANKS * 40, "1234567890123401", "1234567890123402", "123", NUMBERS[0]],
+    "epsimeisv": [
+        *(*BLANKS * 20, "1234567890123401", "1234567890123402", "123", NUMBERS[0]),
+        *(f"3500000{n % 2}{n:06}01" for n in range(200)),
+    ],
+    "imslastactivitydate": [
+        *(*BLANKS, "20251006235959Z", "20251007000000Z", "20250229000000Z", "20250101240000Z"),
+        *("20250101000000Z\n", "20250101000060Z", "00000101000000Z", "2025010100000ZZ"),
+    ],
     "epslastactivitydate": [*BLANKS, "20251224064800Z", "20251340000000Z", "soon"],
     "impi": [*BLANKS, *["a@ims"] * 6, " ", ": YWJj", 'quote", comma\nand line'],
     "cfut10fnum": [*BLANKS, *NUMBERS],

@@ -61,6 +61,17 @@ COMMANDS = [
     ("reserve --requests {}/uploads/requests.csv --to {}/sheet", "assigned_name", ["STP9"]),
     ("score --model {}/model", "msisdn", [NUMBER]),
     ("query volte_health", "healthy", ["0", "1"]),
+    ("query volte_health --day 2026-01-03", "healthy", ["0"]),
+    ("query mnp_period_summary --end 2026-01-03", "total_out", ["0"] * 4),
+    ("query mnp_daily_delta --start 2026-01-04", "operator_name", ["Orange"]),
+    ("query kpi_stream", "volte_subs", ["1", "1"]),
+    ("repair-routing --to {}/orders", "action", []),
+    ("expired-files --drop {}/drop --run-date 2026-02-04", "dataset", ["mnp"]),
+    (
+        "audit-feeds --drop {}/drop --run-date 2026-01-04 --subscriber-days 0 --porting-days 0",
+        "status",
+        ["loaded", "missing", "missing", "missing"],
+    ),
 ]
 
 
@@ -94,6 +105,7 @@ def test_command_result(run, tmp_path, line, column, expected):
         ("ingest-day --drop {}/drop --run-date 2026-01-04", "udc_snapshots", 1),
         ("backfill --drop {}/drop --run-date 2026-01-04", "udc_snapshots", 2),
         ("stream subscribers --path {}/drop", "udc_snapshots", 2),
+        ("catch-up --drop {}/drop", "udc_history", 2),
         ("load-porting --drop {}/drop --reload", "mnp_details", 1),
         ("load-routing --exports {}/nodes --run-date 2026-01-04", "ipw_records", 3),
         ("report --rules {}/uploads/rules.csv --run-date 2026-01-04 --keep-days 1", "reports", 20),
@@ -110,8 +122,19 @@ def test_pruned_days_are_listed_as_obsolete(run, tmp_path, capsys):
     run("backfill --drop {}/drop --run-date 2026-01-04", warehouse=tmp_path)
     run("prune --run-date 2026-01-04 --subscriber-days 0", warehouse=tmp_path)
     run("obsolete", warehouse=tmp_path)
-    listed = [line for line in capsys.readouterr().out.splitlines() if "cdrtime=" in line]
-    assert [path.rpartition("/")[2] for path in listed] == ["cdrtime=2026-01-03"]
+    (listed,) = capsys.readouterr().out.splitlines()
+    assert [path.name for path in Path(listed).iterdir()] == ["cdrtime=2026-01-03"]
+
+
+def test_the_dashboard_exports_its_lists_and_checks_its_dates(run, tmp_path, caplog):
+    line = "dashboard --rules {}/uploads/rules.csv"
+    run(f"{line} --day 2026-01-03 --to {tmp_path}/lists")
+    assert [row["msisdn"] for row in read_csv(tmp_path / "lists" / "volte_issues")] == [NUMBER]
+    run(f"{line} --day 2020-01-01 --end 2020-01-01 --to {tmp_path}/none --out {tmp_path}/out")
+    assert {row["panel"] for row in read_csv(tmp_path / "out")} == {"mnp_period_summary"}
+    assert "no rows of 2020-01-01" in caplog.text and "from 2019-12-25 to 2020-01-01" in caplog.text
+    with pytest.raises(ValueError, match="before it starts"):
+        run(f"{line} --start 2026-01-05 --to {tmp_path}/never")
 
 
 def test_a_missing_option_is_a_usage_error(capsys):

@@ -8,7 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from ringledger.operators.profiles import listed_numbers
-from ringledger.plans import subscribers
+from ringledger.plans import porting, subscribers
 from ringledger.sources import folders
 from ringledger.sources.folders import LdifFolder, TextFolder
 from tests.support import bag, subscriber_entry, write_files
@@ -21,6 +21,7 @@ def test_blocks_keep_their_order_however_files_are_split(spark, tmp_path, settin
     blocks = [f"a: {n}\nb: {'x' * (n * 7 % 40)}" for n in range(40)]
     text = "\n\n".join(blocks)
     files = {"lf.ldif": text, "crlf.ldif": text.replace("\n", "\r\n"), "packed.ldif.gz": text}
+    files["mixed.ldif"] = text.replace("\n", "\r\n", 61)
     settings({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
     settings({"spark.sql.files.openCostInBytes": "0"})
 
@@ -31,6 +32,27 @@ def test_blocks_keep_their_order_however_files_are_split(spark, tmp_path, settin
         assert [numbered[no].replace("\r", "") for no in sorted(numbered)] == blocks
 
 
+def test_an_untypical_start_does_not_decide_how_a_file_is_split(spark, tmp_path):
+    entries = [f"dn: {n}\r\na: b" for n in range(40_000)]
+    files = {
+        "long_header.ldif": "# comment\r\n" * 7000 + "\r\n\r\n".join(entries),
+        "changes_midway.ldif": "\n\n".join(entries).replace("\n\n", "\r\n\r\n", 20_000),
+    }
+    blocks = LdifFolder(spark, write_files(tmp_path, files)).read(files)
+    assert bag(blocks.groupBy("file_name").count()) == bag((name, len(entries)) for name in files)
+
+
+def test_a_small_export_is_measured_unpacked(warehouse, tmp_path, caplog):
+    export = "MSISDN: 20110\nNPREFIX: QPI\n\n" * 10
+    drop = write_files(tmp_path / "drop", {"MNP_20260104.ldif.gz": export, "_MNP.ldif": export})
+    Path(drop, "MNP_20260103.ldif.gz").write_bytes(gzip.compress(export.encode())[:20])
+    folder = LdifFolder(warehouse.spark, drop)
+
+    assert bag(folder.listing().select("size_bytes")) == bag([(280,), (20,)])
+    assert porting.fill_gaps(warehouse, folder) == [DAY]
+    assert "hidden files: ['_MNP.ldif']" in caplog.text
+
+
 def test_a_large_gzip_file_is_parsed_by_many_tasks(warehouse, tmp_path):
     entries = [subscriber_entry(f"m{n % 7}", MSISDN=str(n)) for n in range(9000)]
     name = "a_20260104.ldif.gz"

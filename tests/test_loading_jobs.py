@@ -7,8 +7,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from ringledger.plans import history, nightly, porting, routing, subscribers
+from ringledger.cli.commands import import_table
+from ringledger.plans import history, nightly, porting, retention, routing, subscribers
 from ringledger.plans.reports import write_reports
+from ringledger.queries import loading, statistics
 from ringledger.schemas import VLR_PREFIXES
 from ringledger.sources.folders import LdifFolder, TextFolder
 from ringledger.sources.tables import read_table
@@ -84,11 +86,12 @@ def test_gap_fill_reports_what_it_skips(warehouse, drop, caplog):
     assert porting.fill_gaps(warehouse, drop) == [date(2025, 11, 1), TODAY]
     with caplog.at_level(logging.INFO, "ringledger"):
         assert porting.fill_gaps(warehouse, drop) == []
-    assert all(reason in caplog.text for reason in ("no date", "only 9 bytes", "already stored"))
+    assert all(reason in caplog.text for reason in ("no date", "only 11 bytes", "already stored"))
 
 
 def test_reloading_an_emptied_date_clears_both_tables(spark, warehouse, drop, tmp_path):
-    porting.fill_gaps(warehouse, drop, since=TODAY)
+    porting.fill_gaps(warehouse, drop)
+    retention.prune_porting(warehouse, TODAY)
     resent = write_files(tmp_path / "resent", {"MNP_20260104.ldif": porting_export()})
     porting.reload(warehouse, LdifFolder(spark, resent))
     assert warehouse.porting_details.partitions() == warehouse.porting_counts.partitions() == []
@@ -106,40 +109,53 @@ def test_sync_copies_changed_days_and_keeps_older_ones(spark, warehouse):
         subscribers.verify_migration(warehouse)
 
 
-def test_a_lake_in_another_layout_can_be_adopted_and_served(spark, warehouse, tmp_path):
+def test_a_lake_in_another_layout_can_be_imported_and_served(spark, warehouse, tmp_path):
     old_lake = snapshot_frame(spark, [{"tick": "215"}]).selectExpr(
         "mscid", "cdrtime AS CDRtime", "msisdn AS MSISDN", "tick AS TICK", "year(cdrtime) AS year"
     )
     old_lake.write.parquet(str(tmp_path / "old"), partitionBy="year")
 
-    warehouse.lake.adopt(str(tmp_path / "old"))
+    import_table(warehouse, "udc_snapshots", str(tmp_path / "old"))
     subscribers.sync_served(warehouse)
 
     served = warehouse.served.read().select("cdrtime", "msisdn", "tick", "schar")
     assert bag(served) == bag([(YESTERDAY, "20110", "215", "")])
 
 
-def test_served_files_are_sorted_by_number_and_imsi(spark, warehouse, odd_dir):
-    subscribers.migrate(warehouse, read_table(spark, odd_dir, "udc_snapshots"))
-    files = list(Path(warehouse.served.path).rglob("*.parquet"))
-    assert files
-    for path in files:
-        keys = [(row["msisdn"], row["imsi"]) for row in pq.ParquetFile(path).read().to_pylist()]
-        assert keys == sorted(keys)
+def test_a_days_served_files_are_sorted_and_do_not_overlap(spark, warehouse, odd_dir, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = read_table(spark, odd_dir, "udc_snapshots").where(f"cdrtime = '{TODAY}'")
+    subscribers.migrate(warehouse, rows.repartition(6))
+    files = sorted(Path(warehouse.served.path).rglob("*.parquet"))
+    stored = [row for path in files for row in pq.ParquetFile(path).read().to_pylist()]
+    keys = [(row["msisdn"], row["imsi"]) for row in stored]
+    assert len(files) > 3 and keys == sorted(keys)
+
+
+def test_the_nightly_query_serves_no_null_text(spark, odd_dir, warehouse, monkeypatch):
+    monkeypatch.setattr(loading, "new_warehouse", lambda spark, purpose: warehouse)
+    loading.daily_run(spark, odd_dir)
+    served = pq.read_table(warehouse.served.path)
+    assert len(served) > 100 and not any(column.null_count for column in served.columns)
+
+
+def test_report_retention_does_not_change_the_returned_days(spark, odd_dir):
+    assert statistics.kpi_report(spark, odd_dir, keep_days=3).count() == 15 * 12
 
 
 def test_reports_are_rewritten_when_missing_stale_or_of_the_run_date(spark, warehouse, rules):
-    rows = [{"cdrtime": day} for day in (date(2025, 12, 1), EXPIRED, YESTERDAY, TODAY)]
+    too_old = date(2025, 12, 1)
+    rows = [{"cdrtime": day} for day in (too_old, EXPIRED, YESTERDAY, TODAY)]
 
     def written(run_date: date) -> list[date]:
         return write_reports(
             warehouse.reports, snapshot_frame(spark, rows), rules, run_date
         ).written
 
-    assert written(TODAY) == [EXPIRED, YESTERDAY, TODAY]
+    assert written(TODAY) == [too_old, EXPIRED, YESTERDAY, TODAY]
     rows[1]["processing_time"] = datetime(2026, 1, 4, 9)
-    assert written(TODAY) == [EXPIRED, TODAY]
-    assert written(date(2026, 1, 18)) == []
+    assert written(TODAY) == [too_old, EXPIRED, TODAY]
+    assert written(date(2026, 1, 18)) == [too_old]
     assert warehouse.reports.partitions() == [YESTERDAY, TODAY]
 
 
@@ -192,9 +208,24 @@ def test_merging_day_by_day_equals_building_at_once(spark, warehouse, odd_dir, t
     subscribers.import_snapshots(warehouse, snapshots.where(f"cdrtime >= '{YESTERDAY}'"))
     history.catch_up(warehouse)
     history.merge_into_history(warehouse, snapshots, TODAY)
+    history.merge_into_history(warehouse, snapshots, YESTERDAY)
 
     assert bag(history.read_history(warehouse)) == bag(history.read_history(at_once))
-    with pytest.raises(ValueError, match="already runs through"):
-        history.merge_into_history(warehouse, snapshots, YESTERDAY)
     with pytest.raises(ValueError, match="no snapshot"):
         history.merge_into_history(warehouse, snapshots, date(2026, 1, 5))
+
+
+def test_a_late_day_reaches_the_history_after_its_neighbours_have_expired(
+    spark, warehouse, odd_dir, tmp_path
+):
+    snapshots, late = read_table(spark, odd_dir, "udc_snapshots"), "cdrtime = '2025-12-28'"
+    at_once = Warehouse(spark, str(tmp_path / "at_once"))
+    history.build_history(at_once, snapshots, through=TODAY)
+
+    subscribers.import_snapshots(warehouse, snapshots.where(f"NOT {late}"))
+    history.catch_up(warehouse)
+    retention.prune_subscribers(warehouse, TODAY, keep_days=1)
+    subscribers.import_snapshots(warehouse, snapshots.where(late))
+    history.catch_up(warehouse)
+
+    assert bag(history.read_history(warehouse)) == bag(history.read_history(at_once))

@@ -1,15 +1,17 @@
 """Properties of the physical plans that decide whether the jobs hold up on large tables."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.operators import kpis, profiles, roaming, volte
-from ringledger.operators.partitioning import join_lookup
+from ringledger.operators import kpis, ported_numbers, profiles, roaming, switch_logs, volte
+from ringledger.operators.partitioning import join_lookup, only_among
 from ringledger.operators.timeline import latest
-from ringledger.plans.subscribers import import_snapshots
+from ringledger.plans.subscribers import import_snapshots, migrate
+from ringledger.queries import statistics
 from ringledger.queries.common import snapshots
 from ringledger.sources.tables import read_table
 
@@ -81,16 +83,39 @@ def test_the_latest_day_prunes_the_other_days_folders(spark, warehouse, odd_dir,
     assert re.search(r"PartitionFilters: .*cdrtime#\d+ >= Subquery", plan)
 
 
-@pytest.mark.parametrize(("limit", "join"), [("10m", "BroadcastHashJoin"), ("-1", "SortMergeJoin")])
-def test_a_list_filters_before_the_aggregation_only_if_it_is_small(
-    spark, sample_dir, settings, final_plan, limit, join
-):
-    settings({"spark.sql.autoBroadcastJoinThreshold": limit})
-    numbers = profiles.listed_numbers(read_table(spark, sample_dir, "lookup_lines"))
-    counts = snapshots(spark, sample_dir).groupBy("msisdn").count()
-    plan = final_plan(profiles.only_listed(counts, numbers))
-    filters_first = plan.index("partial_count") < plan.index(join)
-    assert filters_first == (join == "BroadcastHashJoin")
+@pytest.mark.parametrize(
+    ("lookup", "tables"),
+    [
+        (profiles.lookup_profiles, ["udc_snapshots", "lookup_lines"]),
+        (ported_numbers.lookup_status, ["lookup_lines", "mnp_details", "udc_snapshots"]),
+        (ported_numbers.lookup_history, ["lookup_lines", "mnp_details"]),
+        (volte.number_health, ["lookup_lines", "udc_snapshots", "ipw_records"]),
+    ],
+)
+def test_a_long_list_filters_before_the_aggregation(spark, sample_dir, settings, lookup, tables):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    result = lookup(*(read_table(spark, sample_dir, name) for name in tables))
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    below = re.findall(r"Aggregate .*(?:min|max|count)\(.*\n(?:.*Project .*\n)*(.*)", plan)
+    assert len(below) == len(tables) - 1 and all("Join LeftSemi" in node for node in below)
+
+
+def test_a_list_splits_a_shared_number(spark, hot_rows, settings, final_plan):
+    settings(SMALL_CLUSTER_LIMITS)
+    wanted = spark.range(900).selectExpr("'2011' || nvl(string(nullif(id, 0)), '') AS msisdn")
+    listed = only_among(hot_rows, wanted)
+    assert "skew=true" in final_plan(listed) and listed.count() == 10_600
+
+
+def test_switch_logs_are_read_once_and_shuffled_once(spark, sample_dir, final_plan):
+    plan = final_plan(switch_logs.logged_titles(read_table(spark, sample_dir, "switch_logs")))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+
+
+def test_a_chosen_day_reads_only_its_folder_of_the_served_table(spark, warehouse, odd_dir, final_plan):
+    migrate(warehouse, snapshots(spark, odd_dir))
+    plan = final_plan(statistics.voice_metrics(spark, warehouse.root, date(2026, 1, 2)), "formatted")
+    assert "udc_served" in plan and re.search(r"PartitionFilters: .*cdrtime#\d+ = 2026-01-02", plan)
 
 
 @pytest.mark.parametrize(("length", "pushed"), [(3, True), (500, False)])

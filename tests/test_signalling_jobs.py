@@ -71,7 +71,8 @@ def test_sources_are_stored_and_kept_between_audits(spark, warehouse, tmp_path):
 def test_prefix_routes_are_exported_per_file(spark, tmp_path, caplog):
     signalling.export_prefix_routes(frame(spark, TEXT_LINES, EXPORT), str(tmp_path / "routes"))
     assert read_csv(tmp_path / "routes" / "file_name=a.txt") == [{"pfx": "K'20", "rsname": "R1"}]
-    assert "1 exports without prefix routes, such as [('b.txt',)]" in caplog.text
+    assert read_csv(tmp_path / "routes-none") == [{"file_name": "b.txt"}]
+    assert "1 exports have no prefix routes" in caplog.text
 
 
 def test_exported_routes_keep_the_order_of_their_file(spark, odd_dir, tmp_path):
@@ -82,9 +83,10 @@ def test_exported_routes_keep_the_order_of_their_file(spark, odd_dir, tmp_path):
 
 
 def test_unreadable_title_cells_are_reported(spark, warehouse, caplog):
-    cells = [{"row_no": n, "gt": gt} for n, gt in enumerate([TITLE, "tbd", " ", None])]
+    cells = [{"row_no": n, "gt": gt} for n, gt in enumerate([*["tbd"] * 50, TITLE, " ", None])]
     assert signalling.upload_sheet(warehouse, frame(spark, AUDIT_SHEET, cells)).count() == 1
-    assert "1 title cells that hold no number, such as [(1, 'tbd')]" in caplog.text
+    assert bag(warehouse.rejected_titles.read()) == bag((n, "tbd") for n in range(50))
+    assert "50 title cells hold no number" in caplog.text
 
 
 def test_reservations_equal_a_replay_of_the_requests(spark, warehouse, odd_dir):

@@ -2,18 +2,31 @@
 
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ringledger.plans.history import read_history
+from ringledger.plans.porting import reload
 from ringledger.plans.signalling import upload_sheet
+from ringledger.plans.subscribers import backfill
+from ringledger.queries import streams
 from ringledger.queries.plain_sql import plain_sql
 from ringledger.schemas import INPUT_TABLES
+from ringledger.sources.folders import LdifFolder
 from ringledger.sources.tables import read_table, table_path
-from ringledger.streaming import porting, reservations, routing, subscribers
+from ringledger.streaming import catch_up, porting, reservations, routing, subscribers
 from ringledger.streaming.feeds import drop_folder_feed, table_feed
-from tests.support import bag, run_sql, subscriber_entry, write_files
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    porting_export,
+    run_sql,
+    subscriber_entry,
+    write_files,
+)
 
 PIECES = 3
 ingest_subscribers = partial(subscribers.ingest_subscriber_exports, undated_day=date(2026, 1, 4))
@@ -24,7 +37,7 @@ STREAMS = {
     "mnp_stream_ingest": (
         porting.ingest_porting_exports,
         "ldif_blocks",
-        ["mnp_details", "mnp_arrivals", "mnp_counts"],
+        ["mnp_arrivals", "mnp_details", "mnp_counts"],
     ),
     "ipw_stream_reconcile": (
         routing.track_inconsistencies,
@@ -51,14 +64,21 @@ def test_pieces_and_stops_do_not_matter(
     upload_sheet(warehouse, read_table(spark, odd_dir, "audit_sheet"))
 
     def deliver(piece: int) -> None:
-        pq.write_table(rows[piece::PIECES], folder / f"{piece}.parquet")
+        pq.write_table(rows[piece + 1 :: PIECES], folder / f"{piece}.parquet")
 
     def catch_up() -> None:
         feed = table_feed(spark, str(folder), INPUT_TABLES[source], files_per_batch=1)
         job(warehouse, feed).awaitTermination()
 
+    def state_files() -> set[Path]:
+        return set(Path(warehouse.table(tables[0]).path).rglob("part-*"))
+
     deliver(0)
     catch_up()
+    earlier = state_files()
+    pq.write_table(rows[:1], folder / "single.parquet")
+    catch_up()
+    assert earlier and len(earlier - state_files()) <= 1, "one row rewrote unrelated state"
     deliver(1)
     deliver(2)
     for table in tables:
@@ -88,3 +108,54 @@ def test_a_watched_folder_keeps_the_earlier_files_of_a_day(spark, warehouse, tmp
     assert bag(warehouse.lake.read().select("source_file", "msisdn")) == bag(
         [("a 1_20260104.ldif", "1"), ("b_20260104.ldif.gz", "2")]
     )
+
+
+@pytest.mark.parametrize("name", ["ipw_stream_reconcile", "kpi_stream", "current_profile_stream"])
+def test_a_table_in_day_folders_gives_the_same_rows(spark, odd_dir, tmp_path, name):
+    source = STREAMS[name][1]
+    rows = read_table(spark, odd_dir, source)
+    day = [column for column, kind in rows.dtypes if kind == "date"]
+    rows.write.parquet(table_path(tmp_path, source), partitionBy=day)
+    assert_matches_sql(getattr(streams, name)(spark, str(tmp_path)), odd_dir, plain_sql(name))
+
+
+def test_a_missing_source_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        streams.kpi_stream(spark, str(tmp_path))
+
+
+def test_batch_and_stream_share_a_warehouse(spark, warehouse, tmp_path):
+    def deliver(node: int) -> str:
+        files = {
+            f"UDC_{node}_20260104.ldif": subscriber_entry(f"m{node}", MSISDN=f"2011{node}"),
+            f"MNP_{node}_20260104.ldif": porting_export((f"2011{node}", "QPI")),
+        }
+        return write_files(tmp_path / "drop", files)
+
+    def in_batch(drop: str) -> None:
+        backfill(warehouse, LdifFolder(spark, drop), date(2026, 1, 4))
+        reload(warehouse, LdifFolder(spark, drop))
+
+    def as_stream(drop: str) -> None:
+        catch_up.catch_up(warehouse, drop_folder_feed(spark, drop, files_per_batch=2))
+
+    for node, load in enumerate([in_batch, as_stream, in_batch, as_stream]):
+        load(deliver(node))
+        expected = bag((f"2011{n}",) for n in range(node + 1))
+        for table in (warehouse.lake, warehouse.porting_details):
+            assert bag(spark.read.parquet(table.path).select("msisdn")) == expected
+    assert bag(warehouse.served.read().select("msisdn")) == expected
+    assert warehouse.porting_counts.read().first().ported_count == 4
+
+
+def test_a_day_that_is_sent_again_empty_leaves_every_store(spark, warehouse, tmp_path):
+    files = {f"UDC_2026010{day}.ldif": subscriber_entry("m", MSISDN=str(day % 2)) for day in (1, 2, 3)}
+    backfill(warehouse, LdifFolder(spark, write_files(tmp_path / "first", files)), date(2026, 1, 4))
+    catch_up.follow_lake(warehouse)
+    untouched = {day: version for day, version in warehouse.served.versions().items() if day.day != 2}
+
+    resent = write_files(tmp_path / "resent", {"UDC_20260102.ldif": "# nothing"})
+    catch_up.catch_up(warehouse, drop_folder_feed(spark, resent))
+
+    assert warehouse.served.versions() == untouched
+    assert bag(read_history(warehouse).select("valid_from", "valid_to")) == bag([(date(2026, 1, 1), None)])

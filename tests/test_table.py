@@ -3,14 +3,17 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.errors import AnalysisException
 
 from ringledger.plans.retention import expire
+from ringledger.session import tuned_for_writing
 from ringledger.storage.exports import export_csv
+from ringledger.storage.filesystem import Folder
 from ringledger.storage.table import Table
 from ringledger.storage.warehouse import Warehouse
-from tests.support import Stopped, bag, frame
+from tests.support import Stopped, bag, frame, snapshot_frame
 
 SCHEMA = "day date, note string"
 ONE, TWO, THREE = (date(2026, 1, day) for day in (1, 2, 3))
@@ -44,10 +47,10 @@ def test_create_keeps_an_existing_table(spark, table, tmp_path):
 
 
 def test_replace_leaves_other_days_untouched(spark, table):
-    untouched = table.locations([ONE])
+    untouched = table.read([ONE]).inputFiles()
     assert table.replace(frame(spark, SCHEMA, [(TWO, "c"), (THREE, None)])) == [TWO, THREE]
     assert bag(table.read()) == bag([(ONE, "a"), (TWO, "c"), (THREE, None)])
-    assert table.locations([ONE]) == untouched
+    assert table.read([ONE]).inputFiles() == untouched
 
 
 def test_replace_can_empty_a_day(spark, table):
@@ -70,25 +73,34 @@ def test_a_stopped_write_changes_nothing(spark, table, stop_before_commit):
     assert len(table.obsolete()) == 1
 
 
-def test_the_slower_of_two_writers_fails(spark, table):
-    def other_job_finishes_first():
-        other = reopened(table)
-        for note in "xy":
-            other.replace(frame(spark, SCHEMA, [(ONE, note)]))
-        other.tidy()
-        yield TWO
+def test_any_reader_sees_each_row_once_after_a_rerun(spark, table):
+    reopened(table).replace(frame(spark, SCHEMA, START))
+    plain = spark.read.parquet(table.path.replace("[1]", "*")).select("day", "note")
+    assert bag(plain) == bag(START)
+    assert sorted(pq.read_table(table.path)["note"].to_pylist()) == ["a", "b", "b"]
 
-    with pytest.raises(FileExistsError, match="another job"):
-        table.drop(other_job_finishes_first())
-    assert bag(table.read()) == bag([(ONE, "y"), *START[1:]])
 
+@pytest.mark.parametrize("done", range(1, 7))
+def test_a_swap_that_stops_midway_is_completed_by_the_next_job(spark, table, monkeypatch, done):
+    rename, allowed = Folder.rename, iter(range(done))
 
-def test_a_write_leaves_the_session_settings_alone(spark, table):
-    setting = "spark.sql.codegen.hugeMethodLimit"
-    earlier = spark.conf.get(setting)
-    with pytest.raises(SparkRuntimeException, match="USER_RAISED_EXCEPTION"):
-        table.append(table.read().selectExpr("day", "string(raise_error(note)) AS note"))
-    assert spark.conf.get(setting) == earlier == "65535"
+    def limited(folder, *names):
+        if next(allowed, None) is None:
+            raise Stopped
+        rename(folder, *names)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Folder, "rename", limited)
+        table.replace(frame(spark, SCHEMA, [(TWO, "c"), (THREE, "d")]), also=[ONE], batch=1)
+    assert bag(reopened(table).read()) == bag([(TWO, "c"), (THREE, "d")])
+    assert reopened(table).notes() == {"batch": 1}
+
+
+def test_only_wide_writes_get_other_settings_and_in_a_session_of_their_own(spark, table):
+    setting, narrow = "spark.sql.codegen.hugeMethodLimit", table.read()
+    wide = tuned_for_writing(snapshot_frame(spark, [{}]))
+    assert tuned_for_writing(narrow) is narrow
+    assert (wide._jdf.sparkSession().conf().get(setting), spark.conf.get(setting)) == ("3000", "65535")
 
 
 def test_a_column_added_later_is_null_in_old_files(table):
@@ -117,24 +129,19 @@ def test_expiry_removes_the_folders_of_the_same_run(table):
     assert (day_folders(table), table.locations(), table.obsolete()) == ([f"day={TWO}"], kept, [])
 
 
-def test_expiry_only_lists_the_folders_of_earlier_runs(table):
-    expired, later_run = table.locations([ONE]), reopened(table)
+def test_expiry_only_sets_aside_the_folders_of_earlier_runs(spark, table):
+    later_run = reopened(table)
     expire(later_run, THREE, keep_days=1)
-    assert later_run.partitions() == [TWO]
-    assert len(day_folders(table)) == 2
-    assert [path for path in later_run.obsolete() if "day=" in path] == expired
-
+    assert [path.name for path in Path(table.path).glob("day=*")] == [f"day={TWO}"]
+    (retired,) = later_run.obsolete()
+    assert pq.read_table(f"{retired}/day={ONE}")["note"].to_pylist() == ["a"]
 
-def test_adopted_data_is_read_in_place_and_never_changed(spark, table, tmp_path):
-    source = tmp_path / "existing"
-    frame(spark, SCHEMA, [(TWO, "x"), (THREE, "y")]).write.parquet(str(source), partitionBy="day")
-    files = set(source.rglob("*"))
 
-    table.adopt(str(source))
-    assert bag(table.read()) == bag([(ONE, "a"), (TWO, "x"), (THREE, "y")])
-    expire(table, THREE, keep_days=0)
-    assert bag(reopened(table).read()) == bag([(THREE, "y")])
-    assert set(source.rglob("*")) == files
+def test_files_that_another_job_added_meanwhile_are_never_deleted(spark, table):
+    reopened(table).append(frame(spark, SCHEMA, [(ONE, "x")]))
+    files = {path.name for path in Path(table.path).rglob("part-*")}
+    table.drop([ONE])
+    assert {path.name for path in Path(table.path).rglob("part-*")} == files
 
 
 def test_an_export_never_overwrites(table, tmp_path):

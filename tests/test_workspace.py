@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from ringledger.storage.workspace import checkpointed, shared_root, work_folder
+from ringledger.storage.workspace import checkpointed, scratch, shared_root, work_folder
 
 
 def session(master: str, checkpoint_dir: str | None) -> Mock:
@@ -41,3 +41,11 @@ def test_checkpointed_rows_outlive_their_source(spark, tmp_path):
     rows = checkpointed(spark.read.text(str(source)))
     source.write_text("2012")
     assert rows.first().value == "2011"
+
+
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with scratch(spark, "test") as keep:
+        rows = keep(spark.range(3))
+        stored = Path(rows.inputFiles()[0].removeprefix("file://"))
+        assert rows.count() == 3 and stored.exists()
+    assert not stored.parents[1].exists() and stored.parents[2].exists()
