@@ -90,7 +90,7 @@ LAYOUTS = (
 
 
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """For each row of ``conv_id``, ``position`` and a JSON ``record``: its ``layout`` and ``turns``.
+    """Per row of ``conv_id``, ``position`` and a JSON ``record``: its ``layout`` and ``turns``.
 
     A conversation is one record or several, in order of position. Fields that no layout reads are
     left out of the fingerprint, so metadata does no harm. A null role or text is ''. Layout and
@@ -137,7 +137,7 @@ def _sorted_array(paths: set[str] | frozenset[str]) -> Column:
 
 
 def _field_paths(value: Column, depth: int) -> Column:
-    """The paths of an object's fields, down through ``depth`` objects and the lists between them."""
+    """The paths of an object's fields, through ``depth`` objects and the lists between them."""
 
     def own_and_below(field: Column) -> Column:
         if depth == 1:
@@ -146,8 +146,8 @@ def _field_paths(value: Column, depth: int) -> Column:
         prefix = F.concat(field["key"], F.when(items.isNull(), ".").otherwise("[]."))
         children = F.coalesce(items, F.array(field["value"]))
         inner = F.transform(children, lambda child: _field_paths(child, depth - 1))
-        below = F.array_distinct(F.flatten(inner))
-        return F.array_prepend(F.transform(below, lambda path: F.concat(prefix, path)), field["key"])
+        below = F.transform(F.array_distinct(F.flatten(inner)), lambda path: F.concat(prefix, path))
+        return F.array_prepend(below, field["key"])
 
     fields = F.map_entries(value.try_cast("map<string, variant>"))
     return F.coalesce(F.flatten(F.transform(fields, own_and_below)), F.array())

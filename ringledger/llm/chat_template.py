@@ -44,7 +44,8 @@ def format_chats(conversations: DataFrame, segment_positions: int = 64) -> DataF
     text. So that no conversation is too long for a task, it comes as one row per ``segment`` of
     ``segment_positions`` positions; their texts, in order, are the whole. Null positions come last.
     Turns that tie are ordered by role and text, repeats included. A null id is a conversation like
-    any other. Rows without turns add nothing, and other columns are ignored.
+    any other. No text is cut. Rows without turns add nothing, an empty table gives no rows, and
+    other columns are ignored.
     """
     position = F.coalesce(F.col("position").cast("long"), F.lit(2**63 - 1)).alias("position")
     turns = conversations.select("conv_id", position, F.posexplode("turns").alias("number", "turn"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -28,6 +28,11 @@ def document_key(*content: Column) -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64(*content).alias("hash"))
 
 
+def keyed(rows: DataFrame, key: Column, name: str) -> DataFrame:
+    """A key beside the whole ``row`` as a struct, in which no column name can clash."""
+    return rows.select(key.alias(name), F.struct("*").alias("row"))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once per row.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.llm.batching import batched
-from ringledger.llm.columns import document_key, or_empty
+from ringledger.llm.columns import document_key, keyed, or_empty
 from ringledger.llm.edit_search import PieceIndex, plain_words
 from ringledger.storage.table import empty_frame
 from ringledger.storage.workspace import measured
@@ -49,7 +49,8 @@ def find_leaks(
 
     ``doc`` identifies the document, ``distance`` is the fewest word edits, and ``end_word`` the
     number of words up to the end of that passage. Items of equal text count once, under their
-    smallest ``item_id``. Null texts are empty, and other columns are ignored.
+    smallest ``item_id``. Texts of any length are searched whole, and null ones are empty.
+    Other columns are ignored. If either table is empty, there is no leak.
     """
     items = benchmark.groupBy(or_empty("text").alias("text")).agg(F.min("item_id"))
     text = or_empty("text")
@@ -79,8 +80,8 @@ def contamination_report(documents: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def without_leaks(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     """The clean documents, with all their columns."""
-    keyed = documents.select(document_key(or_empty("text")).alias("doc"), F.struct("*").alias("row"))
-    return keyed.join(leaks, "doc", "left_anti").select("row.*")
+    rows = keyed(documents, document_key(or_empty("text")), "doc")
+    return rows.join(leaks, "doc", "left_anti").select("row.*")
 
 
 def _search(texts: DataFrame, block: list[tuple[str, int]], tolerance: Tolerance) -> DataFrame:

@@ -9,6 +9,7 @@ from typing import NamedTuple
 import xxhash
 
 PLAIN, CONTENT, FURNITURE = range(3)
+_MENU_LINK_SHARE = 0.8
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
@@ -30,7 +31,8 @@ _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav sel
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar
-    navigation newsletter notice popup promo related share sidebar social sponsor sponsored""".split()
+    navigation newsletter notice popup promo related share sidebar social sponsor
+    sponsored""".split()
 )
 _CONTAINERS = """address article caption center details div dl fieldset hgroup main ol section
     summary table td th ul""".split()
@@ -61,6 +63,8 @@ class _Node:
     label: str
     ordinal: int
     furniture: bool
+    chars: int = 0
+    link_chars: int = 0
     children: list["_Node"] = field(default_factory=list)
 
 
@@ -68,7 +72,8 @@ class _Tree:
     def __init__(self):
         self.nodes = [_Node(0, "", "", 0, False)]
         self.blocks: list[tuple[int, str]] = []
-        self.text: list[str] = []
+        self.in_link = False
+        self._text: list[str] = []
         self._numbers: dict[tuple[int, str, int], int] = {}
         self._open: list[tuple[str, int, dict[str, int]]] = [("", 0, {})]
         self._open_tags = Counter()
@@ -93,10 +98,17 @@ class _Tree:
         while self._open_tags[tag] > max(others, 0):
             self._open_tags[self._open.pop()[0]] -= 1
 
+    def add_text(self, text: str) -> None:
+        node, chars = self.nodes[self._open[-1][1]], len(text.strip())
+        node.chars += chars
+        node.link_chars += chars * self.in_link
+        self._text.append(text)
+
     def end_block(self) -> None:
-        if self.text:
-            block = b" ".join("".join(self.text).encode().split()).decode()
-            self.text.clear()
+        self.in_link = False
+        if self._text:
+            block = b" ".join("".join(self._text).encode().split()).decode()
+            self._text.clear()
             if block and not block.isspace():
                 self.blocks.append((self._open[-1][1], block))
 
@@ -123,7 +135,7 @@ def _read(html: str) -> _Tree:
     tree, position = _Tree(), 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
-            tree.text.append(unescape(html[position : markup.start()]))
+            tree.add_text(unescape(html[position : markup.start()]))
         position = markup.end()
         closing, tag, attributes = markup.groups("")
         tag = tag.lower()
@@ -131,14 +143,16 @@ def _read(html: str) -> _Tree:
             tree.end(tag)
         elif tag in _BLOCKS:
             tree.start(tag, attributes)
+        elif tag == "a":
+            tree.in_link = "href" in attributes.lower()
         elif tag == "br":
-            tree.text.append(" ")
+            tree.add_text(" ")
         elif tag == "hr":
             tree.end_block()
         elif tag in _UNREAD and not closing and not attributes.endswith("/"):
             end = _UNREAD[tag].search(html, position)
             position = end.start() if end else len(html)
-    tree.text.append(unescape(html[position:]))
+    tree.add_text(unescape(html[position:]))
     tree.end_block()
     return tree
 
@@ -159,6 +173,7 @@ def _roles(nodes: list[_Node]) -> list[int]:
     """Roles are inherited. Where a page declares its content, all that lies outside is furniture.
 
     That is an ``article`` with the top heading, or else ``main``. A header there holds the title.
+    Text that is nearly all links is a menu, unless it is a heading.
     """
     titled = {number for number, node in enumerate(nodes) if node.tag == "h1"}
     for number in reversed(range(len(nodes))):
@@ -170,5 +185,7 @@ def _roles(nodes: list[_Node]) -> list[int]:
     for number, node in enumerate(nodes[1:], 1):
         role = CONTENT if number in declared else roles[node.parent]
         titles = role == CONTENT and (number in declared or node.tag == "header")
-        roles.append(FURNITURE if node.furniture and not titles else role)
+        linked = node.link_chars > _MENU_LINK_SHARE * node.chars
+        is_menu = linked and not node.children and node.tag not in _HEADINGS
+        roles.append(FURNITURE if (node.furniture or is_menu) and not titles else role)
     return roles

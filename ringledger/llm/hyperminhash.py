@@ -55,8 +55,8 @@ def estimate_jaccard(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarr
     used = np.count_nonzero(a | b, axis=-1)
     different = a ^ b
     equal = used - np.count_nonzero(different, axis=-1)
-    only_zeros_agree = np.count_nonzero((different != 0) & (different < 1 << MANTISSA_BITS), axis=-1)
-    collisions = only_zeros_agree / ((1 << MANTISSA_BITS) - 1)
+    only_zeros_agree = (different != 0) & (different < 1 << MANTISSA_BITS)
+    collisions = np.count_nonzero(only_zeros_agree, axis=-1) / ((1 << MANTISSA_BITS) - 1)
     return (equal - collisions) / np.maximum(used, 1), used
 
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ringledger.llm.columns import document_key, or_empty, words
+from ringledger.llm.columns import document_key, keyed, or_empty, words
 from ringledger.llm.running_totals import with_total_before
 from ringledger.llm.splitting_tree import MOST_BLOCKS, shard_blocks
 from ringledger.operators.partitioning import join_lookup
@@ -63,8 +63,7 @@ class Mix:
 
     def apply(self, documents: DataFrame) -> DataFrame:
         """The drawn documents with all their columns, one shuffled partition per shard."""
-        keyed = documents.select(_key().alias("doc"), F.struct("*").alias("row"))
-        drawn = keyed.join(self.draws.hint("shuffle_hash"), "doc")
+        drawn = keyed(documents, _key(), "doc").join(self.draws.hint("shuffle_hash"), "doc")
         dealt = drawn.repartitionById(self.shards, F.col("shard"))
         return dealt.sortWithinPartitions("rank").select("row.*")
 
@@ -72,7 +71,8 @@ class Mix:
 def take_inventory(documents: DataFrame) -> Inventory:
     """Count the words of all documents. A null source is a source, and a null text has no words.
 
-    Sources are what weights are given for, so more than ``MOST_SOURCES`` are an error.
+    Other columns are ignored. Sources are what weights are given for, so more than
+    ``MOST_SOURCES`` are an error.
     """
     size = F.size(words(or_empty("text"))).cast("long")
     source = F.col("source").cast("string")
@@ -114,8 +114,8 @@ def plan_mix(
 
     The mix has ``share`` times the inventory's words. The documents of a source are taken equally
     often, give or take one, and fall short of its target by less than one document. Rows equal in
-    id, source and text are all counted, and are drawn together. A source without words gives
-    nothing.
+    id, source and text are all counted, and are drawn together. No document is cut, however long.
+    A source without words gives nothing, and neither does an empty table.
     """
     spark, sources = inventory.rows.sparkSession, inventory.sources
     total = share * sum(inventory.sizes.values())

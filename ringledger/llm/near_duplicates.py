@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.llm.columns import document_key, or_empty
+from ringledger.llm.columns import document_key, keyed, or_empty
 from ringledger.llm.hyperminhash import BUCKETS, REGISTER, band_keys, band_width, may_reach, sketch
 from ringledger.llm.shingles import alike, membership_bits, shingle_set
 from ringledger.operators.graph import smallest_reachable
@@ -43,7 +43,8 @@ def find_near_duplicates(
     closer ones far more rarely. ``component_id`` is the smallest id reachable, and that document is
     kept. Null and wordless texts link to nothing. Rows that share an id are one document, linked
     through any of their texts. A row without an id only joins documents with its very set, and is
-    kept if there is none. Other columns are ignored.
+    kept if there is none. Texts of any length count whole, other columns are ignored, and an empty
+    table gives no rows.
     """
     text = or_empty("text")
     texts = documents.select(document_key(text).alias("doc"), text.alias("text"))
@@ -70,9 +71,9 @@ def find_near_duplicates(
 
 def without_near_duplicates(documents: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows that :func:`find_near_duplicates` keeps, with all their columns."""
-    keyed = documents.select(document_key(or_empty("text")).alias("doc"), F.struct("*").alias("row"))
+    rows = keyed(documents, document_key(or_empty("text")), "doc")
     copies = groups.where("NOT kept").select("doc").hint("shuffle_hash")
-    return keyed.join(copies, "doc", "left_anti").select("row.*")
+    return rows.join(copies, "doc", "left_anti").select("row.*")
 
 
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,7 +185,8 @@ def _tiles(unsettled: DataFrame, block_shingles: int) -> DataFrame:
     return (
         join_lookup(unsettled, blocks, ["crowd"], "inner")
         .withColumn("block", F.expr(f"IF(label = crowd AND apart > 0, {own}, {mixed})"))
-        .withColumn("other", F.expr("explode(sequence(0, mixed + IF(block < mixed, apart, 0) - 1))"))
+        .withColumn("partners", F.expr("IF(block < mixed, mixed + apart, mixed)"))
+        .withColumn("other", F.expr("explode(sequence(0, partners - 1))"))
         .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
         .select("crowd", "low", "high", "block", "node", "label")
     )

@@ -17,7 +17,8 @@ WITH docs AS (
 ), lines AS (
     SELECT doc_id, host, md5(body) AS content, line,
         len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS line_words,
-        regexp_extract_all(regexp_replace(lower(line), '[0-9]+', '0', 'g'), '[^\x20\x09-\x0D]+') AS plain
+        regexp_extract_all(regexp_replace(lower(line), '[0-9]+', '0', 'g'), '[^\x20\x09-\x0D]+')
+            AS plain
     FROM (SELECT doc_id, host, body, unnest(string_split(body, chr(10))) AS line FROM docs)
     WHERE line_words > 0
 ), counted AS (
@@ -49,7 +50,8 @@ WITH RECURSIVE docs AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(
-        [array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS run
+        [array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]
+    ) AS run
     FROM docs WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(run) AS n FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY doc_id

@@ -41,7 +41,8 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -
     """The measures and the verdict of every input row, repeats and null ids included.
 
     A null text is empty and fails. Documents without a host share the host ''. Lines compare
-    without regard to case, spacing or the value of numbers. Other columns are ignored.
+    without regard to case, spacing or the value of numbers. Texts of any length count whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     return _judged(documents, rules).select(
         "doc_id", *_MEASURES, "base_failed", "kept", "n_removed_lines", "n_removed_words"
@@ -89,7 +90,8 @@ def _judged(documents: DataFrame, rules: QualityRules) -> DataFrame:
 
 def _removed_lines(texts: DataFrame, rules: QualityRules) -> DataFrame:
     """Per host and content that loses lines: their numbers as ``removed``, and their words."""
-    raw = texts.select("host", "content", F.posexplode(_lines(F.col("text"))).alias("number", "raw"))
+    numbered = F.posexplode(_lines(F.col("text"))).alias("number", "raw")
+    raw = texts.select("host", "content", numbered)
     spaced = F.trim(F.regexp_replace("raw", r"\s{2,}|[\x09-\x0D]", " "))
     plain = raw.select("host", "content", "number", F.explode(F.array(spaced)).alias("plain"))
     spaces = F.octet_length("plain") - F.octet_length(F.replace("plain", F.lit(" ")))
@@ -138,7 +140,7 @@ def _measures(text: Column) -> Column:
 
 def _windows(found: Column) -> Column:
     starts = F.sequence(F.lit(0), F.size(found) - _WINDOW)
-    return F.transform(starts, lambda at: F.xxhash64(*(found[at + step] for step in range(_WINDOW))))
+    return F.transform(starts, lambda at: F.xxhash64(*(found[at + n] for n in range(_WINDOW))))
 
 
 def _repeated_words(windows: Column) -> Column:
@@ -156,6 +158,6 @@ def _repeated_words(windows: Column) -> Column:
 
         return F.aggregate(F.transform(starts, new_words), F.lit(0), lambda total, n: total + n)
 
-    placed = F.transform(windows, lambda value, at: F.struct(value.alias("hash"), at.alias("start")))
+    placed = F.transform(windows, lambda one, at: F.struct(one.alias("hash"), at.alias("start")))
     count = let(let(F.sort_array(placed), repeated_starts), covered)
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), count).otherwise(0)

@@ -71,7 +71,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     placed = sharding.shard_documents(read_corpus_table(spark, data_dir, "documents")).report()
     return placed.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id", "size", "text_crc32", "'bytes' AS law",
+        "shard", "slot", "int(NULL) AS grown_shard",
     )
 
 

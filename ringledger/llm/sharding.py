@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.llm.columns import or_empty
+from ringledger.llm.columns import keyed, or_empty
 from ringledger.llm.label_propagation import partition_graph
 from ringledger.llm.running_totals import with_total_before
 from ringledger.operators.partitioning import join_lookup
@@ -29,8 +29,8 @@ class Sharding:
 
     def apply(self, documents: DataFrame) -> DataFrame:
         """The documents with all their columns and ``shard``, which replaces one of that name."""
-        keyed = documents.drop("shard").select(_node().alias("node"), F.struct("*").alias("row"))
-        placed = keyed.join(self.placement.hint("shuffle_hash"), "node")
+        rows = keyed(documents.drop("shard"), _node(), "node")
+        placed = rows.join(self.placement.hint("shuffle_hash"), "node")
         return placed.select("row.*", F.col("shard").cast("int"))
 
 
@@ -38,8 +38,9 @@ def shard_documents(documents: DataFrame, shards: int = 24) -> Sharding:
     """Link every document to one of those with its text, and partition that graph.
 
     A row's size is the UTF-8 bytes of its text plus 8; a null text is empty. Rows equal in id and
-    text, null ids too, all count and stay together. Other columns are ignored. For links of another
-    kind, call :func:`partition_graph` itself.
+    text, null ids too, all count and stay together. A text that outweighs a shard gets one to
+    itself. Other columns are ignored, and an empty table gives no rows. For links of another kind,
+    call :func:`partition_graph` itself.
     """
     content = or_empty("text").cast("binary")
     rows = measured(

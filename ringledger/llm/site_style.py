@@ -57,14 +57,16 @@ def extract_main_text(pages: DataFrame, settings: StyleSettings = StyleSettings(
 
     Blocks are joined by an empty line, in page order. Null html, or a page with nothing but
     furniture, gives ''. Pages alike in outline and text count once in their host's tree. A page
-    whose URL is null or has no host is judged alone. Null and repeated ids pass through, and other
-    columns are ignored.
+    whose URL is null or has no host is judged alone. Null and repeated ids pass through. Pages of
+    any length and depth are read whole, other columns are ignored, and an empty table stays empty.
     """
     host, html = F.lower(F.regexp_extract(or_empty("url"), _HOST, 1)), or_empty("html")
     page = content_key(F.concat(host, F.lit("/"), html))
-    keyed = pages.select("page_id", "url", page.alias("page"), host.alias("host"), html.alias("html"))
+    rows = pages.select("page_id", "url", "html").withColumns(
+        {"page": page, "host": host, "html": html}
+    )
     with scratch(pages.sparkSession, "site-style") as keep:
-        hosted = keyed.where("host <> ''").select("page", "host", "html")
+        hosted = rows.where("host <> ''").select("page", "host", "html")
         observed = keep(hosted.mapInArrow(_observe, from_arrow_schema(_OBSERVED)))
         tree = keep(_style_tree(observed.drop("page").distinct(), settings.sure_pages))
         placed = observed.select("page", "nodes").distinct().withColumn("node", F.explode("nodes"))
@@ -85,7 +87,7 @@ def extract_main_text(pages: DataFrame, settings: StyleSettings = StyleSettings(
         texts = (_pruned(one, known.as_py() or [], settings) for one, known in zip(found, scores))
         return pa.array(texts, pa.string(), size=len(outlines))
 
-    outlines = keyed.select("page_id", "url", "page", packed_outline("html", "host").alias("outline"))
+    outlines = rows.withColumn("outline", packed_outline("html", "host"))
     judged = join_lookup(outlines, scores.hint("shuffle_hash"), ["page"])
     texts = judged.select("page_id", "url", main_text("outline", "scores").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))

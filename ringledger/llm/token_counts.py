@@ -39,7 +39,8 @@ def token_count(
 def count_tokens(documents: DataFrame, vocabulary: Vocabulary, limit: int = 4096) -> DataFrame:
     """Per input row, repeats included: ``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit``.
 
-    A null id stays null, a null text counts as empty, and other columns are ignored.
+    A null id stays null, a null text counts as empty, and a text of any length counts whole.
+    Other columns are ignored, and an empty table gives no rows.
     """
     text = or_empty("text")
     counted = documents.select(

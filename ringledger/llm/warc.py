@@ -29,7 +29,9 @@ from ringledger.storage.workspace import measured, written
 INDEX = "page_id long, url string, archive string, offset long, length long"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _READ_BATCH_BYTES = 4 << 20
 _RECORDS = pa.schema(
     {
@@ -59,7 +61,8 @@ def write_archives(
     the others revisit it. A null id counts as the largest, and rows that repeat both id and payload
     get equal records. Null html is an empty payload. A missing URL becomes ``about:blank``, and
     what a URL may not hold is percent-encoded. ``archive_bytes`` limits an archive's uncompressed
-    size. Other columns are ignored, and an empty table gives no archive.
+    size; a larger page gets one to itself. Other columns are ignored, and an empty table gives no
+    archive.
     """
     folder = Folder(pages.sparkSession, folder).absolute()
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")

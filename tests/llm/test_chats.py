@@ -85,7 +85,9 @@ def test_hostile_texts_read_back_exactly(spark):
     chats.append([("assistant", prose(0, 200_000))])
     rows = formatted(spark, [(n, 0, messages(turns)) for n, turns in enumerate(chats)])
     text = F.col("text")
-    back = rows.orderBy("conv_id").select(parsed_turns(text), learned_texts(text, F.col("loss_spans")))
+    back = rows.orderBy("conv_id").select(
+        parsed_turns(text), learned_texts(text, F.col("loss_spans"))
+    )
     expected = [(turns, [said for role, said in turns if role == "assistant"]) for turns in chats]
     assert back.collect() == expected
     assert not re.search("Python|Pandas|MapInArrow", plan_of(back))

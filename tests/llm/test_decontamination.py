@@ -19,7 +19,9 @@ def least_distance(pattern: list[str], text: list[str]) -> tuple[int, int]:
     for end, word in enumerate(text, 1):
         earlier, column = column, [0]
         for row, wanted in enumerate(pattern):
-            column.append(min(earlier[row] + (word != wanted), earlier[row + 1] + 1, column[-1] + 1))
+            column.append(
+                min(earlier[row] + (word != wanted), earlier[row + 1] + 1, column[-1] + 1)
+            )
         best = min(best, (column[-1], end))
     return best
 
@@ -66,7 +68,9 @@ def test_items_are_found_up_to_their_budget_in_any_number_of_blocks(spark):
 
 def test_the_query_flags_just_the_documents_that_quote_an_item(spark, sample_dir):
     items = [" ".join(plain_words(row["text"])) for row in table_rows(sample_dir, "benchmark")]
-    texts = {r["doc_id"]: " ".join(plain_words(r["text"])) for r in table_rows(sample_dir, "documents")}
+    texts = {
+        r["doc_id"]: " ".join(plain_words(r["text"])) for r in table_rows(sample_dir, "documents")
+    }
     expected = {doc_id: any(item in text for item in items) for doc_id, text in texts.items()}
     found = queries.benchmark_contamination(spark, sample_dir).select("doc_id", "contaminated")
     assert dict(found.collect()) == expected and any(expected.values())

@@ -37,7 +37,9 @@ def all_pairs(texts: dict[int, str], percent: int) -> list[tuple]:
 
 def sketches(common: int, own: int, pairs: int) -> np.ndarray:
     """Pairs of sketches of random sets with ``common`` shared members and ``own`` others each."""
-    hashes = np.random.default_rng(0).integers(2**64, size=(pairs, common + 2 * own), dtype=np.uint64)
+    hashes = np.random.default_rng(0).integers(
+        2**64, size=(pairs, common + 2 * own), dtype=np.uint64
+    )
     sides = hashes[:, : common + own], hashes[:, own:]
     return np.array([[hyperminhash.sketch(np.sort(one)) for one in side] for side in sides])
 

@@ -57,7 +57,8 @@ def test_the_files_hold_every_token_with_its_boundaries(spark, tmp_path):
 
 def test_the_query_packs_all_documents_tightly(spark, sample_dir):
     index = queries.packed_token_ids(spark, sample_dir).collect()
-    assert {entry.doc_id for entry in index} == {r["doc_id"] for r in table_rows(sample_dir, "documents")}
+    given_ids = {row["doc_id"] for row in table_rows(sample_dir, "documents")}
+    assert {entry.doc_id for entry in index} == given_ids
     cells = 4096 * len({(entry.shard, entry.row) for entry in index})
     assert sum(entry.n_tokens for entry in index) > 0.99 * cells
 

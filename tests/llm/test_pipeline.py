@@ -3,11 +3,12 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from ringledger.llm.tables import SCHEMAS
-from tests.llm.support import ODD_DOCUMENTS, edited, prose
-from tests.support import arrow_table
+from tests.llm.support import ODD_DOCUMENTS, documents, edited, prose, with_clashes
+from tests.support import arrow_table, bag
 
 ITEM = prose(900, 30)
 
@@ -29,16 +30,28 @@ def test_each_stage_does_its_part(spark, tmp_path):
     results = stage_results(spark, tmp_path, [*clean, *planted])
     *filtered, mixed, sharded = results
     ids = {row[0] for row in clean}
-    assert [{row["doc_id"] for row in rows} for rows in filtered] == [ids | {201, 202}, ids | {202}, ids]
-    assert all(list(rows[0]) == ["doc_id", "text", "lang", "source", "n_chars"] for rows in results[:4])
+    kept = [{row["doc_id"] for row in rows} for rows in filtered]
+    assert kept == [ids | {201, 202}, ids | {202}, ids]
+    columns = ["doc_id", "text", "lang", "source", "n_chars"]
+    assert [list(rows[0]) for rows in results] == [*[columns] * 4, [*columns, "shard"]]
     assert all((row["text"], row["n_chars"]) == (prose(row["doc_id"], 100), 799) for row in sharded)
     assert Counter(row["source"] for row in mixed) == {"x": 50, "y": 20}
     assert Counter(row["doc_id"] for row in sharded) == Counter(row["doc_id"] for row in mixed)
     assert {row["shard"] for row in sharded} == set(range(24))
 
 
-def test_odd_rows_pass_through(spark, tmp_path):
-    assert {row["doc_id"] for row in stage_results(spark, tmp_path, ODD_DOCUMENTS)[2]} == {None, 5, 6, 7}
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_odd_rows_and_other_columns_pass_through_each_stage(spark, sample_dir, name, stage):
+    rows = with_clashes(documents(spark, ODD_DOCUMENTS))
+    given = bag(rows.drop("n_chars", "shard"))
+    returned = bag(stage(spark, rows, sample_dir).drop("n_chars", "shard"))
+    assert returned.keys() <= given.keys()
+    if name == "quality_rules":
+        assert {row[0] for row in returned} == {None, 5, 6, 7}
+    elif name == "mixing":
+        assert {row[0] for row in returned} >= {None, 4, 5, 6, -8}
+    else:
+        assert returned == given
 
 
 def test_an_empty_table(spark, tmp_path):

@@ -65,7 +65,9 @@ def test_the_query_keeps_equal_texts_together_in_even_shards(spark, sample_dir):
 
 def test_a_group_beyond_one_shard_is_cut_and_reruns_agree(spark):
     table = documents(spark, [(n, prose(n if n % 3 else 0, 20)) for n in range(1500)])
-    first, second = (shard_documents(t, 8).report().collect() for t in (table, table.repartition(3)))
+    first, second = (
+        shard_documents(t, 8).report().collect() for t in (table, table.repartition(3))
+    )
     assert bag(first) == bag(second)
     loads = checked_loads(first)
     assert max(loads) < 1.05 * min(loads)

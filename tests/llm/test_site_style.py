@@ -45,7 +45,8 @@ def test_blocks(markup, blocks):
 
 
 def test_entropy_alone_finds_the_template_of_each_host(spark):
-    rows = [(n, f"https://{'News' if n % 2 else 'news'}.test/{n}", unlabelled_page(n)) for n in range(12)]
+    hosts = ["news.test", "News.test:80"] * 6
+    rows = [(n, f"https://{host}/{n}", unlabelled_page(n)) for n, host in enumerate(hosts)]
     found = texts(spark, [*rows, (12, "https://other.test/", unlabelled_page(12))])
     assert "Home" in found.pop(12)
     assert found == {n: "\n\n".join(story(n)) for n in range(12)}
@@ -56,9 +57,11 @@ def test_declared_furniture_goes_even_where_it_varies(spark):
         <header><h1>Title</h1></header><p>Body</p><div class="ad-slot">Buy</div><p hidden>No</p>
         <p>End</p><footer>Tags</footer></article><div>Teaser</div>
         <section id="comments"><article><p>First!</p></article></section></div></form>"""
-    bare = "<nav>Menu</nav><p>Text</p><aside>More</aside><div role='navigation'>Up</div>"
+    bare = """<nav>Menu</nav><h2><a href="/1">Title</a></h2><p>Text with <a href="/2">link</a></p>
+        <aside>More</aside><div role='navigation'>Up</div>
+        <ul><li><a href="/3">Next story</a></ul>"""
     rows = [(1, "http://a.test", page), (2, "http://b.test", bare), (3, None, "<nav>Menu</nav>")]
-    assert texts(spark, rows) == {1: "Title\n\nBody\n\nEnd", 2: "Text", 3: ""}
+    assert texts(spark, rows) == {1: "Title\n\nBody\n\nEnd", 2: "Title\n\nText with link", 3: ""}
 
 
 def test_copies_of_a_page_are_no_template(spark):
@@ -79,7 +82,12 @@ def test_the_query_returns_every_article(spark, sample_dir):
 
 def test_odd_rows(spark):
     long = prose(0, 200_000)
-    rows = [(1, None, None), (None, "no url", "😀"), (2, "//a.test", ""), *[(3, "//a.test", long)] * 2]
+    rows = [
+        (1, None, None),
+        (None, "no url", "😀"),
+        (2, "//a.test", ""),
+        *[(3, "//a.test", long)] * 2,
+    ]
     found = extract_main_text(with_clashes(frame(spark, SCHEMAS["pages"], rows)))
     assert bag(found) == bag((i, url, text or "", len(text or "")) for i, url, text in rows)
 

@@ -24,7 +24,9 @@ def archive(spark, folder, rows: list[tuple], **options):
 
 
 def test_the_query_matches_sql(spark, sample_dir):
-    assert_matches_sql(queries.archived_pages(spark, sample_dir), sample_dir, "pages", ARCHIVED_PAGES_SQL)
+    assert_matches_sql(
+        queries.archived_pages(spark, sample_dir), sample_dir, "pages", ARCHIVED_PAGES_SQL
+    )
 
 
 def test_the_dictionary_leads_and_each_record_is_a_frame(spark, tmp_path):
@@ -65,7 +67,9 @@ def test_revisits_and_odd_rows(spark, tmp_path):
     expected = []
     for (page_id, _, html), original in cases:
         payload, kind = (html or "").encode(), "revisit" if original else "response"
-        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), kind, original))
+        expected.append(
+            (page_id, len(payload), hashlib.sha256(payload).hexdigest(), kind, original)
+        )
     assert bag(payload_digests(records)) == bag(expected)
     assert records.where("record_type = 'revisit' AND length(payload) > 0").isEmpty()
 
