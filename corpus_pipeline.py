@@ -3,6 +3,11 @@
 Each stage takes the documents that the one before it kept, written as Parquet and read again::
 
     spark-submit corpus_pipeline.py <folder of tables> <new output folder>
+
+Every stage reads texts whole, carries other columns along, and gives an empty table for an empty
+one. A null text counts as empty, and a null source as one more source. Rows with a null or repeated
+id are judged by their text like any other, and exact repeats of a row share its fate. Of near
+duplicates the smallest id stays. The operators' docstrings have the details.
 """
 
 import argparse
