@@ -307,7 +307,8 @@ def stream(warehouse: Warehouse, job: str, path: str, interval: str | None = Non
 
 def catch_up(warehouse: Warehouse, drop: str, interval: str | None = None) -> DataFrame:
     """Stream late and re-sent exports into the lake, served table, porting tables and history."""
-    late_exports.catch_up(warehouse, feeds.drop_folder_feed(warehouse.spark, drop, interval=interval))
+    feed = feeds.drop_folder_feed(warehouse.spark, drop, interval=interval)
+    late_exports.catch_up(warehouse, feed)
     return nightly.store_status(warehouse)
 
 
@@ -320,7 +321,8 @@ def query(
 ) -> DataFrame:
     """Run a ready-made query on the warehouse, or on any folder of Parquet tables."""
     run = all_queries()[name]
-    chosen = {key: value for key, value in {"day": day, "start": start, "end": end}.items() if value}
+    dates = {"day": day, "start": start, "end": end}
+    chosen = {option: value for option, value in dates.items() if value}
     if unknown := chosen.keys() - inspect.signature(run).parameters.keys():
         raise SystemExit(f"{name} takes no --{min(unknown)}")
     return run(warehouse.spark, warehouse.root, **chosen)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions import profile
+from ringledger.functions.text import captured
 from ringledger.operators.partitioning import join_lookup
 
 # The first eight digits of an IMEI are its type allocation code, which names the handset model.
@@ -25,24 +26,24 @@ def volte_upgrade_candidates(day: DataFrame, min_peers: int = 1) -> DataFrame:
     columns = ("mscid", "msisdn", "handset_model")
     with_volte = day.where(profile.VOLTE).select("mscid").distinct()
     switched = rows.where(profile.CIRCUIT_SWITCHED_4G).select(*columns).distinct()
+    candidates = join_lookup(switched, with_volte, ["mscid"], "left_anti")
     return (
-        join_lookup(join_lookup(switched, with_volte, ["mscid"], "left_anti"), peers, ["handset_model"])
+        join_lookup(candidates, peers, ["handset_model"])
         .select(*columns, F.coalesce("volte_peers", F.lit(0)).alias("volte_peers"))
         .where(F.col("volte_peers") >= min_peers)
     )
 
 
-def dormant_subscriptions(snapshots: DataFrame, day: DataFrame, min_idle_days: int = 90) -> DataFrame:
+def dormant_subscriptions(
+    snapshots: DataFrame, day: DataFrame, min_idle_days: int = 90
+) -> DataFrame:
     """The day's subscriptions whose last 4G or IMS activity, in any snapshot, is that long ago.
 
     A subscription without any valid activity time is unknown, not dormant.
     """
-    dates = (
-        F.try_to_date(F.regexp_extract(name, _UTC_TIME, 1), "yyyyMMdd")
-        for name in profile.ACTIVITY_TIMES
-    )
-    guarded = (F.when(F.length(name) == 15, on) for name, on in zip(profile.ACTIVITY_TIMES, dates))
-    activity = snapshots.groupBy("mscid").agg(F.max(F.greatest(*guarded)).alias("last_active"))
+    digits = (captured(name, _UTC_TIME) for name in profile.ACTIVITY_TIMES)
+    dates = (F.try_to_date(found, "yyyyMMdd") for found in digits)
+    activity = snapshots.groupBy("mscid").agg(F.max(F.greatest(*dates)).alias("last_active"))
     current = day.groupBy("mscid").agg(
         F.max("msisdn").alias("msisdn"),
         F.expr(f"count_if({profile.VOLTE}) > 0 AS is_volte"),

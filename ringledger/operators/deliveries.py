@@ -60,7 +60,8 @@ def feed_deliveries(
     return (
         due.join(found, ["feed", "data_date"], "left")
         .fillna(0, ["records", "waiting_files"])
-        .select("feed", "data_date", status.alias("status"), "records", "days_late", "waiting_files")
+        .withColumn("status", status)
+        .select("feed", "data_date", "status", "records", "days_late", "waiting_files")
     )
 
 

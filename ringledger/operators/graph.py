@@ -51,7 +51,7 @@ def _followed(links: DataFrame, keep: Keep) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give every ``node`` of the undirected edges ``a``-``b`` the smallest one of its ``component``."""
+    """Every ``node`` of the undirected edges ``a``-``b``, with its ``component``'s smallest."""
     with scratch(edges.sparkSession, "components") as keep:
         edges = keep(edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
         roots = smallest_reachable(edges.where("node <> root"), keep)

@@ -64,8 +64,8 @@ def revise_versions(
     )
     profiles = remembered.unionByName(_daily_profiles(snapshots), allowMissingColumns=True)
     days = versions.sparkSession.tvf.explode(_dates([*retold, *new_days])).toDF("cdrtime")
-    since = F.min("since").alias("since")
-    runs = unbroken_runs(profiles, "mscid", "cdrtime", ["profile"], calendar(days, "cdrtime"), since)
+    days, since = calendar(days, "cdrtime"), F.min("since").alias("since")
+    runs = unbroken_runs(profiles, "mscid", "cdrtime", ["profile"], days, since)
     return runs.selectExpr(
         "mscid", "coalesce(since, first_day) AS valid_from", "day_after AS valid_to", "profile.*"
     )

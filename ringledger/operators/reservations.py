@@ -75,7 +75,8 @@ def request_outcomes(register: DataFrame, requests: DataFrame) -> DataFrame:
     hour, order = F.expr("left(string(requested_at), 13)"), F.expr(_REQUEST_ORDER)
     termed = with_greatest_before(once, _CODE, hour, order, F.expr(_IS_UNDO), "last_undo")
     termed = join_lookup(termed, codes, _CODE).withColumn("term", F.struct(*_CODE, "last_undo"))
-    winners = termed.where(f"free AND {_IS_RESERVE}").groupBy("term").agg(F.min(order).alias("first"))
+    valid = termed.where(f"free AND {_IS_RESERVE}")
+    winners = valid.groupBy("term").agg(F.min(order).alias("first"))
     held = "holder_request_id IS NOT NULL"
     outcomes = {
         "released": f"{_IS_UNDO} AND {held}",

@@ -176,7 +176,8 @@ def repair_orders(run: DataFrame, day: DataFrame) -> DataFrame:
         .groupBy("msisdn")
         .agg(*greatest)
         .withColumn("held", F.expr(held))
-        .selectExpr("msisdn", "volte", f"if(volte, get({majority}, 0), NULL) AS target_pattern", per_node)
+        .withColumn("target_pattern", F.expr(f"if(volte, get({majority}, 0), NULL)"))
+        .selectExpr("msisdn", "volte", "target_pattern", per_node)
         .withColumn("action", first_label(actions))
         .where("action IS NOT NULL")
         .select("msisdn", "node", "action", "current_pattern", "target_pattern")

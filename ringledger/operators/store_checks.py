@@ -110,7 +110,8 @@ def dated_status(dataset: str, rows: DataFrame, day: str) -> DataFrame:
     names = rows.selectExpr(f"{day} AS data_date", "posexplode(array(msisdn, source_file))")
     counts = names.groupBy("data_date", "pos", "col").count()
     return counts.groupBy(F.lit(dataset).alias("dataset"), "data_date").agg(
-        *tallies({"records": "pos = 0"}, "count"), *tallies({"numbers": "pos = 0", "files": "pos = 1"})
+        *tallies({"records": "pos = 0"}, "count"),
+        *tallies({"numbers": "pos = 0", "files": "pos = 1"}),
     )
 
 

@@ -34,7 +34,8 @@ class Period:
         if self == Period():
             return latest(rows, day, _WEEK), _WEEK + 1
         fixed = self.ending_by(self.end or rows.agg(F.max(day)).first()[0] or self.start)
-        return rows.where(F.col(day).between(fixed.start, fixed.end)), (fixed.end - fixed.start).days + 1
+        within = F.col(day).between(fixed.start, fixed.end)
+        return rows.where(within), (fixed.end - fixed.start).days + 1
 
 
 def latest(rows: DataFrame, day: str, days_back: int = 0) -> DataFrame:

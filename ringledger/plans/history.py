@@ -30,7 +30,7 @@ def merge_into_history(warehouse: Warehouse, snapshots: DataFrame, day: date) ->
 
 
 def update_history(warehouse: Warehouse, emptied: Collection[date] = ()) -> None:
-    """Merge every day that the lake has written since, however late, and forget ``emptied`` days."""
+    """Merge the days that the lake has written since, however late, and forget the ``emptied``."""
     table = warehouse.profile_history
     known = _known_days(table)
     changed = dict(warehouse.lake.versions().items() - known.items())
@@ -56,11 +56,15 @@ def store_sketches(warehouse: Warehouse, snapshots: DataFrame) -> None:
 
 def _known_days(table: Table) -> dict[date, str | None]:
     """The days in the history, each with the version of the lake's day that it came from."""
-    return {date.fromisoformat(day): origin for day, origin in table.notes().get("days", {}).items()}
+    days = table.notes().get("days", {})
+    return {date.fromisoformat(day): origin for day, origin in days.items()}
 
 
 def _revise(
-    table: Table, snapshots: DataFrame, changed: Mapping[date, str | None], emptied: Collection[date]
+    table: Table,
+    snapshots: DataFrame,
+    changed: Mapping[date, str | None],
+    emptied: Collection[date],
 ) -> None:
     first = min([*changed, *emptied])
     known = _known_days(table)

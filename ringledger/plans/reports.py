@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.operators.report import report_lines
-from ringledger.plans.retention import REPORT_DAYS, expire, oldest_kept
+from ringledger.plans.retention import REPORT_DAYS, expire
 from ringledger.storage.table import Table
 
 log = logging.getLogger(__name__)

@@ -81,7 +81,8 @@ def mnp_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def served_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the whole lake into a fresh served table, verify the copy and return it."""
-    warehouse, lake = new_warehouse(spark, "migration"), read_table(spark, data_dir, "udc_snapshots")
+    warehouse = new_warehouse(spark, "migration")
+    lake = read_table(spark, data_dir, "udc_snapshots")
     warehouse.served.create()
     subscribers.migrate(warehouse, lake)
     subscribers.verify_migration(warehouse, lake)

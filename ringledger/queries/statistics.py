@@ -111,7 +111,8 @@ def kpi_report(
 
 def kpi_report_sheets(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Every line of every day's report, the KPIs and the six breakdowns, as one table."""
-    return report.report_lines(snapshots(spark, data_dir, day), _rules(spark, data_dir)).drop("line_no")
+    lines = report.report_lines(snapshots(spark, data_dir, day), _rules(spark, data_dir))
+    return lines.drop("line_no")
 
 
 def historical_trends(spark: SparkSession, data_dir: str) -> DataFrame:

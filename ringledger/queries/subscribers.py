@@ -41,7 +41,8 @@ def forwarding_destinations(
 
 def advanced_search(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """All matches of the saved searches on the latest day; also exported as CSV."""
-    return exported(search.search(latest_day(spark, data_dir, day), search.SAVED_SEARCHES), "search")
+    matches = search.search(latest_day(spark, data_dir, day), search.SAVED_SEARCHES)
+    return exported(matches, "search")
 
 
 def search_summary(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:

@@ -197,7 +197,8 @@ class Table:
         notes: dict,
     ) -> None:
         notes, changed = self.notes() | notes, set(map(str, leaving))
-        known = {key: origin for key, origin in notes.pop("origins", {}).items() if key not in changed}
+        recorded = notes.pop("origins", {})
+        known = {key: origin for key, origin in recorded.items() if key not in changed}
         if known or origins:
             notes["origins"] = known | {str(key): origin for key, origin in origins.items()}
         if notes:

@@ -22,7 +22,9 @@ def holds_batch(table: Table, batch_id: int) -> bool:
     return table.notes().get("batch", -1) >= batch_id
 
 
-def start(feed: Feed, apply_batch: Callable[[DataFrame, int], None], state: Table) -> StreamingQuery:
+def start(
+    feed: Feed, apply_batch: Callable[[DataFrame, int], None], state: Table
+) -> StreamingQuery:
     """Run ``apply_batch`` on each batch. The stream's offsets are kept inside its state table."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -40,7 +42,7 @@ def append_batch(state: Table, rows: DataFrame, batch_id: int) -> None:
 
 
 def fold_batch(state: Table, updates: DataFrame, merge: Transform, batch_id: int) -> None:
-    """Replace the partitions that the updates touch with ``merge`` of themselves and the updates."""
+    """Merge the updates into the partitions that they touch, unless an earlier attempt has."""
     if not holds_batch(state, batch_id):
         touched = state.partitions_of(updates) if state.partitions() else []
         state.replace(merge(state.read(touched).unionByName(updates)), touched, batch=batch_id)

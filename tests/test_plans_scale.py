@@ -112,9 +112,13 @@ def test_switch_logs_are_read_once_and_shuffled_once(spark, sample_dir, final_pl
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 
-def test_a_chosen_day_reads_only_its_folder_of_the_served_table(spark, warehouse, odd_dir, final_plan):
+def test_a_chosen_day_reads_only_its_folder_of_the_served_table(
+    spark, warehouse, odd_dir, final_plan
+):
     migrate(warehouse, snapshots(spark, odd_dir))
-    plan = final_plan(statistics.voice_metrics(spark, warehouse.root, date(2026, 1, 2)), "formatted")
+    plan = final_plan(
+        statistics.voice_metrics(spark, warehouse.root, date(2026, 1, 2)), "formatted"
+    )
     assert "udc_served" in plan and re.search(r"PartitionFilters: .*cdrtime#\d+ = 2026-01-02", plan)
 
 

@@ -149,13 +149,19 @@ def test_batch_and_stream_share_a_warehouse(spark, warehouse, tmp_path):
 
 
 def test_a_day_that_is_sent_again_empty_leaves_every_store(spark, warehouse, tmp_path):
-    files = {f"UDC_2026010{day}.ldif": subscriber_entry("m", MSISDN=str(day % 2)) for day in (1, 2, 3)}
+    files = {
+        f"UDC_2026010{day}.ldif": subscriber_entry("m", MSISDN=str(day % 2)) for day in (1, 2, 3)
+    }
     backfill(warehouse, LdifFolder(spark, write_files(tmp_path / "first", files)), date(2026, 1, 4))
     catch_up.follow_lake(warehouse)
-    untouched = {day: version for day, version in warehouse.served.versions().items() if day.day != 2}
+    untouched = {
+        day: version for day, version in warehouse.served.versions().items() if day.day != 2
+    }
 
     resent = write_files(tmp_path / "resent", {"UDC_20260102.ldif": "# nothing"})
     catch_up.catch_up(warehouse, drop_folder_feed(spark, resent))
 
     assert warehouse.served.versions() == untouched
-    assert bag(read_history(warehouse).select("valid_from", "valid_to")) == bag([(date(2026, 1, 1), None)])
+    assert bag(read_history(warehouse).select("valid_from", "valid_to")) == bag(
+        [(date(2026, 1, 1), None)]
+    )

@@ -100,7 +100,9 @@ def test_only_wide_writes_get_other_settings_and_in_a_session_of_their_own(spark
     setting, narrow = "spark.sql.codegen.hugeMethodLimit", table.read()
     wide = tuned_for_writing(snapshot_frame(spark, [{}]))
     assert tuned_for_writing(narrow) is narrow
-    assert (wide._jdf.sparkSession().conf().get(setting), spark.conf.get(setting)) == ("3000", "65535")
+    assert (wide._jdf.sparkSession().conf().get(setting), spark.conf.get(setting)) == (
+        "3000", "65535"
+    )
 
 
 def test_a_column_added_later_is_null_in_old_files(table):
