@@ -15,7 +15,7 @@ from ringledger.operators.timeline import Period
 from ringledger.plans import history as history_jobs
 from ringledger.plans import models, nightly, porting, retention, routing, signalling, subscribers
 from ringledger.plans.dashboard import serve
-from ringledger.plans.reports import write_reports
+from ringledger.plans.reports import report_served_days
 from ringledger.queries.catalog import all_queries
 from ringledger.sources import folders
 from ringledger.sources.folders import LdifFolder, TextFolder
@@ -163,7 +163,7 @@ def report(
 ) -> None:
     """Write the statistics reports that are missing or stale."""
     prefixes = read_file(warehouse.spark, rules, schemas.VLR_PREFIXES)
-    run = write_reports(warehouse.reports, warehouse.served.read(), prefixes, run_date, keep_days)
+    run = report_served_days(warehouse, prefixes, run_date, keep_days)
     if run.failed:
         raise SystemExit(f"no report for {', '.join(map(str, run.failed))}")
 

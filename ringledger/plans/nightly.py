@@ -13,7 +13,7 @@ from ringledger.functions.file_names import IS_LDIF_FILE
 from ringledger.operators import deliveries, store_checks
 from ringledger.operators.porting_balances import store_totals
 from ringledger.plans import porting, retention, subscribers
-from ringledger.plans.reports import write_reports
+from ringledger.plans.reports import report_served_days
 from ringledger.plans.steps import side_by_side
 from ringledger.sources.folders import FileSet
 from ringledger.storage.warehouse import Warehouse
@@ -40,7 +40,7 @@ def daily_run(
         subscribers.ingest_day(warehouse, drop, run_date)
         subscribers.sync_served(warehouse)
         try:
-            write_reports(warehouse.reports, warehouse.served.read(), rules, run_date)
+            report_served_days(warehouse, rules, run_date)
         except Exception:
             log.exception("the reports could not be written; the loaded data is not affected")
 

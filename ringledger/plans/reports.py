@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ringledger.operators.report import report_lines
 from ringledger.plans.retention import REPORT_DAYS, expire
 from ringledger.storage.table import Table
+from ringledger.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -32,13 +33,14 @@ def write_reports(
     run_date: date,
     keep_days: int = REPORT_DAYS,
     latest_days: int = REPORTED_DAYS,
+    versions: Mapping[date, str] | None = None,
 ) -> ReportRun:
     """Write the reports of the ``latest_days`` snapshot days, then expire the old ones.
 
     The run date's report is always rewritten, an older one only if it is missing or its day was
-    loaded again since.
+    loaded again since. The days' ``versions`` in their table tell that without a scan.
     """
-    loads = _latest_loads(snapshots, latest_days)
+    loads = dict(sorted((versions or _fingerprints(snapshots)).items(), reverse=True)[:latest_days])
     stale = reports.outdated(loads)
     due = {day: load for day, load in loads.items() if day in stale or day == run_date}
     failed = _write_days(reports, snapshots, rules, due) if due else []
@@ -46,11 +48,18 @@ def write_reports(
     return ReportRun(sorted(loads), sorted(due.keys() - failed), sorted(failed))
 
 
-def _latest_loads(snapshots: DataFrame, days: int) -> dict[date, str]:
-    """For each of the latest days, a fingerprint that changes when the day is loaded again."""
+def report_served_days(
+    warehouse: Warehouse, rules: DataFrame, run_date: date, keep_days: int = REPORT_DAYS
+) -> ReportRun:
+    """:func:`write_reports` from a warehouse's served table."""
+    rows, versions = warehouse.served.read(), warehouse.served.versions()
+    return write_reports(warehouse.reports, rows, rules, run_date, keep_days, versions=versions)
+
+
+def _fingerprints(snapshots: DataFrame) -> dict[date, str]:
+    """For each day, a text that changes when the day is loaded again."""
     fingerprint = F.expr("concat_ws(' rows until ', count(*), max(processing_time))")
-    loads = snapshots.groupBy("cdrtime").agg(fingerprint)
-    return dict(loads.orderBy(F.desc("cdrtime")).limit(days).collect())
+    return dict(snapshots.groupBy("cdrtime").agg(fingerprint).collect())
 
 
 def _write_days(

@@ -11,6 +11,7 @@ Only what the same object wrote is ever deleted. Other replaced or expired days
 """
 
 import json
+import time
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -29,6 +30,7 @@ from ringledger.storage.filesystem import OutputFolder, literal_path
 Partition = date | int
 
 BUCKETS = 32
+SWAP_SECONDS = 60
 _BUCKET = "bucket"
 _NOTES, _STAGING, _RETIRED, _UNFINISHED = "_notes-", "_staging-", "_retired", "_unfinished"
 
@@ -78,7 +80,7 @@ class Table:
 
     def notes(self) -> dict:
         """What the writers recorded together with their rows, such as the last batch applied."""
-        self._finish_swap()
+        self._settle()
         names = self._folder.matching(f"{_NOTES}*")
         return json.loads(self._folder.read(names[0])) if names else {}
 
@@ -147,7 +149,7 @@ class Table:
 
     def obsolete(self) -> list[str]:
         """Hidden folders that the table no longer needs: retired days and abandoned writes."""
-        self._finish_swap()
+        self._settle()
         names = self._folder.matching(f"{_RETIRED}/*") + self._folder.matching(f"{_STAGING}*")
         return [f"{self._folder.path}/{name}" for name in names]
 
@@ -168,7 +170,7 @@ class Table:
         return f"{self.partition_by or _BUCKET}={key}"
 
     def _files(self, subfolder: str = "") -> dict[Partition, list[str]]:
-        self._finish_swap()
+        self._settle()
         files, parse = defaultdict(list), date.fromisoformat if self.partition_by else int
         for name in self._folder.matching(f"{self._name('*')}/[!._]*", subfolder):
             files[parse(name.partition("/")[0].partition("=")[2])].append(name)
@@ -222,8 +224,15 @@ class Table:
         self._folder.rename(plan, _UNFINISHED)
         self._finish_swap()
 
+    def _settle(self) -> None:
+        """Wait for another job's swap to end, and complete it if that job has evidently stopped."""
+        deadline = time.monotonic() + SWAP_SECONDS
+        while self._folder.exists(_UNFINISHED):
+            time.sleep(0.1)
+            if time.monotonic() > deadline:
+                self._finish_swap()
+
     def _finish_swap(self) -> None:
-        if self._folder.exists(_UNFINISHED):
-            for source, target in json.loads(self._folder.read(_UNFINISHED)):
-                if not self._folder.exists(target):
-                    self._folder.rename(source, target)
+        for source, target in json.loads(self._folder.read(_UNFINISHED)):
+            if not self._folder.exists(target):
+                self._folder.rename(source, target)

@@ -89,6 +89,7 @@ def test_a_swap_that_stops_midway_is_completed_by_the_next_job(spark, table, mon
             raise Stopped
         rename(folder, *names)
 
+    monkeypatch.setattr("ringledger.storage.table.SWAP_SECONDS", 0)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Folder, "rename", limited)
         table.replace(frame(spark, SCHEMA, [(TWO, "c"), (THREE, "d")]), also=[ONE], batch=1)
