@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.operators.partitioning import join_lookup
+from ringledger.operators.partitioning import compacted, join_lookup
 from ringledger.storage.workspace import Keep, measured, scratch
 
 _JUMPS_PER_PASS = 3
@@ -71,7 +71,7 @@ def smallest_reachable(links: DataFrame, keep: Keep) -> DataFrame:
         gathered = join_lookup(links, _lowest(links), ["node"], "inner").selectExpr(
             "IF(root = lowest, node, root) AS node", "lowest AS root"
         )
-        links = keep(gathered.distinct())
+        links = keep(compacted(gathered.distinct()))
     return links
 
 

@@ -42,6 +42,11 @@ def only_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return join_lookup(prefiltered(rows, wanted, keys), wanted, keys, "left_semi")
 
 
+def compacted(narrow: DataFrame) -> DataFrame:
+    """A small or narrow result, to be written as a file per core and not per shuffle partition."""
+    return narrow.repartition(narrow.sparkSession.sparkContext.defaultParallelism)
+
+
 def ready_to_write(rows: DataFrame, day: str) -> DataFrame:
     """The rows gathered by day into files of a good size; a large day is split."""
     return rows.hint("rebalance", day)
