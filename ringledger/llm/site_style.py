@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ringledger.llm.batching import rows_of
 from ringledger.llm.columns import content_key, or_empty
 from ringledger.llm.html_outline import Outline, outline, stable_hash
-from ringledger.operators.partitioning import join_lookup
+from ringledger.operators.partitioning import compacted, join_lookup
 from ringledger.storage.workspace import measured, scratch
 
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
@@ -68,10 +68,11 @@ def extract_main_text(pages: DataFrame, settings: StyleSettings = StyleSettings(
     with scratch(pages.sparkSession, "site-style") as keep:
         hosted = rows.where("host <> ''").select("page", "host", "html")
         observed = keep(hosted.mapInArrow(_observe, from_arrow_schema(_OBSERVED)))
-        tree = keep(_style_tree(observed.drop("page").distinct(), settings.sure_pages))
+        tree = keep(compacted(_style_tree(observed.drop("page").distinct(), settings.sure_pages)))
         placed = observed.select("page", "nodes").distinct().withColumn("node", F.explode("nodes"))
         known = join_lookup(placed, tree, ["node"], "inner").groupBy("page")
-        scores = measured(known.agg(F.collect_list(F.struct(*tree.columns)).alias("scores")))
+        scores = known.agg(F.collect_list(F.struct(*tree.columns)).alias("scores"))
+        scores = measured(compacted(scores))
 
     # Only a page's outline crosses the shuffle, and compressed: a fraction of its markup.
     @F.arrow_udf("binary")
