@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.clock import utc_now
@@ -22,15 +22,15 @@ log = logging.getLogger(__name__)
 
 def upload_sheet(warehouse: Warehouse, sheet: DataFrame) -> DataFrame:
     """Replace the stored register with the sheet's lists and return it; list the bad titles."""
-    rejects, counted = warehouse.rejected_titles, Observation()
-    unreadable = register.unreadable_titles(sheet).observe(counted, F.count("*").alias("cells"))
-    side_by_side(
-        warehouse.spark,
-        lambda: warehouse.register.overwrite(register.split_sheet(sheet)),
-        lambda: rejects.overwrite(unreadable),
-    )
-    if cells := counted.get["cells"]:
-        log.warning("%d title cells hold no number; they are listed in %s", cells, rejects.path)
+
+    def list_rejects() -> None:
+        rejects = warehouse.rejected_titles
+        rejects.overwrite(register.unreadable_titles(sheet))
+        if cells := rejects.read().count():
+            log.warning("%d title cells hold no number; they are listed in %s", cells, rejects.path)
+
+    store = partial(warehouse.register.overwrite, register.split_sheet(sheet))
+    side_by_side(warehouse.spark, store, list_rejects)
     return warehouse.register.read()
 
 

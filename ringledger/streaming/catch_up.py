@@ -32,6 +32,7 @@ def catch_up(warehouse: Warehouse, blocks: Feed, undated_day: date | None = None
     Each file replaces only its own rows. A batch counts as done once everything that is derived
     from its files is right too, so the job can be stopped at any point.
     """
+    follow_lake(warehouse)
     streams = [
         ingest_subscriber_exports(
             warehouse, blocks, undated_day, lambda days: follow_lake(warehouse, days)

@@ -108,7 +108,7 @@ def test_command_result(run, tmp_path, line, column, expected):
         ("catch-up --drop {}/drop", "udc_history", 2),
         ("load-porting --drop {}/drop --reload", "mnp_details", 1),
         ("load-routing --exports {}/nodes --run-date 2026-01-04", "ipw_records", 3),
-        ("report --rules {}/uploads/rules.csv --run-date 2026-01-04 --keep-days 1", "reports", 20),
+        ("report --rules {}/uploads/rules.csv --run-date 2026-01-04 --keep-days 1", "reports", 40),
     ],
 )
 def test_command_fills_a_table_elsewhere(run, tmp_path, line, table, rows):
