@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.operators.partitioning import join_lookup
+from ringledger.operators.partitioning import compacted, join_lookup
 from ringledger.storage.workspace import measured, scratch
 
 MOST_SHARDS = 256
@@ -46,10 +46,10 @@ def partition_graph(
         raise ValueError(f"quotas are kept per pair of shards, so there can be 1 to {MOST_SHARDS}")
     with scratch(nodes.sparkSession, "propagation") as keep:
         both_ways = links.where("a <> b").selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-        edges = keep(both_ways.distinct())
+        edges = keep(compacted(both_ways.distinct()))
         ends = edges.groupBy("node").agg(F.expr("min(neighbour) > node AS anchor"))
         hashed = F.pmod(F.xxhash64("node"), F.lit(shards * _BINS_PER_SHARD))
-        nodes = keep(nodes.join(ends, "node", "left").withColumn("bin", hashed))
+        nodes = keep(compacted(nodes.join(ends, "node", "left").withColumn("bin", hashed)))
         linked = F.col("anchor").isNotNull()
         bins = {True: {}, False: {}}
         for is_linked, number, size in nodes.groupBy(linked, "bin").sum("size").collect():
@@ -61,7 +61,7 @@ def partition_graph(
         loads, idle = [0] * shards, 0
         placed = _deal(nodes.where(linked), bins[True], loads)
         for step in range(passes):
-            placed = keep(_with_wishes(placed, edges, step, max(_LOTS // shards**2, 1)))
+            placed = keep(compacted(_with_wishes(placed, edges, step, max(_LOTS // shards**2, 1))))
             wishes = placed.where("gain IS NOT NULL").groupBy(*Lot._fields[:4]).sum("size")
             lots = [Lot(*row) for row in wishes.collect()]
             granted = grant([lot for lot in lots if lot.ticket is not None], loads, *limits)
