@@ -38,18 +38,18 @@ class StyleSettings:
     """How importance, from 0 to 1, is computed and judged.
 
     A branch below ``threshold`` is removed. ``attenuation`` is the weight of what a node holds
-    against how much its layout varies. Text that is on fewer than ``sure_pages`` pages counts as
-    only partly repeated, even if the host has no others.
+    against how much its layout varies. A text on ``sure_pages`` pages is wholly template, even if
+    it takes turns with others on a large host; on fewer it is partly so, even if those are all.
 
     Adverts and reader comments vary like articles, and a host with one page has no template to
     find, so entropy cannot see these. Importance is therefore multiplied by ``role_weights``: for
     undeclared markup, declared content, and declared furniture such as ``nav`` or ``class="ad"``.
     """
 
-    threshold: float = 0.4
+    threshold: float = 0.5
     attenuation: float = 0.9
     sure_pages: int = 8
-    role_weights: tuple[float, float, float] = (1.0, 4.0, 0.25)
+    role_weights: tuple[float, float, float] = (1.0, 5.0, 0.25)
 
 
 def extract_main_text(pages: DataFrame, settings: StyleSettings = StyleSettings()) -> DataFrame:
@@ -111,8 +111,8 @@ def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _style_tree(observed: DataFrame, sure_pages: int) -> DataFrame:
     """Per node that several pages share, the importance of its ``presentation`` and ``content``.
 
-    The first is the entropy of its styles. The second is one minus the mean entropy with which its
-    texts are spread over the pages. Both entropies have the number of pages as their base.
+    The first is the entropy of its styles, to the base of its pages. The second is one minus the
+    mean entropy with which its texts are spread over pages, to the base ``sure_pages``.
     """
     styles = observed.selectExpr("inline(arrays_zip(nodes, styles)) AS (node, style)")
     layouts = (
@@ -130,14 +130,15 @@ def _style_tree(observed: DataFrame, sure_pages: int) -> DataFrame:
     spreads = (
         texts.groupBy("node", "text", "chars")
         .count()
+        .withColumn("entropy", F.expr(f"least(log({sure_pages}, count), 1)"))
         .groupBy("node")
-        .agg(F.expr("sum(chars * count * ln(count)) / sum(chars * count) AS spread"))
+        .agg(F.expr("sum(chars * count * entropy) / sum(chars * count) AS spread"))
     )
     return layouts.join(spreads, "node", "left").selectExpr(
         "node",
         "round(1 - sameness / ln(pages), 6) AS presentation",
         "styles",
-        f"round(1 - coalesce(spread, 0) / ln(greatest(pages, {sure_pages})), 6) AS content",
+        "round(1 - coalesce(spread, 0), 6) AS content",
     )
 
 

@@ -52,6 +52,12 @@ def test_entropy_alone_finds_the_template_of_each_host(spark):
     assert found == {n: "\n\n".join(story(n)) for n in range(12)}
 
 
+def test_adverts_that_take_turns_are_template_too(spark):
+    page = "<div>{}</div><div><p>{}</div>".format
+    rows = [(n, "//a.test", page(prose(n % 40, 5), prose(n + 50, 30))) for n in range(400)]
+    assert texts(spark, rows) == {n: prose(n + 50, 30) for n in range(400)}
+
+
 def test_declared_furniture_goes_even_where_it_varies(spark):
     page = """<header><h1>Site</h1></header><form><div class="has-sidebar"><article>
         <header><h1>Title</h1></header><p>Body</p><div class="ad-slot">Buy</div><p hidden>No</p>
