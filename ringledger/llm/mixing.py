@@ -113,7 +113,7 @@ def plan_mix(
     """Decide how often each document is taken, and into which shard.
 
     The mix has ``share`` times the inventory's words. The documents of a source are taken equally
-    often, give or take one, and fall short of its target by less than one document. Rows equal in
+    often, give or take one, and miss its target by less than one document. Rows equal in
     id, source and text are all counted, and are drawn together. No document is cut, however long.
     A source without words gives nothing, and neither does an empty table.
     """
@@ -156,7 +156,7 @@ def _copies(line: DataFrame) -> DataFrame:
     """One row per document and ``epoch`` that takes it.
 
     The last epoch takes the start of the line. The gap before the first document that no longer
-    fits is then closed with those of the next few that do.
+    fits is then closed with those of the next few that do, and with one more if that comes closer.
     """
     line = line.withColumn("room", F.expr("wanted % source_size - start"))
     following = F.row_number().over(Window.partitionBy("source_no").orderBy("start"))
@@ -175,8 +175,14 @@ def _copies(line: DataFrame) -> DataFrame:
             fill,
             struct(fill.room - spare.size AS room, array_append(fill.docs, spare.doc) AS docs)
         )
-    ).docs"""
-    fillers = spares.selectExpr(f"explode({fitting}) AS doc", "true AS fills")
+    )"""
+    unused = "filter(arrays_zip(spares.size, spares.doc), one -> NOT array_contains(docs, one.doc))"
+    closest = "IF(least.size < 2 * room, array_append(docs, least.doc), docs)"
+    fillers = (
+        spares.selectExpr("spares", f"inline(array({fitting}))")
+        .withColumn("least", F.expr(f"array_min({unused})"))
+        .selectExpr(f"explode({closest}) AS doc", "true AS fills")
+    )
     last = "IF(fills OR room >= greatest(size, 1), 1, 0)"
     return (
         line.join(fillers, "doc", "left")
@@ -195,5 +201,5 @@ def _dealt_blocks(spark: SparkSession, quotas: np.ndarray, shards: int, seed: in
                 yield pa.record_batch({"source_no": sources, "block": blocks, "shard": numbers})
 
     blocks = spark.range(shards).mapInArrow(deal, "source_no long, block long, shard int")
-    # Spark would judge this side by its few shards and broadcast it, but it grows with the mix.
+    # Spark would size this side by its few shards and broadcast it, but it grows with the mix.
     return blocks.hint("shuffle_hash")
