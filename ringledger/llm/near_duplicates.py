@@ -22,7 +22,7 @@ from ringledger.llm.columns import document_key, keyed, or_empty
 from ringledger.llm.hyperminhash import BUCKETS, REGISTER, band_keys, band_width, may_reach, sketch
 from ringledger.llm.shingles import alike, membership_bits, shingle_set
 from ringledger.operators.graph import smallest_reachable
-from ringledger.operators.partitioning import join_lookup, prefiltered
+from ringledger.operators.partitioning import compacted, join_lookup, prefiltered
 from ringledger.storage.workspace import Keep, measured, scratch
 
 _SKETCHED = "doc struct<id: long, hash: long>, set_key binary, n_shingles long, sketch binary"
@@ -51,11 +51,12 @@ def find_near_duplicates(
     with scratch(documents.sparkSession, "near-duplicates") as keep:
         sketched = keep(texts.mapInArrow(_sketch_batches, _SKETCHED))
         nodes = keep(_nodes(sketched, band_width(percent / 100, miss_rate)))
-        members = keep(_bucket_members(nodes, keep))
+        members = keep(compacted(_bucket_members(nodes, keep)))
         candidates = keep(_candidates(nodes, members, texts, keep))
-        roots = smallest_reachable(keep(_pivot_links(members, candidates, percent)), keep)
-        tiles = _tiles(keep(_unsettled(members, roots, candidates)), block_shingles)
-        links = keep(roots.union(_tile_links(tiles, candidates, percent)))
+        links = keep(compacted(_pivot_links(members, candidates, percent)))
+        roots = smallest_reachable(links, keep)
+        tiles = _tiles(keep(compacted(_unsettled(members, roots, candidates))), block_shingles)
+        links = keep(compacted(roots.union(_tile_links(tiles, candidates, percent))))
         roots = smallest_reachable(links, keep)
 
         labels = _labelled(nodes.select("set_key", "node"), roots).select("set_key", "label")
@@ -66,7 +67,7 @@ def find_near_duplicates(
             "coalesce(label, doc.id) <=> doc.id AS kept",
             "doc",
         )
-        return measured(groups)
+        return measured(compacted(groups))
 
 
 def without_near_duplicates(documents: DataFrame, groups: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def _bucket_members(nodes: DataFrame, keep: Keep) -> DataFrame:
     """The nodes of every bucket that holds several, with the bucket's smallest as ``pivot``."""
     entries = nodes.select(F.explode("buckets").alias("bucket"), "node")
     spans = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("nodes"))
-    shared = keep(spans.where("nodes > 1").drop("nodes"))
+    shared = keep(compacted(spans.where("nodes > 1").drop("nodes")))
     likely = prefiltered(entries, shared, ["bucket"])
     return join_lookup(likely, shared.hint("shuffle_hash"), ["bucket"], "inner")
 
@@ -120,7 +121,8 @@ def _candidates(nodes: DataFrame, members: DataFrame, texts: DataFrame, keep: Ke
     """The sketch and the text of every node that shares a bucket."""
     ids = members.select("node").distinct().hint("shuffle_hash")
     sketches = nodes.select("node", "doc", "n_shingles", "sketch")
-    wanted = keep(prefiltered(sketches, members, ["node"]).join(ids, "node", "left_semi"))
+    wanted = prefiltered(sketches, members, ["node"]).join(ids, "node", "left_semi")
+    wanted = keep(compacted(wanted))
     found = prefiltered(texts, wanted, ["doc"]).distinct()
     return found.join(wanted.hint("shuffle_hash"), "doc").drop("doc")
 
