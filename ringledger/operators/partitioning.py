@@ -47,9 +47,10 @@ def compacted(narrow: DataFrame) -> DataFrame:
     return narrow.repartition(narrow.sparkSession.sparkContext.defaultParallelism)
 
 
-def ready_to_write(rows: DataFrame, day: str) -> DataFrame:
-    """The rows gathered by day into files of a good size; a large day is split."""
-    return rows.hint("rebalance", day)
+def ready_to_write(stored: DataFrame, day: str) -> DataFrame:
+    """Stored rows dealt out by day and split, so that neither one file nor one day is one task."""
+    tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stored.repartition(tasks, day, F.spark_partition_id())
 
 
 def sorted_evenly(rows: DataFrame, key: str) -> DataFrame:

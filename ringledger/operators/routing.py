@@ -19,6 +19,12 @@ NODES = ("SIPW", "KIPW", "YIPW")
 NODE_COLUMNS = tuple(node.lower() for node in NODES)
 PATTERN_COLUMNS = tuple(f"{node}_pattern" for node in NODE_COLUMNS)
 OK, MISSING, MISMATCH = "OK", "MISSING", "PATTERN_MISMATCH"
+STATE_COUNTS = {
+    "ok_count": f"status = '{OK}'",
+    "missing_count": f"status = '{MISSING}'",
+    "mismatch_count": f"status = '{MISMATCH}'",
+    "total_count": "status IS NOT NULL",
+}
 
 # The first field of a repeated header line, and the words that exports write for "no value".
 _HEADER_FIELD = "enumDn"
@@ -120,16 +126,10 @@ def run_summary(records: DataFrame) -> DataFrame:
         F.count("*").alias("all_rows"),
         *(F.count(pattern).alias(rows) for pattern, rows in zip(PATTERN_COLUMNS, node_rows)),
     ).withColumn("status", F.when(F.expr(is_set("msisdn")), status()))
-    states = {
-        "ok_count": f"status = '{OK}'",
-        "missing_count": f"status = '{MISSING}'",
-        "mismatch_count": f"status = '{MISMATCH}'",
-        "total_count": "status IS NOT NULL",
-    }
     return per_number.groupBy("process_date").agg(
         *(F.sum(rows).alias(rows) for rows in node_rows),
         F.expr(f"sum(all_rows - {' - '.join(node_rows)}) AS other_rows"),
-        *tallies(states),
+        *tallies(STATE_COUNTS),
     )
 
 

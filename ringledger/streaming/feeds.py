@@ -41,7 +41,10 @@ def table_feed(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> Feed:
-    """The rows of a Parquet file, or of those that appear in a folder or in its day folders."""
+    """The rows of a Parquet file, or of those that appear in a folder or in its day folders.
+
+    Every new file counts as new rows, also if it replaces another.
+    """
     source, columns = Folder(spark, path), StructType.fromDDL(schema)
     if not source.exists():
         raise FileNotFoundError(f"there is nothing to stream at {path}")
