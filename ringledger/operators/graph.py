@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.operators.partitioning import compacted, join_lookup
+from ringledger.operators.partitioning import compacted, join_lookup, join_salted
 from ringledger.storage.workspace import Keep, measured, scratch
 
 _JUMPS_PER_PASS = 3
@@ -66,7 +66,7 @@ def smallest_reachable(links: DataFrame, keep: Keep) -> DataFrame:
     row (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014).
     """
     while not _only_stars(links):
-        onward = join_lookup(links, _lowest(links).toDF("root", "lowest"), ["root"])
+        onward = join_salted(links, _lowest(links).toDF("root", "lowest"), ["root"], "node")
         links = onward.selectExpr("node", "coalesce(lowest, root) AS root")
         gathered = join_lookup(links, _lowest(links), ["node"], "inner").selectExpr(
             "IF(root = lowest, node, root) AS node", "lowest AS root"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.rules import is_set, quoted, stacked
 from ringledger.operators.graph import connected_components, follow_links
-from ringledger.operators.partitioning import join_lookup
+from ringledger.operators.partitioning import join_lookup, join_salted
 from ringledger.storage.workspace import checkpointed, measured
 
 _EXCLUSIVE_IDS = {"MSISDN": "msisdn", "IMSI": "imsi", "IP": "epsuseripv4address"}
@@ -49,10 +49,11 @@ def identity_clusters(snapshots: DataFrame) -> DataFrame:
         .where("first <> last")
         .drop("last")
     )
-    edges = join_lookup(holders, measured(shared), identifier, "inner").where("mscid <> first")
-    members = connected_components(edges.selectExpr("mscid AS a", "first AS b"))
+    sharing = join_salted(holders, measured(shared), identifier, "mscid", "inner")
+    edges = sharing.where("mscid <> first").selectExpr("mscid AS a", "first AS b")
+    members = connected_components(edges).withColumnRenamed("node", "mscid")
     clusters = members.groupBy("component").agg(F.count("*").alias("cluster_size"))
-    linked = join_lookup(members, clusters, ["component"]).withColumnRenamed("node", "mscid")
+    linked = join_salted(members, clusters, ["component"], "mscid")
     return (
         variants.select("mscid")
         .distinct()

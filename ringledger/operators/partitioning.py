@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BITMAP_WORDS = 1 << 19
+_HOT_KEYS = 64
+_ROWS_PER_SALT = 128
+_SALTS_PER_TASK = 4
 
 
 def join_lookup(
@@ -22,6 +25,33 @@ def join_lookup(
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: str, how: str = "left"
+) -> DataFrame:
+    """As :func:`join_lookup`, but the rows of the commonest keys are dealt out by ``spread``.
+
+    Adaptive execution splits only partitions of hundreds of megabytes, and never what a single task
+    sent. Salting does not depend on either. It costs one more scan of the keys, so it suits stored
+    rows that are known to hold a hot key.
+    """
+    salts = _salts(rows, keys)
+    left, right = (side.withColumn("_salts", salts) for side in (rows, lookup))
+    left = left.withColumn("_salt", F.pmod(F.xxhash64(spread), "_salts"))
+    right = right.withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
+    return left.drop("_salts").join(right.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _salts(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many parts a row's key is split. At most ``_HOT_KEYS`` keys get more than one."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    digest = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    counts = rows.groupBy(digest.alias("digest")).count().where(F.col("count") > _ROWS_PER_SALT)
+    hot = counts.orderBy(F.desc("count"), "digest").limit(_HOT_KEYS)
+    parts = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(_SALTS_PER_TASK * tasks))
+    by_digest = hot.agg(F.map_from_entries(F.collect_list(F.struct("digest", parts)))).scalar()
+    return F.coalesce(F.try_element_at(by_digest, digest), F.lit(1))
+
+
 def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose keys are among the wanted ones, and few others, without shuffling the rows.
 

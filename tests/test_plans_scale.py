@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.operators import kpis, ported_numbers, profiles, roaming, switch_logs, volte
-from ringledger.operators.partitioning import join_lookup, only_among
+from ringledger.operators.partitioning import join_lookup, join_salted, only_among
 from ringledger.operators.timeline import latest
 from ringledger.plans.subscribers import import_snapshots, migrate
 from ringledger.queries import statistics
 from ringledger.queries.common import snapshots
 from ringledger.sources.tables import read_table
+from tests.support import bag
 
 SMALL_CLUSTER_LIMITS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -21,6 +22,11 @@ SMALL_CLUSTER_LIMITS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.shuffle.partitions": "40",
 }
+NO_ADAPTIVE_HELP = SMALL_CLUSTER_LIMITS | {"spark.sql.adaptive.enabled": "false"}
+
+
+def rows_per_task(result: DataFrame) -> list[int]:
+    return [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
 
 
 @pytest.fixture
@@ -65,6 +71,24 @@ def test_the_issue_list_splits_a_shared_number(hot_rows, settings, final_plan):
     assert "skew=true" in final_plan(volte.issue_list(hot_rows, run))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_row(spark, how):
+    key = "CASE id % 4 WHEN 0 THEN -1 WHEN 1 THEN -2 WHEN 2 THEN NULL ELSE id END"
+    rows = spark.range(2000).selectExpr(f"{key} AS key", "nullif(id % 700, 0) AS holder")
+    lookup = spark.sql("VALUES (-1, 'a'), (-1, 'b'), (3, 'c'), (NULL, 'd') AS t(key, label)")
+    salted = join_salted(rows, lookup, ["key"], "holder", how)
+    assert bag(salted) == bag(rows.join(lookup, "key", how))
+    assert join_salted(rows.limit(0), lookup, ["key"], "holder", how).isEmpty()
+
+
+def test_the_drift_list_spreads_a_shared_number_by_itself(hot_rows, settings):
+    settings(NO_ADAPTIVE_HELP)
+    day = hot_rows.selectExpr("msisdn", "imsi AS mscid", "'201' AS tick")
+    run = hot_rows.selectExpr("msisdn", "'SIPW' AS source_file")
+    tasks = rows_per_task(volte.drift_list(day, run))
+    assert sum(tasks) == 30_000 and max(tasks) < 2 * 30_000 / 40
+
+
 def test_many_distinct_counts_take_one_narrow_scan(spark, sample_dir, final_plan):
     plan = final_plan(kpis.voice_metrics(snapshots(spark, sample_dir)), "formatted")
     (read_schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
