@@ -14,40 +14,44 @@ import tokenizers
 from ringledger.llm.batching import batched
 
 Ids = Sequence[int]
+NextCut = Callable[[str, int], int | None]
 
 BATCH_BYTES = 1 << 20
 SEGMENT_CHARS = 8192
 
 # How byte-level BPE cuts a text into words before merging; rank files do not carry it.
 _WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_LONE_SPACE = re.compile(r"(?<=[\w!-~]) (?=[\w!-~])")
+_LONE_SPACE = r"(?<=[\w!-~]) (?=[\w!-~])"
+# Digits, Latin letters, kana and Han characters, and the marks that may end a word of them.
+_WORD_END = r"(?<=[0-9A-Za-z\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5])"
+_MARKS = " \t\r\n,.;:!?/\"、。，！？"
 
 
 @dataclass(frozen=True)
 class Encoder:
     """A loaded tokenizer that adds no special tokens, and neither truncates nor pads.
 
-    ``splits_at_spaces`` says that no token reaches across a lone space into the word before it;
-    ``implies_space`` that every text is encoded as if a space came first.
+    ``next_cut`` finds the first place in a text, from a given one on, that no token reaches across.
+    Some tokenizers mark the start of every text. ``lead`` goes before the later parts of a text to
+    take that mark, and its tokens are then dropped.
     """
 
     encode_batch: Callable[[list[str]], list[Ids]]
     decode: Callable[[list[int]], str]
     size: int
     end_id: int | None
-    splits_at_spaces: bool
-    implies_space: bool = False
+    next_cut: NextCut
+    lead: str = ""
 
     def segments(self, text: str, chars: int) -> Iterator[str]:
-        """The text in parts whose tokens, put together, are exactly those of the whole.
+        """The text in parts that end at the first safe place after ``chars`` characters.
 
-        A part ends at the first lone space after ``chars`` characters. Where there is none, or
-        the tokenizer merges across spaces, the rest stays in one piece.
+        Where there is none, as in a long run of one letter, the rest stays in one piece.
         """
         start = 0
-        while self.splits_at_spaces and (space := _LONE_SPACE.search(text, start + chars)):
-            yield text[start : space.start()]
-            start = space.end() if self.implies_space else space.start()
+        while cut := self.next_cut(text, start + chars):
+            yield text[start:cut]
+            start = cut
         yield text[start:]
 
     def encode[K](
@@ -56,11 +60,20 @@ class Encoder:
         batch_bytes: int = BATCH_BYTES,
         segment_chars: int = SEGMENT_CHARS,
     ) -> Iterator[tuple[K, Ids]]:
-        """The ids of every segment of the keyed texts, in order, encoded in batches by bytes."""
-        parts = ((key, part) for key, text in texts for part in self.segments(text, segment_chars))
+        """The ids of every segment of the keyed texts, in order, encoded in batches by bytes.
+
+        Put together, those of a text's segments are exactly the ids of the whole.
+        """
+        lead_ids = len(*self.encode_batch([self.lead]))
+        parts = (
+            (key, self.lead + part, lead_ids) if number else (key, part, 0)
+            for key, text in texts
+            for number, part in enumerate(self.segments(text, segment_chars))
+        )
         for batch in batched(parts, lambda item: len(item[1].encode()) + 1, batch_bytes):
-            keys, segments = zip(*batch)
-            yield from zip(keys, self.encode_batch(list(segments)))
+            keys, segments, skips = zip(*batch)
+            for key, ids, skip in zip(keys, self.encode_batch(list(segments)), skips):
+                yield key, ids[skip:]
 
 
 @dataclass(frozen=True)
@@ -86,13 +99,20 @@ class Vocabulary:
 def _from_sentencepiece(content: bytes) -> Encoder:
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
     pieces = model.id_to_piece(list(range(model.vocab_size())))
+    probe = "A  \N{LATIN SMALL LIGATURE FI}\ne\N{COMBINING ACUTE ACCENT} "
+    verbatim = model.normalize(probe).removeprefix("▁") == probe.replace(" ", "▁")
+    if verbatim and "<0x00>" in pieces and not any("\0" in piece for piece in pieces):
+        next_cut, lead = _between_pieces(pieces), "\0"
+    else:
+        joins_words = any("▁" in piece.lstrip("▁") for piece in pieces)
+        next_cut, lead = _before_marks("" if joins_words else " "), "a"
     return Encoder(
         encode_batch=lambda texts: model.encode(texts, num_threads=1),
         decode=model.decode,
         size=len(pieces),
         end_id=model.eos_id() if model.eos_id() >= 0 else None,
-        splits_at_spaces=not any("▁" in piece.lstrip("▁") for piece in pieces),
-        implies_space=model.normalize("a").startswith("▁"),
+        next_cut=next_cut,
+        lead=lead,
     )
 
 
@@ -104,16 +124,21 @@ def _from_json(content: bytes) -> Encoder:
     def encode_batch(texts: list[str]) -> list[Ids]:
         return [item.ids for item in model.encode_batch_fast(texts, add_special_tokens=False)]
 
-    left, right, both = encode_batch(["a", " b", "a b"])
-    cuts_words = model.pre_tokenizer and len(model.pre_tokenizer.pre_tokenize_str("a b")) == 2
-    spaced = any(" " in token.content for token in model.get_added_tokens_decoder().values())
+    def ends_word(word: str, mark: str) -> bool:
+        left, right, both = encode_batch([word, mark + word, word + mark + word])
+        _, first_span = model.pre_tokenizer.pre_tokenize_str(word + mark + word)[0]
+        return first_span == (0, len(word)) and left + right == both
+
+    added = "".join(token.content for token in model.get_added_tokens_decoder().values())
+    usable = (mark for mark in _MARKS if model.pre_tokenizer and mark not in added)
+    marks = "".join(mark for mark in usable if all(ends_word(word, mark) for word in "a1字"))
     ends = (model.token_to_id(name) for name in ("<|endoftext|>", "</s>"))
     return Encoder(
         encode_batch=encode_batch,
         decode=lambda ids: model.decode(ids, skip_special_tokens=False),
         size=model.get_vocab_size(),
         end_id=next((end for end in ends if end is not None), None),
-        splits_at_spaces=bool(cuts_words) and not spaced and left + right == both,
+        next_cut=_before_marks(marks),
     )
 
 
@@ -128,8 +153,26 @@ def _from_ranks(content: bytes) -> Encoder:
         decode=model.decode,
         size=model.n_vocab + 1,
         end_id=model.n_vocab,
-        splits_at_spaces=True,
+        next_cut=_before_marks(_MARKS),
     )
 
 
+def _before_marks(marks: str) -> NextCut:
+    """The cuts of a tokenizer that encodes word by word, where each of the marks ends a word."""
+    after_word = f"{_WORD_END}[{re.escape(marks)}]" if marks else "(?!)"
+    places = re.compile(f"{after_word}|{_LONE_SPACE}" if " " in marks else after_word)
+    return lambda text, start: (found := places.search(text, start)) and found.start()
+
+
+def _between_pieces(pieces: list[str]) -> NextCut:
+    """The cuts of a tokenizer that changes no character: between any two that no piece joins."""
+    joined = {piece[at : at + 2] for piece in pieces for at in range(len(piece) - 1)}
+
+    def next_cut(text: str, start: int) -> int | None:
+        pairs = ((at, text[at - 1 : at + 1]) for at in range(start, len(text)))
+        return next((at for at, pair in pairs if pair.replace(" ", "▁") not in joined), None)
+
+    return next_cut
+
+
 _LOADERS = {".model": _from_sentencepiece, ".json": _from_json, ".tiktoken": _from_ranks}

@@ -20,6 +20,7 @@ from tests.support import bag
 PIECES = "piece_bpe_32k.model"
 FILES = [PIECES, "byte_bpe_50k.json", "word_bpe_49k.json"]
 FRAGMENTS = [*"a B 1 é ▁ 字 . _ 's the <s> <|endoftext|>".split(), " ", " ", "  ", "\n", "\u00a0"]
+FRAGMENTS += [*"\t\r\0,!/\"'。，のİΣ😀\u0301", "ing", "</s>"]
 
 
 @cache
@@ -48,6 +49,15 @@ def test_long_texts_are_cut(name):
     assert max(map(len, encoder(name).segments(prose(0, 5000), 100))) < 120
 
 
+@pytest.mark.parametrize("name", [*FILES, "byte_bpe_50k.tiktoken"])
+@pytest.mark.parametrize("unit", ["今日は晴れです。", "word\r\n", '{"a":[1,2]},', "two  spaces  "])
+def test_texts_without_lone_spaces_are_cut_too(name, unit):
+    text = unit * 2000
+    assert max(map(len, encoder(name).segments(text, 100))) < 120
+    parts = encoder(name).encode([(0, text)], segment_chars=100)
+    assert [token for _, ids in parts for token in ids] == list(*encoder(name).encode_batch([text]))
+
+
 def test_batches_are_filled_by_weight():
     assert list(batched([3, 3, 3, 20, 1, 5], int, 6)) == [[3, 3], [3], [20], [1, 5]]
 
