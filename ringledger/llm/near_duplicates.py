@@ -5,9 +5,10 @@ No bucket is capped, and none is expanded into its pairs:
 
 1. Each node is verified against one pivot, the node that leads most of its buckets. That joins up
    most of any group of near copies at a cost linear in its size.
-2. Buckets that still span several components are settled exactly. Their nodes are cut into bounded
-   blocks, and tasks compare block with block, skipping what is already connected and returning
-   only links that connect something new. The largest component is never compared with itself.
+2. Buckets that still span several components are settled exactly. Nodes that share too little with
+   other components are ruled out, and the rest are cut into bounded blocks (see :mod:`crowds`).
+   Tasks compare block with block, skipping what is already connected and returning only links that
+   connect something new.
 """
 
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.llm.columns import document_key, keyed, or_empty
+from ringledger.llm.crowds import tiles, within_reach
 from ringledger.llm.hyperminhash import BUCKETS, REGISTER, band_keys, band_width, may_reach, sketch
 from ringledger.llm.shingles import alike, membership_bits, shingle_set
 from ringledger.operators.graph import smallest_reachable
@@ -26,8 +28,6 @@ from ringledger.operators.partitioning import compacted, join_lookup, prefiltere
 from ringledger.storage.workspace import Keep, measured, scratch
 
 _SKETCHED = "doc struct<id: long, hash: long>, set_key binary, n_shingles long, sketch binary"
-# Every node weighs at least this many shingles, which also bounds the nodes in a block.
-_LEAST_WEIGHT = 256
 
 
 def find_near_duplicates(
@@ -55,8 +55,9 @@ def find_near_duplicates(
         candidates = keep(_candidates(nodes, members, texts, keep))
         links = keep(compacted(_pivot_links(members, candidates, percent)))
         roots = smallest_reachable(links, keep)
-        tiles = _tiles(keep(compacted(_unsettled(members, roots, candidates))), block_shingles)
-        links = keep(compacted(roots.union(_tile_links(tiles, candidates, percent))))
+        crowds = keep(compacted(_unsettled(members, roots)))
+        tiled = tiles(within_reach(crowds, candidates, percent, keep), block_shingles)
+        links = keep(compacted(roots.union(_tile_links(tiled, candidates, percent))))
         roots = smallest_reachable(links, keep)
 
         labels = _labelled(nodes.select("set_key", "node"), roots).select("set_key", "label")
@@ -153,7 +154,7 @@ def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node"))
 
 
-def _unsettled(members: DataFrame, roots: DataFrame, candidates: DataFrame) -> DataFrame:
+def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The nodes of the buckets that span several components.
 
     Buckets with the same largest component form one ``crowd``, named after it, so that nodes which
@@ -163,43 +164,15 @@ def _unsettled(members: DataFrame, roots: DataFrame, candidates: DataFrame) -> D
     parts = labelled.groupBy("bucket", "label").count().groupBy("bucket")
     crowds = parts.agg(_most_frequent("label").alias("crowd"), F.count("*").alias("labels"))
     inside = join_lookup(labelled, crowds.where("labels > 1"), ["bucket"], "inner")
-    weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))).alias("weight")
-    weights = candidates.groupBy("node").agg(weight)
-    return inside.select("crowd", "node", "label").distinct().join(weights, "node")
+    return inside.select("crowd", "node", "label").distinct()
 
 
-def _tiles(unsettled: DataFrame, block_shingles: int) -> DataFrame:
-    """Each node in every pair of blocks ``low`` and ``high`` of its crowd that must be compared.
-
-    A largest component that outweighs a block gets blocks of its own, after the ``mixed`` ones, and
-    these only meet the mixed blocks.
-    """
-    weights = unsettled.groupBy("crowd").agg(
-        F.sum("weight").alias("total"), F.expr("sum(IF(label = crowd, weight, 0)) AS largest")
-    )
-    apart = f"IF(largest > {block_shingles}, largest, 0)"
-    blocks = weights.selectExpr(
-        "crowd",
-        f"ceil((total - {apart}) / {block_shingles}) AS mixed",
-        f"ceil({apart} / {block_shingles}) AS apart",
-    )
-    own, mixed = "mixed + pmod(xxhash64(node), apart)", "pmod(xxhash64(node), mixed)"
-    return (
-        join_lookup(unsettled, blocks, ["crowd"], "inner")
-        .withColumn("block", F.expr(f"IF(label = crowd AND apart > 0, {own}, {mixed})"))
-        .withColumn("partners", F.expr("IF(block < mixed, mixed + apart, mixed)"))
-        .withColumn("other", F.expr("explode(sequence(0, partners - 1))"))
-        .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
-        .select("crowd", "low", "high", "block", "node", "label")
-    )
-
-
-def _tile_links(tiles: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
+def _tile_links(tiled: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
         links = np.array(list(_new_links(tile, percent)), np.int64).reshape(-1, 2)
         return pa.table({"node": links[:, 0], "root": links[:, 1]})
 
-    filled = tiles.join(candidates.drop("n_shingles").hint("shuffle_hash"), "node")
+    filled = tiled.join(candidates.drop("n_shingles").hint("shuffle_hash"), "node")
     return filled.groupBy("crowd", "low", "high").applyInArrow(compare, "node long, root long")
 
 

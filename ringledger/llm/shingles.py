@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import xxhash
+from pyspark.sql import Column
 
 from ringledger.llm.hashing import odd_constants, scrambled
 
@@ -21,7 +22,7 @@ def shingle_set(text: str) -> np.ndarray:
     return shingles[np.append(True, shingles[1:] != shingles[:-1])]
 
 
-def alike(common: np.ndarray | int, sizes: np.ndarray | int, percent: int) -> np.ndarray | bool:
+def alike[T: (int, np.ndarray, Column)](common: T, sizes: T, percent: int) -> T:
     """Whether two sets, whose sizes add up to ``sizes``, reach that Jaccard similarity."""
     return 100 * common >= percent * (sizes - common)
 

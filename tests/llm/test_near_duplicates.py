@@ -1,14 +1,17 @@
 """Near-duplicate groups equal those of comparing all pairs."""
 
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from ringledger.llm import hyperminhash, queries
+from ringledger.llm.crowds import tiles, within_reach
 from ringledger.llm.near_duplicates import find_near_duplicates, without_near_duplicates
 from ringledger.llm.plain_sql import NEAR_DUPLICATE_GROUPS_SQL
+from ringledger.llm.shingles import shingle_set
 from ringledger.operators.graph import smallest_reachable
 from ringledger.storage.workspace import scratch
 from tests.llm.support import (
@@ -35,6 +38,25 @@ def all_pairs(texts: dict[int, str], percent: int) -> list[tuple]:
     return [(doc_id, len(sets[doc_id]), root, root == doc_id) for doc_id, root in roots.items()]
 
 
+def compared_pairs(spark, texts: list[str], labels: list[int]) -> set[tuple[int, int]]:
+    """The pairs that meet in a tile if the texts, numbered from 0, are all in the crowd of 0."""
+    rows = [(n, text, len(shingle_set(text))) for n, text in enumerate(texts)]
+    given = frame(spark, "node bigint, text string, n_shingles bigint", rows)
+    members = [(0, *member) for member in enumerate(labels)]
+    crowd = frame(spark, "crowd bigint, node bigint, label bigint", members)
+    with scratch(spark, "test") as keep:
+        placed = tiles(within_reach(crowd, given, 80, keep), 2000).collect()
+    sides = defaultdict(list)
+    for row in placed:
+        sides[row.low, row.high, row.block].append(row.node)
+    return {
+        (row.node, other)
+        for row in placed
+        for other in sides[row.low, row.high, row.low + row.high - row.block]
+        if row.node < other
+    }
+
+
 def sketches(common: int, own: int, pairs: int) -> np.ndarray:
     """Pairs of sketches of random sets with ``common`` shared members and ``own`` others each."""
     hashes = np.random.default_rng(0).integers(
@@ -106,6 +128,33 @@ def test_crowded_buckets_lose_no_link(spark, percent, block_shingles):
     assert bag(groups.drop("doc")) == bag(all_pairs(texts, percent))
 
 
+def test_texts_that_only_share_a_template_are_not_compared(spark):
+    filled = [f"{prose(0, 204)} {prose(n, 26 + n % 60)}" for n in range(1, 151)]
+    twins = [text for one in filled for text in (one, f"{one} more")]
+    assert compared_pairs(spark, twins, [n - n % 2 for n in range(300)]) == set()
+
+
+def test_distant_texts_meet_all_but_each_other(spark):
+    largest, close, distant = range(20), range(20, 40), range(40, 80)
+    texts = [f"{prose(0, 204)} {prose(n + 1, 30 if n in distant else 5)}" for n in range(80)]
+    spared = {*combinations(largest, 2), *combinations(distant, 2)}
+    compared = compared_pairs(spark, texts, [*[0] * len(largest), *close, *distant])
+    assert compared == set(combinations(range(80), 2)) - spared
+
+
+def test_filled_in_templates_lose_no_link(spark):
+    chance, template = random.Random(0), prose(0, 204).split()
+    texts = [
+        " ".join([*template[chance.randrange(25) :], prose(n, chance.randrange(20, 60))])
+        for n in range(1, 300)
+    ]
+    texts = dict(enumerate([*texts, *(edited(text, 4, 0) for text in texts[:30])]))
+    groups = find_near_duplicates(documents(spark, texts.items()), 80, 1e-5, 3000)
+    expected = all_pairs(texts, 80)
+    assert bag(groups.drop("doc")) == bag(expected)
+    assert 200 < sum(kept for *_, kept in expected) < 290
+
+
 def test_the_threshold_is_exact_and_only_ascii_is_lower_cased(spark):
     at, below = prose(0, 24).split(), prose(1, 24).split()
     texts = [at, at[:21], below, below[:20], ["A", "b"], ["a\tB\n"], ["É"], ["é"], [], []]
