@@ -11,19 +11,18 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.llm.columns import document_key, keyed, or_empty, words
 from ringledger.llm.running_totals import with_total_before
 from ringledger.llm.splitting_tree import MOST_BLOCKS, shard_blocks
-from ringledger.operators.partitioning import join_lookup
-from ringledger.storage.workspace import measured, scratch
+from ringledger.operators.partitioning import compacted, join_lookup
+from ringledger.storage.workspace import Keep, measured, scratch
 
 Source = str | None
 
 MOST_SOURCES = 100_000
-_SPARES = 64
 
 
 @dataclass(frozen=True)
@@ -139,7 +138,8 @@ def plan_mix(
         line = keep(with_total_before(units, "source_no", order, "doc", F.col("size"), "start"))
         block = F.expr(f"least(epoch * source_size + start, wanted - 1) DIV {block_words}")
         blocks = _dealt_blocks(spark, -(-wanted // block_words), shards, seed)
-        dealt = _copies(line).withColumn("block", block).join(blocks, ["source_no", "block"])
+        copies = _copies(line, order, keep)
+        dealt = copies.withColumn("block", block).join(blocks, ["source_no", "block"])
         rank = F.xxhash64("doc", "epoch", F.lit(seed)).alias("rank")
         return Mix(inventory, targets, measured(dealt.select("doc", "shard", rank)), shards)
 
@@ -152,46 +152,46 @@ def _with_targets(rows: DataFrame, targets: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(targets), F.expr("source <=> named")).drop("named")
 
 
-def _copies(line: DataFrame) -> DataFrame:
+def _copies(line: DataFrame, order: Column, keep: Keep) -> DataFrame:
     """One row per document and ``epoch`` that takes it.
 
     The last epoch takes the start of the line. The gap before the first document that no longer
-    fits is then closed with those of the next few that do, and with one more if that comes closer.
+    fits is then closed with all later ones that still do, and with one more if that comes closer.
     """
     line = line.withColumn("room", F.expr("wanted % source_size - start"))
-    following = F.row_number().over(Window.partitionBy("source_no").orderBy("start"))
-    spares = (
-        line.where("size > greatest(room, 0)")
-        .withColumn("place", following)
-        .where(F.col("place") <= _SPARES)
-        .groupBy("source_no")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "room", "size", "doc"))).alias("spares"))
-    )
-    fitting = """aggregate(
-        spares,
-        struct(spares[0].room AS room, slice(spares.doc, 1, 0) AS docs),
-        (fill, spare) -> IF(
-            spare.size > fill.room,
-            fill,
-            struct(fill.room - spare.size AS room, array_append(fill.docs, spare.doc) AS docs)
-        )
-    )"""
-    unused = "filter(arrays_zip(spares.size, spares.doc), one -> NOT array_contains(docs, one.doc))"
-    closest = "IF(least.size < 2 * room, array_append(docs, least.doc), docs)"
-    fillers = (
-        spares.selectExpr("spares", f"inline(array({fitting}))")
-        .withColumn("least", F.expr(f"array_min({unused})"))
-        .selectExpr(f"explode({closest}) AS doc", "true AS fills")
-    )
+    spares = line.where("size > greatest(room, 0)").select("source_no", "doc", "size", "room")
+    fitting = _first_fit(spares, order, keep).selectExpr("doc", "true AS fills")
+    gap = F.expr("max(room) - sum(IF(fills, size, 0)) AS gap")
+    least = F.expr("min(struct(size, doc)) FILTER (WHERE fills IS NULL) AS least")
+    ends = spares.join(fitting, "doc", "left").groupBy("source_no").agg(gap, least)
+    closer = ends.where("least.size < 2 * gap").selectExpr("least.doc", "true AS fills")
     last = "IF(fills OR room >= greatest(size, 1), 1, 0)"
     return (
-        line.join(fillers, "doc", "left")
+        line.join(keep(compacted(fitting.union(closer))), "doc", "left")
         .withColumn("epochs", F.expr(f"wanted DIV source_size + {last}"))
         .where("epochs > 0")
         .withColumn("epoch", F.expr("explode(sequence(0, epochs - 1))"))
     )
 
 
+def _first_fit(spares: DataFrame, order: Column, keep: Keep) -> DataFrame:
+    """The spares that a walk along each source's line takes, if it takes whatever still fits.
+
+    A source's gap is the ``room`` before its first spare. Each pass drops the spares larger than
+    that, lines up the others and takes them up to the first that overflows. So every pass takes at
+    least one document of each source that has one to fit, and no task walks a whole source.
+    """
+    taken = spares.limit(0)
+    while True:
+        gaps = spares.groupBy("source_no").agg(F.max("room").alias("gap"))
+        small = spares.join(F.broadcast(gaps), "source_no").where("size <= gap")
+        if small.isEmpty():
+            return taken
+        line = with_total_before(small, "source_no", order, "doc", F.col("size"), "start")
+        line = keep(compacted(line.selectExpr("source_no", "doc", "size", "gap - start AS room")))
+        taken, spares = taken.union(line.where("size <= room")), line.where("size > room")
+
+
 def _dealt_blocks(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -66,6 +66,37 @@ def test_every_shard_holds_the_mix_and_reruns_agree(spark):
     assert all(60 < n < 140 for n in Counter(r.part for r in mixed if r.source == "b").values())
 
 
+@pytest.mark.parametrize("long_words", [2100, 9000])
+def test_a_document_longer_than_the_target_leaves_no_gap(spark, long_words):
+    sources, sizes = "abcdefgh", [long_words, *[5] * 500]
+    rows = [(n, "w " * size, "en", source) for source in sources for n, size in enumerate(sizes)]
+    table = documents(spark, rows)
+    mix = plan_mix(take_inventory(table), dict.fromkeys(sources, 1), share=2000 / sum(sizes))
+    taken = Counter()
+    for row in mix.apply(table).collect():
+        taken[row.source] += sizes[row.doc_id]
+    assert [taken[source] for source in sources] == [2000] * len(sources)
+
+
+def test_the_last_epoch_takes_every_document_that_still_fits(spark):
+    rows = [(n, "w " * (1 + n * 37 % 401), "en", f"s{n % 12}") for n in range(3600)]
+    inventory = take_inventory(documents(spark, rows))
+    mix = plan_mix(inventory, inventory.sizes, share=1.25)
+    line = inventory.rows.orderBy(F.xxhash64("doc", F.lit(0))).collect()
+    expected = dict.fromkeys(range(3600), 1)
+    for source, size in inventory.sizes.items():
+        room, unused = round(1.25 * size) - size, []
+        for row in (row for row in line if row.source == source):
+            if row.size <= room:
+                room -= row.size
+                expected[row.doc.id] += 1
+            else:
+                unused.append((row.size, row.doc.id))
+        least, doc_id = min(unused)
+        expected[doc_id] += least < 2 * room
+    assert dict(mix.report().select("doc_id", "copies").collect()) == expected
+
+
 def test_odd_rows(spark):
     rows = with_clashes(documents(spark, ODD_DOCUMENTS))
     mix = queries.standard_mix(rows)
