@@ -23,7 +23,8 @@ WITH docs AS (
     WHERE line_words > 0
 ), counted AS (
     SELECT *, count(DISTINCT content) OVER (PARTITION BY host, plain) AS texts,
-        texts > 3 AND 100 * texts > count(DISTINCT content) OVER (PARTITION BY host) AS removed
+        (texts > 3 AND 100 * texts > count(DISTINCT content) OVER (PARTITION BY host))
+            OR texts > 100 AS removed
     FROM lines
 ), per_document AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS duplicates,

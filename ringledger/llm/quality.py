@@ -25,7 +25,8 @@ class QualityRules:
     A text fails the base rules with fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` of them in five-word windows that it holds twice. A line is removed if it
     is in more than ``max_line_documents`` different texts of its host, and in more than
-    ``max_line_percent`` of them; exact copies count once, as they are for deduplication to remove.
+    ``max_line_percent`` of them. In more than ``always_line_documents`` it is removed however large
+    the host is. Exact copies count once, as they are for deduplication to remove.
     A text is depleted if that leaves it fewer than ``min_words`` words or ``min_left_percent``.
     """
 
@@ -35,6 +36,7 @@ class QualityRules:
     max_line_documents: int = 3
     max_line_percent: float = 1.0
     min_left_percent: int = 50
+    always_line_documents: int = 100
 
 
 def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -108,7 +110,8 @@ def _removed_lines(texts: DataFrame, rules: QualityRules) -> DataFrame:
         counts = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("texts"))
         repeated = counts.where(F.col("texts") > rules.max_line_documents)
         frequent = join_lookup(repeated, hosts, ["host"], "inner").where(
-            100 * F.col("texts") > rules.max_line_percent * F.col("host_texts")
+            (100 * F.col("texts") > rules.max_line_percent * F.col("host_texts"))
+            | (F.col("texts") > rules.always_line_documents)
         )
         hits = join_lookup(lines, keep(frequent.select("host", "line")), ["host", "line"], "inner")
         per_text = hits.drop("line").distinct().groupBy("host", "content")

@@ -58,6 +58,18 @@ def test_lines_that_a_host_repeats_go_and_depleted_documents_with_them(spark):
     assert bag(cleaned.select("doc_id", "text")) == bag([*bodies.items(), *untouched])
 
 
+def test_a_line_in_very_many_texts_goes_however_large_its_host(spark, tmp_path):
+    common, rarer = prose(20_000, 15), prose(20_001, 15)
+    shared = [common] * 101 + [rarer] * 100 + [""] * 11_799
+    rows = [(n, f"{prose(n, 12)}\n{line}", "en", "news") for n, line in enumerate(shared)]
+    pq.write_table(arrow_table(SCHEMAS["documents"], rows), tmp_path / "documents.parquet")
+    result = queries.document_quality(spark, str(tmp_path))
+    changed = result.where("n_removed_lines > 0 OR NOT kept")
+    found = changed.select("doc_id", "n_removed_words", "kept").collect()
+    assert sorted(found) == [(n, 15, False) for n in range(101)]
+    assert_matches_sql(result, str(tmp_path), "documents", DOCUMENT_QUALITY_SQL)
+
+
 def test_odd_rows(spark):
     rows = with_clashes(documents(spark, [*ODD_DOCUMENTS, (9, "again and again\n" * 30_000)]))
     verdicts = assess_quality(rows).select("doc_id", "n_words", "kept")
