@@ -26,17 +26,19 @@ _LEAKS = "doc struct<id: long, hash: long>, item_id long, distance long, end_wor
 class Tolerance:
     """How many words of an item may be inserted, deleted or replaced.
 
-    An item gets ``edit_percent`` of its words, rounded down, but never so many that its pieces
-    fall below ``piece_words``. Items shorter than one piece turn up in any text by chance, so
+    An item gets ``edit_percent`` of its words, rounded down, however short that makes its pieces;
+    one word at least must stay. Items shorter than ``min_words`` turn up in any text by chance, so
     they prove nothing and match nothing.
     """
 
     edit_percent: int = 20
-    piece_words: int = 4
+    min_words: int = 4
 
     def budget(self, words: int) -> int:
         """The edits allowed to an item of so many words; negative if it is too short."""
-        return min(words * self.edit_percent // 100, words // self.piece_words - 1)
+        if words < self.min_words:
+            return -1
+        return min(words * self.edit_percent // 100, words - 1)
 
 
 def find_leaks(

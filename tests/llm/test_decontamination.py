@@ -66,6 +66,17 @@ def test_items_are_found_up_to_their_budget_in_any_number_of_blocks(spark):
     assert bag(without_leaks(rows, leaks)) == bag(with_clashes(documents(spark, clean)))
 
 
+def test_short_items_get_their_full_share_of_edits(spark):
+    items = {words: prose(words, words) for words in range(4, 22)}
+    # The edited quotations are made up for the test.
+    within = [(words, edited(item, words // 5, words)) for words, item in items.items()]
+    beyond = [(-words, edited(item, words // 5 + 1, words)) for words, item in items.items()]
+    benchmark = frame(spark, SCHEMAS["benchmark"], list(items.items()))
+    leaks = find_leaks(documents(spark, [*within, *beyond]), benchmark)
+    found = leaks.select("doc.id", "item_id", "distance").collect()
+    assert set(map(tuple, found)) == {(words, words, words // 5) for words in items}
+
+
 def test_the_query_flags_just_the_documents_that_quote_an_item(spark, sample_dir):
     items = [" ".join(plain_words(row["text"])) for row in table_rows(sample_dir, "benchmark")]
     texts = {
