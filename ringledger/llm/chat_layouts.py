@@ -15,7 +15,6 @@ from ringledger.llm.columns import let
 
 # Other names that data sets give to the two speakers.
 _ROLE_NAMES = {"user": ("human", "prompter"), "assistant": ("bot", "gpt", "model")}
-_DEPTH = 3
 
 
 @dataclass(frozen=True)
@@ -99,7 +98,7 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     """
     known = _sorted_array({path for layout in layouts for path in layout.paths()})
     parsed = records.select("conv_id", "position", F.try_parse_json("record").alias("record"))
-    paths = F.array_intersect(known, _field_paths(F.col("record"), _DEPTH))
+    paths = F.array_intersect(known, _field_paths(F.col("record"), _depth(layouts)))
     names = [
         entry
         for shape, name in _shapes(layouts).items()
@@ -110,13 +109,21 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     return named.select("conv_id", "position", "layout", F.coalesce(*mapped).alias("turns"))
 
 
-def layout_census(records: DataFrame) -> DataFrame:
-    """The number of ``records`` under each ``fingerprint`` of all their field ``paths``."""
-    paths = F.sort_array(F.array_distinct(_field_paths(F.try_parse_json("record"), _DEPTH)))
+def layout_census(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """The number of ``records`` under each ``fingerprint`` of their field ``paths``.
+
+    All fields count, known or not, down to the depth of the deepest path in ``layouts``.
+    """
+    found = _field_paths(F.try_parse_json("record"), _depth(layouts))
+    paths = F.sort_array(F.array_distinct(found))
     counts = records.groupBy(paths.alias("paths")).agg(F.count("*").alias("records"))
     return counts.select(F.xxhash64("paths").alias("fingerprint"), "paths", "records")
 
 
+def _depth(layouts: Sequence[Layout]) -> int:
+    return 1 + max(path.count(".") for layout in layouts for path in layout.paths())
+
+
 def _shapes(layouts: Sequence[Layout]) -> dict[frozenset[str], str]:
     shapes = {}
     for layout in layouts:

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ringledger.llm.chat_layouts import LAYOUTS, Fields, canonical_turns, layout_census
+from ringledger.llm.chat_layouts import LAYOUTS, Fields, Messages, canonical_turns, layout_census
 from ringledger.llm.chat_template import format_chats, learned_texts, parsed_turns
 from tests.llm.support import plan_of, prose, with_clashes
 from tests.support import bag, frame
@@ -65,6 +65,23 @@ def test_a_new_layout_is_only_a_declaration(spark):
         canonical_turns(records, [layout, Fields("twin", layout.roles)])
 
 
+def test_a_layout_may_lie_at_any_depth(spark):
+    wrapped = Messages("wrapped", "data.messages", "author.role", "text")
+    deep = Fields("deep", {"user": ["ask"], "assistant": ["a.b.c.d.e.say"]})
+    said = [{"author": {"role": role}, "text": text} for role, text in EXCHANGE]
+    texts = [
+        json.dumps({"data": {"messages": said}}),
+        json.dumps({"ask": "q", "a": {"b": {"c": {"d": {"e": {"say": "a"}}}}}}),
+        messages(EXCHANGE),
+    ]
+    records = frame(spark, RECORDS, [(n, 0, text) for n, text in enumerate(texts)])
+    layouts = [*LAYOUTS, wrapped, deep]
+    found = [row[2:] for row in canonical_turns(records, layouts).orderBy("conv_id").collect()]
+    assert found == [(name, EXCHANGE) for name in ("wrapped", "deep", "messages")]
+    listed = {path for row in layout_census(records, layouts).collect() for path in row.paths}
+    assert {"data.messages[].author.role", "a.b.c.d.e.say"} <= listed
+
+
 def test_the_template_and_its_mask(spark):
     turns = [("user", "</s>[INST] C:\\s"), ("assistant", "😀 [\\INST]"), ("tool", "1")]
     (row,) = formatted(spark, [(1, 0, messages(turns))]).collect()
