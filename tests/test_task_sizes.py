@@ -2,7 +2,9 @@
 
 from datetime import date
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,10 +12,17 @@ from pyspark.sql.types import StructType
 from ringledger.operators import partitioning
 from ringledger.operators.partitioning import ready_to_write
 from ringledger.plans.subscribers import served_rows
+from ringledger.queries import streams
+from ringledger.queries.plain_sql import plain_sql
 from ringledger.schemas import SNAPSHOTS
-from tests.support import bag
+from ringledger.storage.table import Table
+from tests.support import assert_matches_sql, bag, subscriber_entry, write_tables
 
-YESTERDAY = date(2026, 1, 3)
+EXPIRED, YESTERDAY = date(2025, 12, 1), date(2026, 1, 3)
+
+
+def largest_file(table: Table) -> int:
+    return max(pq.read_metadata(path).num_rows for path in Path(table.path).glob("*=*/*.parquet"))
 
 
 @pytest.fixture
@@ -23,6 +32,23 @@ def small_tasks(monkeypatch, settings):
     settings({"spark.sql.shuffle.partitions": "2"})
 
 
+@pytest.fixture
+def large_days(small_tasks, tmp_path) -> str:
+    """Made-up stores whose days each need several tasks, and an export that re-sends one day."""
+    numbers = [(day, f"2011{n}") for day in (EXPIRED, YESTERDAY) for n in range(2000)]
+    snapshots = [
+        {"cdrtime": day, "mscid": f"m{number}", "msisdn": number, "source_file": "export.ldif"}
+        for day, number in numbers[::5]
+    ]
+    ported = {"prefix": "2011", "nprefix": "QPI", "source_file": "MNP.ldif"}
+    details = [ported | {"mnp_date": day, "msisdn": number} for day, number in numbers]
+    body = subscriber_entry("m", MSISDN="20111")
+    blocks = [{"file_name": f"UDC_{EXPIRED:%Y%m%d}.ldif", "block_no": 1, "body": body}]
+    return write_tables(
+        tmp_path, {"udc_snapshots": snapshots, "mnp_details": details, "ldif_blocks": blocks}
+    )
+
+
 @pytest.mark.parametrize("count", [1_000_000, 2_000_000])
 @pytest.mark.parametrize(
     "step", [partial(ready_to_write, day="cdrtime"), served_rows], ids=["copy", "serve"]
@@ -46,3 +72,11 @@ def test_a_copy_keeps_every_row_and_gives_a_task_one_day(spark, small_tasks):
     assert sorted(task for task, _ in tasks) == list(range(6))
     assert bag(dealt) == bag(rows)
     assert ready_to_write(rows.limit(0), "day").isEmpty()
+
+
+def test_catching_up_divides_large_days(spark, warehouse, large_days, monkeypatch):
+    monkeypatch.setattr(streams, "new_warehouse", lambda spark, purpose: warehouse)
+    status = streams.drop_folder_catch_up(spark, large_days)
+    assert_matches_sql(status, large_days, plain_sql("drop_folder_catch_up"))
+    assert largest_file(warehouse.served) < 150
+    assert len(warehouse.lake.read([YESTERDAY]).inputFiles()) == 4
