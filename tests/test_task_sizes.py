@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from ringledger.operators import partitioning
 from ringledger.operators.partitioning import ready_to_write
 from ringledger.plans.subscribers import served_rows
-from ringledger.queries import streams
+from ringledger.queries import loading, streams
 from ringledger.queries.plain_sql import plain_sql
 from ringledger.schemas import SNAPSHOTS
 from ringledger.storage.table import Table
@@ -80,3 +80,17 @@ def test_catching_up_divides_large_days(spark, warehouse, large_days, monkeypatc
     assert_matches_sql(status, large_days, plain_sql("drop_folder_catch_up"))
     assert largest_file(warehouse.served) < 150
     assert len(warehouse.lake.read([YESTERDAY]).inputFiles()) == 4
+
+
+def test_retention_keeps_or_expires_a_divided_day_whole(spark, warehouse, large_days, monkeypatch):
+    monkeypatch.setattr(loading, "new_warehouse", lambda spark, purpose: warehouse)
+    assert bag(loading.retention_prune(spark, large_days)) == bag(
+        [
+            ("udc", EXPIRED, 400, 0),
+            ("udc", YESTERDAY, 400, 400),
+            ("mnp", EXPIRED, 2000, 0),
+            ("mnp", YESTERDAY, 2000, 2000),
+        ]
+    )
+    assert largest_file(warehouse.lake) < 150
+    assert largest_file(warehouse.porting_details) < 800
