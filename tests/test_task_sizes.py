@@ -94,3 +94,10 @@ def test_retention_keeps_or_expires_a_divided_day_whole(spark, warehouse, large_
     )
     assert largest_file(warehouse.lake) < 150
     assert largest_file(warehouse.porting_details) < 800
+
+
+def test_a_backfill_replaces_all_parts_of_a_divided_day(spark, warehouse, large_days, monkeypatch):
+    monkeypatch.setattr(loading, "new_warehouse", lambda spark, purpose: warehouse)
+    files = loading.udc_backfill(spark, large_days).select("cdrtime", "source_file", "records")
+    assert bag(files) == bag([(EXPIRED, "UDC_20251201.ldif", 1), (YESTERDAY, "export.ldif", 400)])
+    assert largest_file(warehouse.lake) < 150
